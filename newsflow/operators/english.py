@@ -1,0 +1,63 @@
+"""A general English scorer, for teams that have no market lexicon of their own yet."""
+
+from importlib.util import find_spec
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from newsflow.functions.values import constant
+from newsflow.operators.sentiment import FunctionScorer, NegationScorer, Scorer
+from newsflow.sources.schemas import LEXICON
+
+# Everyday evaluative words, graded by hand: (polarity, subjectivity) in thousandths.
+EVERYDAY_WORDS = {
+    (900, 900): """amazing awesome best brilliant excellent exceptional fantastic outstanding
+        perfect spectacular stellar superb wonderful""",
+    (600, 700): """attractive confident delighted encouraging excited favorable favourable good
+        great happy hopeful impressive optimistic pleased promising remarkable successful upbeat""",
+    (400, 500): """beneficial better bright effective healthy popular positive reliable resilient
+        robust safe solid strong stronger strongest useful valuable welcome""",
+    (300, 300): """benefit boom boost gain gained gains improve improved improvement progress
+        recover recovered recovery relief success thrive win won""",
+    (200, 400): "adequate calm decent fair fine reasonable stable steady",
+    (-200, 400): "cautious doubtful dull limited slow tight uncertain unclear",
+    (-300, 300): """concern concerns damage decline declined fail failed failure loss losses lost
+        problem problems threat trouble warning weakened worsened""",
+    (-400, 500): """costly difficult fragile harmful negative nervous risky sluggish unsafe unstable
+        weak weaker weakest worried worse wrong""",
+    (-600, 700): """alarming angry bad bleak crisis dangerous disappointing fear fears gloomy grim
+        painful panic pessimistic poor sad severe ugly""",
+    (-900, 900): """appalling awful catastrophic devastating dire disaster disastrous dreadful
+        horrible terrible worst""",
+}
+
+
+def everyday_lexicon(spark: SparkSession) -> DataFrame:
+    """`EVERYDAY_WORDS` as a lexicon table."""
+    entries = [
+        dict(zip(LEXICON.names, (word, *scores)))
+        for scores, words in EVERYDAY_WORDS.items()
+        for word in words.split()
+    ]
+    return spark.tvf.inline(constant(entries, f"array<{LEXICON.simpleString()}>"))
+
+
+def textblob_scorer() -> Scorer:
+    """Scores with the optional `textblob` package, which every executor must have."""
+
+    def analyse(text: str) -> tuple[float, float]:
+        from textblob import TextBlob
+
+        return TextBlob(text).sentiment
+
+    return FunctionScorer(analyse)
+
+
+def general_english_scorer(spark: SparkSession) -> tuple[str, Scorer]:
+    """The best general analyser at hand and its name: `textblob`, or else the everyday words.
+
+    The two give different numbers, so store the name with the scores.
+    """
+    if find_spec("textblob"):
+        return "textblob", textblob_scorer()
+    return "everyday_words", NegationScorer(everyday_lexicon(spark))

@@ -1,0 +1,123 @@
+"""Stateful watches on single tickers. Both expect silver to arrive in order of ingestion."""
+
+from collections.abc import Iterator
+from datetime import timedelta
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from newsflow.functions.scores import ALERT_THRESHOLD
+from newsflow.functions.times import DAY, HOUR, MICROSECOND
+from newsflow.operators.rows import per_ticker
+from newsflow.reports.headlines import alerts
+from newsflow.sources.folders import Folder
+from newsflow.sources.schemas import DOUBLE, INSTANT, LONG, TEXT, schema
+from newsflow.sources.table import Table
+from newsflow.streaming.runtime import Schedule
+
+TICKER_ALERTS = schema(
+    ticker=TEXT, row_id=LONG, alerted_at=INSTANT, title=TEXT, sentiment_label=TEXT, impact_score=DOUBLE
+)
+BURSTS = schema(
+    ticker=TEXT,
+    burst_start=INSTANT,
+    burst_end=INSTANT,
+    article_count=LONG,
+    avg_sentiment=DOUBLE,
+    max_impact=DOUBLE,
+)
+MIN_BURST_ARTICLES = 3
+
+# What is kept per burst. Each is one value in Spark's state, in this order.
+_BURST_TOTALS = {
+    "burst_start": (F.min, "ingestion_timestamp"),
+    "burst_end": (F.max, "ingestion_timestamp"),
+    "article_count": (F.count, "ingestion_timestamp"),
+    "polarity": (F.sum, "sentiment_polarity"),
+    "max_impact": (F.max, "impact_score"),
+}
+
+
+def start_ticker_alerts(
+    silver: DataFrame,
+    path: str,
+    schedule: Schedule,
+    threshold: float = ALERT_THRESHOLD,
+    pause: timedelta = DAY,
+) -> StreamingQuery:
+    """Append an alert when high-impact news names a ticker, then mute the ticker for `pause`.
+
+    Muted articles don't extend the pause. The state is one instant per ticker.
+    """
+    if pause < MICROSECOND:
+        raise ValueError("the pause must be positive")
+    pause_micros = pause // MICROSECOND
+    shown = ("row_id", "title", "sentiment_label", "impact_score")
+    candidates = (
+        per_ticker(alerts(silver, threshold, (*shown, "mentioned_tickers", "ingestion_timestamp")))
+        .withColumn("alerted_at", F.unix_micros("ingestion_timestamp"))
+        .select(TICKER_ALERTS.names)
+    )
+
+    def first_of_each_load(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Only a load's first candidate can alert, so a hot ticker shrinks before the shuffle."""
+        for chunk in chunks:
+            yield chunk.sort_values("row_id").drop_duplicates(["ticker", "alerted_at"])
+
+    def unmuted(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(chunks).sort_values(["alerted_at", "row_id"])
+        times = rows["alerted_at"].to_numpy()
+        raised = []
+        place = times.searchsorted(state.get[0] + pause_micros) if state.exists else 0
+        while place < len(times):
+            raised.append(place)
+            place = times.searchsorted(times[place] + pause_micros)
+        if raised:
+            state.update((int(times[raised[-1]]),))
+            yield rows.iloc[raised]
+
+    by_ticker = candidates.mapInPandas(first_of_each_load, candidates.schema).groupBy("ticker")
+    raised_alerts = by_ticker.applyInPandasWithState(
+        unmuted, candidates.schema, "last_alert long", "append", GroupStateTimeout.NoTimeout
+    )
+    timed = raised_alerts.withColumn("alerted_at", F.timestamp_micros("alerted_at"))
+    return schedule.append_to(timed, path)
+
+
+def start_bursts(
+    silver: DataFrame,
+    path: str,
+    schedule: Schedule,
+    gap: timedelta = 3 * HOUR,
+    min_articles: int = MIN_BURST_ARTICLES,
+) -> StreamingQuery:
+    """Append each burst of coverage once its ticker has been quiet for longer than `gap`."""
+    # The delay keeps a burst open for an article that comes exactly one gap later, in a later batch.
+    mentions = per_ticker(silver.withWatermark("ingestion_timestamp", "1 second"))
+    session = F.session_window("ingestion_timestamp", f"{gap // MICROSECOND} microseconds")
+    totals = mentions.groupBy("ticker", session).agg(
+        *(aggregate(column).alias(name) for name, (aggregate, column) in _BURST_TOTALS.items())
+    )
+    return schedule.append_to(_as_bursts(totals, min_articles), path)
+
+
+def read_bursts(
+    spark: SparkSession, path: str, schedule: Schedule, min_articles: int = MIN_BURST_ARTICLES
+) -> DataFrame:
+    """The finished bursts from the table, and those still under way from the job's state."""
+    finished = Table(spark, path, BURSTS).read()
+    if not any(map(str.isdigit, Folder(spark, f"{schedule.checkpoint}/commits").names())):
+        return finished
+    state = spark.read.format("statestore").load(schedule.checkpoint).select("value.*")
+    under_way = _as_bursts(state.drop("session_window").toDF("ticker", *_BURST_TOTALS), min_articles)
+    # While the job runs, the table can be one batch ahead of the state.
+    return finished.unionByName(under_way.join(finished, ["ticker", "burst_start"], "left_anti"))
+
+
+def _as_bursts(totals: DataFrame, min_articles: int) -> DataFrame:
+    count = F.col("article_count")
+    bursts = totals.where(count >= min_articles)
+    return bursts.withColumn("avg_sentiment", F.col("polarity") / count).select(BURSTS.names)
