@@ -1,5 +1,7 @@
 """Cleaning and splitting of article text."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ _TAG_OR_UNCLOSED = r"<[^>\n]*+>|(<[^>\n]*+)"
 # A lone space before visible ASCII is already right, and by far the commonest case.
 _UNTIDY_SPACE = rf"(?! [!-~])[{WHITE_SPACE}]+"
 
+# Unicode classes are slow to test, so these two patterns first run over plain ASCII in one go.
+_ONLY_PLAIN_SPACES = rf"\A(?:[ -~]+|[^{WHITE_SPACE}])*+\z"
+_WORDS_AND_SPACES = f"(?:[ {string.ascii_lowercase}{string.digits}]+|[{WORD_CHARACTERS}])++"
+
 
 def or_empty(text: ColumnOrName) -> Column:
     """The text, with null read as empty."""
@@ -32,8 +38,10 @@ def clean(text: ColumnOrName) -> Column:
 
     Entities and the text between tags stay, and so does a tag that is broken over two lines.
     """
-    untagged = F.regexp_replace(or_empty(text), _TAG_OR_UNCLOSED, "$1")
-    return F.trim(F.regexp_replace(untagged, _UNTIDY_SPACE, " "))
+    raw = or_empty(text)
+    is_tidy = ~raw.contains("<") & ~raw.contains("  ") & raw.rlike(_ONLY_PLAIN_SPACES)
+    tidied = F.regexp_replace(F.regexp_replace(raw, _TAG_OR_UNCLOSED, "$1"), _UNTIDY_SPACE, " ")
+    return F.trim(F.when(is_tidy, raw).otherwise(tidied))
 
 
 def is_blank(text: ColumnOrName) -> Column:
@@ -46,9 +54,15 @@ def has_letter_or_number(text: ColumnOrName) -> Column:
     return or_empty(text).rlike(r"[\p{L}\p{N}]")
 
 
+def is_token(text: ColumnOrName) -> Column:
+    """Whether the text is a single run of letters, numbers and underscores."""
+    return or_empty(text).rlike(rf"\A[{WORD_CHARACTERS}]+\z")
+
+
 def tokens(text: ColumnOrName) -> Column:
     """The runs of letters, numbers and underscores in the lower-cased text, in order."""
-    return F.array_remove(F.split(F.lower(text), f"[^{WORD_CHARACTERS}]"), "")
+    stretches = F.regexp_extract_all(F.lower(text), F.lit(_WORDS_AND_SPACES), 0)
+    return F.array_remove(F.split(F.concat_ws(" ", stretches), " "), "")
 
 
 def preceding(words: ColumnOrName) -> Column:

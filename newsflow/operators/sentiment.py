@@ -67,11 +67,8 @@ class LexiconScorer:
 
     def match(self, rows: DataFrame, text: ColumnOrName) -> DataFrame:
         """Add `tokens`, their lexicon `entries`, the non-null `matches` and `matched_tokens`."""
-        return (
-            self._words.look_up(rows, tokens(text))
-            .withColumn("matches", F.array_compact("entries"))
-            .withColumn("matched_tokens", F.size("matches"))
-        )
+        looked_up = self._words.look_up(rows, tokens(text))
+        return looked_up.withColumn("matched_tokens", F.size("matches"))
 
     def score(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add the two means, and the columns of `match`."""

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.identity import digest
+from newsflow.functions.text import is_token
 from newsflow.functions.values import constant
 
 MAX_INLINE_WORDS = 50_000
@@ -19,35 +20,44 @@ class WordTable:
 
     def __init__(self, table: DataFrame, max_inline_words: int = MAX_INLINE_WORDS):
         entry = F.struct(*(name for name in table.columns if name != "word"))
-        self._table = table.select("word", entry.alias("entry"))
+        self._table = table.where(is_token("word")).select("word", entry.alias("entry"))
         head = self._table.withColumn("hash", F.hash("word")).take(max_inline_words + 1)
         self.is_inline = len(head) <= max_inline_words
         if self.is_inline:
-            # Spark searches a map literal entry by entry, so the words go into buckets by hash.
-            buckets = [[] for _ in range(len(head) // 2 + 1)]
-            for row in head:
-                buckets[row.hash % len(buckets)].append(row)
-            entry_type = self._table.schema["entry"].dataType.simpleString()
-            self._bucket_count = len(buckets)
-            self._words = constant([[r.word for r in b] for b in buckets], "array<array<string>>")
-            self._entries = constant(
-                [[r.entry.asDict() for r in b] for b in buckets], f"array<array<{entry_type}>>"
-            )
+            self._inline_columns = self._inline(head)
 
     def look_up(self, rows: DataFrame, tokens: Column) -> DataFrame:
-        """Add `tokens` and, place by place, their `entries`, which are null for unknown words."""
+        """Add `tokens`, their `entries` place by place, and the `matches` among those.
+
+        The entry of an unknown word is null; the matches are the other entries.
+        """
         tokenised = rows.withColumn("tokens", tokens)
         if self.is_inline:
-            return tokenised.withColumn("entries", F.transform("tokens", self._inline_entry))
+            return tokenised.withColumns(self._inline_columns)
         if rows.isStreaming:
             raise ValueError("a word table this long must be joined: score inside foreachBatch")
-        return self._join_entries(tokenised)
+        return self._join_entries(tokenised).withColumn("matches", F.array_compact("entries"))
+
+    def _inline(self, rows: list) -> dict[str, Column]:
+        """The lookups as expressions. Spark searches a map entry by entry, hence hash buckets."""
+        buckets = [[] for _ in range(len(rows) // 2 + 1)]
+        for row in rows:
+            buckets[row.hash % len(buckets)].append(row)
+        entry_type = self._table.schema["entry"].dataType.simpleString()
+        words = constant([[row.word for row in b] for b in buckets], "array<array<string>>")
+        entries = constant(
+            [[row.entry.asDict() for row in b] for b in buckets], f"array<array<{entry_type}>>"
+        )
+
+        def entry_of(word: Column) -> Column:
+            bucket = F.pmod(F.hash(word), len(buckets))
+            place = F.array_position(F.get(words, bucket), word).cast("int") - 1
+            return F.get(F.get(entries, bucket), place)
 
-    def _inline_entry(self, word: Column) -> Column:
-        bucket = F.pmod(F.hash(word), self._bucket_count)
-        words = F.get(self._words, bucket)
-        place = F.array_position(words, word).cast("int") - 1
-        return F.when(F.array_contains(words, word), F.get(F.get(self._entries, bucket), place))
+        # Most tokens are unknown, and IN rejects them fastest. Tokens hold nothing to escape.
+        listed = ", ".join(f"'{row.word}'" for row in rows) or "NULL"
+        known = F.expr(f"filter(tokens, token -> token IN ({listed}))")
+        return {"entries": F.transform("tokens", entry_of), "matches": F.transform(known, entry_of)}
 
     def _join_entries(self, tokenised: DataFrame) -> DataFrame:
         """Look up each distinct text once, and hand its entries to all its copies."""
