@@ -1,19 +1,19 @@
 """Weighted PageRank of an undirected network."""
 
-import math
-from collections.abc import Iterator
-from itertools import islice
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.operators.joins import as_lookup
-from newsflow.workspace import materialize
+from newsflow.workspace import save_step
 
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_SAVE = 6
+# A hub's links are cut into bundles of about this many, so that no row grows with the network.
+_LINKS_PER_BUNDLE = 4096
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, max_steps: int = 300
+) -> DataFrame:
     """Each `node` with its `neighbours`, `strength` and `centrality`; centralities add up to 1.
 
     `edges` holds (`node`, `neighbour`, `weight`) in both directions. The errors of all nodes
@@ -25,42 +25,47 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie strictly between 0 and 1")
-    nodes = materialize(
-        edges.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+    degrees = edges.groupBy("node").agg(
+        F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
     )
-    count, total, least = nodes.agg(F.count("*"), F.sum("strength"), F.min("strength")).first()
-    if not count:
+    nodes, totals = save_step(degrees, count=F.count("*"), strength=F.sum("strength"))
+    if not totals["count"]:
         return nodes.withColumn("centrality", F.lit(0.0))
+    links = as_lookup(_bundled_links(edges, nodes))
 
     # A link from each node to itself, without a share, hands its own values on to the next step.
-    share = (F.col("weight") / F.col("strength")).alias("share")
-    outgoing = edges.join(nodes, "node").select("node", "neighbour", share)
-    links = as_lookup(outgoing.union(nodes.select("node", "node", F.lit(None))))
-
-    start = F.col("strength") / total
-    ranks = nodes.select("node", start.alias("rank"), start.alias("previous"))
-    steps = _steps_needed(damping, tolerance / math.sqrt(total / least))
-    for step, mix in enumerate(islice(_chebyshev_mixes(damping), steps), start=1):
-        own = F.col("share").isNull()
-        inflow = (1 - damping) / count + damping * F.sum(F.col("rank") * F.col("share"))
-        received = ranks.join(links, "node").groupBy(F.col("neighbour").alias("node"))
-        ranks = received.agg(
-            (mix * inflow + (1 - mix) * F.sum(F.when(own, F.col("previous")))).alias("rank"),
-            F.sum(F.when(own, F.col("rank"))).alias("previous"),
-        )
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            ranks = materialize(ranks)
-    return nodes.join(ranks.select("node", F.col("rank").alias("centrality")), "node")
-
+    rank, previous, last_mix = (
+        F.sum(F.when(F.col("share").isNull(), F.col(name))) for name in ("rank", "previous", "mix")
+    )
+    inflow = (1 - damping) / totals["count"] + damping * F.sum(F.col("rank") * F.col("share"))
+    mix = F.coalesce(last_mix, F.lit(1.0))
+    step = [
+        (mix * inflow + (1 - mix) * previous).alias("rank"),
+        rank.alias("previous"),
+        (1 / (1 - damping**2 * F.coalesce(last_mix, F.lit(2.0)) / 4)).alias("mix"),
+        inflow.alias("centrality"),
+    ]
+    sent = ["rank", "previous", "mix", F.inline("links")]
+    # A plain step shrinks the error by `damping`, so its length bounds the error that is left.
+    error = F.sum(F.abs(F.col("centrality") - F.col("previous"))) * damping / (1 - damping)
 
-def _steps_needed(damping: float, reduction: float) -> int:
-    """After k steps, at most 1 / cosh(k * acosh(1 / damping)) of the first error is left."""
-    return math.ceil(math.acosh(max(1 / reduction, 1)) / math.acosh(1 / damping))
+    start = F.col("strength") / totals["strength"]
+    ranks = nodes.withColumns({"rank": start, "previous": start, "mix": F.lit(None).cast("double")})
+    for _ in range(0, max_steps, _STEPS_PER_SAVE):
+        for _ in range(_STEPS_PER_SAVE):
+            ranks = ranks.join(links, "node").select(sent).groupBy("node").agg(*step)
+        ranks, left = save_step(ranks, error=error)
+        if left["error"] <= tolerance:
+            return nodes.join(ranks.select("node", "centrality"), "node")
+    raise RuntimeError(f"PageRank didn't come within {tolerance} in {max_steps} steps")
 
 
-def _chebyshev_mixes(damping: float) -> Iterator[float]:
-    yield 1.0
-    mix = 2.0
-    while True:
-        mix = 1 / (1 - damping**2 * mix / 4)
-        yield mix
+def _bundled_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each `node` with arrays of `links`: a neighbour, and the `share` of rank that it gets."""
+    bundles = F.ceil(F.col("neighbours") / _LINKS_PER_BUNDLE)
+    part = F.pmod(F.hash("neighbour"), bundles).alias("part")
+    share = (F.col("weight") / F.col("strength")).alias("share")
+    outgoing = edges.join(nodes, "node").select("node", "neighbour", share, part)
+    with_loops = outgoing.union(nodes.select("node", "node", F.lit(None), F.lit(0)))
+    link = F.struct(F.col("neighbour").alias("node"), "share")
+    return with_loops.groupBy("node", "part").agg(F.collect_list(link).alias("links")).drop("part")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.operators.joins import as_lookup, salt_count
+from newsflow.operators.rows import select_once
 from newsflow.operators.words import WordTable
-from newsflow.workspace import materialize
+from newsflow.workspace import materialize_with, save_step
 
 # A long list is shared out among tasks in pieces of this many first tickers.
 _TICKERS_PER_PIECE = 32
@@ -17,15 +18,15 @@ _TICKERS_PER_PIECE = 32
 
 def co_mentions(silver: DataFrame) -> DataFrame:
     """Each pair of tickers with a common article, and its `lift` over what chance would give."""
-    lists = _distinct_lists(silver)
+    lists, totals = materialize_with(_distinct_lists(silver), articles=F.sum("articles"))
     singles = lists.select(F.explode("tickers").alias("ticker"), "articles")
     counts = as_lookup(singles.groupBy("ticker").agg(F.sum("articles")))
     pairs = _pairs(lists).groupBy("ticker_a", "ticker_b").agg(F.sum("articles").alias("pair_count"))
     for side in "ab":
         pairs = pairs.join(counts.toDF(f"ticker_{side}", f"count_{side}"), f"ticker_{side}")
-    all_articles = lists.agg(F.sum("articles").cast("double")).scalar()
-    lift = F.col("pair_count") * all_articles / (F.col("count_a").cast("double") * F.col("count_b"))
-    return pairs.select("ticker_a", "ticker_b", "pair_count", "count_a", "count_b", lift.alias("lift"))
+    observed = F.col("pair_count").cast("double") * totals["articles"]
+    lift = (observed / (F.col("count_a").cast("double") * F.col("count_b"))).alias("lift")
+    return pairs.select("ticker_a", "ticker_b", "pair_count", "count_a", "count_b", lift)
 
 
 def coverage_network(silver: DataFrame, listings: DataFrame) -> DataFrame:
@@ -37,17 +38,18 @@ def coverage_network(silver: DataFrame, listings: DataFrame) -> DataFrame:
     """
     symbols = WordTable(listings.select(F.col("symbol").alias("word"), "symbol").distinct())
     looked_up = symbols.look_up(silver.select("mentioned_tickers"), F.col("mentioned_tickers"))
-    listed = looked_up.select(F.array_compact("entries.symbol").alias("mentioned_tickers"))
+    listed = select_once(looked_up, F.col("matches.symbol").alias("mentioned_tickers"))
     weight = F.sum(F.col("articles") / (F.col("list_size") - 1)).alias("weight")
     edges = _pairs(_distinct_lists(listed)).groupBy("ticker_a", "ticker_b").agg(weight)
     ends = F.array("ticker_a", "ticker_b")
     both_ways = F.inline(F.arrays_zip(ends, F.reverse(ends))).alias("node", "neighbour")
-    return materialize(edges.select(both_ways, "weight"))
+    network, _ = save_step(edges.select(both_ways, "weight"))
+    return network
 
 
 def _distinct_lists(silver: DataFrame) -> DataFrame:
     lists = silver.groupBy(F.col("mentioned_tickers").alias("tickers"))
-    return materialize(lists.agg(F.count("*").alias("articles")))
+    return lists.agg(F.count("*").alias("articles"))
 
 
 def _pairs(lists: DataFrame) -> DataFrame:

@@ -8,29 +8,63 @@ share is halved, in the end to the single best change, which always helps.
 """
 
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import count
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from newsflow.operators.components import connected_components
 from newsflow.operators.ranking import first_per_group
-from newsflow.workspace import materialize
+from newsflow.workspace import save_step
 
 _BOLDEST_SHARE = 0.8
+# What can change its community. Each kind is also the column of the members that holds its name.
+_KINDS = ("node", "community")
+
+# The best target of every node and every community, and the modularity that going there gains.
+# Weights add up to 1. A unit's size is its strength, and a community's volume that of all members.
+_BEST_CHANGES = """
+    WITH placed AS (
+        SELECT node, strength, community, sum(strength) OVER (PARTITION BY community) AS volume
+        FROM {members}
+    ),
+    ties AS (
+        SELECT kind, unit, size, near.community, near.volume, far.community AS target,
+               sum(weight) AS weight, round(sum(weight) - size * far.volume, 12) AS pull
+        FROM {edges} AS edge
+        JOIN placed AS near ON near.node = edge.node
+        JOIN placed AS far ON far.node = edge.neighbour
+        LATERAL VIEW stack(2, 'node', near.node, near.strength,
+                              'community', near.community, near.volume) AS kind, unit, size
+        GROUP BY kind, unit, size, near.community, near.volume, far.community, far.volume
+    ),
+    options AS (
+        SELECT kind, unit, size, community, volume,
+               sum(if(target = community, weight, 0)) AS inside,
+               max(struct(pull, target)) FILTER (WHERE target != community) AS best
+        FROM ties
+        GROUP BY kind, unit, size, community, volume
+    )
+    SELECT kind, unit, size, community, inside, best.target,
+           greatest(0, 2 * (best.pull - if(kind = 'node', inside - size * (volume - size), 0)))
+               AS gain
+    FROM options
+"""
 
 
 @dataclass(frozen=True)
 class _Split:
-    """Nodes with their communities, the best change of each unit, and totals per kind of unit.
-
-    A unit's `kind` is "node" or "community": the column of `members` that holds its name.
-    """
+    """The best change of each node and community, and totals for each of those two kinds."""
 
-    members: DataFrame
     changes: DataFrame
     kinds: dict[str, Row]
 
+    @property
+    def members(self) -> DataFrame:
+        nodes = self.changes.where("kind = 'node'")
+        return nodes.selectExpr("unit AS node", "size AS strength", "community")
+
     @property
     def modularity(self) -> float:
         return self.kinds["community"].modularity
@@ -44,7 +78,7 @@ def find_communities(edges: DataFrame, tolerance: float = 0.0005) -> DataFrame:
     """
     total = edges.agg(F.sum("weight")).first()[0]
     edges = edges.withColumn("weight", F.col("weight") / total)
-    nodes = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
+    nodes, _ = save_step(edges.groupBy("node").agg(F.sum("weight").alias("strength")))
     members = nodes.withColumn("community", F.col("node"))
     if total:
         members = _optimise(edges, members, tolerance)
@@ -74,63 +108,48 @@ def _optimise(edges: DataFrame, members: DataFrame, tolerance: float) -> DataFra
 
 
 def _rate(edges: DataFrame, members: DataFrame) -> _Split:
-    """Find each unit's best target. Weights add up to 1; `volume` is a community's strength."""
-    volume = F.sum("strength").over(Window.partitionBy("community"))
-    members = materialize(members.select("node", "strength", "community", volume.alias("volume")))
-    units = F.stack(F.lit(2), F.lit("node"), "node", "strength", F.lit("community"), "community", "volume")
-    unit = ["kind", "unit", "size", "community", "volume"]
-    ties = (
-        _with_both_ends(edges, members)
-        .select("*", units.alias("kind", "unit", "size"))
-        .groupBy(*unit, "target", "target_volume")
-        .agg(F.sum("weight").alias("weight"))
+    changes = edges.sparkSession.sql(_BEST_CHANGES, edges=edges, members=members)
+    return _Split(*save_step(changes, **{kind: _totals(kind) for kind in _KINDS}))
+
+
+@lru_cache
+def _totals(kind: str) -> Column:
+    def of_kind(value: Column) -> Column:
+        return F.when(F.col("kind") == kind, value)
+
+    gain = of_kind(F.col("gain"))
+    return F.struct(
+        F.count(gain).alias("units"),
+        F.sum(gain).alias("all_gains"),
+        F.max(gain).alias("best_gain"),
+        F.max(of_kind(F.struct("gain", "unit")))["unit"].alias("best_unit"),
+        F.sum(of_kind(F.col("inside") - F.col("size") ** 2)).alias("modularity"),
     )
 
-    size, weight, at_home = F.col("size"), F.col("weight"), F.col("target") == F.col("community")
-    pull = F.round(weight - size * F.col("target_volume"), 12)
-    options = ties.groupBy(unit).agg(
-        F.sum(F.when(at_home, weight).otherwise(0)).alias("inside"),
-        F.max(F.when(~at_home, F.struct(pull.alias("pull"), "target"))).alias("best"),
-    )
-    hold = F.when(F.col("kind") == "node", F.col("inside") - size * (F.col("volume") - size))
-    gain = F.greatest(2 * (F.col("best.pull") - hold.otherwise(0)), F.lit(0.0))
-    changes = materialize(options.select(*unit, "inside", "best.target", gain.alias("gain")))
-
-    totals = changes.groupBy("kind").agg(
-        F.count("*").alias("units"),
-        F.sum("gain").alias("all_gains"),
-        F.max("gain").alias("best_gain"),
-        F.max(F.struct("gain", "unit"))["unit"].alias("best_unit"),
-        F.sum(F.col("inside") - size * size).alias("modularity"),
-    )
-    return _Split(members, changes, {row.kind: row for row in totals.collect()})
-
 
 def _changed(split: _Split, share: float, seed: int, tolerance: float) -> DataFrame:
     """The members after the best change, and a share of the others, of the more promising kind."""
-    worthwhile = [kind for kind in split.kinds.values() if kind.best_gain > tolerance]
     # The gain of a merge is usually claimed by both of its sides.
-    kind = max(worthwhile, key=lambda k: k.all_gains / (2 if k.kind == "community" else 1))
-    lot = F.pmod(F.xxhash64("unit", F.lit(seed)), 1000) + 1
-    chosen = split.changes.where((F.col("kind") == kind.kind) & (F.col("gain") > 0)).where(
-        (lot <= share * 1000) | (F.col("unit") == kind.best_unit)
+    promise = {
+        kind: totals.all_gains / (2 if kind == "community" else 1)
+        for kind, totals in split.kinds.items()
+        if totals.best_gain > tolerance
+    }
+    kind = max(promise, key=promise.get)
+    is_drawn = F.pmod(F.xxhash64("unit", F.lit(f"draw {seed}")), 1000) + 1 <= share * 1000
+    chosen = split.changes.where((F.col("kind") == kind) & (F.col("gain") > 0)).where(
+        is_drawn | (F.col("unit") == split.kinds[kind].best_unit)
     )
-    if kind.kind == "community":
+    if kind == "community":
         # Two communities that choose each other would only swap names.
         chosen = first_per_group(chosen, [F.sort_array(F.array("unit", "target"))], ["unit"])
-    targets = chosen.select(F.col("unit").alias(kind.kind), "target")
-    moved = split.members.join(targets, kind.kind, "left")
+    moved = split.members.join(chosen.select(F.col("unit").alias(kind), "target"), kind, "left")
     return moved.withColumn("community", F.coalesce("target", "community"))
 
 
 def _connected_pieces(edges: DataFrame, members: DataFrame) -> DataFrame:
-    inner = _with_both_ends(edges, members).where(F.col("target") == F.col("community"))
+    far_end = members.select(F.col("node").alias("neighbour"), "community")
+    inner = edges.join(members, "node").join(far_end, ["neighbour", "community"])
     pieces = connected_components(inner.select("node", "neighbour").toDF("a", "b"))
-    return members.join(pieces, "node", "left").withColumn(
-        "community", F.coalesce("component", "node")
-    )
-
-
-def _with_both_ends(edges: DataFrame, members: DataFrame) -> DataFrame:
-    far_end = members.select("node", "community", "volume").toDF("neighbour", "target", "target_volume")
-    return edges.join(members, "node").join(far_end, "neighbour")
+    placed = members.join(pieces, "node", "left")
+    return placed.withColumn("community", F.coalesce("component", "node"))

@@ -8,7 +8,7 @@ from newsflow.networks.centrality import page_rank
 from newsflow.networks.co_mentions import co_mentions, coverage_network
 from newsflow.networks.communities import find_communities
 from newsflow.networks.stories import cluster_stories
-from newsflow.operators.enrich import with_tickers
+from newsflow.operators.enrich import with_mentions
 
 
 def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tickers the news names together, and how much more often than by chance."""
-    return co_mentions(with_tickers(Inputs(spark, data_dir).articles))
+    return co_mentions(with_mentions(Inputs(spark, data_dir).articles))
 
 
 def ticker_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +38,4 @@ def ticker_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _network(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return coverage_network(with_tickers(inputs.articles), inputs["listings"])
+    return coverage_network(with_mentions(inputs.articles), inputs["listings"])

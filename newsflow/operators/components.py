@@ -1,49 +1,78 @@
 """Connected components by randomised contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
-step every node merges into the first of itself and its neighbours in a fresh hash order. A fixed
-share of the nodes goes each time, so even a long chain needs only logarithmically many steps, and
-the steps get cheaper as the graph shrinks.
+step every node merges into a node that it is connected to, the first in a fresh hash order. A
+fixed share of the nodes goes each time, so even a long chain needs only logarithmically many
+steps. Here a node looks beyond its neighbours, along all the edges that share a task with it, so
+the steps gain more and more as the graph shrinks.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.workspace import materialize
+from newsflow.workspace import save_step
+
+# A task holds this many Arrow batches of edges at a time: about two million edges.
+_BATCHES_AT_A_TIME = 200
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, batches_at_a_time: int = _BATCHES_AT_A_TIME) -> DataFrame:
     """Give each `node` of the undirected edges (`a`, `b`) its `component`, one of its nodes.
 
     A node whose only edge leads to itself gets no row.
     """
-    edges = materialize(edges.select("a", "b").where(F.col("a") != F.col("b")))
-    merges = [_merge_targets(edges, step=0)]
-    while not (edges := _contract(edges, merges[-1])).isEmpty():
-        merges.append(_merge_targets(edges, step=len(merges)))
+    edges, remaining = _distinct_edges(edges)
+    merges = []
+    while remaining or not merges:
+        merge, _ = save_step(_merge_targets(edges, len(merges), batches_at_a_time))
+        merges.append(merge)
+        edges, remaining = _distinct_edges(_follow(_follow(edges, "a", merge), "b", merge))
 
     components = merges.pop()
     for earlier in reversed(merges):
-        components = materialize(_follow(earlier, "component", components))
+        components = _follow(earlier, "component", components)
     return components
 
 
-def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
+def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+    proper = edges.where(F.col("a") != F.col("b"))
+    ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    saved, totals = save_step(ordered.distinct(), edges=F.count("*"))
+    return saved, totals["edges"]
+
+
+def _merge_targets(edges: DataFrame, step: int, batches_at_a_time: int) -> DataFrame:
     """For each node, the node that it merges into."""
-    a, b = F.xxhash64("a", F.lit(step)), F.xxhash64("b", F.lit(step))
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(a <= b, F.col("a")).otherwise(F.col("b")).alias("target"),
-        F.least(a, b).alias("order"),
-    )
-    return materialize(offers.groupBy("node").agg(F.min_by("target", "order").alias("component")))
-
-
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    """The distinct edges that are left between the merged nodes."""
-    moved = _follow(_follow(edges, "a", merge), "b", merge).where(F.col("a") != F.col("b"))
-    ordered = moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct())
+
+    def first_within_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, batches_at_a_time):
+            ends = pa.concat_arrays([batch[end] for end in "ab" for batch in some])
+            hashes = np.concatenate([batch[f"order_{end}"] for end in "ab" for batch in some])
+            coded = ends.dictionary_encode()
+            order = np.empty(len(coded.dictionary), np.int64)
+            order[coded.indices] = hashes
+            by_order = order.argsort()
+            a, b = by_order.argsort()[coded.indices].reshape(2, -1)
+
+            root = np.arange(len(order))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root[root] != root).any():
+                    root = root[root]
+            nodes = coded.dictionary.take(by_order)
+            yield pa.record_batch(
+                {"node": nodes, "target": nodes.take(root), "order": order[by_order][root]}
+            )
+
+    kind = edges.schema["a"].dataType.simpleString()
+    hashed = edges.withColumns({f"order_{end}": F.xxhash64(end, F.lit(step)) for end in "ab"})
+    offers = hashed.mapInArrow(first_within_reach, f"node {kind}, target {kind}, order bigint")
+    return offers.groupBy("node").agg(F.min_by("target", "order").alias("component"))
 
 
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -29,7 +30,31 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/newsflow/{label}-{uuid.uuid4().hex}"
 
 
+def observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """The rows, set up to yield the named aggregates as a by-product of their first action."""
+    totals = Observation()
+    return rows.observe(totals, *(value.alias(name) for name, value in aggregates.items())), totals
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialise the rows, and take the named aggregates of them in the same pass."""
+    watched, totals = observing(rows, **aggregates)
+    return materialize(watched), totals.get
+
+
+def save_step(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize_with`, for the steps of a loop, which go through a Parquet table.
+
+    A checkpoint inherits the planner's size estimate. Every join multiplies that, until planning
+    is spent on numbers with millions of digits. A written table starts from its true size.
+    """
+    watched, totals = observing(rows, **aggregates) if aggregates else (rows, None)
+    path = new_work_folder(rows.sparkSession, "step")
+    watched.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), totals.get if totals else {}
