@@ -36,7 +36,7 @@ def commodity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticker-like symbols that each article contains."""
-    found = enrich.with_tickers(Inputs(spark, data_dir).articles)
+    found = enrich.with_mentions(Inputs(spark, data_dir).articles)
     return found.select("row_id", "mentioned_tickers", "ticker_count")
 
 
@@ -91,7 +91,7 @@ def keyword_table_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_ticker_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company behind each ticker mention, or why there is none."""
     inputs = Inputs(spark, data_dir)
-    mentions = enrich.with_time_features(enrich.with_tickers(inputs.articles))
+    mentions = enrich.with_time_features(enrich.with_mentions(inputs.articles))
     resolved = resolve_tickers(mentions, inputs["listings"])
     return resolved.select("row_id", "ticker", "resolution", "listing_id", "company", "sector")
 

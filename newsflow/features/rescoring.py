@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.identity import TEXT_FIELDS
 from newsflow.functions.text import clean, or_empty
-from newsflow.operators.enrich import Rules, enrich
+from newsflow.operators.enrich import STANDARD_RULES, Rules, enrich
 from newsflow.operators.sentiment import Scorer
 
 
-def rescore_on_clean_text(articles: DataFrame, scorer: Scorer, rules: Rules = Rules()) -> DataFrame:
+def rescore_on_clean_text(articles: DataFrame, scorer: Scorer, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Sentiment, mentions and impact of the cleaned text, and whether the raw text disagrees.
 
     `differs_from_raw` compares the label and both mention lists. Raw text is only scored where

@@ -24,6 +24,9 @@ class ImpactWeights:
     ticker_count: float = 0.1
 
 
+STANDARD_WEIGHTS = ImpactWeights()
+
+
 def impact_features() -> dict[str, Column]:
     """What each impact weight multiplies, in the order in which the terms are added."""
     return {
@@ -33,7 +36,7 @@ def impact_features() -> dict[str, Column]:
     }
 
 
-def impact_score(weights: ImpactWeights = ImpactWeights()) -> Column:
+def impact_score(weights: ImpactWeights = STANDARD_WEIGHTS) -> Column:
     """How likely an article is to move markets: strong tone and many mentions raise the score."""
     terms = (feature * getattr(weights, name) for name, feature in impact_features().items())
     return sum(terms, start=F.lit(float(weights.base)))

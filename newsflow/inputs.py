@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newsflow.operators.enrich import enrich
 from newsflow.operators.sentiment import LexiconScorer
 from newsflow.sources import schemas
+from newsflow.sources.folders import Folder
 
 INPUT_TABLES = {
     "raw_articles": schemas.BRONZE,
@@ -22,6 +23,9 @@ INPUT_TABLES = {
     "market_sessions": schemas.SESSIONS,
 }
 
+# Parquet's usual row group: the smallest piece of a file that a task can read.
+_ROW_GROUP_BYTES = 128 * 1024**2
+
 
 class Inputs:
     """Reads the tables of one data folder with their declared schemas: `inputs["listings"]`."""
@@ -37,18 +41,22 @@ class Inputs:
         """Where the table of that name lies."""
         return f"{self.data_dir}/{name}.parquet"
 
-    @cached_property
-    def articles(self) -> DataFrame:
-        """Bronze, ready for text work, which costs far more than reading.
+    def spread(self, name: str) -> DataFrame:
+        """The table, ready for text work, which costs far more than reading.
 
-        A table with fewer file splits than there are cores is spread over all of them. Any
-        larger table is left as it is scanned.
+        A table too small to give each core a file or a row group is shuffled over all of them by
+        its first column. Any larger table is left as it is scanned.
         """
-        bronze = self["raw_articles"]
-        cores = self.spark.sparkContext.defaultParallelism
-        if bronze.rdd.getNumPartitions() * 2 <= cores:
-            return bronze.repartition(cores, "row_id")
-        return bronze
+        rows, cores = self[name], self.spark.sparkContext.defaultParallelism
+        has_few_files = len(rows.inputFiles()) < cores
+        if has_few_files and Folder(self.spark, self.path(name)).size() < cores * _ROW_GROUP_BYTES:
+            return rows.repartition(cores, INPUT_TABLES[name].names[0])
+        return rows
+
+    @cached_property
+    def articles(self) -> DataFrame:
+        """Bronze, ready for text work."""
+        return self.spread("raw_articles")
 
     @cached_property
     def scorer(self) -> LexiconScorer:

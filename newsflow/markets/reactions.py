@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.functions.scores import ALERT_THRESHOLD, comparable, impact_entry, volume_and_tone
@@ -10,7 +10,7 @@ from newsflow.functions.times import HOUR, calendar_window, shifted
 from newsflow.markets.bars import benchmark_ticks, benchmarks, priced_ticks
 from newsflow.operators.joins import as_lookup, join_periods
 from newsflow.operators.rows import one_row_each, per_ticker
-from newsflow.operators.timeline import running_at
+from newsflow.operators.timeline import blur_between, running_at
 from newsflow.reports.headlines import alerts
 from newsflow.workspace import materialize
 
@@ -29,7 +29,7 @@ def with_price_reaction(
     """
     keys = ["symbol", "ingestion_timestamp"]
     articles = silver.join(benchmarks(topics), "topic")
-    moments = (
+    moments = materialize(
         articles.select(keys)
         .distinct()
         .withColumn("hours", F.explode(F.lit([0, *horizon_hours])))
@@ -38,10 +38,10 @@ def with_price_reaction(
     trades = benchmark_ticks(priced_ticks(ticks), topics).withColumns(
         {"at": F.col("traded_at"), "trade": F.struct("traded_at", "tick_id", "price")}
     )
-    latest = running_at(trades, moments, ["symbol"], {"trade": F.max})
+    latest = running_at(blur_between(trades, moments), moments, ["symbol"], {"trade": F.max})
     fresh = latest.where(F.col("at") <= shifted("trade.traded_at", stale_after))
 
-    def price_after(hours: int):
+    def price_after(hours: int) -> Column:
         return F.max(F.when(F.col("hours") == hours, F.col("trade.price")))
 
     returns = [(price_after(n) / price_after(0) - 1).alias(f"return_{n}h") for n in horizon_hours]
@@ -110,7 +110,8 @@ def explain_moves(
     subjects = F.array_union("mentioned_tickers", F.array("symbol"))
     news = one_row_each(silver.join(benchmarks(topics), "topic", "left"), subjects, "symbol")
     during = join_periods(news, "ingestion_timestamp", moves, ["symbol"], closed="end")
-    coverage = during.groupBy(keys).agg(*volume_and_tone(), F.min(impact_entry("title")).alias("top"))
+    strongest = F.min(impact_entry("title")).alias("top")
+    coverage = during.groupBy(keys).agg(*volume_and_tone(), strongest)
     return moves.join(coverage, keys, "left").select(
         *keys,
         "daily_return",

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsflow.functions.scores import ImpactWeights, impact_features
+from newsflow.functions.scores import STANDARD_WEIGHTS, ImpactWeights, impact_features
 from newsflow.functions.times import week_start
 from newsflow.operators.joins import as_lookup
 from newsflow.operators.regression import product_sums, solve
 from newsflow.workspace import materialize
 
 
-def fit_impact_weights(reactions: DataFrame, current: ImpactWeights = ImpactWeights()) -> DataFrame:
+def fit_impact_weights(
+    reactions: DataFrame, current: ImpactWeights = STANDARD_WEIGHTS
+) -> DataFrame:
     """The impact weights that best explain the size, in percent, of the next day's price move.
 
     `reactions` are silver rows with `return_24h`. There is one row per term of the score; its

@@ -8,7 +8,7 @@ from newsflow.monitoring import loads, requests
 
 def fetch_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful, failed, rate-limited and unreadable requests per day, source and topic."""
-    return requests.fetch_outcomes(Inputs(spark, data_dir)["api_responses"])
+    return requests.fetch_outcomes(Inputs(spark, data_dir).spread("api_responses"))
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

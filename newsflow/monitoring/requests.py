@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.times import utc_date
 from newsflow.sources.landing import OUTCOMES, parse_responses
+from newsflow.sources.polling import PAGE_SIZE
 
 HTTP_TOO_MANY_REQUESTS = 429
-PAGE_SIZE = 100
 
 
 def fetch_outcomes(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -2,17 +2,21 @@
 
 Each value depends on its own article only, so enrichment is one projection without a shuffle. It
 runs unchanged on batches and streams, and Spark skips whatever a later step doesn't read.
+
+Building the expressions takes thousands of calls into the JVM. They hold no data, so they are
+built once per set of rules instead of once per load or micro-batch.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions import mentions, times
 from newsflow.functions.identity import TEXT_FIELDS
-from newsflow.functions.scores import ImpactWeights, impact_score
+from newsflow.functions.scores import STANDARD_WEIGHTS, ImpactWeights, impact_score
 from newsflow.functions.text import clean, joined
 from newsflow.functions.values import ColumnOrName
 from newsflow.operators.sentiment import Scorer, with_sentiment
@@ -29,63 +33,102 @@ class Rules:
 
     commodity_keywords: Sequence[str] = mentions.COMMODITY_KEYWORDS
     ticker_stop_words: Sequence[str] = mentions.TICKER_STOP_WORDS
-    impact_weights: ImpactWeights = ImpactWeights()
-    market_hours: tuple[int, int] = (9, 16)
+    impact_weights: ImpactWeights = STANDARD_WEIGHTS
+    market_hours: Sequence[int] = (9, 16)
     market_zone: str = "UTC"
     use_clean_text: bool = False
 
+    def __post_init__(self):
+        for name in ("commodity_keywords", "ticker_stop_words", "market_hours"):
+            object.__setattr__(self, name, tuple(getattr(self, name)))
+
     def read(self, *fields: str) -> list[ColumnOrName]:
-        """The text fields as sentiment and mentions see them."""
+        """The text fields as mentions see them."""
         return [clean(field) if self.use_clean_text else field for field in fields]
 
 
-def enrich(articles: DataFrame, scorer: Scorer, rules: Rules = Rules()) -> DataFrame:
+STANDARD_RULES = Rules()
+
+
+def enrich(articles: DataFrame, scorer: Scorer, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The articles with cleaned text, sentiment, mentions, impact score and time features."""
-    rows = with_sentiment(with_clean_text(articles), scorer, rules.read(*TEXT_FIELDS))
-    for step in (with_commodities, with_tickers, with_impact, with_time_features):
-        rows = step(rows, rules)
-    return rows.select(*articles.columns, *ENRICHMENT.names)
+    scored = with_sentiment(articles, scorer, use_clean_text=rules.use_clean_text)
+    read = scored.withColumns(_clean_texts() | _mentions(rules) | _publication())
+    derived = read.withColumns(_mention_counts() | _clock(rules))
+    return with_impact(derived, rules).select(*articles.columns, *ENRICHMENT.names)
 
 
 def with_clean_text(articles: DataFrame) -> DataFrame:
     """Add `clean_title` and `clean_content`."""
-    return articles.withColumns({f"clean_{field}": clean(field) for field in ("title", "content")})
+    return articles.withColumns(_clean_texts())
 
 
-def with_commodities(articles: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Add `mentioned_commodities` and `commodity_count`, from title and content."""
-    text = joined(*rules.read("title", "content"))
-    return articles.withColumn(
-        "mentioned_commodities", mentions.commodities_in(text, rules.commodity_keywords)
-    ).withColumn("commodity_count", F.size("mentioned_commodities"))
+def with_mentions(articles: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Add `mentioned_commodities`, `mentioned_tickers` and their counts, from title and content."""
+    return articles.withColumns(_mentions(rules)).withColumns(_mention_counts())
 
 
-def with_tickers(articles: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Add `mentioned_tickers` and `ticker_count`, from title and content."""
-    text = joined(*rules.read("title", "content"))
-    return articles.withColumn(
-        "mentioned_tickers", mentions.tickers_in(text, rules.ticker_stop_words)
-    ).withColumn("ticker_count", F.size("mentioned_tickers"))
+def with_commodities(articles: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Add or replace `mentioned_commodities` and `commodity_count` alone."""
+    name = "mentioned_commodities"
+    listed = articles.withColumn(name, _mentions(rules)[name])
+    return listed.withColumn("commodity_count", F.size(name))
 
 
-def with_impact(scored: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def with_impact(scored: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Add `impact_score` to rows that have a polarity and both mention counts."""
-    return scored.withColumn("impact_score", impact_score(rules.impact_weights))
+    return scored.withColumns(_impact(rules))
 
 
-def with_time_features(articles: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def with_time_features(articles: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Add the publication's instant, written date, UTC hour and weekday, and `is_market_hours`.
 
     Weekdays run from 1 (Sunday) to 7. An unreadable time gives nulls, outside market hours.
     """
+    return articles.withColumns(_publication()).withColumns(_clock(rules))
+
+
+@lru_cache
+def _clean_texts() -> dict[str, Column]:
+    return {"clean_title": clean("title"), "clean_content": clean("content")}
+
+
+@lru_cache
+def _mentions(rules: Rules) -> dict[str, Column]:
+    text = joined(*rules.read("title", "content"))
+    return {
+        "mentioned_commodities": mentions.commodities_in(text, rules.commodity_keywords),
+        "mentioned_tickers": mentions.tickers_in(text, rules.ticker_stop_words),
+    }
+
+
+@lru_cache
+def _mention_counts() -> dict[str, Column]:
+    return {
+        "commodity_count": F.size("mentioned_commodities"),
+        "ticker_count": F.size("mentioned_tickers"),
+    }
+
+
+@lru_cache
+def _impact(rules: Rules) -> dict[str, Column]:
+    return {"impact_score": impact_score(rules.impact_weights)}
+
+
+@lru_cache
+def _publication() -> dict[str, Column]:
+    return {
+        "publish_timestamp": times.parse_instant("published_at"),
+        "publish_date": times.written_date("published_at"),
+    }
+
+
+@lru_cache
+def _clock(rules: Rules) -> dict[str, Column]:
     instant = F.col("publish_timestamp")
     market_hour = times.utc_hour(F.from_utc_timestamp(instant, rules.market_zone))
-    parsed = articles.withColumn("publish_timestamp", times.parse_instant("published_at"))
-    return parsed.withColumns(
-        {
-            "publish_date": times.written_date("published_at"),
-            "publish_hour": times.utc_hour(instant),
-            "publish_day_of_week": F.dayofweek(times.utc_date(instant)),
-            "is_market_hours": F.coalesce(market_hour.between(*rules.market_hours), F.lit(False)),
-        }
-    )
+    return {
+        "publish_hour": times.utc_hour(instant),
+        "publish_day_of_week": F.dayofweek(times.utc_date(instant)),
+        "is_market_hours": F.coalesce(market_hour.between(*rules.market_hours), F.lit(False)),
+    }

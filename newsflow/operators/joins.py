@@ -4,25 +4,37 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from newsflow.functions.times import DAY, period_number
 from newsflow.functions.values import ColumnOrName
-from newsflow.workspace import materialize
+from newsflow.workspace import materialize_with
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 * 1024**2
 
 # An aggregate that can be applied to its own partial results, such as `F.sum`, `F.min` or `F.max`.
 Combiner = Callable[[ColumnOrName], Column]
 
 
-def as_lookup(table: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Prepare a derived table of short keys and numbers for a join with large, skewed facts.
+def as_lookup(table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Prepare a derived table for a join with large, skewed facts.
 
-    It is computed once and counted. A small one is broadcast. A large one is shuffled, and since
+    It is computed once and measured. A small one is broadcast. A large one is shuffled, and since
     both sides then come straight from a shuffle, Spark can split the partitions of hot keys.
     """
-    stored = materialize(table)
-    return stored.hint("broadcast" if stored.count() <= max_broadcast_rows else "merge")
+    stored, size = materialize_with(table, bytes=F.sum(_row_bytes(table.schema)))
+    return stored.hint("broadcast" if (size["bytes"] or 0) <= max_broadcast_bytes else "merge")
+
+
+def _row_bytes(columns: StructType) -> Column:
+    """A row's size: eight bytes per column, plus the length of whatever has no fixed width."""
+    size = F.lit(8 * (len(columns) + 1))
+    for field in columns:
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    return size
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

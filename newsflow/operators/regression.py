@@ -1,4 +1,4 @@
-"""Ordinary least squares on a few features, as aggregates and column arithmetic.
+"""Ordinary least squares on a few features.
 
 A fit needs only sums of products. They add up across groups and over windows, so any number of
 models, such as one per week on all earlier weeks, costs a single pass over the examples.
@@ -7,6 +7,8 @@ models, such as one per week on all earlier weeks, costs a single pass over the
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,9 @@ def product_sums(
 ) -> DataFrame:
     """Per group, the sums of products of 1, the features and the target, as `sum_i_j`."""
     terms = [F.lit(1.0), *(F.col(name).cast("double") for name in (*features, target))]
+    cells = _cells(len(terms))
     return examples.groupBy(*keys).agg(
-        *(F.sum(terms[i] * terms[j]).alias(_cell(i, j)) for i, j in _cells(0, len(terms)))
+        *(F.sum(terms[i] * terms[j]).alias(name) for name, (i, j) in cells.items())
     )
 
 
@@ -32,44 +35,38 @@ def solve(sums: DataFrame, feature_count: int) -> DataFrame:
     `weights` lists the constant first. It is null if the fit is not unique; so is `r_squared`,
     and also if the target doesn't vary.
     """
-    target = feature_count + 1
-    others = sums.drop(*(_cell(i, j) for i, j in _cells(0, target + 1))).columns
-    squares = F.array(*(_cell(i, i) for i in range(target + 1)))
-    total, count = F.col(_cell(0, target)), F.col(_cell(0, 0))
-    variation = squares[target] - F.try_divide(total * total, count)
-    rows = sums.withColumns({"_squares": squares, "_variation": variation})
-
-    def unless_negligible(name: str, term: int):
-        return F.when(F.col(name) > F.col("_squares")[term] * _NEGLIGIBLE, F.col(name))
-
-    # Gaussian elimination of the normal equations. A negligible pivot turns all after it null.
-    for k in range(target):
-        pivot = unless_negligible(_cell(k, k), k)
-        reduced = {
-            _cell(i, j): F.col(_cell(i, j)) - F.col(_cell(k, i)) * F.col(_cell(k, j)) / pivot
-            for i, j in _cells(k + 1, target + 1)
-        }
-        rows = rows.withColumns({_cell(k, k): pivot, **reduced})
-    for k in reversed(range(target)):
-        known = sum(F.col(_cell(k, j)) * F.col(f"_weight_{j}") for j in range(k + 1, target))
-        rows = rows.withColumn(
-            f"_weight_{k}", (F.col(_cell(k, target)) - known) / F.col(_cell(k, k))
-        )
-
-    weights = F.array(*(f"_weight_{k}" for k in range(target)))
-    unexplained = F.col(_cell(target, target)) / unless_negligible("_variation", target)
-    return select_once(
-        rows,
-        *others,
-        F.coalesce(count, F.lit(0)).cast("long").alias("example_count"),
-        F.when(F.col("_weight_0").isNotNull(), weights).alias("weights"),
-        (1 - unexplained).alias("r_squared"),
+    size = feature_count + 2
+
+    def fit(cells: np.ndarray) -> tuple[list[float] | None, float | None]:
+        upper = np.zeros((size, size))
+        upper[np.triu_indices(size)] = cells
+        products = upper + np.triu(upper, 1).T
+        gram, moments, squares = products[:-1, :-1], products[:-1, -1], products[-1, -1]
+        if not np.isfinite(products).all() or not gram.diagonal().all():
+            return None, None
+        scale = np.sqrt(gram.diagonal())
+        scaled = gram / np.outer(scale, scale)
+        if np.linalg.eigvalsh(scaled)[0] <= _NEGLIGIBLE:
+            return None, None
+        weights = np.linalg.solve(scaled, moments / scale) / scale
+        variation = squares - moments[0] ** 2 / gram[0, 0]
+        varies = variation > squares * _NEGLIGIBLE
+        return weights.tolist(), 1 - (squares - weights @ moments) / variation if varies else None
+
+    @F.pandas_udf("weights array<double>, r_squared double")
+    def fit_each(models: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(fit, models), columns=["weights", "r_squared"])
+
+    cells = list(_cells(size))
+    fitted = select_once(
+        sums,
+        *sums.drop(*cells).columns,
+        F.zeroifnull(cells[0]).cast("long").alias("example_count"),
+        fit_each(F.array(*cells)).alias("fit"),
     )
+    return fitted.select("*", "fit.*").drop("fit")
 
 
-def _cell(i: int, j: int) -> str:
-    return f"sum_{i}_{j}"
-
-
-def _cells(start: int, stop: int) -> list[tuple[int, int]]:
-    return list(combinations_with_replacement(range(start, stop), 2))
+def _cells(size: int) -> dict[str, tuple[int, int]]:
+    """The upper triangle of the matrix of product sums, row by row."""
+    return {f"sum_{i}_{j}": (i, j) for i, j in combinations_with_replacement(range(size), 2)}

@@ -1,15 +1,17 @@
 """Helpers that select, unnest, stamp and number rows without shuffling them."""
 
 from datetime import UTC, datetime
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsflow.functions.times import utc_date
-from newsflow.functions.values import ColumnOrName, constant
-from newsflow.workspace import materialize
+from newsflow.functions.values import ColumnOrName, quoted
+from newsflow.workspace import materialize_with
+
+# `monotonically_increasing_id` counts a task's rows in its lowest 33 bits.
+_ROWS_PER_TASK = 2**33
 
 
 def select_once(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -41,8 +43,8 @@ def per_commodity(silver: DataFrame) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty, so joins with it cost nothing."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
+    nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def with_run_stamp(rows: DataFrame, step: str, moment: datetime | None = None) -> DataFrame:
@@ -54,17 +56,18 @@ def with_run_stamp(rows: DataFrame, step: str, moment: datetime | None = None) -
     return rows.withColumns({f"{step}_timestamp": stamp, f"{step}_date": utc_date(stamp)})
 
 
-def with_consecutive_ids(rows: DataFrame, name: str, first_id: int) -> tuple[DataFrame, int]:
-    """The rows numbered from `first_id` on, and their count, without sorting or shuffling them.
+def with_unused_ids(rows: DataFrame, name: str, last_used: int) -> tuple[DataFrame, int]:
+    """The rows with distinct ids above `last_used`, and the last id that is now spoken for.
 
-    The rows are materialised first, so a retried task can't hand out a number twice.
+    Tasks take turns through the range of ids, so nothing is sorted or shuffled. The rows are
+    materialised first, so a retried task can't hand out an id twice.
     """
-    tagged = materialize(
-        rows.withColumns({"_task": F.spark_partition_id(), "_tag": F.monotonically_increasing_id()})
+    task, place = F.spark_partition_id(), F.monotonically_increasing_id() % _ROWS_PER_TASK
+    tagged, extent = materialize_with(
+        rows.withColumns({"_task": task, "_place": place}),
+        tasks=F.zeroifnull(F.max("_task") + 1),
+        places=F.zeroifnull(F.max("_place") + 1),
     )
-    tasks = tagged.groupBy("_task").agg(F.min("_tag"), F.count("*")).collect()
-    starts = accumulate((size for _, _, size in tasks), initial=first_id)
-    shifts = {task: start - tag for (task, tag, _), start in zip(tasks, starts)}
-    by_task = [shifts.get(task, 0) for task in range(max(shifts, default=0) + 1)]
-    number = F.col("_tag") + F.get(constant(by_task, "array<bigint>"), "_task")
-    return tagged.select(number.alias(name), *rows.columns), sum(size for _, _, size in tasks)
+    number = last_used + 1 + F.col("_place") * extent["tasks"] + F.col("_task")
+    numbered = tagged.select(number.alias(name), *rows.columns)
+    return numbered, last_used + extent["tasks"] * extent["places"]

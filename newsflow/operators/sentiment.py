@@ -7,7 +7,7 @@ and how a polarity becomes a label. A scorer only supplies the two numbers.
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 from typing import Protocol
 
 import pandas as pd
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.identity import TEXT_FIELDS
 from newsflow.functions.scores import sentiment_label
-from newsflow.functions.text import is_blank, joined, preceding, tokens
+from newsflow.functions.text import clean, is_blank, joined, preceding, tokens
 from newsflow.functions.values import ColumnOrName, array_sum, ratio_or_zero
 from newsflow.operators.words import MAX_INLINE_WORDS, WordTable
 
@@ -35,23 +35,41 @@ class Scorer(Protocol):
 
 
 def with_sentiment(
-    articles: DataFrame, scorer: Scorer, fields: Sequence[ColumnOrName] = TEXT_FIELDS
+    articles: DataFrame,
+    scorer: Scorer,
+    fields: Sequence[str] = TEXT_FIELDS,
+    *,
+    use_clean_text: bool = False,
 ) -> DataFrame:
     """Add `sentiment_polarity`, `sentiment_subjectivity` and `sentiment_label`.
 
     The scorer reads the fields joined by spaces. Any further columns that it adds stay available.
     """
+    text, verdict = _text_and_verdict(tuple(fields), use_clean_text)
+    return scorer.score(articles, text).withColumns(verdict)
+
+
+@lru_cache
+def _text_and_verdict(names: tuple[str, ...], cleaned: bool) -> tuple[Column, dict[str, Column]]:
+    fields = [clean(name) if cleaned else name for name in names]
     blank = reduce(operator.and_, map(is_blank, fields))
-    scored = scorer.score(articles, joined(*fields)).withColumns(
-        {name: F.when(blank, 0.0).otherwise(F.col(name)) for name in ("polarity", "subjectivity")}
-    )
-    return scored.withColumns(
-        {
-            "sentiment_polarity": F.col("polarity").cast("float"),
-            "sentiment_subjectivity": F.col("subjectivity").cast("float"),
-            "sentiment_label": sentiment_label("polarity"),
-        }
+    polarity, subjectivity = (
+        F.when(blank, 0.0).otherwise(F.col(name)) for name in ("polarity", "subjectivity")
     )
+    return joined(*fields), {
+        "sentiment_polarity": polarity.cast("float"),
+        "sentiment_subjectivity": subjectivity.cast("float"),
+        "sentiment_label": F.when(blank, "neutral").otherwise(sentiment_label("polarity")),
+    }
+
+
+@lru_cache
+def _means_of_matches() -> dict[str, Column]:
+    scale = F.col("matched_tokens") * 1000.0
+    return {
+        name: ratio_or_zero(array_sum(F.col(f"matches.{name}_milli")), scale)
+        for name in ("polarity", "subjectivity")
+    }
 
 
 class LexiconScorer:
@@ -72,13 +90,7 @@ class LexiconScorer:
 
     def score(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add the two means, and the columns of `match`."""
-        scale = F.col("matched_tokens") * 1000.0
-        return self.match(rows, text).withColumns(
-            {
-                name: ratio_or_zero(array_sum(F.col(f"matches.{name}_milli")), scale)
-                for name in ("polarity", "subjectivity")
-            }
-        )
+        return self.match(rows, text).withColumns(_means_of_matches())
 
 
 class NegationScorer(LexiconScorer):

@@ -11,8 +11,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsflow.functions.times import HOUR, period_number
-from newsflow.operators.joins import Combiner
+from newsflow.functions.times import HOUR, MINUTE, period_number
+from newsflow.operators.joins import Combiner, as_lookup
 
 
 def running_at(
@@ -53,3 +53,16 @@ def running_at(
 
     openings = scan(instants.groupBy(*keys, "_slice").agg(*combined), keys, "_slice", -1)
     return scan(instants.unionByName(openings, True), [*keys, "_slice"], "at", 0).drop("_slice")
+
+
+def blur_between(facts: DataFrame, moments: DataFrame) -> DataFrame:
+    """Move each fact's `at` to the start of its minute, unless that minute holds a moment.
+
+    No fact crosses a moment, so `running_at` gives the same results. But where facts are dense and
+    moments sparse, most facts now combine into one row per minute before they are shuffled.
+    """
+    minute = period_number("at", MINUTE)
+    asked = as_lookup(moments.select(minute.alias("_minute")).distinct())
+    marked = facts.join(asked, minute == F.col("_minute"), "left")
+    blurred = F.when(F.col("_minute").isNull(), F.timestamp_seconds(minute * 60))
+    return marked.withColumn("at", F.coalesce(blurred, "at")).drop("_minute")

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.operators.rows import with_consecutive_ids, with_run_stamp
+from newsflow.functions.times import utc_date
+from newsflow.operators.rows import with_run_stamp, with_unused_ids
 from newsflow.sources.landing import OUTCOMES, landed_articles, parse_responses
 from newsflow.sources.schemas import BRONZE, FLAG, LANDING_ORIGIN, TEXT, schema
 from newsflow.sources.table import Table
+from newsflow.workspace import observing
 
 log = logging.getLogger(__name__)
 
@@ -55,21 +57,22 @@ class BronzeLoader:
 
     def load(self, responses: DataFrame, loaded_at: datetime | None = None) -> BronzeReport:
         """Load one set of responses. Nothing is written if it brings no new articles."""
-        outcomes = Observation()
-        parsed = parse_responses(responses, *self._extras).observe(
-            outcomes, *(F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES)
+        parsed, outcomes = observing(
+            parse_responses(responses, *self._extras),
+            days=F.collect_set(utc_date("fetched_at").cast("string")),
+            **{name: F.count_if(F.col("outcome") == name) for name in OUTCOMES},
         )
-        offered, count = with_consecutive_ids(
-            landed_articles(parsed), "row_id", self._last_row_id + 1
+        offered, self._last_row_id = with_unused_ids(
+            landed_articles(parsed), "row_id", self._last_row_id
         )
-        self._last_row_id += count
+        by_outcome = outcomes.get
 
-        stored = self.read().where(self._bronze.in_partitions_of(offered))
+        stored = self.read().where(F.col("extraction_date").isin(by_outcome.pop("days")))
         new = offered.join(stored, LANDING_ORIGIN.names, "left_anti")
         by_topic = dict(sorted(new.groupBy("topic").count().collect()))
         if by_topic:
             self._bronze.append(with_run_stamp(new, "ingestion", loaded_at))
 
-        report = BronzeReport(outcomes.get, by_topic, sum(by_topic.values()))
+        report = BronzeReport(by_outcome, by_topic, sum(by_topic.values()))
         log.info("%s", report)
         return report

@@ -3,11 +3,12 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.operators.joins import as_lookup, join_null_safe
 from newsflow.sources.table import Table
+from newsflow.workspace import materialize_with
 
 log = logging.getLogger(__name__)
 
@@ -38,30 +39,35 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Compact
         raise ValueError("the target file size must be positive")
     table.recover()
     sizes = partition_sizes(table).withColumn("_wanted", F.ceil(F.col("bytes") / target_file_bytes))
-    crowded = as_lookup(sizes.where(F.col("files") >= 2 * F.col("_wanted")))
-    partitions, files, wanted = crowded.agg(F.count("*"), F.sum("files"), F.sum("_wanted")).first()
-    if not partitions:
+    crowded, work = materialize_with(
+        sizes.where(F.col("files") >= 2 * F.col("_wanted")),
+        partitions=table.partition_names(),
+        old_files=F.sum("files"),
+        new_files=F.sum("_wanted"),
+    )
+    if not work["partitions"]:
         return CompactionReport(0, 0)
-    rows = table.read_evolved().where(table.in_partitions_of(crowded))
+    rows = table.read_evolved().where(table.in_partitions(work["partitions"]))
 
-    def same_rows(copy: DataFrame) -> None:
-        if fingerprint(copy) != fingerprint(rows):
+    def require_same_rows(copy: DataFrame) -> None:
+        if not have_same_rows(rows, copy):
             raise RuntimeError(f"the compacted copy differs from {table.path}; nothing replaced")
 
     def one_task_per_file(copy: DataFrame) -> DataFrame:
-        plan = crowded.select(*table.partition_by, "_wanted")
-        file_number = F.pmod(F.xxhash64(*copy.columns), "_wanted")
+        plan = as_lookup(crowded.select(*table.partition_by, "_wanted"))
+        file_key = [*table.partition_by, F.pmod(F.xxhash64(*copy.columns), "_wanted")]
         planned = join_null_safe(copy, plan, table.partition_by, "left")
-        return planned.repartition(wanted, *table.partition_by, file_number).drop("_wanted")
+        return planned.repartition(work["new_files"], *file_key).drop("_wanted")
 
-    table.replace_partitions(rows, audit=same_rows, layout=one_task_per_file)
-    report = CompactionReport(partitions, files)
+    table.replace_partitions(rows, audit=require_same_rows, layout=one_task_per_file)
+    report = CompactionReport(len(work["partitions"]), work["old_files"])
     log.info("%s", report)
     return report
 
 
-def fingerprint(rows: DataFrame) -> Row:
-    """The row count and a sum of row hashes: equal for the same rows in any order or files."""
+def have_same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether both agree in their row count and their sum of row hashes, whatever the order."""
     # The hash skips nulls, so which columns are null is hashed as well.
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first()
+    row_hash = F.xxhash64(*one.columns, *map(F.isnull, one.columns)).cast("decimal(20, 0)")
+    both = one.select(F.lit(1), row_hash).union(other.select(F.lit(-1), -row_hash))
+    return not any(both.toDF("rows", "hashes").agg(F.sum("rows"), F.sum("hashes")).first())

@@ -1,10 +1,12 @@
 """The whole load in one call: landed responses to bronze to silver to gold."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from newsflow.operators.enrich import Rules
+from newsflow.operators.enrich import STANDARD_RULES, Rules
 from newsflow.operators.sentiment import Scorer
 from newsflow.plans.bronze import BronzeLoader, BronzeReport, bronze_table
 from newsflow.plans.gold import TOP_ARTICLES, gold_table, refresh_gold
@@ -40,16 +42,21 @@ def run_full_load(
     landing_folder: str,
     warehouse: Warehouse,
     scorer: Scorer,
-    rules: Rules = Rules(),
+    rules: Rules = STANDARD_RULES,
     top_n: int = TOP_ARTICLES,
+    since: date | None = None,
 ) -> LoadReport:
     """Bring all three layers up to date with the landing folder.
 
     Each stage works out what is missing from the tables themselves. So the way to recover from a
-    stop, at whatever point, is simply to run again.
+    stop, at whatever point, is simply to run again. With `since`, silver is only compared with the
+    bronze rows extracted from that day on, which spares a routine run the whole history.
     """
     spark = warehouse.spark
     bronze = BronzeLoader(warehouse.bronze).load(read_responses(spark, landing_folder))
-    silver = load_silver(warehouse.bronze.read_evolved(), warehouse.silver, scorer, rules)
+    offered = warehouse.bronze.read_evolved()
+    if since:
+        offered = offered.where(F.col("extraction_date") >= since.isoformat())
+    silver = load_silver(offered, warehouse.silver, scorer, rules)
     gold = refresh_gold(spark, warehouse.silver.path, warehouse.gold_folder, top_n)
     return LoadReport(bronze, silver, gold)

@@ -152,7 +152,7 @@ def bronze_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bronze, keeping two more members from the last two days on, and read it as one table."""
-    responses = Inputs(spark, data_dir)["api_responses"]
+    responses = Inputs(spark, data_dir).spread("api_responses")
     table = bronze_table(spark, new_work_folder(spark, "bronze"))
     fetch_day = utc_date("fetched_at")
     is_recent = fetch_day >= responses.agg(F.date_sub(F.max(fetch_day), 1)).first()[0]

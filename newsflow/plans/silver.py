@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.identity import ARRIVAL_ORDER, digest
 from newsflow.functions.times import written_date
-from newsflow.operators.enrich import Rules, enrich, with_commodities, with_impact
+from newsflow.operators.enrich import STANDARD_RULES, Rules, enrich, with_commodities, with_impact
 from newsflow.operators.joins import as_lookup
 from newsflow.operators.ranking import first_per_group
 from newsflow.operators.rows import with_run_stamp
@@ -36,47 +36,55 @@ class SilverReport:
 
 
 def to_silver(
-    bronze: DataFrame, scorer: Scorer, rules: Rules = Rules(), moment: datetime | None = None
+    bronze: DataFrame,
+    scorer: Scorer,
+    rules: Rules = STANDARD_RULES,
+    moment: datetime | None = None,
 ) -> DataFrame:
     """The silver rows of these bronze rows, stamped with the time of the run."""
     return with_run_stamp(enrich(bronze, scorer, rules), "transformation", moment)
 
 
 def load_silver(
-    bronze: DataFrame, silver: Table, scorer: Scorer, rules: Rules = Rules()
+    bronze: DataFrame, silver: Table, scorer: Scorer, rules: Rules = STANDARD_RULES
 ) -> SilverReport:
-    """Append every bronze row that silver lacks, re-fetched articles included, then compact."""
+    """Append every bronze row that silver lacks, re-fetched articles included, then compact.
+
+    Row ids rise from load to load, so offering recent rows only also skips silver's older files.
+    """
     silver.recover()
-    stored = silver.read()
+    offered, *id_range = bronze.agg(F.count("*"), F.min("row_id"), F.max("row_id")).first()
+    stored = silver.read().where(F.col("row_id").between(*id_range))
     new = bronze
     if not stored.isEmpty():
         new = _full_rows(bronze, bronze.join(stored, "row_id", "left_anti"))
-    report = SilverReport(bronze.count(), silver.append(to_silver(new, scorer, rules)))
+    report = SilverReport(offered, silver.append(to_silver(new, scorer, rules)))
     log.info("%s", report)
     compact(silver)
     return report
 
 
 def load_unseen_articles(
-    bronze: DataFrame, silver: Table, scorer: Scorer, rules: Rules = Rules()
+    bronze: DataFrame, silver: Table, scorer: Scorer, rules: Rules = STANDARD_RULES
 ) -> SilverReport:
     """Append the first fetch of each article that silver lacks, so that repeats never count."""
     silver.recover()
     article = digest().alias("_article")
     first_fetches = first_per_group(bronze.select("*", article), ["_article"], ARRIVAL_ORDER)
     unseen = first_fetches.join(silver.read().select(article), "_article", "left_anti")
-    new = to_silver(_full_rows(bronze, unseen), scorer, rules)
-    report = SilverReport(bronze.count(), silver.append(new))
+    new = _full_rows(bronze, unseen)
+    report = SilverReport(bronze.count(), silver.append(to_silver(new, scorer, rules)))
     log.info("%s", report)
     return report
 
 
 def _full_rows(bronze: DataFrame, chosen: DataFrame) -> DataFrame:
     """The chosen bronze rows. Choosing moves keys only; text is read just for their days."""
-    keys = as_lookup(chosen.select("row_id", "extraction_date"))
-    days = [day for (day,) in keys.select("extraction_date").distinct().collect()]
-    on_those_days = bronze.where(F.col("extraction_date").isin(days))
-    return on_those_days.join(keys.select("row_id"), "row_id", "left_semi")
+    keys, found = materialize_with(
+        chosen.select("row_id", "extraction_date"), days=F.collect_set("extraction_date")
+    )
+    on_those_days = bronze.where(F.col("extraction_date").isin(found["days"]))
+    return on_those_days.join(as_lookup(keys.select("row_id")), "row_id", "left_semi")
 
 
 def extraction_day() -> Column:
@@ -90,7 +98,11 @@ def extracted_between(first_day: date, last_day: date) -> Column:
 
 
 def backfill_keywords(
-    silver: Table, first_day: date, last_day: date, keywords: Sequence[str], rules: Rules = Rules()
+    silver: Table,
+    first_day: date,
+    last_day: date,
+    keywords: Sequence[str],
+    rules: Rules = STANDARD_RULES,
 ) -> None:
     """Redo commodity mentions and impact with other keywords for the rows of a date range.
 
@@ -101,6 +113,7 @@ def backfill_keywords(
     rules = replace(rules, commodity_keywords=keywords)
     stored = silver.read_evolved()
     in_range = extracted_between(first_day, last_day)
-    touched = stored.where(silver.in_partitions_of(stored.where(in_range)))
+    (partitions,) = stored.where(in_range).agg(silver.partition_names()).first()
+    touched = stored.where(silver.in_partitions(partitions))
     redone = with_impact(with_commodities(touched.where(in_range), rules), rules)
     silver.replace_partitions(touched.where(~in_range).unionByName(redone))

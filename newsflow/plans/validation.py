@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.identity import TEXT_FIELDS
@@ -11,6 +11,7 @@ from newsflow.functions.times import parse_instant
 from newsflow.operators.rows import select_once
 from newsflow.sources.schemas import BRONZE, TEXTS, require_schema, schema
 from newsflow.sources.table import Table
+from newsflow.workspace import observing
 
 log = logging.getLogger(__name__)
 
@@ -42,10 +43,10 @@ def validate(bronze: DataFrame, accepted: Table, quarantine: Table) -> dict[str,
     require_schema(bronze, BRONZE)
     checked = with_problems(bronze)
     is_sound = F.size("problems") == 0
-    problems = Observation()
-    counts = [F.count_if(F.array_contains("problems", name)).alias(name) for name in _rules()]
+    counts = {name: F.count_if(F.array_contains("problems", name)) for name in _rules()}
+    counted, problems = observing(checked, **counts)
 
     accepted.overwrite(checked.where(is_sound).drop("problems"))
-    quarantine.overwrite(checked.observe(problems, *counts).where(~is_sound))
+    quarantine.overwrite(counted.where(~is_sound))
     log.info("problems in bronze: %s", problems.get)
     return problems.get

@@ -1,13 +1,15 @@
 """Daily series per topic. Articles are summed up per day first, so windows only see days."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.functions.scores import NEUTRAL_BAND, comparable, three_way, volume_and_tone
 from newsflow.functions.times import calendar_window
-from newsflow.workspace import materialize
+from newsflow.workspace import materialize_with
 
 SIGNALS = ("bullish", "bearish", "flat")
+# Whatever is older than this lies far below the last digit of a double.
+_HALF_LIVES_PER_ERA = 400
 
 
 def topic_days(silver: DataFrame) -> DataFrame:
@@ -94,37 +96,45 @@ def decayed_index(silver: DataFrame, half_life_days: float = 3) -> DataFrame:
     It runs from a topic's first ingestion day to the last of any topic. Sums are taken on days
     with news; a quiet day keeps the index as it is, however far the weight has faded.
     """
-    impact = F.col("impact_score")
-    news_days = materialize(
+    impact, day = F.col("impact_score"), F.col("day")
+    news_days, last = materialize_with(
         silver.groupBy("topic", F.col("ingestion_date").alias("day")).agg(
             F.count("*").alias("articles"),
             F.sum(impact).alias("weight"),
             F.sum(impact * F.col("sentiment_polarity")).alias("pull"),
-        )
+        ),
+        day=F.max(day),
     )
-
-    def fading(since: Column, until: Column) -> Column:
-        return F.pow(0.5, F.datediff(until, since) / half_life_days)
-
-    def faded_sum(field: str) -> Column:
-        return F.aggregate(
-            "history", F.lit(0.0), lambda total, past: total + past[field] * fading(past["day"], day)
-        )
-
-    day, index_date = F.col("day"), F.col("index_date")
-    so_far = calendar_window("topic", "day")
-    last_day = news_days.agg(F.max(day)).scalar()
-    summed = (
-        news_days.withColumn("history", F.collect_list(F.struct(day, "weight", "pull")).over(so_far))
-        .withColumn("until", F.date_sub(F.lead(day).over(so_far), 1))
-        .withColumns({"weight": faded_sum("weight"), "pull": faded_sum("pull")})
+    next_news = F.lead(day).over(calendar_window("topic", "day"))
+    quiet_days = F.coalesce(F.datediff(next_news, day) - 1, F.datediff(F.lit(last["day"]), day))
+    calendar = (
+        _with_faded_sums(news_days, ["weight", "pull"], half_life_days)
+        .withColumn("quiet_days", quiet_days)
+        .withColumn("age", F.explode(F.sequence(F.lit(0), "quiet_days")))
     )
-    quiet_spell = F.sequence(F.lit(0), F.datediff(F.coalesce("until", last_day), day))
-    calendar = summed.withColumn("age", F.explode(quiet_spell))
-    return calendar.withColumn("index_date", F.date_add(day, "age")).select(
+    age = F.col("age")
+    return calendar.select(
         "topic",
-        index_date,
-        F.when(index_date == day, F.col("articles")).otherwise(0).alias("new_articles"),
-        (F.col("weight") * fading(day, index_date)).alias("news_weight"),
+        F.date_add(day, age).alias("index_date"),
+        F.when(age == 0, F.col("articles")).otherwise(0).alias("new_articles"),
+        (F.col("weight") * F.pow(0.5, age / half_life_days)).alias("news_weight"),
         F.try_divide("pull", "weight").alias("sentiment_index"),
     )
+
+
+def _with_faded_sums(days: DataFrame, columns: list[str], half_life_days: float) -> DataFrame:
+    """Replace the columns by their sums over the topic's days so far, each faded by its age.
+
+    Scaled up by 2 ** time, that is a plain running sum. Time restarts in every era, so that the
+    scale can't overflow, and each era also takes in the days of the one before.
+    """
+    time = F.unix_date("day") / half_life_days
+    own_era = F.floor(time / _HALF_LIVES_PER_ERA)
+    scale = F.pow(2.0, time - F.col("era") * _HALF_LIVES_PER_ERA)
+    so_far = Window.partitionBy("topic", "era").orderBy("day")
+    return (
+        days.withColumn("era", F.explode(F.array(own_era, own_era + 1)))
+        .withColumns({name: F.sum(F.col(name) * scale).over(so_far) / scale for name in columns})
+        .where(F.col("era") == own_era)
+        .drop("era")
+    )

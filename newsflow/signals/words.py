@@ -4,26 +4,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.identity import TEXT_FIELDS
-from newsflow.functions.text import clean, joined, tokens
+from newsflow.functions.text import clean, joined, preceding, tokens
 from newsflow.functions.times import calendar_window, week_start, written_date
 from newsflow.operators.ranking import top_per_group
 from newsflow.operators.rows import select_once
+from newsflow.operators.words import WordTable
 
 
 def strongest_words(articles: DataFrame, lexicon: DataFrame, count: int = 10) -> DataFrame:
     """Per topic and week, the lexicon words whose occurrences add up to the largest polarity."""
     keys = ["topic", "week_start"]
-    dated = articles.withColumn("week_start", week_start(written_date("published_at")))
-    texts = (
-        dated.dropna(subset="week_start")
-        .select(*keys, "row_id", F.explode(tokens(joined(*TEXT_FIELDS))).alias("word"))
-        .join(lexicon.where(F.col("polarity_milli") != 0), "word")
+    telling = lexicon.where(F.col("polarity_milli") != 0)
+    table = WordTable(telling.select("word", F.col("word").alias("spelling"), "polarity_milli"))
+    found = table.look_up(articles, tokens(joined(*TEXT_FIELDS))).select(
+        "topic",
+        week_start(written_date("published_at")).alias("week_start"),
+        F.sort_array("matches").alias("matches"),
     )
-    words = texts.groupBy(*keys, "word").agg(
+    # A text's matches are sorted, so its first use of a word shows without a distinct count.
+    with_previous = F.arrays_zip("matches", preceding("matches.spelling"))
+    uses = found.select(*keys, F.inline(with_previous).alias("match", "previous"))
+    word = F.col("match.spelling")
+    counted = uses.groupBy(*keys, word.alias("word")).agg(
         F.count("*").alias("occurrences"),
-        F.countDistinct("row_id").alias("article_count"),
-        F.sum("polarity_milli").alias("total_milli"),
+        F.count_if(~word.eqNullSafe(F.col("previous"))).alias("article_count"),
+        F.sum("match.polarity_milli").alias("total_milli"),
     )
+    words = counted.dropna(subset=["week_start", "word"])
     ranked = top_per_group(words, keys, [F.abs("total_milli").desc(), "word"], count, "word_rank")
     return ranked.select(*keys, "word_rank", "word", "occurrences", "article_count", "total_milli")
 

@@ -11,6 +11,8 @@ from newsflow.operators.rows import select_once
 from newsflow.sources.schemas import ARTICLE, FLAG, RESPONSES, TEXT, schema
 
 HTTP_OK = 200
+# Spark's default would cut the fetch time to milliseconds.
+LANDED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 OUTCOMES = ("failed", "corrupt", "without_articles", "usable")
 
 # The members of an API article that bronze keeps, by the name of their bronze column.
@@ -29,6 +31,11 @@ _STRICT_JSON = {
 }
 
 
+def land_responses(responses: DataFrame, folder: str) -> None:
+    """Add `RESPONSES` records to a landing folder as JSON-lines files."""
+    responses.write.mode("append").json(folder, timestampFormat=LANDED_TIME_FORMAT)
+
+
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Read JSON-lines files of `RESPONSES` records. A damaged line becomes a row of nulls."""
     return spark.read.schema(RESPONSES).json(folder, recursiveFileLookup=True)

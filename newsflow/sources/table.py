@@ -7,18 +7,19 @@ A table takes one writer at a time.
 
 import secrets
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from newsflow.functions.values import quoted
 from newsflow.operators.joins import join_null_safe
 from newsflow.operators.rows import no_rows
 from newsflow.sources.folders import Folder
 from newsflow.sources.schemas import LONG, TEXT, require_schema, schema
-from newsflow.workspace import materialize
+from newsflow.workspace import materialize_with, observing
 
 _SEALED = "_SEALED"
 
@@ -39,35 +40,38 @@ class Table:
         self._loads = self._folder / "_loads"
         self._staging = self._folder / "_staged"
 
-    def read(self, extra: StructType = StructType()) -> DataFrame:
+    def read(self, extra: Iterable[StructField] = ()) -> DataFrame:
         """The declared columns, and the `extra` ones, which are null in files that lack them.
 
         Partitions whose replacement was interrupted are read from their staged copy.
         """
-        columns = schema(self.declared, extra)
+        columns = StructType([*self.declared, *extra])
         rows = self._scan("parquet", columns)
         for _, staged in self._interrupted():
             newer = self.spark.read.schema(columns).parquet(staged.path)
-            rows = join_null_safe(rows, self._partitions(newer), self.partition_by, "left_anti")
-            rows = rows.unionByName(newer)
+            replaced = self.in_partitions(newer.agg(self.partition_names()).first()[0])
+            rows = rows.where(~replaced).unionByName(newer)
         return rows
 
     def read_evolved(self) -> DataFrame:
         """Every column that any load has stored. Finding them reads all file footers."""
-        if self.files().isEmpty():
+        if all(name.startswith(("_", ".")) for name in self._folder.names()):
             return self.read()
         stored = self.spark.read.parquet(self.path, mergeSchema=True).schema
-        return self.read(StructType([f for f in stored if f.name not in self.declared.names]))
+        return self.read(field for field in stored if field.name not in self.declared.names)
 
     def files(self) -> DataFrame:
         """The `path`, `length` and partition of each data file, from the listing alone."""
         partition = StructType([self.declared[name] for name in self.partition_by])
         return self._scan("binaryFile", schema(schema(path=TEXT, length=LONG), partition))
 
-    def in_partitions_of(self, rows: DataFrame) -> Column:
-        """A filter that prunes the table to the partitions in which `rows` fall."""
-        label = F.to_json(F.struct(*self.partition_by))
-        return label.isin([name for (name,) in self._partitions(rows).select(label).collect()])
+    def partition_names(self) -> Column:
+        """An aggregate that names the partitions in which rows fall, for `in_partitions`."""
+        return F.collect_set(self._partition_name())
+
+    def in_partitions(self, names: list[str]) -> Column:
+        """A filter that prunes the table to the named partitions."""
+        return self._partition_name().isin(names)
 
     def has_load(self, load_id: str) -> bool:
         """Whether the load of that name has been applied in full."""
@@ -113,9 +117,10 @@ class Table:
         self.recover()
         if load_id is not None and self.has_load(load_id):
             return
-        changes = materialize(changes)
-        touched = self.read().where(self.in_partitions_of(changes))
-        self.replace_partitions(combine(touched, changes), load_id)
+        changes, found = materialize_with(changes, partitions=self.partition_names())
+        if found["partitions"]:
+            touched = self.read().where(self.in_partitions(found["partitions"]))
+            self.replace_partitions(combine(touched, changes), load_id)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Store the changed rows in place of those with the same keys in the same partition."""
@@ -168,24 +173,24 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
         require_schema(rows, self.declared)
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.mode(mode).options(**options).partitionBy(self.partition_by).parquet(self.path)
+        counted, written = observing(rows, rows=F.count("*"))
+        writer = counted.write.mode(mode).options(**options).partitionBy(self.partition_by)
+        writer.parquet(self.path)
         return written.get["rows"]
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few, large files: Spark merges small partitions into one task and splits hot ones."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def _partitions(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.partition_by).distinct()
+    def _partition_name(self) -> Column:
+        return F.to_json(F.struct(*self.partition_by))
 
     def _scan(self, file_format: str, columns: StructType) -> DataFrame:
         if not self._folder.exists():
             return no_rows(self.spark, columns)
         rows = self.spark.read.schema(columns).format(file_format).load(self.path)
         # Folder names store empty text as null, and text partition columns are never null here.
-        return rows.fillna("", self.partition_by).select(columns.names)
+        return rows.fillna("", self.partition_by).selectExpr(*map(quoted, columns.names))
 
 
 def _file_name(load_id: str) -> str:

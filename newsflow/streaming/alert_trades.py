@@ -5,6 +5,7 @@ every trade in its state for ever, and it would pair each alert with each trade.
 go to tables instead, and every batch measures again just the alerts that it can have changed.
 """
 
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsflow.functions.scores import ALERT_THRESHOLD
-from newsflow.functions.times import HOUR, MICROSECOND, period_number, shifted, utc_date, week_start
-from newsflow.functions.values import ColumnOrName
+from newsflow.functions.times import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    period_number,
+    shifted,
+    utc_date,
+    week_start,
+)
+from newsflow.functions.values import ColumnOrName, constant
 from newsflow.markets.bars import benchmark_ticks, benchmarks, priced_ticks
 from newsflow.operators.joins import as_lookup
 from newsflow.operators.timeline import running_at
@@ -21,7 +30,7 @@ from newsflow.reports.headlines import alerts
 from newsflow.sources.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, TICKS, schema
 from newsflow.sources.table import Table
 from newsflow.streaming.runtime import Schedule
-from newsflow.workspace import materialize
+from newsflow.workspace import materialize, materialize_with
 
 ALERT = schema(row_id=LONG, symbol=TEXT, alerted_at=INSTANT)
 MATCHED_ALERTS = schema(ALERT, tick_count=LONG, volume=LONG, low_price=DOUBLE, high_price=DOUBLE)
@@ -32,8 +41,10 @@ class AlertTrades:
     """The tables `matches` and `trades` in one folder, and the job that keeps them."""
 
     def __init__(self, spark: SparkSession, folder: str, horizon: timedelta = 6 * HOUR):
-        self.matches = Table(spark, f"{folder}/matches", schema(MATCHED_ALERTS, week=DATE), ["week"])
-        self.trades = Table(spark, f"{folder}/trades", schema(TICKS, week=DATE), ["week"])
+        self.matches, self.trades = (
+            Table(spark, f"{folder}/{name}", schema(columns, week=DATE), ["week"])
+            for name, columns in (("matches", MATCHED_ALERTS), ("trades", TICKS))
+        )
         self._horizon = horizon
 
     def start(
@@ -50,40 +61,48 @@ class AlertTrades:
             "row_id", "symbol", F.col("ingestion_timestamp").alias("alerted_at")
         )
         both = raised.unionByName(benchmark_ticks(priced_ticks(ticks), topics), True)
-        return schedule.for_each_batch(both, lambda batch, _: self._apply(materialize(batch)))
+        return schedule.for_each_batch(both, self._apply)
+
+    def _apply(self, batch: DataFrame, _: str) -> None:
+        """Each step goes by keys, so replaying a batch, wholly or in part, is harmless.
 
-    def _apply(self, batch: DataFrame) -> None:
-        """Each step goes by keys, so replaying a batch, wholly or in part, is harmless."""
+        Time is cut into blocks as long as the horizon. A trade bears on the alerts of its own block
+        and of the one before, so those are measured again, along with the new alerts.
+        """
         self.trades.recover()
         self.matches.recover()
-        ticks = batch.dropna(subset="tick_id").select(*TICKS.names, _week("traded_at"))
-        stored = self.trades.read().where(self.trades.in_partitions_of(ticks))
-        self.trades.append(ticks.distinct().join(stored, "tick_id", "left_anti"))
-
-        outdated = self._near(self.matches, "alerted_at", ticks, "traded_at", -self._horizon)
-        new = batch.dropna(subset="row_id")
-        due = materialize(outdated.select(ALERT.names).union(new.select(ALERT.names)).distinct())
-        trades = self._near(self.trades, "traded_at", due, "alerted_at", self._horizon)
-        measured = trading_after(due, trades, self._horizon)
+        batch, blocks = materialize_with(
+            batch,
+            traded=F.collect_set(period_number("traded_at", self._horizon)),
+            alerted=F.collect_set(period_number("alerted_at", self._horizon)),
+        )
+        if blocks["traded"]:
+            ticks = batch.dropna(subset="tick_id").select(*TICKS.names, _week("traded_at"))
+            stored = self._in_blocks(self.trades, "traded_at", blocks["traded"])
+            self.trades.append(ticks.distinct().join(stored, "tick_id", "left_anti"))
+
+        outdated = {block - back for block in blocks["traded"] for back in (0, 1)}
+        needed = {block + ahead for block in (*outdated, *blocks["alerted"]) for ahead in (0, 1)}
+        earlier = self._in_blocks(self.matches, "alerted_at", outdated).select(ALERT.names)
+        due = earlier.union(batch.dropna(subset="row_id").select(ALERT.names)).distinct()
+        trades = self._in_blocks(self.trades, "traded_at", needed)
+        measured = trading_after(materialize(due), trades, self._horizon)
         self.matches.upsert(measured.select("*", _week("alerted_at")), ["row_id"])
 
-    def _near(
-        self, table: Table, time: str, others: DataFrame, other_time: str, reach: timedelta
-    ) -> DataFrame:
-        """The table's rows in the blocks of time that lie within `reach` of one of `others`."""
-        ends = F.explode(F.array(other_time, shifted(other_time, reach))).alias("at")
-        block = period_number("at", self._horizon).alias("block")
-        blocks = as_lookup(others.select("symbol", ends).select("symbol", block, _week("at")).distinct())
-        rows = table.read().where(table.in_partitions_of(blocks))
-        in_blocks = rows.withColumn("block", period_number(time, self._horizon))
-        return in_blocks.join(blocks, ["symbol", "block"], "left_semi").drop("block")
+    def _in_blocks(self, table: Table, time: str, blocks: Iterable[int]) -> DataFrame:
+        """The table's rows whose `time` lies in one of the blocks; other weeks aren't read."""
+        numbers = constant(sorted(blocks), "array<bigint>")
+        monday = F.timestamp_seconds(F.unix_date("week") * DAY.total_seconds())
+        first, last = (period_number(at, self._horizon) for at in (monday, shifted(monday, DAY, 7)))
+        weeks = table.read().where(F.exists(numbers, lambda block: block.between(first, last)))
+        return weeks.where(F.array_contains(numbers, period_number(time, self._horizon)))
 
 
 def trading_after(raised: DataFrame, trades: DataFrame, horizon: timedelta) -> DataFrame:
     """Each alert with the count, volume and price range of the distinct trades in its horizon.
 
-    Time is cut into blocks as long as the horizon. An alert's period is then the end of one block
-    and the beginning of the next, and both are running aggregates: no alert meets a single trade.
+    An alert's period is the end of one block of time and the beginning of the next. Both parts are
+    running aggregates, so no alert meets a single trade.
     """
     keys = ["symbol", "block"]
     block = period_number("at", horizon)

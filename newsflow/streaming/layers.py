@@ -3,13 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsflow.functions.identity import IDENTITY, digest
 from newsflow.functions.times import month_start
-from newsflow.operators.enrich import Rules, enrich
-from newsflow.operators.rows import select_once
+from newsflow.operators.enrich import STANDARD_RULES, Rules, enrich
 from newsflow.operators.sentiment import Scorer
 from newsflow.plans.bronze import BronzeLoader
 from newsflow.plans.gold import COMMODITY_ANALYSIS, commodity_analysis
@@ -17,9 +15,7 @@ from newsflow.plans.silver import to_silver
 from newsflow.sources.landing import landed_articles, parse_responses
 from newsflow.sources.schemas import DATE, schema
 from newsflow.sources.table import Table
-from newsflow.streaming.runtime import Schedule
-
-_LANES = 16
+from newsflow.streaming.runtime import Schedule, thin_out
 
 
 def start_bronze(responses: DataFrame, loader: BronzeLoader, schedule: Schedule) -> StreamingQuery:
@@ -28,7 +24,11 @@ def start_bronze(responses: DataFrame, loader: BronzeLoader, schedule: Schedule)
 
 
 def start_silver(
-    bronze: DataFrame, silver: Table, scorer: Scorer, schedule: Schedule, rules: Rules = Rules()
+    bronze: DataFrame,
+    silver: Table,
+    scorer: Scorer,
+    schedule: Schedule,
+    rules: Rules = STANDARD_RULES,
 ) -> StreamingQuery:
     """Enrich every arriving bronze row and append it to silver exactly once."""
 
@@ -40,7 +40,7 @@ def start_silver(
 
 def start_deduplication(bronze: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
     """Append each article to the table at `path` in the batch in which it first appears."""
-    return schedule.append_to(_first_sightings(_keyed(bronze, IDENTITY, "row_id")), path)
+    return schedule.append_to(first_sightings(bronze), path)
 
 
 def live_commodity_table(spark: SparkSession, path: str) -> Table:
@@ -49,32 +49,31 @@ def live_commodity_table(spark: SparkSession, path: str) -> Table:
 
 
 def start_commodity_analysis(
-    responses: DataFrame, table: Table, scorer: Scorer, schedule: Schedule, rules: Rules = Rules()
+    responses: DataFrame,
+    table: Table,
+    scorer: Scorer,
+    schedule: Schedule,
+    rules: Rules = STANDARD_RULES,
 ) -> StreamingQuery:
     """Keep the commodity analysis current straight from the landing zone.
 
     An article counts once however often it is fetched, and again when its text changes. Late
     articles update old dates.
     """
-    articles = landed_articles(parse_responses(responses))
-    keyed = _keyed(articles, (*IDENTITY, "description", "content"), "response_id")
-    facts = ["mentioned_commodities", "publish_date", "sentiment_polarity", "impact_score"]
-    narrow = select_once(enrich(keyed, scorer, rules), "_key", "_lane", *facts)
-    new = _first_sightings(narrow.where(F.size("mentioned_commodities") > 0))
+    identity = (*IDENTITY, "description", "content")
+    articles = landed_articles(parse_responses(responses)).select(*identity)
+    new = enrich(first_sightings(articles, identity), scorer, rules)
     changed = commodity_analysis(new).withColumn("month", month_start("publish_date"))
     return schedule.for_each_batch(
         changed, lambda batch, _: table.upsert(batch, ["commodity", "publish_date"]), "update"
     )
 
 
-def _keyed(rows: DataFrame, identity: Sequence[str], spread_by: str) -> DataFrame:
-    return rows.withColumns({"_key": digest(identity), "_lane": F.pmod(F.hash(spread_by), _LANES)})
-
-
-def _first_sightings(keyed: DataFrame) -> DataFrame:
-    """The first row of each key. Copies can be months apart, so no watermark expires the keys.
+def first_sightings(stream: DataFrame, identity: Sequence[str] = IDENTITY) -> DataFrame:
+    """The first row of each identity.
 
-    Streaming deduplication has no step before the shuffle. The copies of a hot article are
-    therefore first thinned out in separate lanes, and at most one per lane meets the others.
+    Copies can be months apart, so no watermark expires the state, which holds one digest per
+    article. Keep it on disk with the RocksDB state store, as `newsflow.session` does.
     """
-    return keyed.dropDuplicates(["_key", "_lane"]).dropDuplicates(["_key"]).drop("_key", "_lane")
+    keyed = thin_out(stream.withColumn("_key", digest(identity)), ["_key"])
+    return keyed.dropDuplicates(["_key"]).drop("_key")

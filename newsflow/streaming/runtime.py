@@ -1,8 +1,9 @@
 """File sources, triggers and sinks that the streaming jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -11,7 +12,8 @@ from newsflow.sources.schemas import BRONZE, RESPONSES, TICKS
 
 def response_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The landing zone's JSON-lines files as they appear."""
-    return spark.readStream.schema(RESPONSES).options(**options).json(folder, recursiveFileLookup=True)
+    reader = spark.readStream.schema(RESPONSES).options(**options)
+    return reader.json(folder, recursiveFileLookup=True)
 
 
 def bronze_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -26,6 +28,21 @@ def tick_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return spark.readStream.schema(TICKS).options(**options).parquet(folder)
 
 
+def thin_out(stream: DataFrame, keys: Sequence[str], first_by: str | None = None) -> DataFrame:
+    """Keep one row per key, the least by `first_by`, out of every few thousand adjacent rows.
+
+    Deduplication and custom state have no step before their shuffle, so all copies of a hot key
+    would meet in one task. This is that step. It needs neither a shuffle nor state of its own.
+    """
+
+    def one_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.sort_by(first_by) if first_by else batch
+            yield ordered.filter(pa.array(~ordered.select(keys).to_pandas().duplicated()))
+
+    return stream.mapInArrow(one_per_key, stream.schema)
+
+
 @dataclass(frozen=True)
 class Schedule:
     """Where a job keeps its progress and state, and when it runs.

@@ -16,10 +16,17 @@ from newsflow.reports.headlines import alerts
 from newsflow.sources.folders import Folder
 from newsflow.sources.schemas import DOUBLE, INSTANT, LONG, TEXT, schema
 from newsflow.sources.table import Table
-from newsflow.streaming.runtime import Schedule
+from newsflow.streaming.runtime import Schedule, thin_out
+
+Chunks = Iterator[pd.DataFrame]
 
 TICKER_ALERTS = schema(
-    ticker=TEXT, row_id=LONG, alerted_at=INSTANT, title=TEXT, sentiment_label=TEXT, impact_score=DOUBLE
+    ticker=TEXT,
+    row_id=LONG,
+    alerted_at=INSTANT,
+    title=TEXT,
+    sentiment_label=TEXT,
+    impact_score=DOUBLE,
 )
 BURSTS = schema(
     ticker=TEXT,
@@ -62,12 +69,7 @@ def start_ticker_alerts(
         .select(TICKER_ALERTS.names)
     )
 
-    def first_of_each_load(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Only a load's first candidate can alert, so a hot ticker shrinks before the shuffle."""
-        for chunk in chunks:
-            yield chunk.sort_values("row_id").drop_duplicates(["ticker", "alerted_at"])
-
-    def unmuted(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def unmuted(_: tuple, chunks: Chunks, state: GroupState) -> Chunks:
         rows = pd.concat(chunks).sort_values(["alerted_at", "row_id"])
         times = rows["alerted_at"].to_numpy()
         raised = []
@@ -79,7 +81,8 @@ def start_ticker_alerts(
             state.update((int(times[raised[-1]]),))
             yield rows.iloc[raised]
 
-    by_ticker = candidates.mapInPandas(first_of_each_load, candidates.schema).groupBy("ticker")
+    # Only a load's first candidate can alert, so a hot ticker shrinks before the shuffle.
+    by_ticker = thin_out(candidates, ["ticker", "alerted_at"], first_by="row_id").groupBy("ticker")
     raised_alerts = by_ticker.applyInPandasWithState(
         unmuted, candidates.schema, "last_alert long", "append", GroupStateTimeout.NoTimeout
     )
@@ -95,7 +98,7 @@ def start_bursts(
     min_articles: int = MIN_BURST_ARTICLES,
 ) -> StreamingQuery:
     """Append each burst of coverage once its ticker has been quiet for longer than `gap`."""
-    # The delay keeps a burst open for an article that comes exactly one gap later, in a later batch.
+    # The delay keeps a burst open for an article exactly one gap later that is in a later batch.
     mentions = per_ticker(silver.withWatermark("ingestion_timestamp", "1 second"))
     session = F.session_window("ingestion_timestamp", f"{gap // MICROSECOND} microseconds")
     totals = mentions.groupBy("ticker", session).agg(
