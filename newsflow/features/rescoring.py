@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.identity import TEXT_FIELDS
 from newsflow.functions.text import clean, or_empty
-from newsflow.operators.enrich import STANDARD_RULES, Rules, enrich
-from newsflow.operators.sentiment import Scorer
+from newsflow.operators.enrich import STANDARD_RULES, Rules, with_impact, with_mentions
+from newsflow.operators.sentiment import Scorer, with_sentiment
 
 
-def rescore_on_clean_text(articles: DataFrame, scorer: Scorer, rules: Rules = STANDARD_RULES) -> DataFrame:
+def rescore_on_clean_text(
+    articles: DataFrame, scorer: Scorer, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Sentiment, mentions and impact of the cleaned text, and whether the raw text disagrees.
 
     `differs_from_raw` compares the label and both mention lists. Raw text is only scored where
     cleaning changed it.
     """
-    rules = replace(rules, use_clean_text=False)
+
+    def judged(rows: DataFrame) -> DataFrame:
+        return with_mentions(with_sentiment(rows, scorer), replace(rules, use_clean_text=False))
+
     verdict = F.struct("sentiment_label", "mentioned_commodities", "mentioned_tickers")
     both = articles.select(
         "row_id", *TEXT_FIELDS, F.array(*map(clean, TEXT_FIELDS)).alias("cleaned")
@@ -25,10 +30,10 @@ def rescore_on_clean_text(articles: DataFrame, scorer: Scorer, rules: Rules = ST
 
     raw_text = {name: F.when(F.col("changed"), F.col(name)) for name in TEXT_FIELDS}
     clean_text = [F.col("cleaned")[place].alias(name) for place, name in enumerate(TEXT_FIELDS)]
-    with_raw_verdict = enrich(both.withColumns(raw_text), scorer, rules).select(
+    with_raw_verdict = judged(both.withColumns(raw_text)).select(
         "row_id", "changed", verdict.alias("raw_verdict"), *clean_text
     )
-    return enrich(with_raw_verdict, scorer, rules).select(
+    return with_impact(judged(with_raw_verdict), rules).select(
         "row_id",
         "sentiment_polarity",
         "sentiment_label",

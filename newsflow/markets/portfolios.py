@@ -25,7 +25,8 @@ def news_exposure(
     ingested = F.col("ingestion_timestamp")
     now = F.lit(as_of) if as_of else silver.agg(F.max(ingested)).scalar()
     recent = silver.where((ingested > shifted(now, -lookback)) & (ingested <= now))
-    tone = per_ticker(recent, "symbol").groupBy("symbol").agg(F.avg("sentiment_polarity").alias("tone"))
+    mentions = per_ticker(recent, "symbol").groupBy("symbol")
+    tone = mentions.agg(F.avg("sentiment_polarity").alias("tone"))
 
     closed_at = F.col("closed_at")
     held = holdings.where((F.col("opened_at") <= now) & (closed_at.isNull() | (closed_at > now)))
@@ -65,7 +66,7 @@ def adverse_news(silver: DataFrame, holdings: DataFrame) -> DataFrame:
 
     positions = holdings
     for end in ("opened_at", "closed_at"):
-        since = ahead.select("symbol", F.col("at").alias(end), F.struct(*measures).alias(f"from_{end}"))
+        since = ahead.select("symbol", "at", F.struct(*measures)).toDF("symbol", end, f"from_{end}")
         positions = positions.join(since, ["symbol", end], "left")
 
     def while_held(name: str) -> Column:

@@ -16,8 +16,9 @@ def lead_lag(
     A positive lag means that the news came first. A constant series has no correlation.
     """
     days = silver.groupBy("topic", "ingestion_date").agg(F.avg("sentiment_polarity").alias("tone"))
+    all_lags = F.sequence(F.lit(-max_lag_days), F.lit(max_lag_days))
     pairs = (
-        days.withColumn("lag_days", F.explode(F.sequence(F.lit(-max_lag_days), F.lit(max_lag_days))))
+        days.withColumn("lag_days", F.explode(all_lags))
         .withColumn("bar_date", F.date_add("ingestion_date", "lag_days"))
         .join(topic_bars.dropna(subset="daily_return"), ["topic", "bar_date"])
     )
@@ -39,8 +40,10 @@ def quintile_returns(silver: DataFrame, bars: DataFrame, lookback_days: int = 30
     A symbol's score is the mean polarity of its mentions on the days before, never the day itself.
     Quintile 1 is the gloomiest; days with fewer than five scored symbols are left out.
     """
-    mentions = per_ticker(silver, "symbol").groupBy("symbol", F.col("ingestion_date").alias("bar_date"))
-    news = mentions.agg(F.count("*").alias("articles"), F.sum("sentiment_polarity").alias("polarity"))
+    mentions = per_ticker(silver, "symbol")
+    news = mentions.groupBy("symbol", F.col("ingestion_date").alias("bar_date")).agg(
+        F.count("*").alias("articles"), F.sum("sentiment_polarity").alias("polarity")
+    )
     before = calendar_window("symbol", "bar_date").rangeBetween(-lookback_days, -1)
     scored = (
         bars.select("symbol", "bar_date", "next_return")

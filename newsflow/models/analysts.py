@@ -18,7 +18,8 @@ def majority_tones(labels: DataFrame) -> DataFrame:
         rivals = [other for other in LABELS if other != tone]
         return F.when(F.col(tone) > F.greatest(*rivals), tone)
 
-    return votes.select("row_id", F.coalesce(*map(if_winner, LABELS)).alias("analyst_tone")).dropna()
+    winner = F.coalesce(*map(if_winner, LABELS))
+    return votes.select("row_id", winner.alias("analyst_tone")).dropna()
 
 
 def label_agreement(judged_silver: DataFrame) -> DataFrame:

@@ -36,9 +36,8 @@ def classify_tone(
     tone, split = F.col("analyst_tone"), F.col("data_split")
     last_training_day = bronze.agg(F.date_sub(F.max("ingestion_date"), test_days)).scalar()
     period = F.when(F.col("ingestion_date") <= last_training_day, "train").otherwise("test")
-    judged = materialize(
-        bronze.join(majority_tones(labels), "row_id").select("row_id", period.alias("data_split"), tone)
-    )
+    with_tone = bronze.join(majority_tones(labels), "row_id")
+    judged = materialize(with_tone.select("row_id", period.alias("data_split"), tone))
     text = joined(*TEXT_FIELDS)
     examples = bronze.join(judged.where(split == "train"), "row_id")
     model = _saved_model(examples, text, "analyst_tone", model_path)

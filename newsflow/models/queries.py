@@ -30,7 +30,8 @@ def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article's tone by a model that is learned from the analysts' labels."""
     inputs = Inputs(spark, data_dir)
     model_path = new_work_folder(spark, "tone-model")
-    return labelling.classify_tone(inputs.articles, inputs["analyst_labels"], model_path).predictions
+    result = labelling.classify_tone(inputs.articles, inputs["analyst_labels"], model_path)
+    return result.predictions
 
 
 def wire_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

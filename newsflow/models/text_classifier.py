@@ -99,7 +99,9 @@ class TextClassifier:
         matched = rows.select(*keys, _each_word(text)).join(self.words, "word")
         best = F.array_max("scores")
         place = F.array_position("scores", best).cast("int") - 1
-        odds = F.aggregate("scores", F.lit(0.0), lambda total, s: total + F.exp((s - best) / _SCALE))
+        odds = F.aggregate(
+            "scores", F.lit(0.0), lambda total, score: total + F.exp((score - best) / _SCALE)
+        )
         return (
             matched.groupBy(keys)
             .agg(sums.alias("scores"))

@@ -47,7 +47,7 @@ def delivery_lags(bronze: DataFrame) -> DataFrame:
     keys = ["source", "week_start"]
     first = first_per_group(bronze.where(has_url()), ["source", "url"], ARRIVAL_ORDER)
     lag = seconds_between(parse_instant("published_at"), "ingestion_timestamp")
-    timed = first.select("source", week_start("ingestion_date").alias("week_start"), lag.alias("lag"))
+    timed = first.select("source", week_start("ingestion_date"), lag).toDF(*keys, "lag")
     lags = materialize(timed).where(F.col("lag") >= 0)
     counts = [
         F.count("*").alias("article_count"),

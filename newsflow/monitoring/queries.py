@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from newsflow.inputs import Inputs
-from newsflow.monitoring import loads, requests
+from newsflow.monitoring import feeds, loads, requests
 
 
 def fetch_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +20,20 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingestion_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each source takes to deliver an article, week by week."""
     return loads.delivery_lags(Inputs(spark, data_dir)["raw_articles"])
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which a source gave no usable answer, and when it recovered."""
+    return requests.outages(Inputs(spark, data_dir).spread("api_responses"))
+
+
+def feed_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each feed has an article alone or first, and how far it trails otherwise."""
+    inputs = Inputs(spark, data_dir)
+    return feeds.lead_times(inputs["raw_articles"], inputs["wire_items"])
+
+
+def wire_correction_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a wire story's first tone is later overturned or the story withdrawn."""
+    inputs = Inputs(spark, data_dir)
+    return feeds.correction_effects(inputs.spread("wire_items"), inputs.scorer)

@@ -1,9 +1,9 @@
 """How the polling of the news APIs went."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsflow.functions.times import utc_date
+from newsflow.functions.times import HOUR, period_number, utc_date
 from newsflow.sources.landing import OUTCOMES, parse_responses
 from newsflow.sources.polling import PAGE_SIZE
 
@@ -22,7 +22,48 @@ def fetch_outcomes(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
     return groups.agg(
         F.count("*").alias("requests"),
         *(F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES),
-        F.count_if(F.col("http_status") == HTTP_TOO_MANY_REQUESTS).alias("rate_limited"),
+        _rate_limited(),
         F.sum("article_count").alias("articles_fetched"),
         F.count_if(F.col("article_count") >= page_size).alias("full_pages"),
     )
+
+
+def outages(responses: DataFrame) -> DataFrame:
+    """The spells in which a source gave no usable answer, so that no news isn't read as calm.
+
+    A spell is a run of polled UTC hours in which every request came to nothing. It runs from its
+    first to its last request; `recovered_at` is the next usable answer, null if none has come.
+    """
+    usable_at = F.when(F.col("outcome") == "usable", F.col("fetched_at"))
+    hour = period_number("fetched_at", HOUR).alias("hour")
+    hours = (
+        parse_responses(responses)
+        .groupBy("source", hour)
+        .agg(
+            F.min("fetched_at").alias("first_request"),
+            F.max("fetched_at").alias("last_request"),
+            F.min(usable_at).alias("first_usable"),
+            F.count("*").alias("requests"),
+            _rate_limited(),
+        )
+    )
+    # The window holds one row per polled hour. The hours of one spell share their recovery.
+    backwards = Window.partitionBy("source").orderBy(F.desc("hour"))
+    spells = (
+        hours.withColumn("recovered_at", F.min("first_usable").over(backwards))
+        .where(F.col("first_usable").isNull())
+        .groupBy("source", "recovered_at")
+        .agg(
+            F.min("first_request").alias("started_at"),
+            F.max("last_request").alias("last_failed_at"),
+            F.sum("requests").alias("lost_requests"),
+            F.sum("rate_limited").alias("rate_limited"),
+        )
+    )
+    return spells.select(
+        "source", "started_at", "last_failed_at", "recovered_at", "lost_requests", "rate_limited"
+    )
+
+
+def _rate_limited() -> Column:
+    return F.count_if(F.col("http_status") == HTTP_TOO_MANY_REQUESTS).alias("rate_limited")

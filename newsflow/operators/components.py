@@ -21,7 +21,7 @@ from newsflow.workspace import save_step
 _BATCHES_AT_A_TIME = 200
 
 
-def connected_components(edges: DataFrame, batches_at_a_time: int = _BATCHES_AT_A_TIME) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of the undirected edges (`a`, `b`) its `component`, one of its nodes.
 
     A node whose only edge leads to itself gets no row.
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame, batches_at_a_time: int = _BATCHES_AT_
     edges, remaining = _distinct_edges(edges)
     merges = []
     while remaining or not merges:
-        merge, _ = save_step(_merge_targets(edges, len(merges), batches_at_a_time))
+        merge, _ = save_step(_merge_targets(edges, len(merges)))
         merges.append(merge)
         edges, remaining = _distinct_edges(_follow(_follow(edges, "a", merge), "b", merge))
 
@@ -46,11 +46,11 @@ def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     return saved, totals["edges"]
 
 
-def _merge_targets(edges: DataFrame, step: int, batches_at_a_time: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
     """For each node, the node that it merges into."""
 
     def first_within_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(batches, batches_at_a_time):
+        for some in batched(batches, _BATCHES_AT_A_TIME):
             ends = pa.concat_arrays([batch[end] for end in "ab" for batch in some])
             hashes = np.concatenate([batch[f"order_{end}"] for end in "ab" for batch in some])
             coded = ends.dictionary_encode()

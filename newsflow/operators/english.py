@@ -3,7 +3,6 @@
 from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsflow.functions.values import constant
 from newsflow.operators.sentiment import FunctionScorer, NegationScorer, Scorer

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions import mentions, times
-from newsflow.functions.identity import TEXT_FIELDS
 from newsflow.functions.scores import STANDARD_WEIGHTS, ImpactWeights, impact_score
 from newsflow.functions.text import clean, joined
 from newsflow.functions.values import ColumnOrName

@@ -30,8 +30,8 @@ def exact_quantiles(
     number = F.col(value)
     values = rows.select(*keys, number.cast("double")).where(number.isNotNull())
 
-    margin = 2 / SKETCH_ACCURACY
-    around = [min(max(q + side, 0.0), 1.0) for q in quantiles.values() for side in (-margin, margin)]
+    margins = (-2 / SKETCH_ACCURACY, 2 / SKETCH_ACCURACY)
+    around = [min(max(q + side, 0.0), 1.0) for q in quantiles.values() for side in margins]
     cuts = F.percentile_approx(value, around, SKETCH_ACCURACY).alias("_cuts")
     summary = as_lookup(values.groupBy(*keys).agg(cuts, *aggregates))
     band = sum((number > F.col("_cuts")[place]).cast("int") for place in range(len(around)))

@@ -55,9 +55,10 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Compact
 
     def one_task_per_file(copy: DataFrame) -> DataFrame:
         plan = as_lookup(crowded.select(*table.partition_by, "_wanted"))
-        file_key = [*table.partition_by, F.pmod(F.xxhash64(*copy.columns), "_wanted")]
+        file_number = F.pmod(F.xxhash64(*copy.columns), "_wanted")
+        task = F.pmod(F.hash(*table.partition_by) + file_number, work["new_files"]).cast("int")
         planned = join_null_safe(copy, plan, table.partition_by, "left")
-        return planned.repartition(work["new_files"], *file_key).drop("_wanted")
+        return planned.repartitionById(work["new_files"], task).drop("_wanted")
 
     table.replace_partitions(rows, audit=require_same_rows, layout=one_task_per_file)
     report = CompactionReport(len(work["partitions"]), work["old_files"])

@@ -101,6 +101,8 @@ def refresh_gold(
         "gold_commodity_analysis": commodity_analysis(silver),
         "gold_high_impact_articles": high_impact_articles(silver, top_n),
     }
-    counts = {name: gold_table(spark, gold_folder, name).overwrite(contents[name]) for name in names}
+    counts = {
+        name: gold_table(spark, gold_folder, name).overwrite(contents[name]) for name in names
+    }
     log.info("gold rows: %s", counts)
     return counts

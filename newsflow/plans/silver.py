@@ -18,6 +18,7 @@ from newsflow.operators.sentiment import Scorer
 from newsflow.plans.compaction import compact
 from newsflow.sources.schemas import SILVER
 from newsflow.sources.table import Table
+from newsflow.workspace import materialize_with
 
 log = logging.getLogger(__name__)
 
@@ -48,17 +49,10 @@ def to_silver(
 def load_silver(
     bronze: DataFrame, silver: Table, scorer: Scorer, rules: Rules = STANDARD_RULES
 ) -> SilverReport:
-    """Append every bronze row that silver lacks, re-fetched articles included, then compact.
-
-    Row ids rise from load to load, so offering recent rows only also skips silver's older files.
-    """
+    """Append every bronze row that silver lacks, re-fetched articles included, then compact."""
     silver.recover()
-    offered, *id_range = bronze.agg(F.count("*"), F.min("row_id"), F.max("row_id")).first()
-    stored = silver.read().where(F.col("row_id").between(*id_range))
-    new = bronze
-    if not stored.isEmpty():
-        new = _full_rows(bronze, bronze.join(stored, "row_id", "left_anti"))
-    report = SilverReport(offered, silver.append(to_silver(new, scorer, rules)))
+    new = missing_from(silver, bronze)
+    report = SilverReport(bronze.count(), silver.append(to_silver(new, scorer, rules)))
     log.info("%s", report)
     compact(silver)
     return report
@@ -78,6 +72,18 @@ def load_unseen_articles(
     return report
 
 
+def missing_from(silver: Table, bronze: DataFrame) -> DataFrame:
+    """The bronze rows whose `row_id` isn't in silver.
+
+    Row ids rise from load to load, so offering recent rows only also skips silver's older files.
+    """
+    if silver.is_empty():
+        return bronze
+    id_range = bronze.agg(F.min("row_id"), F.max("row_id")).first()
+    stored = silver.read().where(F.col("row_id").between(*id_range))
+    return _full_rows(bronze, bronze.join(stored, "row_id", "left_anti"))
+
+
 def _full_rows(bronze: DataFrame, chosen: DataFrame) -> DataFrame:
     """The chosen bronze rows. Choosing moves keys only; text is read just for their days."""
     keys, found = materialize_with(

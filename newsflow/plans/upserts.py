@@ -53,9 +53,8 @@ def upsert_articles(table: Table, bronze: DataFrame, load_id: str) -> None:
         }
     )
     changes = _with_home_month(_fold_fetches(fetches, ["url"]), table, "url", F.col("first_seen"))
-    table.merge(
-        changes, lambda old, new: _fold_fetches(old.unionByName(new), ["url", "home_month"]), load_id
-    )
+    keys = ["url", "home_month"]
+    table.merge(changes, lambda old, new: _fold_fetches(old.unionByName(new), keys), load_id)
 
 
 def _fold_fetches(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -43,7 +43,8 @@ def distinct_headlines(silver: DataFrame) -> DataFrame:
 
 def top_headlines(silver: DataFrame, count: int = TOP_ARTICLES) -> DataFrame:
     """The highest-impact distinct headlines, ranked. Repeats go first, so the list is full."""
-    survivors = first_per_group(silver.select("row_id", *HIGH_IMPACT_COLUMNS), HEADLINE, by_impact())
+    shown = silver.select("row_id", *HIGH_IMPACT_COLUMNS)
+    survivors = first_per_group(shown, HEADLINE, by_impact())
     return top_rows(survivors, by_impact(), count, "impact_rank")
 
 

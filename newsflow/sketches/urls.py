@@ -61,6 +61,5 @@ def feed_overlaps(bronze: DataFrame, wire_messages: DataFrame, log2_size: int =
     )
     either = F.theta_sketch_estimate(F.theta_union("urls_a", "urls_b", log2_size))
     both = F.theta_sketch_estimate(F.theta_intersection("urls_a", "urls_b"))
-    return pairs.select(
-        "feed_a", "feed_b", either.alias("approx_union"), F.least(both, either).alias("approx_shared")
-    )
+    shared = F.least(both, either).alias("approx_shared")
+    return pairs.select("feed_a", "feed_b", either.alias("approx_union"), shared)

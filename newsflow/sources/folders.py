@@ -31,15 +31,11 @@ class Folder:
         """The bytes of all files at or below this path."""
         return self._files.getContentSummary(self._location).getLength()
 
-    def names(self) -> list[str]:
+    def names(self) -> Iterator[str]:
         """The names of the files and folders directly inside."""
-        if not self._files.exists(self._location):
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._location)]
-
-    def exists(self) -> bool:
-        """Whether the folder is there."""
-        return self._files.exists(self._location)
+        if self._files.exists(self._location):
+            for status in self._files.listStatus(self._location):
+                yield status.getPath().getName()
 
     def has(self, name: str) -> bool:
         """Whether something of that name lies inside."""

@@ -75,9 +75,10 @@ def parse_responses(
     articles_type = ArrayType(article)
 
     # Spark's parsers stop at the end of the first value and would overlook text after it. Inside
-    # a wrapper, the closing marker is only reached if the body is complete and alone.
-    wrapped = F.concat(F.lit('{"answer":'), "body", F.lit(',"complete":true}'))
-    envelope = schema(answer=schema(articles=articles_type), complete=FLAG, irregular=TEXT)
+    # a wrapper, a body that is complete and alone gives one answer and then the closing marker.
+    wrapped = F.concat(F.lit('{"answers":['), "body", F.lit('],"complete":true}'))
+    answers_type = ArrayType(schema(articles=articles_type))
+    envelope = schema(answers=answers_type, complete=FLAG, irregular=TEXT)
     succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
     regular = F.col("typed.irregular").isNull()
     parsed = responses.withColumn(
@@ -89,12 +90,14 @@ def parse_responses(
         salvaged = F.try_variant_get("untyped", f"$.{path}", data_type)
         return F.when(regular, F.col(f"typed.{path}")).otherwise(salvaged)
 
-    is_object = member("complete", "boolean") & F.ltrim("body", F.lit(" \t\r\n")).startswith("{")
+    opens_object = F.col("body").rlike(r"\A[ \t\r\n]*\{")
+    is_object = opens_object & member("complete", "boolean") & (F.array_size("answers") == 1)
     request = ["response_id", "source", "topic", "fetched_at"]
     is_whole = F.least(is_object.eqNullSafe(True), *(F.col(name).isNotNull() for name in request))
-    found = parsed.withColumn("is_whole", is_whole).withColumn(
-        "articles",
-        F.when(F.col("is_whole"), member("answer.articles", articles_type.simpleString())),
+    found = (
+        parsed.withColumn("answers", member("answers", answers_type.simpleString()))
+        .withColumn("is_whole", is_whole)
+        .withColumn("articles", F.when(F.col("is_whole"), F.get("answers", 0)["articles"]))
     )
     outcome = (
         F.when(~succeeded, "failed")

@@ -12,16 +12,17 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from newsflow.functions.values import quoted
 from newsflow.operators.joins import join_null_safe
 from newsflow.operators.rows import no_rows
 from newsflow.sources.folders import Folder
-from newsflow.sources.schemas import LONG, TEXT, require_schema, schema
+from newsflow.sources.schemas import INSTANT, LONG, TEXT, require_schema, schema
 from newsflow.workspace import materialize_with, observing
 
 _SEALED = "_SEALED"
+_BINARY_FILES = schema(path=TEXT, modificationTime=INSTANT, length=LONG, content=BinaryType())
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -55,15 +56,20 @@ class Table:
 
     def read_evolved(self) -> DataFrame:
         """Every column that any load has stored. Finding them reads all file footers."""
-        if all(name.startswith(("_", ".")) for name in self._folder.names()):
+        if self.is_empty():
             return self.read()
         stored = self.spark.read.parquet(self.path, mergeSchema=True).schema
         return self.read(field for field in stored if field.name not in self.declared.names)
 
+    def is_empty(self) -> bool:
+        """Whether no data file has been written yet."""
+        return all(name.startswith(("_", ".")) for name in self._folder.names())
+
     def files(self) -> DataFrame:
         """The `path`, `length` and partition of each data file, from the listing alone."""
         partition = StructType([self.declared[name] for name in self.partition_by])
-        return self._scan("binaryFile", schema(schema(path=TEXT, length=LONG), partition))
+        listed = self._scan("binaryFile", schema(_BINARY_FILES, partition))
+        return listed.select("path", "length", *self.partition_by)
 
     def partition_names(self) -> Column:
         """An aggregate that names the partitions in which rows fall, for `in_partitions`."""
@@ -186,7 +192,7 @@ class Table:
         return F.to_json(F.struct(*self.partition_by))
 
     def _scan(self, file_format: str, columns: StructType) -> DataFrame:
-        if not self._folder.exists():
+        if self.is_empty():
             return no_rows(self.spark, columns)
         rows = self.spark.read.schema(columns).format(file_format).load(self.path)
         # Folder names store empty text as null, and text partition columns are never null here.

@@ -36,7 +36,8 @@ def wire_articles(messages: DataFrame) -> DataFrame:
     title, description, content = map(F.col, STORY_TEXT)
     bylines = F.array_compact("bylines")
     millis = F.col("published_ms")
-    published = F.timestamp_millis(F.when(millis.between(-_LARGEST_MILLIS, _LARGEST_MILLIS), millis))
+    is_in_range = millis.between(-_LARGEST_MILLIS, _LARGEST_MILLIS)
+    published = F.timestamp_millis(F.when(is_in_range, millis))
     mapped = live_stories(messages).withColumns(
         {
             "source": F.col("provider"),

@@ -1,6 +1,7 @@
 """The bronze, silver and gold loads, run continuously on the same tables as the batch jobs."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +12,7 @@ from newsflow.operators.enrich import STANDARD_RULES, Rules, enrich
 from newsflow.operators.sentiment import Scorer
 from newsflow.plans.bronze import BronzeLoader
 from newsflow.plans.gold import COMMODITY_ANALYSIS, commodity_analysis
-from newsflow.plans.silver import to_silver
+from newsflow.plans.silver import missing_from, to_silver
 from newsflow.sources.landing import landed_articles, parse_responses
 from newsflow.sources.schemas import DATE, schema
 from newsflow.sources.table import Table
@@ -30,17 +31,25 @@ def start_silver(
     schedule: Schedule,
     rules: Rules = STANDARD_RULES,
 ) -> StreamingQuery:
-    """Enrich every arriving bronze row and append it to silver exactly once."""
+    """Enrich every arriving bronze row and append it to silver exactly once.
+
+    Rows that a batch load has already taken are skipped, so the stream can take over from it.
+    """
+    (last_loaded,) = silver.read().agg(F.max("row_id")).first()
 
     def append(batch: DataFrame, load_id: str) -> None:
+        if not batch.where(F.col("row_id") <= last_loaded).isEmpty():
+            batch = missing_from(silver, batch)
         silver.append_once(to_silver(batch, scorer, rules), ["row_id"], load_id)
 
     return schedule.for_each_batch(bronze, append)
 
 
-def start_deduplication(bronze: DataFrame, path: str, schedule: Schedule) -> StreamingQuery:
+def start_deduplication(
+    bronze: DataFrame, path: str, schedule: Schedule, horizon: timedelta | None = None
+) -> StreamingQuery:
     """Append each article to the table at `path` in the batch in which it first appears."""
-    return schedule.append_to(first_sightings(bronze), path)
+    return schedule.append_to(first_sightings(bronze, IDENTITY, horizon), path)
 
 
 def live_commodity_table(spark: SparkSession, path: str) -> Table:
@@ -69,11 +78,17 @@ def start_commodity_analysis(
     )
 
 
-def first_sightings(stream: DataFrame, identity: Sequence[str] = IDENTITY) -> DataFrame:
+def first_sightings(
+    stream: DataFrame, identity: Sequence[str], horizon: timedelta | None = None
+) -> DataFrame:
     """The first row of each identity.
 
-    Copies can be months apart, so no watermark expires the state, which holds one digest per
-    article. Keep it on disk with the RocksDB state store, as `newsflow.session` does.
+    Copies can be months apart, so by default the state keeps one digest per article for ever; the
+    RocksDB state store of `newsflow.session` holds that on disk. A `horizon` bounds the state of a
+    stream in order of ingestion: a copy that comes later than that may pass again.
     """
     keyed = thin_out(stream.withColumn("_key", digest(identity)), ["_key"])
-    return keyed.dropDuplicates(["_key"]).drop("_key")
+    if horizon is None:
+        return keyed.dropDuplicates(["_key"]).drop("_key")
+    timed = keyed.withWatermark("ingestion_timestamp", f"{horizon.total_seconds():f} seconds")
+    return timed.dropDuplicatesWithinWatermark(["_key"]).drop("_key")

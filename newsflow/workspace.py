@@ -30,7 +30,7 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/newsflow/{label}-{uuid.uuid4().hex}"
 
 
-def observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+def observing(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """The rows, set up to yield the named aggregates as a by-product of their first action."""
     totals = Observation()
     return rows.observe(totals, *(value.alias(name) for name, value in aggregates.items())), totals
@@ -42,13 +42,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialise the rows, and take the named aggregates of them in the same pass."""
     watched, totals = observing(rows, **aggregates)
     return materialize(watched), totals.get
 
 
-def save_step(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def save_step(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize_with`, for the steps of a loop, which go through a Parquet table.
 
     A checkpoint inherits the planner's size estimate. Every join multiplies that, until planning
