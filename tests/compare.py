@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,13 @@ from pyspark.sql import DataFrame
 
 from newsflow.inputs import INPUT_TABLES
 
+_RUN_STAMPS = {
+    "ingestion_timestamp",
+    "ingestion_date",
+    "transformation_timestamp",
+    "transformation_date",
+}
+
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples of plain values, with timestamps as aware instants."""
@@ -37,13 +46,26 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
-    """The result has the statement's columns, types and rows."""
+    """The result has the statement's columns, types and rows.
+
+    No statement can know when a job ran, so stamps of the run need only be filled.
+    """
     found = result.toArrow() if isinstance(result, DataFrame) else result
     wanted = run_sql(sql, data_dir)
+    stamps = list(_RUN_STAMPS.intersection(found.column_names).difference(wanted.column_names))
+    assert not any(found[name].null_count for name in stamps)
+    found = found.drop_columns(stamps)
     assert _layout(found) == _layout(wanted), f"found {_layout(found)}\nwanted {_layout(wanted)}"
     assert_rows(found, rows_of(wanted))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _layout(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 
