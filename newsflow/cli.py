@@ -17,7 +17,7 @@ from newsflow.plans.full_load import Warehouse, run_full_load
 from newsflow.plans.gold import TOP_ARTICLES, refresh_gold
 from newsflow.session import build_session
 from newsflow.sources.landing import land_responses
-from newsflow.sources.polling import NewsApi, poll
+from newsflow.sources.polling import FeedApi, poll
 from newsflow.sources.schemas import LEXICON
 from newsflow.streaming.layers import start_bronze, start_silver
 from newsflow.streaming.runtime import Schedule, bronze_stream, response_stream
@@ -36,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _poll(options: argparse.Namespace) -> None:
     """Ask a news API for each topic's latest articles and store the answers as they come."""
     topics = _session().createDataFrame([(topic,) for topic in options.topics], "topic string")
-    api = NewsApi(options.source, options.url, options.key_variable, pause_seconds=options.pause)
+    api = FeedApi(options.source, options.url, options.key_variable, pause_seconds=options.pause)
     land_responses(poll(topics, api), options.landing)
 
 

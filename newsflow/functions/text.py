@@ -1,6 +1,7 @@
 """Cleaning and splitting of article text."""
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -70,6 +71,11 @@ def preceding(words: ColumnOrName) -> Column:
     return F.concat(F.array(F.lit(None).cast("string")), words)
 
 
+def words_after(words: ColumnOrName, markers: Sequence[str]) -> Column:
+    """The words that directly follow one of the markers."""
+    return F.filter(words, lambda _, place: F.get(words, place - 1).isin(*markers))
+
+
 def two_word_phrases(text: ColumnOrName) -> Column:
     """Every two consecutive tokens of the text, joined by a space."""
 

@@ -37,8 +37,8 @@ def coverage_network(silver: DataFrame, listings: DataFrame) -> DataFrame:
     number of listed symbols, not on the number of articles.
     """
     symbols = WordTable(listings.select(F.col("symbol").alias("word"), "symbol").distinct())
-    looked_up = symbols.look_up(silver.select("mentioned_tickers"), F.col("mentioned_tickers"))
-    listed = select_once(looked_up, F.col("matches.symbol").alias("mentioned_tickers"))
+    looked_up = symbols.look_up(silver, "mentioned_tickers", into="listed")
+    listed = select_once(looked_up, F.sort_array("listed.symbol").alias("mentioned_tickers"))
     weight = F.sum(F.col("articles") / (F.col("list_size") - 1)).alias("weight")
     edges = _pairs(_distinct_lists(listed)).groupBy("ticker_a", "ticker_b").agg(weight)
     ends = F.array("ticker_a", "ticker_b")

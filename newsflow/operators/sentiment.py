@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.identity import TEXT_FIELDS
 from newsflow.functions.scores import sentiment_label
-from newsflow.functions.text import clean, is_blank, joined, preceding, tokens
+from newsflow.functions.text import clean, is_blank, joined, tokens, words_after
 from newsflow.functions.values import ColumnOrName, array_sum, ratio_or_zero
 from newsflow.operators.words import MAX_INLINE_WORDS, WordTable
 
@@ -84,8 +84,9 @@ class LexiconScorer:
         self._words = WordTable(columns, max_inline_words)
 
     def match(self, rows: DataFrame, text: ColumnOrName) -> DataFrame:
-        """Add `tokens`, their lexicon `entries`, the non-null `matches` and `matched_tokens`."""
-        looked_up = self._words.look_up(rows, tokens(text))
+        """Add `tokens`, the lexicon's scores of the `matches` among them, and `matched_tokens`."""
+        tokenised = rows.withColumn("tokens", tokens(text))
+        looked_up = self._words.look_up(tokenised, "tokens", into="matches")
         return looked_up.withColumn("matched_tokens", F.size("matches"))
 
     def score(self, rows: DataFrame, text: Column) -> DataFrame:
@@ -101,29 +102,27 @@ class NegationScorer(LexiconScorer):
 
     def score(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add the scores, `negated_tokens` and `intensified_tokens`."""
+        scored = super().score(rows, text)
+        for name, modifiers in (("negated", NEGATIONS), ("intensified", INTENSIFIERS)):
+            modified = scored.withColumn(name, words_after("tokens", modifiers))
+            scored = self._words.look_up(modified, name, into=name)
 
-        def modified(entry: Column, before: Column) -> Column:
-            tenths = (
-                F.when(before.isin(*NEGATIONS), NEGATION_TENTHS)
-                .when(before.isin(*INTENSIFIERS), INTENSIFIER_TENTHS)
-                .otherwise(10)
-            )
-            value = entry["polarity_milli"].cast("long") * tenths
-            limited = F.greatest(F.lit(-10_000), F.least(value, F.lit(10_000)))
-            value = F.when(tenths == INTENSIFIER_TENTHS, limited).otherwise(value)
-            return F.when(entry.isNotNull(), F.struct(tenths.alias("tenths"), value.alias("value")))
-
-        def how_many(tenths: int) -> Column:
-            return F.size(F.filter("modified", lambda match: match["tenths"] == tenths))
-
-        matches = F.array_compact(F.zip_with("entries", preceding("tokens"), modified))
-        total = array_sum(F.col("modified.value"))
-        scored = super().score(rows, text).withColumn("modified", matches)
+        def intensified(milli: Column) -> Column:
+            return F.greatest(F.lit(-10_000), F.least(milli * INTENSIFIER_TENTHS, F.lit(10_000)))
+
+        def total(name: str) -> Column:
+            return array_sum(F.col(f"{name}.polarity_milli"))
+
+        tenths = (
+            10 * (total("matches") - total("negated") - total("intensified"))
+            + NEGATION_TENTHS * total("negated")
+            + array_sum(F.transform("intensified.polarity_milli", intensified))
+        )
         return scored.withColumns(
             {
-                "polarity": ratio_or_zero(total, F.size("modified") * 10_000.0),
-                "negated_tokens": how_many(NEGATION_TENTHS),
-                "intensified_tokens": how_many(INTENSIFIER_TENTHS),
+                "polarity": ratio_or_zero(tenths, F.col("matched_tokens") * 10_000.0),
+                "negated_tokens": F.size("negated"),
+                "intensified_tokens": F.size("intensified"),
             }
         )
 

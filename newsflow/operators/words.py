@@ -1,11 +1,11 @@
-"""Look up every token of a text in a word table."""
+"""Look up the tokens of a text in a word table."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.identity import digest
 from newsflow.functions.text import is_token
-from newsflow.functions.values import constant
+from newsflow.functions.values import constant, quoted
 
 MAX_INLINE_WORDS = 50_000
 
@@ -22,26 +22,20 @@ class WordTable:
         entry = F.struct(*(name for name in table.columns if name != "word"))
         self._table = table.where(is_token("word")).select("word", entry.alias("entry"))
         head = self._table.withColumn("hash", F.hash("word")).take(max_inline_words + 1)
-        self.is_inline = len(head) <= max_inline_words
-        if self.is_inline:
-            self._inline_columns = self._inline(head)
+        self._inline_rows = head if len(head) <= max_inline_words else None
 
-    def look_up(self, rows: DataFrame, tokens: Column) -> DataFrame:
-        """Add `tokens`, their `entries` place by place, and the `matches` among those.
-
-        The entry of an unknown word is null; the matches are the other entries.
-        """
-        tokenised = rows.withColumn("tokens", tokens)
-        if self.is_inline:
-            return tokenised.withColumns(self._inline_columns)
+    def look_up(self, rows: DataFrame, tokens: str, into: str) -> DataFrame:
+        """Set column `into` to the entries of the known words in column `tokens`, in any order."""
+        if self._inline_rows is not None:
+            return rows.withColumn(into, self._inline_entries(tokens))
         if rows.isStreaming:
             raise ValueError("a word table this long must be joined: score inside foreachBatch")
-        return self._join_entries(tokenised).withColumn("matches", F.array_compact("entries"))
+        return self._join_entries(rows, tokens, into)
 
-    def _inline(self, rows: list) -> dict[str, Column]:
-        """The lookups as expressions. Spark searches a map entry by entry, hence hash buckets."""
-        buckets = [[] for _ in range(len(rows) // 2 + 1)]
-        for row in rows:
+    def _inline_entries(self, tokens: str) -> Column:
+        """The lookup as an expression. Spark searches a map entry by entry, hence hash buckets."""
+        buckets = [[] for _ in range(len(self._inline_rows) // 2 + 1)]
+        for row in self._inline_rows:
             buckets[row.hash % len(buckets)].append(row)
         entry_type = self._table.schema["entry"].dataType.simpleString()
         words = constant([[row.word for row in b] for b in buckets], "array<array<string>>")
@@ -55,24 +49,24 @@ class WordTable:
             return F.get(F.get(entries, bucket), place)
 
         # Most tokens are unknown, and IN rejects them fastest. Tokens hold nothing to escape.
-        listed = ", ".join(f"'{row.word}'" for row in rows) or "NULL"
-        known = F.expr(f"filter(tokens, token -> token IN ({listed}))")
-        return {"entries": F.transform("tokens", entry_of), "matches": F.transform(known, entry_of)}
+        listed = ", ".join(f"'{row.word}'" for row in self._inline_rows) or "NULL"
+        known = F.expr(f"filter({quoted(tokens)}, token -> token IN ({listed}))")
+        return F.transform(known, entry_of)
 
-    def _join_entries(self, tokenised: DataFrame) -> DataFrame:
+    def _join_entries(self, rows: DataFrame, tokens: str, into: str) -> DataFrame:
         """Look up each distinct text once, and hand its entries to all its copies."""
-        keyed = tokenised.withColumn("_text", digest(["tokens"]))
-        placed = (
-            keyed.select("_text", "tokens")
+        keyed = rows.withColumn("_text", digest([tokens]))
+        found = (
+            keyed.select("_text", tokens)
             .distinct()
-            .select("_text", F.posexplode("tokens").alias("place", "word"))
-            .join(self._table, "word", "left")
+            .select("_text", F.explode(tokens).alias("word"))
+            .join(self._table, "word")
+            .groupBy("_text")
+            .agg(F.collect_list("entry").alias("_entries"))
         )
-        in_order = F.sort_array(F.collect_list(F.struct("place", "entry")))["entry"]
         # The rebalance gives both join sides a shuffle, without which Spark splits no hot text.
-        found = placed.groupBy("_text").agg(in_order.alias("entries")).hint("rebalance")
         return (
-            keyed.join(found, "_text", "left")
-            .withColumn("entries", F.coalesce("entries", F.array()))
-            .drop("_text")
+            keyed.join(found.hint("rebalance"), "_text", "left")
+            .withColumn(into, F.coalesce("_entries", F.array()))
+            .drop("_text", "_entries")
         )

@@ -13,6 +13,8 @@ from newsflow.workspace import materialize_with
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 256 * 1024**2
+# From this size on, opening a file costs next to nothing beside reading it.
+SMALL_FILE_BYTES = 16 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -30,17 +32,18 @@ def partition_sizes(table: Table) -> DataFrame:
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> CompactionReport:
-    """Rewrite each partition that would need at most half its files at the target size.
+    """Rewrite each partition of small files that would need at most half as many at the target.
 
-    Waiting for that much gain keeps one small append from rewriting a large partition. Old files
-    are replaced only once a complete copy has been shown to hold the same rows.
+    So a large load isn't written twice, nor a large partition again for one small append. Old
+    files are replaced only once a complete copy has been shown to hold the same rows.
     """
     if target_file_bytes <= 0:
         raise ValueError("the target file size must be positive")
     table.recover()
     sizes = partition_sizes(table).withColumn("_wanted", F.ceil(F.col("bytes") / target_file_bytes))
+    has_small_files = F.col("bytes") < F.col("files") * SMALL_FILE_BYTES
     crowded, work = materialize_with(
-        sizes.where(F.col("files") >= 2 * F.col("_wanted")),
+        sizes.where(has_small_files & (F.col("files") >= 2 * F.col("_wanted"))),
         partitions=table.partition_names(),
         old_files=F.sum("files"),
         new_files=F.sum("_wanted"),

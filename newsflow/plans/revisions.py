@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsflow.functions.identity import TEXT_FIELDS, digest, has_url
+from newsflow.functions.identity import ARRIVAL_ORDER, TEXT_FIELDS, digest, has_url
+from newsflow.operators.joins import as_lookup
 from newsflow.workspace import materialize
 
-_SLICE = ["url", "ingestion_timestamp", "block"]
 
-
-def revision_history(bronze: DataFrame, block_bits: int = 16) -> DataFrame:
+def revision_history(bronze: DataFrame) -> DataFrame:
     """One row per url and version of its text, with the period in which it was the latest known.
 
     A fetch starts a version if its text differs from the fetch before, also when it returns to an
-    earlier text. A rolling page can have any number of fetches, so a url is never sorted as a
-    whole. Its fetches are compared within slices of one load and at most `2 ** block_bits` rows,
-    and one summary row per slice tells how their version numbers continue.
+    earlier text. A rolling page can have any number of fetches, so a url is never sorted in one
+    task. All fetches are cut into ranges of even size, and one summary row per range tells how the
+    version numbers of a url continue across a cut.
     """
-    runs = materialize(_runs_of_equal_text(bronze, block_bits))
-    numbered = runs.join(_version_offsets(runs), _SLICE)
-    version = (F.col("offset") + F.col("run")).cast("int")
+    runs = materialize(_runs_of_equal_text(bronze))
+    numbered = runs.join(as_lookup(_version_offsets(runs)), ["part", "url"], "left")
+    version = (F.zeroifnull("offset") + F.col("run")).cast("int")
 
     # Every run speaks for its own version, and tells the one before when it was superseded.
     own = F.col("version_number") == version
@@ -38,29 +37,30 @@ def revision_history(bronze: DataFrame, block_bits: int = 16) -> DataFrame:
     return versions.select("url", "version_number", *firsts, "valid_to", "fetch_count")
 
 
-def _runs_of_equal_text(bronze: DataFrame, block_bits: int) -> DataFrame:
-    """Consecutive fetches with the same text, numbered from 1 within each slice."""
-    in_order = Window.partitionBy(_SLICE).orderBy("row_id")
-    fetches = bronze.where(has_url()).withColumns(
-        {"block": F.shiftright("row_id", block_bits), "text": digest(TEXT_FIELDS)}
-    )
+def _runs_of_equal_text(bronze: DataFrame) -> DataFrame:
+    """Consecutive fetches with the same text, numbered from 1 within each url and range."""
+    text = digest(TEXT_FIELDS).alias("text")
+    fetches = materialize(bronze.where(has_url()).select("url", *ARRIVAL_ORDER, "title", text))
+    in_order = Window.partitionBy("part", "url").orderBy(*ARRIVAL_ORDER)
     return (
-        fetches.withColumn("changed", ~F.lag("text").over(in_order).eqNullSafe(F.col("text")))
-        .withColumn("run", F.sum(F.col("changed").cast("int")).over(in_order))
-        .groupBy(*_SLICE, "run", "text", "title")
-        .agg(F.min("row_id").alias("row_id"), F.count("*").alias("fetches"))
+        fetches.repartitionByRange("url", *ARRIVAL_ORDER)
+        .withColumn("part", F.spark_partition_id())
+        .withColumn("changed", ~F.lag("text").over(in_order).eqNullSafe(F.col("text")))
+        .withColumn("run", F.count_if("changed").over(in_order))
+        .groupBy("part", "url", "run", "text", "title")
+        .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"), F.count("*").alias("fetches"))
+        .select("*", "first.*")
+        .drop("first")
     )
 
 
 def _version_offsets(runs: DataFrame) -> DataFrame:
-    """What to add to the run numbers of each slice to make them version numbers."""
-    slices = runs.groupBy(_SLICE).agg(
-        F.min_by("text", "run").alias("first_text"),
-        F.max_by("text", "run").alias("last_text"),
-        F.count("*").alias("runs"),
-    )
-    in_order = Window.partitionBy("url").orderBy("ingestion_timestamp", "block")
-    continues = F.lag("last_text").over(in_order).eqNullSafe(F.col("first_text")).cast("int")
-    counted = slices.withColumn("new_versions", F.col("runs") - continues)
-    offset = F.sum("new_versions").over(in_order) - F.col("runs")
-    return counted.select(*_SLICE, offset.alias("offset"))
+    """For the first url of each range, how many of its versions ended in the ranges before."""
+    place = F.struct("url", "run", "text")
+    ends = runs.groupBy("part").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    # These windows hold one row per range.
+    cuts = ends.select("part", "first.*", F.lag("last").over(Window.orderBy("part")).alias("prior"))
+    goes_on = (F.col("prior.text") == F.col("text")).cast("int")
+    ended = F.when(F.col("prior.url") == F.col("url"), F.col("prior.run") - goes_on)
+    offset = F.sum(ended).over(Window.partitionBy("url").orderBy("part"))
+    return cuts.select("part", "url", offset.alias("offset"))

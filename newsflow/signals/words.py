@@ -16,7 +16,8 @@ def strongest_words(articles: DataFrame, lexicon: DataFrame, count: int = 10) ->
     keys = ["topic", "week_start"]
     telling = lexicon.where(F.col("polarity_milli") != 0)
     table = WordTable(telling.select("word", F.col("word").alias("spelling"), "polarity_milli"))
-    found = table.look_up(articles, tokens(joined(*TEXT_FIELDS))).select(
+    tokenised = articles.withColumn("tokens", tokens(joined(*TEXT_FIELDS)))
+    found = table.look_up(tokenised, "tokens", into="matches").select(
         "topic",
         week_start(written_date("published_at")).alias("week_start"),
         F.sort_array("matches").alias("matches"),

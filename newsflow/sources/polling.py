@@ -30,7 +30,7 @@ Fetch = Callable[[str, float], tuple[int | None, str | None]]
 
 
 @dataclass(frozen=True)
-class NewsApi:
+class FeedApi:
     """A search endpoint, and how hard it may be polled.
 
     `key_variable` names the environment variable that holds the API key on the executors, so the
@@ -73,7 +73,7 @@ def http_get(url: str, timeout_seconds: float) -> tuple[int | None, str | None]:
         return None, None
 
 
-def poll(topics: DataFrame, api: NewsApi, fetch: Fetch = http_get) -> DataFrame:
+def poll(topics: DataFrame, api: FeedApi, fetch: Fetch = http_get) -> DataFrame:
     """One `RESPONSES` record per distinct `topic`, fetched by the executors.
 
     The result is materialised, so using it several times sends no further requests.

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from datetime import timedelta
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -50,8 +51,11 @@ def start_ticker_alerts(
         .select(TICKER_ALERTS.names)
     )
 
+    def first_of_each_load(kept: pd.DataFrame, more: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([kept, more]).sort_values("row_id").drop_duplicates("alerted_at")
+
     def unmuted(_: tuple, chunks: Chunks, state: GroupState) -> Chunks:
-        rows = pd.concat(chunks).sort_values(["alerted_at", "row_id"])
+        rows = reduce(first_of_each_load, chunks).sort_values(["alerted_at", "row_id"])
         times = rows["alerted_at"].to_numpy()
         raised = []
         place = times.searchsorted(state.get[0] + pause_micros) if state.exists else 0

@@ -88,7 +88,7 @@ def test_polling_asks_once_per_topic_and_records_failures(spark, tmp_path, monke
         return (None, None) if topic == "oil" else answer
 
     topics = frame(spark, "topic string", [("m&a",), ("oil",), ("m&a",), (None,)])
-    api = polling.NewsApi("api", "https://api.example/search", "NEWS_TEST_KEY", connections=2)
+    api = polling.FeedApi("api", "https://api.example/search", "NEWS_TEST_KEY", connections=2)
     parsed = parse_responses(polling.poll(topics, api, fetch))
 
     assert_rows(parsed.select("topic", "outcome"), [("m&a", "usable"), ("oil", "failed")])

@@ -11,10 +11,12 @@ from newsflow.operators.enrich import enrich
 from newsflow.plans import daily_merge, full_load, gold, silver, upserts, validation
 from newsflow.plans.bronze import BronzeLoader, BronzeReport
 from newsflow.plans.compaction import partition_sizes
+from newsflow.plans.queries import article_revision_history
 from newsflow.sources.landing import land_responses
 from newsflow.sources.schemas import BRONZE, WIRE_MESSAGES
 from newsflow.sources.table import Table
-from tests.compare import assert_rows, rows_of
+from newsflow.sql import statement
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.made_up import article, at, bronze, frame, message, response, responses
 from tests.stops import stopped_at
 
@@ -139,6 +141,13 @@ def test_article_upserts_may_come_late_and_twice(spark, tmp_path):
     assert_rows(stored, [("u", 2, None, at(0), at(900), 3, ["gold", "oil"])])
 
 
+def test_versions_are_numbered_across_the_tasks_that_share_a_hot_url(spark, awkward_dir, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "23")
+    history = article_revision_history(spark, awkward_dir)
+    assert_matches_sql(history, statement("article_revision_history"), awkward_dir)
+
+
 def test_a_late_lower_revision_undoes_neither_a_correction_nor_a_kill(spark, scorer, tmp_path):
     early = [message(1, 2, "bad"), message(2, 2, None), message(3, 2, None)]
     late = [message(1, 1, "good", 900), message(2, 1, "good", 900), message(3, 3, "good", 900)]
