@@ -17,7 +17,7 @@ from newsflow.plans.full_load import Warehouse, run_full_load
 from newsflow.plans.gold import TOP_ARTICLES, refresh_gold
 from newsflow.session import build_session
 from newsflow.sources.landing import land_responses
-from newsflow.sources.polling import FeedApi, poll
+from newsflow.sources.polling import DEFAULT_TOPICS, FeedApi, poll
 from newsflow.sources.schemas import LEXICON
 from newsflow.streaming.layers import start_bronze, start_silver
 from newsflow.streaming.runtime import Schedule, bronze_stream, response_stream
@@ -116,7 +116,7 @@ _OPTIONS = {
     "--url": {"required": True, "help": "the API's search endpoint"},
     "--key-variable": {"required": True, "help": "environment variable with the API key"},
     "--pause": {"type": float, "default": 0, "help": "seconds to wait after each request"},
-    "topics": {"nargs": "+", "help": "search terms"},
+    "topics": {"nargs": "*", "default": DEFAULT_TOPICS, "help": "search terms"},
     "name": {"choices": catalog.all_queries(), "metavar": "name", "help": "see the command list"},
     "--data": {"required": True, "help": "folder of input tables"},
     "--output": {"help": "new folder for the result as Parquet"},

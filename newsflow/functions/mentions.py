@@ -48,3 +48,8 @@ def tickers_in(text: ColumnOrName, stop_words: Sequence[str] = TICKER_STOP_WORDS
     """The distinct words of two to five capitals A-Z other than the stop words, ascending."""
     candidates = F.regexp_extract_all(text, F.lit(_TICKER), 0)
     return F.sort_array(F.array_except(candidates, constant(list(stop_words), "array<string>")))
+
+
+def may_name_tickers() -> Column:
+    """A cheap filter that keeps every article with a ticker: it has two capitals in a row."""
+    return F.col("title").rlike("[A-Z][A-Z]") | F.col("content").rlike("[A-Z][A-Z]")

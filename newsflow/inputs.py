@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsflow.functions.mentions import may_name_tickers
 from newsflow.operators.enrich import enrich
 from newsflow.operators.sentiment import LexiconScorer
 from newsflow.sources import schemas
@@ -67,3 +68,8 @@ class Inputs:
     def silver(self) -> DataFrame:
         """Silver rows derived on the fly. A query pays only for the columns that it reads."""
         return enrich(self.articles, self.scorer)
+
+    @cached_property
+    def ticker_news(self) -> DataFrame:
+        """`silver` for work per ticker: articles that can't name one are dropped unscored."""
+        return enrich(self.articles.where(may_name_tickers()), self.scorer)

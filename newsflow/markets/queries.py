@@ -25,7 +25,7 @@ def article_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean abnormal returns in the days around high-impact news, by sentiment label."""
     inputs = Inputs(spark, data_dir)
-    return reactions.event_study(inputs.silver, bars.daily_bars(inputs["price_ticks"]))
+    return reactions.event_study(inputs.ticker_news, bars.daily_bars(inputs["price_ticks"]))
 
 
 def price_move_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def sentiment_return_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next returns of five daily groups of tickers, sorted by their recent sentiment."""
     inputs = Inputs(spark, data_dir)
-    return research.quintile_returns(inputs.silver, bars.daily_bars(inputs["price_ticks"]))
+    return research.quintile_returns(inputs.ticker_news, bars.daily_bars(inputs["price_ticks"]))
 
 
 def portfolio_news_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,4 +74,4 @@ def portfolio_news_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_adverse_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """The news that ran against each position while it was held."""
     inputs = Inputs(spark, data_dir)
-    return portfolios.adverse_news(inputs.silver, inputs["holdings"])
+    return portfolios.adverse_news(inputs.ticker_news, inputs["holdings"])

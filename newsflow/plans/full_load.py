@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from newsflow.operators.enrich import STANDARD_RULES, Rules
 from newsflow.operators.sentiment import Scorer
 from newsflow.plans.bronze import BronzeLoader, BronzeReport, bronze_table
-from newsflow.plans.gold import TOP_ARTICLES, gold_table, refresh_gold
+from newsflow.plans.gold import GOLD_SCHEMAS, TOP_ARTICLES, gold_table, refresh_gold
 from newsflow.plans.silver import SilverReport, load_silver, silver_table
 from newsflow.sources.landing import read_responses
 from newsflow.sources.table import Table
@@ -28,6 +28,12 @@ class Warehouse:
         """The gold table of that name."""
         return gold_table(self.spark, self.gold_folder, name)
 
+    def create_views(self) -> None:
+        """Offer the tables, as they are now, to SQL as `bronze`, `silver` and `gold_...`."""
+        gold = {name: self.gold(name) for name in GOLD_SCHEMAS}
+        for name, table in {"bronze": self.bronze, "silver": self.silver, **gold}.items():
+            table.read_evolved().createOrReplaceTempView(name)
+
 
 @dataclass(frozen=True)
 class LoadReport:

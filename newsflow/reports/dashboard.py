@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsflow.functions.scores import label_counts, volume_and_tone
+from newsflow.functions.scores import label_counts, pooled_mean, volume_and_tone
 from newsflow.functions.times import week_start
 from newsflow.operators.quantiles import exact_quantiles
 from newsflow.operators.rows import per_commodity
@@ -26,8 +26,14 @@ def articles_today(silver: DataFrame, as_of: date | None = None) -> DataFrame:
 
 def sentiment_by_source(silver: DataFrame) -> DataFrame:
     """Mean sentiment per source, and over all articles in the row marked `is_total`."""
-    is_total = (F.grouping("source") == 1).alias("is_total")
-    return silver.rollup("source").agg(is_total, *volume_and_tone())
+    sources = silver.groupBy("source").agg(F.lit(False).alias("is_total"), *volume_and_tone())
+    # Unlike a rollup, this gives the total row even before the first article has come.
+    total = sources.agg(
+        F.lit(True).alias("is_total"),
+        F.zeroifnull(F.sum("article_count")).alias("article_count"),
+        pooled_mean("avg_sentiment", "article_count"),
+    )
+    return sources.unionByName(total, allowMissingColumns=True)
 
 
 def commodity_shares(silver: DataFrame) -> DataFrame:

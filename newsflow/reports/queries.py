@@ -59,13 +59,13 @@ def recent_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions, sentiment and impact per ticker and day."""
-    return companies.ticker_days(Inputs(spark, data_dir).silver)
+    return companies.ticker_days(Inputs(spark, data_dir).ticker_news)
 
 
 def sector_weekly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sentiment per sector, next to the week before."""
     inputs = Inputs(spark, data_dir)
-    return companies.sector_weeks(inputs.silver, inputs["listings"])
+    return companies.sector_weeks(inputs.ticker_news, inputs["listings"])
 
 
 def publish_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:

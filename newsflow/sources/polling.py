@@ -23,6 +23,8 @@ from newsflow.sources.schemas import INSTANT, INT, RESPONSES, TEXT, schema
 from newsflow.workspace import materialize
 
 PAGE_SIZE = 100
+# The search terms that are polled unless others are given.
+DEFAULT_TOPICS = ("stocks", "crypto", "commodities")
 _ANSWERS = schema(topic=TEXT, fetched_at=INSTANT, http_status=INT, body=TEXT)
 
 # From a url and a timeout in seconds to the answer's status and body; both None without an answer.

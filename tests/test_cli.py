@@ -37,5 +37,5 @@ def test_batch_and_streaming_commands_take_turns_on_one_warehouse(spark, tmp_pat
     run("compact")
     run("refresh-gold")
 
-    commodities = Warehouse(spark, path("warehouse")).gold("gold_commodity_analysis").read()
-    assert_rows(commodities, [("gold", None, 2, -0.25, 1.5)])
+    Warehouse(spark, path("warehouse")).create_views()
+    assert_rows(spark.sql("SELECT * FROM gold_commodity_analysis"), [("gold", None, 2, -0.25, 1.5)])
