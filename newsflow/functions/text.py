@@ -13,14 +13,12 @@ from newsflow.functions.values import ColumnOrName, let
 WORD_CHARACTERS = r"\p{L}\p{N}_"
 WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
-# A tag ends at the nearest ">" of its line. The second branch steps over an unclosed "<" and the
-# rest of its line at once, which keeps the time linear on text that is full of them.
-_TAG_OR_UNCLOSED = r"<[^>\n]*+>|(<[^>\n]*+)"
-# A lone space before visible ASCII is already right, and by far the commonest case.
-_UNTIDY_SPACE = rf"(?! [!-~])[{WHITE_SPACE}]+"
+# A tag ends at the nearest ">" of its line. The group keeps everything else. It steps over an
+# unclosed "<" and the rest of its line at once, so the time stays linear on text full of them.
+_TAG_OR_TEXT = r"<[^>\n]*+>|(<[^>\n]*+|[^<]++)"
 
 # Unicode classes are slow to test, so these two patterns first run over plain ASCII in one go.
-_ONLY_PLAIN_SPACES = rf"\A(?:[ -~]+|[^{WHITE_SPACE}])*+\z"
+_WITH_PLAIN_SPACES = rf"(?:[ -~]+|[^{WHITE_SPACE}])++"
 _WORDS_AND_SPACES = f"(?:[ {string.ascii_lowercase}{string.digits}]+|[{WORD_CHARACTERS}])++"
 
 
@@ -40,9 +38,12 @@ def clean(text: ColumnOrName) -> Column:
     Entities and the text between tags stay, and so does a tag that is broken over two lines.
     """
     raw = or_empty(text)
-    is_tidy = ~raw.contains("<") & ~raw.contains("  ") & raw.rlike(_ONLY_PLAIN_SPACES)
-    tidied = F.regexp_replace(F.regexp_replace(raw, _TAG_OR_UNCLOSED, "$1"), _UNTIDY_SPACE, " ")
-    return F.trim(F.when(is_tidy, raw).otherwise(tidied))
+    untagged = F.when(raw.contains("<"), F.regexp_replace(raw, _TAG_OR_TEXT, "$1")).otherwise(raw)
+
+    def single_spaced(line: Column) -> Column:
+        return F.when(line.contains("  "), F.regexp_replace(line, "  +", " ")).otherwise(line)
+
+    return F.trim(let(_stretches(untagged, _WITH_PLAIN_SPACES), single_spaced))
 
 
 def is_blank(text: ColumnOrName) -> Column:
@@ -62,8 +63,7 @@ def is_token(text: ColumnOrName) -> Column:
 
 def tokens(text: ColumnOrName) -> Column:
     """The runs of letters, numbers and underscores in the lower-cased text, in order."""
-    stretches = F.regexp_extract_all(F.lower(text), F.lit(_WORDS_AND_SPACES), 0)
-    return F.array_remove(F.split(F.concat_ws(" ", stretches), " "), "")
+    return F.array_remove(F.split(_stretches(F.lower(text), _WORDS_AND_SPACES), " "), "")
 
 
 def preceding(words: ColumnOrName) -> Column:
@@ -88,3 +88,8 @@ def two_word_phrases(text: ColumnOrName) -> Column:
 def sentences(clean_text: ColumnOrName) -> Column:
     """Cleaned text cut at each space after a full stop, question mark or exclamation mark."""
     return F.split(clean_text, r" (?<=[.?!] )")
+
+
+def _stretches(text: Column, pattern: str) -> Column:
+    """The parts of the text that match the pattern, with a space for whatever lay between."""
+    return F.concat_ws(" ", F.regexp_extract_all(text, F.lit(pattern), 0))
