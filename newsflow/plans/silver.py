@@ -61,13 +61,19 @@ def load_silver(
 def load_unseen_articles(
     bronze: DataFrame, silver: Table, scorer: Scorer, rules: Rules = STANDARD_RULES
 ) -> SilverReport:
-    """Append the first fetch of each article that silver lacks, so that repeats never count."""
+    """Append the first fetch of each article that silver lacks, so that repeats never count.
+
+    A repeat has the publication day of its first fetch, so silver's other days aren't compared.
+    """
     silver.recover()
+    offered, days = bronze.agg(F.count("*"), F.collect_set(written_date("published_at"))).first()
+    listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
+    stored = silver.read().where(f"publish_date IS NULL OR publish_date IN ({listed})")
+
     article = digest().alias("_article")
     first_fetches = first_per_group(bronze.select("*", article), ["_article"], ARRIVAL_ORDER)
-    unseen = first_fetches.join(silver.read().select(article), "_article", "left_anti")
-    new = _full_rows(bronze, unseen)
-    report = SilverReport(bronze.count(), silver.append(to_silver(new, scorer, rules)))
+    new = _full_rows(bronze, first_fetches.join(stored.select(article), "_article", "left_anti"))
+    report = SilverReport(offered, silver.append(to_silver(new, scorer, rules)))
     log.info("%s", report)
     return report
 
