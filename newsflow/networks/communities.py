@@ -8,10 +8,9 @@ share is halved, in the end to the single best change, which always helps.
 """
 
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from newsflow.operators.components import connected_components
@@ -19,8 +18,6 @@ from newsflow.operators.ranking import first_per_group
 from newsflow.workspace import save_step
 
 _BOLDEST_SHARE = 0.8
-# What can change its community. Each kind is also the column of the members that holds its name.
-_KINDS = ("node", "community")
 
 # The best target of every node and every community, and the modularity that going there gains.
 # Weights add up to 1. A unit's size is its strength, and a community's volume that of all members.
@@ -55,20 +52,18 @@ _BEST_CHANGES = """
 
 @dataclass(frozen=True)
 class _Split:
-    """The best change of each node and community, and totals for each of those two kinds."""
+    """The best change of each node and community, the `best` of them all, and two totals."""
 
     changes: DataFrame
-    kinds: dict[str, Row]
+    best: Row
+    communities: int
+    modularity: float
 
     @property
     def members(self) -> DataFrame:
         nodes = self.changes.where("kind = 'node'")
         return nodes.selectExpr("unit AS node", "size AS strength", "community")
 
-    @property
-    def modularity(self) -> float:
-        return self.kinds["community"].modularity
-
 
 def find_communities(edges: DataFrame, tolerance: float = 0.0005) -> DataFrame:
     """Each `node` with its `community`, named after its first member, and `community_size`.
@@ -93,8 +88,8 @@ def find_communities(edges: DataFrame, tolerance: float = 0.0005) -> DataFrame:
 def _optimise(edges: DataFrame, members: DataFrame, tolerance: float) -> DataFrame:
     split, share = _rate(edges, members), _BOLDEST_SHARE
     for attempt in count():
-        if any(kind.best_gain > tolerance for kind in split.kinds.values()):
-            trial = _rate(edges, _changed(split, share, attempt, tolerance))
+        if split.best.gain > tolerance:
+            trial = _rate(edges, _changed(split, share, attempt))
             if trial.modularity > split.modularity + tolerance / 2:
                 split, share = trial, min(2 * share, _BOLDEST_SHARE)
             else:
@@ -102,49 +97,40 @@ def _optimise(edges: DataFrame, members: DataFrame, tolerance: float) -> DataFra
         else:
             # A node that left may have held its community together. Cutting only adds modularity.
             pieces = _connected_pieces(edges, split.members)
-            if pieces.select("community").distinct().count() == split.kinds["community"].units:
+            if pieces.select("community").distinct().count() == split.communities:
                 return split.members
             split = _rate(edges, pieces)
 
 
 def _rate(edges: DataFrame, members: DataFrame) -> _Split:
     changes = edges.sparkSession.sql(_BEST_CHANGES, edges=edges, members=members)
-    return _Split(*save_step(changes, **{kind: _totals(kind) for kind in _KINDS}))
-
-
-@lru_cache
-def _totals(kind: str) -> Column:
-    def of_kind(value: Column) -> Column:
-        return F.when(F.col("kind") == kind, value)
-
-    gain = of_kind(F.col("gain"))
-    return F.struct(
-        F.count(gain).alias("units"),
-        F.sum(gain).alias("all_gains"),
-        F.max(gain).alias("best_gain"),
-        F.max(of_kind(F.struct("gain", "unit")))["unit"].alias("best_unit"),
-        F.sum(of_kind(F.col("inside") - F.col("size") ** 2)).alias("modularity"),
+    is_community = F.col("kind") == "community"
+    saved, totals = save_step(
+        changes,
+        best=F.max(F.struct("gain", "kind", "unit")),
+        communities=F.count_if(is_community),
+        modularity=F.sum(F.when(is_community, F.col("inside") - F.col("size") ** 2)),
     )
+    return _Split(saved, **totals)
+
 
+def _changed(split: _Split, share: float, seed: int) -> DataFrame:
+    """The members after the best change and a share of the others: first moves, then merges."""
+    kind, unit = F.col("kind"), F.col("unit")
+    is_drawn = F.pmod(F.xxhash64(kind, unit, F.lit(f"draw {seed}")), 1000) + 1 <= share * 1000
+    is_best = (kind == split.best.kind) & (unit == split.best.unit)
+    is_made = (F.col("gain") > 0) & (is_drawn | is_best)
 
-def _changed(split: _Split, share: float, seed: int, tolerance: float) -> DataFrame:
-    """The members after the best change, and a share of the others, of the more promising kind."""
-    # The gain of a merge is usually claimed by both of its sides.
-    promise = {
-        kind: totals.all_gains / (2 if kind == "community" else 1)
-        for kind, totals in split.kinds.items()
-        if totals.best_gain > tolerance
-    }
-    kind = max(promise, key=promise.get)
-    is_drawn = F.pmod(F.xxhash64("unit", F.lit(f"draw {seed}")), 1000) + 1 <= share * 1000
-    chosen = split.changes.where((F.col("kind") == kind) & (F.col("gain") > 0)).where(
-        is_drawn | (F.col("unit") == split.kinds[kind].best_unit)
+    moved = split.changes.where(kind == "node").select(
+        unit.alias("node"),
+        F.col("size").alias("strength"),
+        F.when(is_made, F.col("target")).otherwise(F.col("community")).alias("community"),
     )
-    if kind == "community":
-        # Two communities that choose each other would only swap names.
-        chosen = first_per_group(chosen, [F.sort_array(F.array("unit", "target"))], ["unit"])
-    moved = split.members.join(chosen.select(F.col("unit").alias(kind), "target"), kind, "left")
-    return moved.withColumn("community", F.coalesce("target", "community"))
+    # Two communities that choose each other would only swap names.
+    pair = F.sort_array(F.array(unit, "target"))
+    merges = first_per_group(split.changes.where((kind == "community") & is_made), [pair], [unit])
+    merged = moved.join(merges.select("community", "target"), "community", "left")
+    return merged.withColumn("community", F.coalesce("target", "community"))
 
 
 def _connected_pieces(edges: DataFrame, members: DataFrame) -> DataFrame:
