@@ -108,7 +108,7 @@ _OPTIONS = {
     "--warehouse": {"required": True, "help": "folder that holds bronze, silver and gold"},
     "--lexicon": {"help": "Parquet table of scored words; default: general English"},
     "--top": {"type": int, "default": TOP_ARTICLES, "help": "length of the high-impact list"},
-    "--since": {"type": date.fromisoformat, "help": "first extraction day to look for new rows in"},
+    "--since": {"type": date.fromisoformat, "help": "first UTC day to look for new responses in"},
     "--target-mb": {"type": int, "default": TARGET_FILE_BYTES // _MEGABYTE, "help": "file size"},
     "--checkpoint": {"required": True, "help": "shared folder for this job's progress"},
     "--interval": {"help": 'such as "1 minute"; default: work off what has arrived and stop'},

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newsflow.functions.times import utc_date
 from newsflow.operators.rows import with_run_stamp, with_unused_ids
 from newsflow.sources.landing import OUTCOMES, landed_articles, parse_responses
-from newsflow.sources.schemas import BRONZE, FLAG, LANDING_ORIGIN, TEXT, schema
+from newsflow.sources.schemas import BRONZE, BRONZE_PARTITIONS, FLAG, LANDING_ORIGIN, TEXT, schema
 from newsflow.sources.table import Table
 from newsflow.workspace import observing
 
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 def bronze_table(spark: SparkSession, path: str) -> Table:
     """The bronze table at `path`."""
-    return Table(spark, path, BRONZE, partition_by=["extraction_date", "topic"])
+    return Table(spark, path, BRONZE, BRONZE_PARTITIONS)
 
 
 @dataclass(frozen=True)

@@ -55,11 +55,11 @@ def run_full_load(
     """Bring all three layers up to date with the landing folder.
 
     Each stage works out what is missing from the tables themselves. So the way to recover from a
-    stop, at whatever point, is simply to run again. With `since`, silver is only compared with the
-    bronze rows extracted from that day on, which spares a routine run the whole history.
+    stop, at whatever point, is simply to run again. With `since`, only files landed and rows
+    extracted from that day on are looked at, which spares a routine run the whole history.
     """
     spark = warehouse.spark
-    bronze = BronzeLoader(warehouse.bronze).load(read_responses(spark, landing_folder))
+    bronze = BronzeLoader(warehouse.bronze).load(read_responses(spark, landing_folder, since))
     offered = warehouse.bronze.read_evolved()
     if since:
         offered = offered.where(F.col("extraction_date") >= since.isoformat())

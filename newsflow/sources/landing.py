@@ -1,6 +1,7 @@
 """The landing zone: answers of the news APIs, stored by the poller exactly as they came."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +37,13 @@ def land_responses(responses: DataFrame, folder: str) -> None:
     responses.write.mode("append").json(folder, timestampFormat=LANDED_TIME_FORMAT)
 
 
-def read_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Read JSON-lines files of `RESPONSES` records. A damaged line becomes a row of nulls."""
-    return spark.read.schema(RESPONSES).json(folder, recursiveFileLookup=True)
+def read_responses(spark: SparkSession, folder: str, since: date | None = None) -> DataFrame:
+    """Read JSON-lines files of `RESPONSES` records. A damaged line becomes a row of nulls.
+
+    With `since`, files that landed before that UTC day are left unread.
+    """
+    recent = {"modifiedAfter": f"{since}T00:00:00", "timeZone": "UTC"} if since else {}
+    return spark.read.schema(RESPONSES).options(**recent).json(folder, recursiveFileLookup=True)
 
 
 def read_response_documents(spark: SparkSession, folder: str) -> DataFrame:

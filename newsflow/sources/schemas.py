@@ -50,6 +50,7 @@ BRONZE = schema(
     ingestion_timestamp=INSTANT,
     ingestion_date=DATE,
 )
+BRONZE_PARTITIONS = ("extraction_date", "topic")
 # Where in the landing zone a bronze row came from; null for rows that came another way.
 LANDING_ORIGIN = schema(response_id=LONG, article_pos=INT)
 ENRICHMENT = schema(

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from newsflow.sources.schemas import BRONZE, RESPONSES, TICKS
+from newsflow.sources.schemas import BRONZE, BRONZE_PARTITIONS, RESPONSES, TICKS
 
 
 def response_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -18,7 +19,11 @@ def response_stream(spark: SparkSession, folder: str, **options: str) -> DataFra
 
 def bronze_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The rows of a bronze table, partitioned or not, as they are appended."""
-    rows = spark.readStream.schema(BRONZE).options(**options).parquet(folder)
+    # Spark moves partition columns to the end, and matches a batch's columns by position. Declared
+    # anywhere else, they would be mixed up if the table had no partition yet at the start.
+    in_files = [name for name in BRONZE.names if name not in BRONZE_PARTITIONS]
+    as_stored = StructType([BRONZE[name] for name in (*in_files, *BRONZE_PARTITIONS)])
+    rows = spark.readStream.schema(as_stored).options(**options).parquet(folder)
     # Folder names store an empty topic as null.
     return rows.fillna({"topic": ""}).select(BRONZE.names)
 

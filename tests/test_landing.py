@@ -2,6 +2,7 @@
 
 import io
 import json
+import os
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 from urllib.response import addinfourl
@@ -17,7 +18,7 @@ from newsflow.sources.landing import (
     read_responses,
 )
 from tests.compare import assert_rows, rows_of
-from tests.made_up import frame, response, responses
+from tests.made_up import at, frame, response, responses
 
 
 def test_each_response_has_one_outcome(spark):
@@ -67,6 +68,14 @@ def test_landing_is_an_exact_round_trip_that_survives_a_damaged_file(spark, samp
     assert with_damage.count() == landed_articles(parse_responses(sample["api_responses"])).count()
 
 
+def test_files_that_landed_before_a_day_can_be_skipped(spark, tmp_path):
+    land_responses(responses(spark, response(1)), str(tmp_path))
+    for old in tmp_path.iterdir():
+        os.utime(old, (0, at(-0.5).timestamp()))
+    land_responses(responses(spark, response(2)), str(tmp_path))
+    assert_rows(read_responses(spark, str(tmp_path), at(0).date()).select("response_id"), [(2,)])
+
+
 def test_bare_documents_take_source_and_topic_from_their_folders(spark, tmp_path):
     folder = tmp_path / "source=api" / "topic=eur%2Fusd"
     folder.mkdir(parents=True)

@@ -80,6 +80,18 @@ def test_streamed_silver_equals_batch_enrichment_despite_a_replay(spark, feeds,
     assert_rows(table.read().select(batch.columns), rows_of(batch))
 
 
+def test_a_running_job_follows_a_bronze_table_that_was_empty_at_its_start(spark, feeds, tmp_path):
+    schedule = runtime.Schedule(feeds.schedule.checkpoint, interval="100 milliseconds")
+    rows = bronze(spark, article(1, "good"), article(2, "bad", topic=""))
+    query = schedule.append_to(feeds.bronze, feeds.output)
+    try:
+        bronze_table(spark, str(tmp_path / "bronze")).append(rows)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(spark.read.parquet(feeds.output), rows_of(rows))
+
+
 def test_a_copy_is_dropped_however_much_later_it_comes(spark, feeds):
     run = feeds.job(layers.start_deduplication, feeds.bronze, feeds.output)
     same = {"url": None, "published_at": None}
