@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsflow.models import queries
-from newsflow.models.labelling import classify_tone
+from newsflow.models.labelling import classify_tone, classify_wire_topics
 from newsflow.models.text_classifier import TextClassifier
 from newsflow.models.themes import theme_weeks
 from newsflow.operators.enrich import enrich
-from newsflow.sources.schemas import ANALYST_LABELS
+from newsflow.sources.schemas import ANALYST_LABELS, WIRE_MESSAGES
 from newsflow.sql import statement
 from tests.compare import assert_rows, rows_of, run_sql
-from tests.made_up import article, at, bronze, frame
+from tests.made_up import article, at, bronze, frame, message
 
 
 def stated(name, data_dir):
@@ -67,6 +67,22 @@ def test_wire_topics_agree_with_the_tags_that_the_model_never_saw(spark, sample_
     assert np.mean(agreements) >= 0.75
 
 
+def test_a_wire_story_is_classified_by_its_latest_text_alone(spark, tmp_path):
+    texts = [("bullion", "gold")] * 20 + [("barrel", "oil")] * 10 + [(None, "oil")]
+    polled = bronze(spark, *(article(n, text, topic=t) for n, (text, t) in enumerate(texts)))
+    messages = [
+        message(1, 1, "bullion"),
+        *[message(1, 2, "barrel", subjects=[" GOLD", None, "other"])] * 2,
+        message(2, 1, "barrel"),
+        message(2, 2, None),
+        message(3, 1, "no story", story=None, subjects=["oil", "gold"]),
+    ]
+    wire = frame(spark, WIRE_MESSAGES, messages)
+    result = classify_wire_topics(polled, wire, str(tmp_path / "model"))
+    assert_rows(result.predictions, [(1, 2, ["gold"], "oil"), (3, 1, ["gold", "oil"], "gold")])
+    assert result.accuracy == 0.5
+
+
 def test_a_saved_classifier_falls_back_on_the_commonest_label(spark, tmp_path):
     texts = [("rally today", "up")] * 30 + [("slump today", "down")] * 10
     examples = frame(spark, "text string, label string", texts)

@@ -1,16 +1,19 @@
 """Centrality and communities against dense linear algebra on the same network."""
 
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
 
 from newsflow.networks import queries
 from newsflow.networks.centrality import page_rank
+from newsflow.networks.co_mentions import coverage_network
 from newsflow.networks.communities import find_communities
+from newsflow.operators.enrich import with_mentions
+from newsflow.sources.schemas import LISTINGS
 from newsflow.sql import statement
 from tests.compare import assert_rows, rows_of, run_sql
-from tests.made_up import frame
+from tests.made_up import article, bronze, frame
 
 
 def both_ways(spark, pairs):
@@ -37,6 +40,18 @@ def network(sample_dir):
     return list(places), weights + weights.T
 
 
+def test_an_article_shares_one_unit_of_weight_among_its_listed_tickers(spark):
+    many = ["Q" + "".join(letters) for letters in combinations("ABCDEFGHIJKLM", 2)]
+    listed = [{"listing_id": n, "symbol": symbol} for n, symbol in enumerate([*many, "QAB"])]
+    titles = ["QAC QAB QAB CEO", "QAB QAC", "QAB alone", None, " ".join(many)]
+    articles = with_mentions(bronze(spark, *(article(n, title) for n, title in enumerate(titles))))
+    expected = [
+        (a, b, 1 / (len(many) - 1) + (2 if {a, b} == {"QAB", "QAC"} else 0))
+        for a, b in permutations(many, 2)
+    ]
+    assert_rows(coverage_network(articles, frame(spark, LISTINGS, listed)), expected)
+
+
 def test_centrality_solves_the_page_rank_equations(spark, sample_dir, network):
     tickers, weights = network
     found = queries.ticker_centrality(spark, sample_dir).toPandas().sort_values("ticker")
