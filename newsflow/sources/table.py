@@ -118,7 +118,8 @@ class Table:
     ) -> None:
         """Rewrite the partitions that `changes` fall in as `combine(stored rows, changes)`.
 
-        Other partitions are neither read nor written. A named load is merged only once.
+        Other partitions are neither read nor written. `combine` sees the declared columns only. A
+        named load is merged only once.
         """
         self.recover()
         if load_id is not None and self.has_load(load_id):
@@ -150,6 +151,8 @@ class Table:
         stop up to there leaves the table as it was; after it, `recover` completes the change.
         `layout` distributes the rows over tasks, each of which writes one file per partition.
         """
+        if not self.partition_by:
+            raise ValueError("only a partitioned table can be rewritten in place; use overwrite")
         require_schema(rows, self.declared)
         name = _file_name(load_id or uuid.uuid4().hex)
         with self._staging.scratch(f"load-{name}") as staged:

@@ -3,8 +3,9 @@
 from newsflow.catalog import all_queries
 from newsflow.cli import main
 from newsflow.plans.full_load import Warehouse
-from newsflow.sources.landing import land_responses
-from newsflow.sql import statement
+from newsflow.sources.landing import land_responses, read_responses
+from newsflow.sources.polling import DEFAULT_TOPICS
+from newsflow.sql import PACKAGE_FOLDER, statement
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import lexicon, response, responses
 
@@ -20,6 +21,16 @@ def test_a_query_result_is_stored(spark, sample_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(output), statement("ticker_mentions"), sample_dir)
 
 
+def test_polling_an_unreachable_api_lands_failed_requests(spark, tmp_path, monkeypatch):
+    # The key and the address are made up; no connection is ever attempted for this scheme.
+    monkeypatch.setitem(spark.sparkContext.environment, "NEWS_TEST_KEY", "made-up-key")
+    monkeypatch.setitem(spark.sparkContext.environment, "PYTHONPATH", str(PACKAGE_FOLDER.parent))
+    api = ["--source=api", "--url=nowhere://search", "--key-variable=NEWS_TEST_KEY"]
+    main(["poll", f"--landing={tmp_path}", *api])
+    landed = read_responses(spark, str(tmp_path)).select("topic", "http_status", "body")
+    assert_rows(landed, [(topic, None, None) for topic in DEFAULT_TOPICS])
+
+
 def test_batch_and_streaming_commands_take_turns_on_one_warehouse(spark, tmp_path):
     def path(name):
         return str(tmp_path / name)

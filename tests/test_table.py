@@ -88,6 +88,14 @@ def test_a_merge_touches_only_its_partitions_and_counts_once(table, rows):
     assert "PartitionFilters" in plan_of(table.read().where(table.in_partitions(["a"])))
 
 
+def test_a_merge_into_a_table_without_partitions_is_refused(spark, table, rows):
+    flat = Table(spark, table.path, COUNTS)
+    flat.append(rows((1, 1, "a")))
+    with pytest.raises(ValueError, match="partitioned"):
+        flat.upsert(rows((1, 2, "a")), ["key"])
+    assert_rows(flat.read(), [(1, 1, "a")])
+
+
 def test_a_merge_stopped_between_removing_and_adding_files_loses_nothing(spark, table, rows):
     table.append(rows((1, 1, "a"), (2, 2, "a"), (3, 3, "b")))
     with stopped_at(Table, "_publish"):
