@@ -1,3 +1,10 @@
 """Spark jobs that turn news articles into market signals."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Code that runs on executors travels with its tasks, so they need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -28,6 +28,19 @@ INPUT_TABLES = {
 _ROW_GROUP_BYTES = 128 * 1024**2
 
 
+def spread(table: DataFrame, path: str) -> DataFrame:
+    """The table read from `path`, ready for text work, which costs far more than reading.
+
+    A table too small to give each core a file or a row group is shuffled over all of them by its
+    first column. Any larger table is left as it is scanned.
+    """
+    spark = table.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if len(table.inputFiles()) < cores and Folder(spark, path).size() < cores * _ROW_GROUP_BYTES:
+        return table.repartition(cores, table[0])
+    return table
+
+
 class Inputs:
     """Reads the tables of one data folder with their declared schemas: `inputs["listings"]`."""
 
@@ -43,16 +56,8 @@ class Inputs:
         return f"{self.data_dir}/{name}.parquet"
 
     def spread(self, name: str) -> DataFrame:
-        """The table, ready for text work, which costs far more than reading.
-
-        A table too small to give each core a file or a row group is shuffled over all of them by
-        its first column. Any larger table is left as it is scanned.
-        """
-        rows, cores = self[name], self.spark.sparkContext.defaultParallelism
-        has_few_files = len(rows.inputFiles()) < cores
-        if has_few_files and Folder(self.spark, self.path(name)).size() < cores * _ROW_GROUP_BYTES:
-            return rows.repartition(cores, INPUT_TABLES[name].names[0])
-        return rows
+        """The table, ready for text work."""
+        return spread(self[name], self.path(name))
 
     @cached_property
     def articles(self) -> DataFrame:

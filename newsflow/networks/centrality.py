@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.operators.joins import as_lookup
-from newsflow.workspace import save_step
+from newsflow.workspace import Steps
 
 _STEPS_PER_SAVE = 6
 # A hub's links are cut into bundles of about this many, so that no row grows with the network.
@@ -28,7 +28,8 @@ def page_rank(
     degrees = edges.groupBy("node").agg(
         F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
     )
-    nodes, totals = save_step(degrees, count=F.count("*"), strength=F.sum("strength"))
+    steps = Steps()
+    nodes, totals = steps.save(degrees, count=F.count("*"), strength=F.sum("strength"))
     if not totals["count"]:
         return nodes.withColumn("centrality", F.lit(0.0))
     links = as_lookup(_bundled_links(edges, nodes))
@@ -54,7 +55,8 @@ def page_rank(
     for _ in range(0, max_steps, _STEPS_PER_SAVE):
         for _ in range(_STEPS_PER_SAVE):
             ranks = ranks.join(links, "node").select(sent).groupBy("node").agg(*step)
-        ranks, left = save_step(ranks, error=error)
+        ranks, left = steps.save(ranks, error=error)
+        steps.keep_only(nodes, ranks)
         if left["error"] <= tolerance:
             return nodes.join(ranks.select("node", "centrality"), "node")
     raise RuntimeError(f"PageRank didn't come within {tolerance} in {max_steps} steps")

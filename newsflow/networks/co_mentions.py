@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsflow.operators.joins import as_lookup, salt_count
 from newsflow.operators.rows import select_once
 from newsflow.operators.words import WordTable
-from newsflow.workspace import materialize_with, save_step
+from newsflow.workspace import materialize_with, store
 
 # A long list is shared out among tasks in pieces of this many first tickers.
 _TICKERS_PER_PIECE = 32
@@ -43,8 +43,7 @@ def coverage_network(silver: DataFrame, listings: DataFrame) -> DataFrame:
     edges = _pairs(_distinct_lists(listed)).groupBy("ticker_a", "ticker_b").agg(weight)
     ends = F.array("ticker_a", "ticker_b")
     both_ways = F.inline(F.arrays_zip(ends, F.reverse(ends))).alias("node", "neighbour")
-    network, _ = save_step(edges.select(both_ways, "weight"))
-    return network
+    return store(edges.select(both_ways, "weight"))
 
 
 def _distinct_lists(silver: DataFrame) -> DataFrame:

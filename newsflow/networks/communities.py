@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from newsflow.operators.components import connected_components
 from newsflow.operators.ranking import first_per_group
-from newsflow.workspace import save_step
+from newsflow.workspace import Steps
 
 _BOLDEST_SHARE = 0.8
 
@@ -73,10 +73,11 @@ def find_communities(edges: DataFrame, tolerance: float = 0.0005) -> DataFrame:
     """
     total = edges.agg(F.sum("weight")).first()[0]
     edges = edges.withColumn("weight", F.col("weight") / total)
-    nodes, _ = save_step(edges.groupBy("node").agg(F.sum("weight").alias("strength")))
+    steps = Steps()
+    nodes, _ = steps.save(edges.groupBy("node").agg(F.sum("weight").alias("strength")))
     members = nodes.withColumn("community", F.col("node"))
     if total:
-        members = _optimise(edges, members, tolerance)
+        members = _optimise(edges, members, tolerance, steps)
     together = Window.partitionBy("community")
     return members.select(
         "node",
@@ -85,11 +86,12 @@ def find_communities(edges: DataFrame, tolerance: float = 0.0005) -> DataFrame:
     )
 
 
-def _optimise(edges: DataFrame, members: DataFrame, tolerance: float) -> DataFrame:
-    split, share = _rate(edges, members), _BOLDEST_SHARE
+def _optimise(edges: DataFrame, members: DataFrame, tolerance: float, steps: Steps) -> DataFrame:
+    split, share = _rate(edges, members, steps), _BOLDEST_SHARE
     for attempt in count():
+        steps.keep_only(split.changes)
         if split.best.gain > tolerance:
-            trial = _rate(edges, _changed(split, share, attempt))
+            trial = _rate(edges, _changed(split, share, attempt), steps)
             if trial.modularity > split.modularity + tolerance / 2:
                 split, share = trial, min(2 * share, _BOLDEST_SHARE)
             else:
@@ -99,13 +101,13 @@ def _optimise(edges: DataFrame, members: DataFrame, tolerance: float) -> DataFra
             pieces = _connected_pieces(edges, split.members)
             if pieces.select("community").distinct().count() == split.communities:
                 return split.members
-            split = _rate(edges, pieces)
+            split = _rate(edges, pieces, steps)
 
 
-def _rate(edges: DataFrame, members: DataFrame) -> _Split:
+def _rate(edges: DataFrame, members: DataFrame, steps: Steps) -> _Split:
     changes = edges.sparkSession.sql(_BEST_CHANGES, edges=edges, members=members)
     is_community = F.col("kind") == "community"
-    saved, totals = save_step(
+    saved, totals = steps.save(
         changes,
         best=F.max(F.struct("gain", "kind", "unit")),
         communities=F.count_if(is_community),

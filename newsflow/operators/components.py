@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.workspace import save_step
+from newsflow.workspace import Steps
 
 # A task holds this many Arrow batches of edges at a time: about two million edges.
 _BATCHES_AT_A_TIME = 200
@@ -26,23 +26,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A node whose only edge leads to itself gets no row.
     """
-    edges, remaining = _distinct_edges(edges)
-    merges = []
+    steps, merges = Steps(), []
+    edges, remaining = _distinct_edges(edges, steps)
     while remaining or not merges:
-        merge, _ = save_step(_merge_targets(edges, len(merges)))
+        merge, _ = steps.save(_merge_targets(edges, len(merges)))
         merges.append(merge)
-        edges, remaining = _distinct_edges(_follow(_follow(edges, "a", merge), "b", merge))
+        edges, remaining = _distinct_edges(_follow(_follow(edges, "a", merge), "b", merge), steps)
+        steps.keep_only(edges, *merges)
 
     components = merges.pop()
     for earlier in reversed(merges):
         components = _follow(earlier, "component", components)
-    return components
+    return steps.finish(components)
 
 
-def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Merge the sets of each `a[i]` and `b[i]`; `root` gives the least member of each one's set."""
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _distinct_edges(edges: DataFrame, steps: Steps) -> tuple[DataFrame, int]:
     proper = edges.where(F.col("a") != F.col("b"))
     ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    saved, totals = save_step(ordered.distinct(), edges=F.count("*"))
+    saved, totals = steps.save(ordered.distinct(), edges=F.count("*"))
     return saved, totals["edges"]
 
 
@@ -59,11 +69,7 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
             by_order = order.argsort()
             a, b = by_order.argsort()[coded.indices].reshape(2, -1)
 
-            root = np.arange(len(order))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root[root] != root).any():
-                    root = root[root]
+            root = unite(np.arange(len(order)), a, b)
             nodes = coded.dictionary.take(by_order)
             yield pa.record_batch(
                 {"node": nodes, "target": nodes.take(root), "order": order[by_order][root]}

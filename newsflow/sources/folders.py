@@ -27,6 +27,10 @@ class Folder:
     def _files(self) -> JavaObject:
         return self._location.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, with the scheme of the file system on which Spark looks for it."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def size(self) -> int:
         """The bytes of all files at or below this path."""
         return self._files.getContentSummary(self._location).getLength()
@@ -48,7 +52,18 @@ class Folder:
     @contextmanager
     def scratch(self, prefix: str) -> Iterator["Folder"]:
         """A new subfolder `prefix.<random>`, removed after success and kept after a failure."""
-        made = self / f"{prefix}.{uuid.uuid4().hex}"
-        made._files.mkdirs(made._location)
+        made = ScratchFolder(self, prefix)
         yield made
-        made._files.delete(made._location, True)
+        made.remove()
+
+
+class ScratchFolder(Folder):
+    """A new subfolder `prefix.<random>`. Only such a folder, made in this run, can be removed."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent._spark, f"{parent.path}/{prefix}.{uuid.uuid4().hex}")
+        self._files.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
+        self._files.delete(self._location, True)

@@ -6,6 +6,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from newsflow.sources.folders import Folder, ScratchFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,7 +29,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/newsflow/{label}-{uuid.uuid4().hex}"
+    return f"{_work_area(spark).path}/{label}-{uuid.uuid4().hex}"
+
+
+def _work_area(spark: SparkSession) -> Folder:
+    return Folder(spark, shared_folder(spark)) / "newsflow"
 
 
 def observing(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
@@ -48,13 +54,43 @@ def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFram
     return materialize(watched), totals.get
 
 
-def save_step(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize_with`, for the steps of a loop, which go through a Parquet table.
+class Steps:
+    """The intermediate results of one job, stored as Parquet tables until it lets them go.
 
     A checkpoint inherits the planner's size estimate. Every join multiplies that, until planning
     is spent on numbers with millions of digits. A written table starts from its true size.
     """
-    watched, totals = observing(rows, **aggregates) if aggregates else (rows, None)
-    path = new_work_folder(rows.sparkSession, "step")
-    watched.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), totals.get if totals else {}
+
+    def __init__(self) -> None:
+        self._stored: list[tuple[DataFrame, ScratchFolder]] = []
+
+    def save(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Store the rows, and take the named aggregates of them in the same pass."""
+        spark = rows.sparkSession
+        watched, totals = observing(rows, **aggregates) if aggregates else (rows, None)
+        folder = ScratchFolder(_work_area(spark), "step")
+        watched.write.mode("append").parquet(folder.path)
+        stored = spark.read.schema(rows.schema).parquet(folder.path)
+        self._stored.append((stored, folder))
+        return stored, totals.get if totals else {}
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Remove every table of this job but those that `save` returned as `needed`."""
+        stored, self._stored = self._stored, []
+        for rows, folder in stored:
+            if any(rows is kept for kept in needed):
+                self._stored.append((rows, folder))
+            else:
+                folder.remove()
+
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Store the job's result and remove all the tables that led to it."""
+        if not any(result is rows for rows, _ in self._stored):
+            result, _ = self.save(result)
+        self.keep_only(result)
+        return result
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a compressed table in the shared folder, and read them from it."""
+    return Steps().finish(rows)
