@@ -1,15 +1,15 @@
 """The landing zone: answers of the news APIs, stored by the poller exactly as they came."""
 
+import secrets
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
 
 from newsflow.functions.times import utc_text
 from newsflow.operators.rows import select_once
-from newsflow.sources.schemas import ARTICLE, FLAG, RESPONSES, TEXT, schema
+from newsflow.sources.schemas import ARTICLE, FLAG, RESPONSES, TEXT, TEXTS, schema
 
 HTTP_OK = 200
 # Spark's default would cut the fetch time to milliseconds.
@@ -25,11 +25,9 @@ ARTICLE_MEMBERS = {
     "author": "author",
     "published_at": "publishedAt",
 }
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "irregular",
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# In valid JSON, a quote directly before an opening brace lies in a string or begins one.
+_QUOTE_BEFORE_BRACE = r'"(?=\{|\\u007[bB])'
 
 
 def land_responses(responses: DataFrame, folder: str) -> None:
@@ -75,34 +73,22 @@ def parse_responses(
     """
     article = schema(
         **dict.fromkeys([*ARTICLE_MEMBERS.values(), *extra_texts], TEXT),
-        **dict.fromkeys(extra_flags, VariantType()),
+        **dict.fromkeys(extra_flags, FLAG),
     )
-    articles_type = ArrayType(article)
-
-    # Spark's parsers stop at the end of the first value and would overlook text after it. Inside
-    # a wrapper, a body that is complete and alone gives one answer and then the closing marker.
-    wrapped = F.concat(F.lit('{"answers":['), "body", F.lit('],"complete":true}'))
-    answers_type = ArrayType(schema(articles=articles_type))
-    envelope = schema(answers=answers_type, complete=FLAG, irregular=TEXT)
-    succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
-    regular = F.col("typed.irregular").isNull()
-    parsed = responses.withColumn(
-        "typed", F.when(succeeded, F.from_json(wrapped, envelope, _STRICT_JSON))
-    ).withColumn("untyped", F.when(~regular, F.try_parse_json(wrapped)))
-
-    def member(path: str, data_type: str) -> Column:
-        """A member by the declared schema or, if the body departs from that, value by value."""
-        salvaged = F.try_variant_get("untyped", f"$.{path}", data_type)
-        return F.when(regular, F.col(f"typed.{path}")).otherwise(salvaged)
-
-    opens_object = F.col("body").rlike(r"\A[ \t\r\n]*\{")
-    is_object = opens_object & member("complete", "boolean") & (F.array_size("answers") == 1)
+
+    def read_alone(element: Column, shape: Column) -> Column:
+        return F.when(shape.startswith("{"), F.from_json(element, article))
+
+    # As raw text, the string "{}" looks like an object. A space put in front gives it away.
+    body, succeeded = F.col("body"), F.col("http_status").eqNullSafe(HTTP_OK)
+    spaced = _raw_articles(F.regexp_replace(body, _QUOTE_BEFORE_BRACE, '" '))
+    shapes = F.when(body.rlike(_QUOTE_BEFORE_BRACE), spaced).otherwise(F.col("elements"))
     request = ["response_id", "source", "topic", "fetched_at"]
-    is_whole = F.least(is_object.eqNullSafe(True), *(F.col(name).isNotNull() for name in request))
+    is_answer = F.least(succeeded, *(F.col(name).isNotNull() for name in request))
     found = (
-        parsed.withColumn("answers", member("answers", answers_type.simpleString()))
-        .withColumn("is_whole", is_whole)
-        .withColumn("articles", F.when(F.col("is_whole"), F.get("answers", 0)["articles"]))
+        responses.withColumn("is_whole", F.when(is_answer, _is_one_object(body)).otherwise(False))
+        .withColumn("elements", F.when(F.col("is_whole"), _raw_articles(body)))
+        .withColumn("articles", F.zip_with("elements", shapes, read_alone))
     )
     outcome = (
         F.when(~succeeded, "failed")
@@ -133,13 +119,8 @@ def landed_articles(parsed: DataFrame) -> DataFrame:
         .where(F.col("article").isNotNull())
     )
     article = F.col("article")
-    extras = {
-        field.name: _as_flag(article[field.name])
-        if field.dataType == VariantType()
-        else article[field.name]
-        for field in exploded.schema["article"].dataType
-        if field.name not in ARTICLE_MEMBERS.values()
-    }
+    kept = exploded.schema["article"].dataType.names
+    extras = {name: article[name] for name in kept if name not in ARTICLE_MEMBERS.values()}
     members = {column: article[name] for column, name in ARTICLE_MEMBERS.items()}
     return exploded.withColumns(members | extras).select(
         "response_id",
@@ -151,6 +132,18 @@ def landed_articles(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _as_flag(value: Column) -> Column:
-    written = F.to_json(value)
-    return F.when(written.isin("true", "false"), written == "true")
+def _is_one_object(body: Column) -> Column:
+    """Whether the body is a complete JSON object and nothing more; never null.
+
+    Spark's parser stops at the end of the first value and would overlook text after it. So the
+    body is put in an array before a random marker, which no body can foresee. The marker is read
+    as the second element only if the body was exactly one value.
+    """
+    marker = secrets.token_hex(16)
+    values = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{marker}"]')), TEXTS, _STRICT_JSON)
+    return (body.rlike(r"\A[ \t\r\n]*\{") & (F.get(values, 1) == marker)).eqNullSafe(True)
+
+
+def _raw_articles(body: Column) -> Column:
+    """The text of each element of the member `articles`; null unless that is an array."""
+    return F.from_json(body, schema(articles=TEXTS), _STRICT_JSON)["articles"]

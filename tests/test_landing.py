@@ -35,6 +35,13 @@ def test_each_response_has_one_outcome(spark):
         (200, '{"articles": [{}]}, {}'): "corrupt",
         (200, "{'articles': [{}]}"): "corrupt",
         (200, '[{"articles": [{}]}]'): "corrupt",
+        (200, '{"articles":[{"title":"x"}]}],"z":[1'): "corrupt",
+        (200, '{"articles":[{"title":"x"}]}],"complete":true} junk'): "corrupt",
+        (200, '{"articles": [{}]}, "marker"] junk'): "corrupt",
+        (200, '{"articles": [tru]}'): "corrupt",
+        (200, '{"articles": [{}], "total": NaN}'): "corrupt",
+        (200, '{"articles": "[{}]"}'): "without_articles",
+        (200, '{"articles": {"title": "x"}}'): "without_articles",
         (200, '{"status": "ok"}'): "without_articles",
         (200, '{"articles": "none"}'): "without_articles",
     }
@@ -59,6 +66,21 @@ def test_articles_keep_their_position_and_their_values(spark):
     )
 
 
+def test_no_element_affects_how_another_is_read(spark):
+    objects = {
+        '{"title":"a","k":1,"k":2}': ("a", None),
+        '{"author":{"z":1,"a":2},"title":"{b}"}': ("{b}", '{"z":1,"a":2}'),
+    }
+    neighbours = ["", "7,", '"{}",', '"\\u007b}",', "[{}],"]
+    cases = [(before, one) for before in neighbours for one in objects]
+    records = [response(n, body=f'{{"articles":[{"".join(c)}]}}') for n, c in enumerate(cases)]
+    articles = landed_articles(parse_responses(responses(spark, *records)))
+    assert_rows(
+        articles.select("response_id", "article_pos", "title", "author"),
+        [(n, int(bool(before)), *objects[one]) for n, (before, one) in enumerate(cases)],
+    )
+
+
 def test_landing_is_an_exact_round_trip_that_survives_a_damaged_file(spark, sample, tmp_path):
     land_responses(sample["api_responses"], str(tmp_path))
     assert_rows(read_responses(spark, str(tmp_path)), rows_of(sample["api_responses"]))
