@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from newsflow import catalog
-from newsflow.operators.english import general_english_scorer
+from newsflow.inputs import WithWarehouse
 from newsflow.operators.sentiment import LexiconScorer, Scorer
 from newsflow.plans.bronze import BronzeLoader
 from newsflow.plans.compaction import TARGET_FILE_BYTES, compact
-from newsflow.plans.full_load import Warehouse, run_full_load
+from newsflow.plans.full_load import Warehouse, bronze_to_silver, run_full_load
 from newsflow.plans.gold import TOP_ARTICLES, refresh_gold
 from newsflow.session import build_session
 from newsflow.sources.landing import land_responses
@@ -42,33 +42,45 @@ def _poll(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     """Bring bronze, silver and gold up to date with the landing folder."""
-    warehouse = Warehouse(_session(), options.warehouse)
-    scorer = _scorer(options)
-    run_full_load(options.landing, warehouse, scorer, top_n=options.top, since=options.since)
+    run_full_load(
+        options.landing,
+        _warehouse(options),
+        _scorer(options),
+        top_n=options.top,
+        since=options.since,
+        extra_texts=options.keep_text,
+        extra_flags=options.keep_flag,
+    )
+
+
+def _silver(options: argparse.Namespace) -> None:
+    """Enrich the bronze rows that silver lacks, and compact the partitions that they go to."""
+    bronze_to_silver(_warehouse(options), _scorer(options), since=options.since)
 
 
 def _refresh_gold(options: argparse.Namespace) -> None:
     """Rebuild the three gold tables from silver."""
-    warehouse = Warehouse(_session(), options.warehouse)
-    refresh_gold(warehouse.spark, warehouse.silver.path, warehouse.gold_folder, options.top)
+    warehouse = _warehouse(options)
+    refresh_gold(warehouse.silver, warehouse.gold, options.top)
 
 
 def _compact(options: argparse.Namespace) -> None:
     """Rewrite silver's small files into large ones."""
-    compact(Warehouse(_session(), options.warehouse).silver, options.target_mb * _MEGABYTE)
+    compact(_warehouse(options).silver, options.target_mb * _MEGABYTE)
 
 
 def _stream_bronze(options: argparse.Namespace) -> None:
     """Load responses into bronze as they land."""
-    warehouse = Warehouse(_session(), options.warehouse)
+    warehouse = _warehouse(options)
     responses = response_stream(warehouse.spark, options.landing)
     schedule = Schedule(options.checkpoint, options.interval)
-    start_bronze(responses, BronzeLoader(warehouse.bronze), schedule).awaitTermination()
+    loader = BronzeLoader(warehouse.bronze, options.keep_text, options.keep_flag)
+    start_bronze(responses, loader, schedule).awaitTermination()
 
 
 def _stream_silver(options: argparse.Namespace) -> None:
     """Enrich articles into silver as they arrive in bronze."""
-    warehouse = Warehouse(_session(), options.warehouse)
+    warehouse = _warehouse(options)
     bronze = bronze_stream(warehouse.spark, warehouse.bronze.path)
     schedule = Schedule(options.checkpoint, options.interval)
     start_silver(bronze, warehouse.silver, _scorer(options), schedule).awaitTermination()
@@ -83,8 +95,13 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    """Run one query on a folder of input tables, and show its first rows or store them all."""
-    result = catalog.all_queries()[options.name](_session(), options.data)
+    """Run one query on a folder of input tables, and show its first rows or store them all.
+
+    Given a warehouse, the query reads its stored bronze and silver instead of scoring articles.
+    """
+    has_warehouse = options.warehouse or options.schema
+    data = WithWarehouse(options.data, _warehouse(options)) if has_warehouse else options.data
+    result = catalog.all_queries()[options.name](_session(), data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -95,18 +112,25 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    if options.warehouse:
+        return Warehouse(_session(), options.warehouse, options.schema)
+    if options.schema:
+        return Warehouse.from_catalog(_session(), options.schema)
+    raise SystemExit("name the tables by --warehouse, by --schema or by both")
+
+
 def _scorer(options: argparse.Namespace) -> Scorer:
-    if options.lexicon:
-        return LexiconScorer(_session().read.schema(LEXICON).parquet(options.lexicon))
-    name, scorer = general_english_scorer(_session())
-    logging.getLogger(__name__).info("no lexicon was given; scoring with %s", name)
-    return scorer
+    return LexiconScorer(_session().read.schema(LEXICON).parquet(options.lexicon))
 
 
 _OPTIONS = {
     "--landing": {"required": True, "help": "folder of landed API responses"},
-    "--warehouse": {"required": True, "help": "folder that holds bronze, silver and gold"},
-    "--lexicon": {"help": "Parquet table of scored words; default: general English"},
+    "--warehouse": {"help": "folder that holds bronze, silver and gold"},
+    "--schema": {"help": "schema of the session's catalog in which the tables have names"},
+    "--lexicon": {"required": True, "help": "Parquet table of scored words"},
+    "--keep-text": {"action": "append", "default": [], "help": "further text member to store"},
+    "--keep-flag": {"action": "append", "default": [], "help": "further boolean member to store"},
     "--top": {"type": int, "default": TOP_ARTICLES, "help": "length of the high-impact list"},
     "--since": {"type": date.fromisoformat, "help": "first UTC day to look for new responses in"},
     "--target-mb": {"type": int, "default": TARGET_FILE_BYTES // _MEGABYTE, "help": "file size"},
@@ -121,15 +145,19 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of input tables"},
     "--output": {"help": "new folder for the result as Parquet"},
 }
+_TABLES = ["--warehouse", "--schema"]
+_MEMBERS = ["--keep-text", "--keep-flag"]
+_SCHEDULE = ["--checkpoint", "--interval"]
 _COMMANDS: dict[str, tuple[Callable[[argparse.Namespace], None], list[str]]] = {
     "poll": (_poll, ["--landing", "--source", "--url", "--key-variable", "--pause", "topics"]),
-    "load": (_load, ["--landing", "--warehouse", "--lexicon", "--top", "--since"]),
-    "refresh-gold": (_refresh_gold, ["--warehouse", "--top"]),
-    "compact": (_compact, ["--warehouse", "--target-mb"]),
-    "stream-bronze": (_stream_bronze, ["--landing", "--warehouse", "--checkpoint", "--interval"]),
-    "stream-silver": (_stream_silver, ["--warehouse", "--lexicon", "--checkpoint", "--interval"]),
+    "load": (_load, ["--landing", *_TABLES, "--lexicon", "--top", "--since", *_MEMBERS]),
+    "silver": (_silver, [*_TABLES, "--lexicon", "--since"]),
+    "refresh-gold": (_refresh_gold, [*_TABLES, "--top"]),
+    "compact": (_compact, [*_TABLES, "--target-mb"]),
+    "stream-bronze": (_stream_bronze, ["--landing", *_TABLES, *_SCHEDULE, *_MEMBERS]),
+    "stream-silver": (_stream_silver, [*_TABLES, "--lexicon", *_SCHEDULE]),
     "list": (_list, []),
-    "query": (_query, ["name", "--data", "--output"]),
+    "query": (_query, ["name", "--data", *_TABLES, "--output"]),
 }
 
 

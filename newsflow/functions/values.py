@@ -1,6 +1,7 @@
 """Small helpers for building expressions."""
 
 import json
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -19,6 +20,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(value: str) -> str:
+    """A text as an SQL literal. Escapes keep quotes, backslashes and variables from being read."""
+    return "'" + re.sub(r"['\\$]", lambda found: f"\\u{ord(found[0]):04x}", value) + "'"
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once per row, however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,5 +1,6 @@
 """The input tables of a data folder, each stored as `<name>.parquet`."""
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from newsflow.functions.mentions import may_name_tickers
 from newsflow.operators.enrich import enrich
 from newsflow.operators.sentiment import LexiconScorer
+from newsflow.plans.full_load import Warehouse
 from newsflow.sources import schemas
 from newsflow.sources.folders import Folder
 
@@ -36,23 +38,40 @@ def spread(table: DataFrame, path: str) -> DataFrame:
     """
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if len(table.inputFiles()) < cores and Folder(spark, path).size() < cores * _ROW_GROUP_BYTES:
+    has_few_files = 0 < len(table.inputFiles()) < cores
+    if has_few_files and Folder(spark, path).size() < cores * _ROW_GROUP_BYTES:
         return table.repartition(cores, table[0])
     return table
 
 
+@dataclass(frozen=True)
+class WithWarehouse:
+    """In place of a data folder: that folder, but with articles and scores from a warehouse."""
+
+    data_dir: str
+    warehouse: Warehouse
+
+    def __str__(self) -> str:
+        return self.data_dir
+
+
 class Inputs:
     """Reads the tables of one data folder with their declared schemas: `inputs["listings"]`."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | WithWarehouse):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._warehouse = data_dir.warehouse if isinstance(data_dir, WithWarehouse) else None
 
     def __getitem__(self, name: str) -> DataFrame:
+        if self._is_stored(name):
+            return self._warehouse.bronze.read()
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
 
     def path(self, name: str) -> str:
         """Where the table of that name lies."""
+        if self._is_stored(name):
+            return self._warehouse.bronze.path
         return f"{self.data_dir}/{name}.parquet"
 
     def spread(self, name: str) -> DataFrame:
@@ -71,10 +90,17 @@ class Inputs:
 
     @cached_property
     def silver(self) -> DataFrame:
-        """Silver rows derived on the fly. A query pays only for the columns that it reads."""
+        """Stored silver, or else rows derived on the fly, as far as a query reads their columns."""
+        if self._warehouse:
+            return self._warehouse.silver.read()
         return enrich(self.articles, self.scorer)
 
     @cached_property
     def ticker_news(self) -> DataFrame:
         """`silver` for work per ticker: articles that can't name one are dropped unscored."""
+        if self._warehouse:
+            return self.silver.where("ticker_count > 0")
         return enrich(self.articles.where(may_name_tickers()), self.scorer)
+
+    def _is_stored(self, name: str) -> bool:
+        return name == "raw_articles" and self._warehouse is not None

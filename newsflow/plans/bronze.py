@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.functions.times import utc_date
+from newsflow.operators.joins import as_lookup
 from newsflow.operators.rows import with_run_stamp, with_unused_ids
 from newsflow.sources.landing import OUTCOMES, landed_articles, parse_responses
 from newsflow.sources.schemas import BRONZE, BRONZE_PARTITIONS, FLAG, LANDING_ORIGIN, TEXT, schema
@@ -17,15 +18,18 @@ from newsflow.workspace import observing
 
 log = logging.getLogger(__name__)
 
+# A note in bronze of the extraction days that have gained rows since silver last caught up.
+DAYS_FOR_SILVER = "days-for-silver"
+
 
 def bronze_table(spark: SparkSession, path: str) -> Table:
     """The bronze table at `path`."""
-    return Table(spark, path, BRONZE, BRONZE_PARTITIONS)
+    return Table(spark, path, BRONZE, BRONZE_PARTITIONS, id_column="row_id")
 
 
 @dataclass(frozen=True)
 class BronzeReport:
-    """What one load saw and stored."""
+    """What one load stored, and the outcomes of the responses that bronze didn't have yet."""
 
     responses_by_outcome: dict[str, int]
     articles_by_topic: dict[str, int]
@@ -35,8 +39,8 @@ class BronzeReport:
 class BronzeLoader:
     """Appends the articles of landed responses to bronze, giving each an unused `row_id`.
 
-    Unusable responses are counted and skipped. An article that bronze already has from the same
-    place in the same response is skipped too, so a load can be repeated; the same article in
+    Unusable responses are counted and skipped. A response whose articles bronze already has is
+    dropped before it is parsed, so a load can be repeated at little cost; the same article in
     another response is a new fetch and stays. `extra_texts` and `extra_flags` name further members
     of the articles, which become new columns without older files being rewritten.
     """
@@ -46,8 +50,6 @@ class BronzeLoader:
     ):
         self._bronze = bronze
         self._extras = (extra_texts, extra_flags)
-        bronze.recover()
-        self._last_row_id = bronze.read().agg(F.max("row_id")).first()[0] or 0
 
     def read(self) -> DataFrame:
         """Bronze with all the columns that this loader stores; older rows show null in new ones."""
@@ -57,22 +59,35 @@ class BronzeLoader:
 
     def load(self, responses: DataFrame, loaded_at: datetime | None = None) -> BronzeReport:
         """Load one set of responses. Nothing is written if it brings no new articles."""
+        self._bronze.recover()
         parsed, outcomes = observing(
-            parse_responses(responses, *self._extras),
-            days=F.collect_set(utc_date("fetched_at").cast("string")),
+            parse_responses(self._not_yet_loaded(responses), *self._extras),
+            days=_fetch_days(),
             **{name: F.count_if(F.col("outcome") == name) for name in OUTCOMES},
         )
-        offered, self._last_row_id = with_unused_ids(
-            landed_articles(parsed), "row_id", self._last_row_id
-        )
+        new, _ = with_unused_ids(landed_articles(parsed), "row_id", self._bronze.highest_id() or 0)
         by_outcome = outcomes.get
+        days = by_outcome.pop("days")
 
-        stored = self.read().where(F.col("extraction_date").isin(by_outcome.pop("days")))
-        new = offered.join(stored, LANDING_ORIGIN.names, "left_anti")
         by_topic = dict(sorted(new.groupBy("topic").count().collect()))
         if by_topic:
+            if (waiting := self._bronze.folder.read_note(DAYS_FOR_SILVER)) is not None:
+                self._bronze.folder.write_note(DAYS_FOR_SILVER, sorted({*waiting, *days}))
             self._bronze.append(with_run_stamp(new, "ingestion", loaded_at))
 
         report = BronzeReport(by_outcome, by_topic, sum(by_topic.values()))
         log.info("%s", report)
         return report
+
+    def _not_yet_loaded(self, responses: DataFrame) -> DataFrame:
+        """A response's articles share one file, so bronze has either all of them or none."""
+        if LANDING_ORIGIN["response_id"] not in self._bronze.added_columns():
+            return responses
+        (days,) = responses.agg(_fetch_days()).first()
+        stored = self.read().where(F.col("extraction_date").isin(days))
+        loaded = as_lookup(stored.select("response_id").distinct())
+        return responses.join(loaded, "response_id", "left_anti")
+
+
+def _fetch_days() -> Column:
+    return F.collect_set(utc_date("fetched_at").cast("string"))

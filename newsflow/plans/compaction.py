@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.operators.joins import as_lookup, join_null_safe
-from newsflow.sources.table import Table
+from newsflow.sources.table import Partition, Table
 from newsflow.workspace import materialize_with
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 256 * 1024**2
-# From this size on, opening a file costs next to nothing beside reading it.
-SMALL_FILE_BYTES = 16 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -25,32 +23,37 @@ class CompactionReport:
     files_replaced: int
 
 
-def partition_sizes(table: Table) -> DataFrame:
+def partition_sizes(table: Table, partitions: list[Partition] | None = None) -> DataFrame:
     """The number of data `files` and their `bytes` in each partition."""
-    listed = table.files().groupBy(table.partition_by)
+    listed = table.files(partitions).groupBy(table.partition_by)
     return listed.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
-def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> CompactionReport:
-    """Rewrite each partition of small files that would need at most half as many at the target.
+def compact(
+    table: Table,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    partitions: list[Partition] | None = None,
+) -> CompactionReport:
+    """Rewrite each partition that would need at most half as many files of the target size.
 
-    So a large load isn't written twice, nor a large partition again for one small append. Old
-    files are replaced only once a complete copy has been shown to hold the same rows.
+    So a large partition isn't written again for one small append. With `partitions`, no others
+    are listed or read. Old files are replaced only once a complete copy has been shown to hold
+    the same rows.
     """
     if target_file_bytes <= 0:
         raise ValueError("the target file size must be positive")
     table.recover()
-    sizes = partition_sizes(table).withColumn("_wanted", F.ceil(F.col("bytes") / target_file_bytes))
-    has_small_files = F.col("bytes") < F.col("files") * SMALL_FILE_BYTES
+    wanted = F.ceil(F.col("bytes") / target_file_bytes)
+    sizes = partition_sizes(table, partitions).withColumn("_wanted", wanted)
     crowded, work = materialize_with(
-        sizes.where(has_small_files & (F.col("files") >= 2 * F.col("_wanted"))),
-        partitions=table.partition_names(),
+        sizes.where(F.col("files") >= 2 * wanted),
+        partitions=table.partitions_of_rows(),
         old_files=F.sum("files"),
         new_files=F.sum("_wanted"),
     )
     if not work["partitions"]:
         return CompactionReport(0, 0)
-    rows = table.read_evolved().where(table.in_partitions(work["partitions"]))
+    rows = table.read_evolved(work["partitions"])
 
     def require_same_rows(copy: DataFrame) -> None:
         if not have_same_rows(rows, copy):

@@ -20,15 +20,11 @@ def merged_daily_table(spark: SparkSession, path: str) -> Table:
 def merge_daily_sentiment(table: Table, new_silver: DataFrame, load_id: str) -> None:
     """Add one load of silver rows to the table. A `load_id` that was merged before is ignored."""
     changes = daily_sentiment(new_silver).withColumn("month", month_start("publish_date"))
-    counts = ["article_count", *(f"{label}_count" for label in LABELS)]
 
     def pooled(stored: DataFrame, new: DataFrame) -> DataFrame:
         both = stored.unionByName(new.withColumn("this_load", F.lit(load_id)), True)
         return both.groupBy("month", "publish_date", "topic").agg(
-            *(F.sum(name).alias(name) for name in counts),
-            pooled_mean("avg_sentiment", "article_count"),
-            pooled_mean("avg_impact_score", "article_count"),
-            F.max("max_impact_score").alias("max_impact_score"),
+            *pooled_figures(),
             F.coalesce(F.max("first_load"), F.max("this_load")).alias("first_load"),
             F.coalesce(F.max("this_load"), F.max("last_load")).alias("last_load"),
         )
@@ -36,6 +32,17 @@ def merge_daily_sentiment(table: Table, new_silver: DataFrame, load_id: str) ->
     table.merge(changes, pooled, load_id)
 
 
+def pooled_figures() -> list[Column]:
+    """Aggregates that combine several rows of daily sentiment into one."""
+    counts = ["article_count", *(f"{label}_count" for label in LABELS)]
+    return [
+        *(F.sum(name).alias(name) for name in counts),
+        pooled_mean("avg_sentiment", "article_count"),
+        pooled_mean("avg_impact_score", "article_count"),
+        F.max("max_impact_score").alias("max_impact_score"),
+    ]
+
+
 def merge_action(load_id: str) -> Column:
     """What the latest load, named `load_id`, did to a row: inserted, updated or unchanged."""
     return (

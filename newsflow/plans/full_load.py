@@ -1,38 +1,50 @@
-"""The whole load in one call: landed responses to bronze to silver to gold."""
+"""The whole load in one call, landed responses to bronze to silver to gold, or stage by stage."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.functions.values import quoted, sql_text
 from newsflow.operators.enrich import STANDARD_RULES, Rules
 from newsflow.operators.sentiment import Scorer
-from newsflow.plans.bronze import BronzeLoader, BronzeReport, bronze_table
+from newsflow.plans.bronze import DAYS_FOR_SILVER, BronzeLoader, BronzeReport, bronze_table
 from newsflow.plans.gold import GOLD_SCHEMAS, TOP_ARTICLES, gold_table, refresh_gold
 from newsflow.plans.silver import SilverReport, load_silver, silver_table
+from newsflow.sources.folders import Folder
 from newsflow.sources.landing import read_responses
-from newsflow.sources.table import Table
+from newsflow.sources.named_table import NamedTable, table_location
 
 
 class Warehouse:
-    """The standard layout: `bronze`, `silver` and `gold` under one root folder."""
+    """The standard layout: `bronze`, `silver` and the `gold` tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.bronze = bronze_table(spark, f"{root}/bronze")
-        self.silver = silver_table(spark, f"{root}/silver")
-        self.gold_folder = f"{root}/gold"
+    With a `schema`, the session's catalog also knows them there as `bronze`, `silver` and
+    `gold_...`, and every load through this object shows in queries by those names.
+    """
 
-    def gold(self, name: str) -> Table:
-        """The gold table of that name."""
-        return gold_table(self.spark, self.gold_folder, name)
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
+        self.spark = spark
+        self.tables = {
+            "bronze": bronze_table(spark, f"{root}/bronze"),
+            "silver": silver_table(spark, f"{root}/silver"),
+            **{name: gold_table(spark, f"{root}/gold", name) for name in GOLD_SCHEMAS},
+        }
+        if schema:
+            location = sql_text(Folder(spark, root).full_path())
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {location}")
+            for name, table in self.tables.items():
+                self.tables[name] = NamedTable(table, f"{quoted(schema)}.{name}")
+        self.bronze, self.silver = self.tables["bronze"], self.tables["silver"]
+        self.gold = {name: self.tables[name] for name in GOLD_SCHEMAS}
 
-    def create_views(self) -> None:
-        """Offer the tables, as they are now, to SQL as `bronze`, `silver` and `gold_...`."""
-        gold = {name: self.gold(name) for name in GOLD_SCHEMAS}
-        for name, table in {"bronze": self.bronze, "silver": self.silver, **gold}.items():
-            table.read_evolved().createOrReplaceTempView(name)
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, schema: str) -> "Warehouse":
+        """The warehouse that was opened with this `schema` before, wherever its files lie."""
+        bronze = table_location(spark, f"{quoted(schema)}.bronze")
+        return cls(spark, bronze.removesuffix("/bronze"), schema)
 
 
 @dataclass(frozen=True)
@@ -44,6 +56,24 @@ class LoadReport:
     gold: dict[str, int]
 
 
+def bronze_to_silver(
+    warehouse: Warehouse, scorer: Scorer, rules: Rules = STANDARD_RULES, since: date | None = None
+) -> SilverReport:
+    """Enrich the bronze rows that silver lacks, with whatever columns bronze has gained.
+
+    With `since`, only rows extracted from that day on are looked at, and those of earlier days to
+    which bronze loads have added since this stage last came to its end.
+    """
+    bronze = warehouse.bronze
+    offered, waiting = bronze.read_evolved(), bronze.folder.read_note(DAYS_FOR_SILVER)
+    if since and waiting is not None:
+        day = F.col("extraction_date")
+        offered = offered.where((day >= since.isoformat()) | day.isin(waiting))
+    report = load_silver(offered, warehouse.silver, scorer, rules)
+    bronze.folder.write_note(DAYS_FOR_SILVER, [])
+    return report
+
+
 def run_full_load(
     landing_folder: str,
     warehouse: Warehouse,
@@ -51,18 +81,19 @@ def run_full_load(
     rules: Rules = STANDARD_RULES,
     top_n: int = TOP_ARTICLES,
     since: date | None = None,
+    extra_texts: Sequence[str] = (),
+    extra_flags: Sequence[str] = (),
 ) -> LoadReport:
     """Bring all three layers up to date with the landing folder.
 
     Each stage works out what is missing from the tables themselves. So the way to recover from a
-    stop, at whatever point, is simply to run again. With `since`, only files landed and rows
-    extracted from that day on are looked at, which spares a routine run the whole history.
+    stop, at whatever point, is simply to run again. With `since`, only files landed from that day
+    on are read, which spares a routine run the whole history. `extra_texts` and `extra_flags` name
+    further members of the articles to keep in bronze and silver.
     """
-    spark = warehouse.spark
-    bronze = BronzeLoader(warehouse.bronze).load(read_responses(spark, landing_folder, since))
-    offered = warehouse.bronze.read_evolved()
-    if since:
-        offered = offered.where(F.col("extraction_date") >= since.isoformat())
-    silver = load_silver(offered, warehouse.silver, scorer, rules)
-    gold = refresh_gold(spark, warehouse.silver.path, warehouse.gold_folder, top_n)
-    return LoadReport(bronze, silver, gold)
+    responses = read_responses(warehouse.spark, landing_folder, since)
+    return LoadReport(
+        BronzeLoader(warehouse.bronze, extra_texts, extra_flags).load(responses),
+        bronze_to_silver(warehouse, scorer, rules, since),
+        refresh_gold(warehouse.silver, warehouse.gold, top_n),
+    )

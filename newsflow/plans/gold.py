@@ -1,6 +1,7 @@
 """Gold: the three small tables that dashboards read, rebuilt from silver."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from pyspark.sql.types import StructType
 from newsflow.functions.scores import by_impact, label_counts, volume_and_tone
 from newsflow.operators.ranking import first_per_group
 from newsflow.operators.rows import per_commodity
-from newsflow.plans.silver import silver_table
 from newsflow.sources.schemas import DATE, DOUBLE, LONG, SILVER, TEXT, schema
 from newsflow.sources.table import Table
 
@@ -85,24 +85,19 @@ def gold_table(spark: SparkSession, gold_folder: str, name: str) -> Table:
 
 
 def refresh_gold(
-    spark: SparkSession,
-    silver_path: str,
-    gold_folder: str,
-    top_n: int = TOP_ARTICLES,
-    names: tuple[str, ...] = tuple(GOLD_SCHEMAS),
+    silver: Table, gold: Mapping[str, Table], top_n: int = TOP_ARTICLES
 ) -> dict[str, int]:
-    """Overwrite the gold tables, by default all three, and return their row counts.
+    """Overwrite the gold tables, given by their names in `GOLD_SCHEMAS`; return their row counts.
 
-    Silver's files are listed once, so the tables agree even if a load is appended meanwhile.
+    Silver's files are listed once, so the tables agree even if a load is appended meanwhile. Each
+    keeps its old rows until its new ones are complete.
     """
-    silver = silver_table(spark, silver_path).read()
+    rows = silver.read()
     contents = {
-        "gold_daily_sentiment": daily_sentiment(silver),
-        "gold_commodity_analysis": commodity_analysis(silver),
-        "gold_high_impact_articles": high_impact_articles(silver, top_n),
-    }
-    counts = {
-        name: gold_table(spark, gold_folder, name).overwrite(contents[name]) for name in names
+        "gold_daily_sentiment": daily_sentiment(rows),
+        "gold_commodity_analysis": commodity_analysis(rows),
+        "gold_high_impact_articles": high_impact_articles(rows, top_n),
     }
+    counts = {name: table.overwrite(contents[name]) for name, table in gold.items()}
     log.info("gold rows: %s", counts)
     return counts

@@ -3,8 +3,10 @@
 Every call writes to a new folder in the shared workspace and leaves the data folder untouched.
 """
 
-from collections.abc import Iterator
-from datetime import UTC, datetime
+import uuid
+from collections.abc import Iterator, Mapping
+from datetime import UTC, datetime, time
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +16,20 @@ from newsflow.functions.times import month_start, utc_date
 from newsflow.inputs import Inputs
 from newsflow.plans import compaction, daily_merge, feeds, gold, silver, upserts, validation
 from newsflow.plans.bronze import BronzeLoader, bronze_table
-from newsflow.plans.full_load import Warehouse
+from newsflow.plans.full_load import Warehouse, bronze_to_silver
 from newsflow.plans.revisions import revision_history
-from newsflow.sources.schemas import BRONZE, INT, schema
+from newsflow.sources.schemas import BRONZE, DATE, FLAG, INT, LANDING_ORIGIN, TEXT, schema
 from newsflow.sources.table import Table
+from newsflow.streaming.layers import start_silver
+from newsflow.streaming.runtime import Schedule, bronze_stream
 from newsflow.workspace import materialize, new_work_folder
 
+_WIDENED = schema(LANDING_ORIGIN, section=TEXT, paywalled=FLAG)
+_WIDENED_SHOWN = [
+    *LANDING_ORIGIN.names,
+    *("topic", "title", "url", "extraction_date", "section", "paywalled"),
+]
+
 
 def silver_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich every bronze row and store it in silver."""
@@ -45,22 +55,26 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all gold tables, rebuild them over that state, and describe what they hold."""
     warehouse = _warehouse_with_silver(spark, data_dir)
     for _ in range(2):
-        gold.refresh_gold(spark, warehouse.silver.path, warehouse.gold_folder)
+        gold.refresh_gold(warehouse.silver, warehouse.gold)
+    return _descriptions({name: table.read() for name, table in warehouse.gold.items()})
 
-    def describe(name: str, articles_in_row: Column) -> DataFrame:
-        return warehouse.gold(name).read().agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.coalesce(F.sum(articles_in_row), F.lit(0)).alias("articles_covered"),
-            F.min("publish_date").alias("first_date"),
-            F.max("publish_date").alias("last_date"),
-        )
 
-    return (
-        describe("gold_daily_sentiment", F.col("article_count"))
-        .union(describe("gold_commodity_analysis", F.col("mention_count")))
-        .union(describe("gold_high_impact_articles", F.lit(1)))
-    )
+def named_tables_run(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Load catalog tables stage by stage, twice, and describe what SQL sees after each load.
+
+    The tables are created in the schema of that `name`, by default in a new one.
+    """
+    inputs, schema_name = Inputs(spark, data_dir), name or f"news_{uuid.uuid4().hex}"
+    warehouse = Warehouse(spark, new_work_folder(spark, "warehouse"), schema_name)
+    is_history, states = _before_last_week(inputs), []
+    for number, is_in_load in enumerate([is_history, ~is_history], start=1):
+        warehouse.bronze.append_once(inputs.articles.where(is_in_load), ["row_id"], str(number))
+        bronze_to_silver(warehouse, inputs.scorer)
+        gold.refresh_gold(warehouse.silver, warehouse.gold)
+        by_name = {key: spark.table(table.name) for key, table in warehouse.tables.items()}
+        state = _descriptions(by_name).select(F.lit(number).alias("load_number"), "*")
+        states.append(materialize(state))
+    return reduce(DataFrame.union, states)
 
 
 def incremental_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +133,8 @@ def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     table = silver.silver_table(spark, new_work_folder(spark, "silver"))
     now = datetime.now(UTC)
-    for _, rows in _loads_by(inputs.articles, F.col("source")):
+    for (source,) in inputs["raw_articles"].select("source").distinct().collect():
+        rows = inputs.articles.where(F.col("source") == source)
         table.append(silver.to_silver(rows, inputs.scorer, moment=now))
 
     keys = ["topic", "sentiment_label"]
@@ -152,23 +167,30 @@ def bronze_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bronze, keeping two more members from the last two days on, and read it as one table."""
-    responses = Inputs(spark, data_dir).spread("api_responses")
     table = bronze_table(spark, new_work_folder(spark, "bronze"))
-    fetch_day = utc_date("fetched_at")
-    is_recent = fetch_day >= responses.agg(F.date_sub(F.max(fetch_day), 1)).first()[0]
-    BronzeLoader(table).load(responses.where(~is_recent))
-    wider = BronzeLoader(table, extra_texts=["section"], extra_flags=["paywalled"])
-    wider.load(responses.where(is_recent))
-    return wider.read().select(
-        "response_id",
-        "article_pos",
-        "topic",
-        "title",
-        "url",
-        "extraction_date",
-        "section",
-        "paywalled",
+    for loader, responses in _widening_loads(Inputs(spark, data_dir), table):
+        loader.load(responses)
+    return table.read(_WIDENED).select(_WIDENED_SHOWN)
+
+
+def silver_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the columns that bronze gains into two silver tables, by batches and by a stream."""
+    inputs, folder = Inputs(spark, data_dir), new_work_folder(spark, "warehouse")
+    warehouse = Warehouse(spark, folder)
+    streamed = silver.silver_table(spark, f"{folder}/streamed_silver")
+    schedule = Schedule(f"{folder}/checkpoint")
+    for loader, responses in _widening_loads(inputs, warehouse.bronze):
+        loader.load(responses)
+        bronze_to_silver(warehouse, inputs.scorer)
+        arriving = bronze_stream(spark, warehouse.bronze.path)
+        start_silver(arriving, streamed, inputs.scorer, schedule).awaitTermination()
+
+    shown = [*_WIDENED_SHOWN, "sentiment_label", "impact_score", "publish_date"]
+    by_batch, by_stream = (
+        table.read(_WIDENED).select(F.lit(mode).alias("load_mode"), *shown)
+        for mode, table in (("batch", warehouse.silver), ("stream", streamed))
     )
+    return by_batch.union(by_stream)
 
 
 def multi_source_union(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +205,7 @@ def article_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert bronze month by month into a table with the latest version of each url."""
     bronze = Inputs(spark, data_dir)["raw_articles"]
     table = upserts.latest_articles_table(spark, new_work_folder(spark, "latest-articles"))
-    for month, rows in _loads_by(bronze, month_start("ingestion_date")):
+    for month, rows in _monthly_loads(bronze, "ingestion_date"):
         upserts.upsert_articles(table, rows, load_id=month)
     return table.read().select(upserts.LATEST_ARTICLES.names)
 
@@ -192,7 +214,7 @@ def wire_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the wire's messages month by month to a table of live, scored stories."""
     inputs = Inputs(spark, data_dir)
     table = upserts.wire_stories_table(spark, new_work_folder(spark, "wire-stories"))
-    for _, messages in _loads_by(inputs["wire_items"], month_start(utc_date("sent_at"))):
+    for _, messages in _monthly_loads(inputs["wire_items"], "sent_at"):
         upserts.apply_wire_messages(table, messages, inputs.scorer)
     return upserts.read_live_stories(table)
 
@@ -211,8 +233,39 @@ def _warehouse_with_silver(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _stored_gold(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     warehouse = _warehouse_with_silver(spark, data_dir)
-    gold.refresh_gold(spark, warehouse.silver.path, warehouse.gold_folder, names=(name,))
-    return warehouse.gold(name).read()
+    gold.refresh_gold(warehouse.silver, {name: warehouse.gold[name]})
+    return warehouse.gold[name].read()
+
+
+def _descriptions(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A row for each warehouse table: its size, the articles that it covers, and their dates."""
+    covered = {
+        "bronze": F.countDistinct("row_id"),
+        "silver": F.countDistinct("row_id"),
+        "gold_daily_sentiment": F.sum("article_count"),
+        "gold_commodity_analysis": F.sum("mention_count"),
+        "gold_high_impact_articles": F.count("*"),
+    }
+
+    def describe(name: str) -> DataFrame:
+        day = "ingestion_date" if name == "bronze" else "publish_date"
+        return tables[name].agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.zeroifnull(covered[name]).alias("articles_covered"),
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+        )
+
+    return reduce(DataFrame.union, map(describe, tables))
+
+
+def _widening_loads(inputs: Inputs, bronze: Table) -> Iterator[tuple[BronzeLoader, DataFrame]]:
+    """The responses as two loads. That of the last two days keeps two more members."""
+    responses, fetch_day = inputs.spread("api_responses"), utc_date("fetched_at")
+    is_recent = fetch_day >= responses.agg(F.date_sub(F.max(fetch_day), 1)).first()[0]
+    yield BronzeLoader(bronze), responses.where(~is_recent)
+    yield BronzeLoader(bronze, ["section"], ["paywalled"]), responses.where(is_recent)
 
 
 def _before_last_week(inputs: Inputs) -> Column:
@@ -221,7 +274,10 @@ def _before_last_week(inputs: Inputs) -> Column:
     return F.col("ingestion_date") <= cutoff
 
 
-def _loads_by(rows: DataFrame, load: Column) -> Iterator[tuple[str, DataFrame]]:
-    """All rows as named loads, one for each of the few values of `load`, in ascending order."""
-    for (value,) in sorted(rows.select(load).distinct().collect()):
-        yield str(value), rows.where(load == value)
+def _monthly_loads(rows: DataFrame, column: str) -> Iterator[tuple[str, DataFrame]]:
+    """All rows as one named load per UTC month of a date or time, each a range for the scan."""
+    is_date = rows.schema[column].dataType == DATE
+    month = month_start(column if is_date else utc_date(column))
+    for bounds in sorted(rows.select(month, F.add_months(month, 1)).distinct().collect()):
+        start, end = bounds if is_date else (datetime.combine(day, time(), UTC) for day in bounds)
+        yield str(bounds[0]), rows.where((F.col(column) >= start) & (F.col(column) < end))

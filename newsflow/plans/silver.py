@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newsflow.functions.identity import ARRIVAL_ORDER, digest
 from newsflow.functions.times import written_date
 from newsflow.operators.enrich import STANDARD_RULES, Rules, enrich, with_commodities, with_impact
-from newsflow.operators.joins import as_lookup
+from newsflow.operators.joins import as_lookup, join_null_safe
 from newsflow.operators.ranking import first_per_group
 from newsflow.operators.rows import with_run_stamp
 from newsflow.operators.sentiment import Scorer
@@ -25,7 +25,8 @@ log = logging.getLogger(__name__)
 
 def silver_table(spark: SparkSession, path: str) -> Table:
     """The silver table at `path`."""
-    return Table(spark, path, SILVER, ["transformation_date", "topic", "sentiment_label"])
+    partitions = ["transformation_date", "topic", "sentiment_label"]
+    return Table(spark, path, SILVER, partitions, id_column="row_id")
 
 
 @dataclass(frozen=True)
@@ -49,12 +50,15 @@ def to_silver(
 def load_silver(
     bronze: DataFrame, silver: Table, scorer: Scorer, rules: Rules = STANDARD_RULES
 ) -> SilverReport:
-    """Append every bronze row that silver lacks, re-fetched articles included, then compact."""
+    """Append every bronze row that silver lacks, re-fetched articles included.
+
+    The partitions that gain rows are then compacted; no other is looked at for that.
+    """
     silver.recover()
-    new = missing_from(silver, bronze)
-    report = SilverReport(bronze.count(), silver.append(to_silver(new, scorer, rules)))
+    written = silver.append(to_silver(missing_from(silver, bronze), scorer, rules))
+    report = SilverReport(bronze.count(), written.rows)
     log.info("%s", report)
-    compact(silver)
+    compact(silver, partitions=written.partitions)
     return report
 
 
@@ -66,14 +70,13 @@ def load_unseen_articles(
     A repeat has the publication day of its first fetch, so silver's other days aren't compared.
     """
     silver.recover()
-    offered, days = bronze.agg(F.count("*"), F.collect_set(written_date("published_at"))).first()
-    listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
-    stored = silver.read().where(f"publish_date IS NULL OR publish_date IN ({listed})")
+    days = as_lookup(bronze.select(written_date("published_at").alias("publish_date")).distinct())
+    stored = join_null_safe(silver.read(), days, ["publish_date"], "left_semi")
 
     article = digest().alias("_article")
     first_fetches = first_per_group(bronze.select("*", article), ["_article"], ARRIVAL_ORDER)
     new = _full_rows(bronze, first_fetches.join(stored.select(article), "_article", "left_anti"))
-    report = SilverReport(offered, silver.append(to_silver(new, scorer, rules)))
+    report = SilverReport(bronze.count(), silver.append(to_silver(new, scorer, rules)).rows)
     log.info("%s", report)
     return report
 
@@ -83,10 +86,12 @@ def missing_from(silver: Table, bronze: DataFrame) -> DataFrame:
 
     Row ids rise from load to load, so offering recent rows only also skips silver's older files.
     """
-    if silver.is_empty():
+    if (last_stored := silver.highest_id()) is None:
+        return bronze
+    first, last = bronze.agg(F.min("row_id"), F.max("row_id")).first()
+    if first is None or first > last_stored:
         return bronze
-    id_range = bronze.agg(F.min("row_id"), F.max("row_id")).first()
-    stored = silver.read().where(F.col("row_id").between(*id_range))
+    stored = silver.read().where(F.col("row_id").between(first, last))
     return _full_rows(bronze, bronze.join(stored, "row_id", "left_anti"))
 
 
@@ -105,8 +110,13 @@ def extraction_day() -> Column:
 
 
 def extracted_between(first_day: date, last_day: date) -> Column:
-    """Whether the row was extracted on one of those days or between them; never null."""
-    return extraction_day().between(first_day, last_day).eqNullSafe(True)
+    """Whether the row was extracted on one of those days or between them; never null.
+
+    The range is stated on the text as well, which lets a scan skip the files of other days.
+    """
+    first, last = (F.lit(day).cast("string") for day in (first_day, last_day))
+    in_range = extraction_day().between(first_day, last_day).eqNullSafe(True)
+    return F.col("extraction_date").between(first, last) & in_range
 
 
 def backfill_keywords(
@@ -123,9 +133,8 @@ def backfill_keywords(
     """
     silver.recover()
     rules = replace(rules, commodity_keywords=keywords)
-    stored = silver.read_evolved()
     in_range = extracted_between(first_day, last_day)
-    (partitions,) = stored.where(in_range).agg(silver.partition_names()).first()
-    touched = stored.where(silver.in_partitions(partitions))
+    (partitions,) = silver.read().where(in_range).agg(silver.partitions_of_rows()).first()
+    touched = silver.read_evolved(partitions)
     redone = with_impact(with_commodities(touched.where(in_range), rules), rules)
     silver.replace_partitions(touched.where(~in_range).unionByName(redone))

@@ -1,18 +1,20 @@
 """Tables with one current row per article url or wire story.
 
-A key stays in the partition of the month in which it first arrived. News is revised soon after it
-appears, so a load rewrites the recent months and rarely any other.
+A key stays in the partition of the day on which it first arrived. News is revised soon after it
+appears, so a load rewrites the last few days and few others.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.functions.identity import has_url
-from newsflow.functions.times import month_start, utc_date
+from newsflow.functions.times import utc_date
+from newsflow.operators.joins import as_lookup
 from newsflow.operators.sentiment import Scorer, with_sentiment
 from newsflow.sources.schemas import DATE, FLOAT, INSTANT, INT, LONG, TEXT, TEXTS, schema
 from newsflow.sources.table import Table
 from newsflow.sources.wire import KILL, STORY_TEXT, deciding_messages
+from newsflow.workspace import materialize
 
 LATEST_ARTICLES = schema(
     url=TEXT,
@@ -39,7 +41,7 @@ WIRE_STORIES = schema(
 
 def latest_articles_table(spark: SparkSession, path: str) -> Table:
     """The latest version of every url, with when and how often it was fetched."""
-    return Table(spark, path, schema(LATEST_ARTICLES, home_month=DATE), ["home_month"])
+    return Table(spark, path, schema(LATEST_ARTICLES, home_day=DATE), ["home_day"])
 
 
 def upsert_articles(table: Table, bronze: DataFrame, load_id: str) -> None:
@@ -52,8 +54,8 @@ def upsert_articles(table: Table, bronze: DataFrame, load_id: str) -> None:
             "topics": F.array("topic"),
         }
     )
-    changes = _with_home_month(_fold_fetches(fetches, ["url"]), table, "url", F.col("first_seen"))
-    keys = ["url", "home_month"]
+    changes = _with_home_day(_fold_fetches(fetches, ["url"]), table, "url", F.col("first_seen"))
+    keys = ["url", "home_day"]
     table.merge(changes, lambda old, new: _fold_fetches(old.unionByName(new), keys), load_id)
 
 
@@ -71,15 +73,15 @@ def _fold_fetches(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def wire_stories_table(spark: SparkSession, path: str) -> Table:
     """Each wire item's deciding message. Kills stay, so that a late message can't undo them."""
-    stored = schema(WIRE_STORIES, message_type=TEXT, home_month=DATE)
-    return Table(spark, path, stored, ["home_month"])
+    stored = schema(WIRE_STORIES, message_type=TEXT, home_day=DATE)
+    return Table(spark, path, stored, ["home_day"])
 
 
 def apply_wire_messages(table: Table, messages: DataFrame, scorer: Scorer) -> None:
     """Apply a batch of messages. The highest revision wins, so order and repeats don't matter."""
     scored = with_sentiment(deciding_messages(messages), scorer, STORY_TEXT)
     decided = scored.select("*", "story.*").select(*WIRE_STORIES.names, "message_type")
-    changes = _with_home_month(decided, table, "item_id", F.col("sent_at"))
+    changes = _with_home_day(decided, table, "item_id", F.col("sent_at"))
     table.merge(changes, lambda old, new: deciding_messages(old.unionByName(new)))
 
 
@@ -88,8 +90,11 @@ def read_live_stories(table: Table) -> DataFrame:
     return table.read().where(F.col("message_type") != KILL).select(WIRE_STORIES.names)
 
 
-def _with_home_month(changes: DataFrame, table: Table, key: str, arrival: Column) -> DataFrame:
-    """Place known keys where they are stored, reading just the table's key column to find out."""
+def _with_home_day(changes: DataFrame, table: Table, key: str, arrival: Column) -> DataFrame:
+    """Place known keys where they are stored. Only the load's own keys leave the table's scan."""
     table.recover()
-    placed = changes.join(table.read().select(key, "home_month"), key, "left")
-    return placed.withColumn("home_month", F.coalesce("home_month", month_start(utc_date(arrival))))
+    changes = materialize(changes)
+    homes = table.read().select(key, "home_day")
+    known = homes.join(as_lookup(changes.select(key)), key, "left_semi")
+    placed = changes.join(known, key, "left")
+    return placed.withColumn("home_day", F.coalesce("home_day", utc_date(arrival)))

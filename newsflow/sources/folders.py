@@ -1,9 +1,11 @@
 """The few file-system calls that tables need, on whatever storage Spark is set up for."""
 
+import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from functools import cached_property
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -27,10 +29,18 @@ class Folder:
     def _files(self) -> JavaObject:
         return self._location.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The absolute path, with the scheme of the file system on which Spark looks for it."""
+        return self._files.makeQualified(self._location).toString()
+
     def uri(self) -> str:
-        """The full address, with the scheme of the file system on which Spark looks for it."""
+        """The full path, escaped as a URI."""
         return self._files.makeQualified(self._location).toUri().toASCIIString()
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._files.mkdirs(self._location)
+
     def size(self) -> int:
         """The bytes of all files at or below this path."""
         return self._files.getContentSummary(self._location).getLength()
@@ -49,6 +59,29 @@ class Folder:
         """Leave an empty file of that name inside, unless it is there already."""
         self._files.createNewFile(self._location.suffix(f"/{name}"))
 
+    def write_note(self, name: str, value: Any) -> None:
+        """Keep a small value in a hidden JSON file inside, in place of the one before."""
+        with closing(self._files.create(self._location.suffix(f"/_{name}.json"), True)) as file:
+            file.write(f"{json.dumps(value)}\n".encode())
+
+    def read_note(self, name: str) -> Any:
+        """The value of a note; None if there is none, or if writing it was cut short."""
+        if not self.has(f"_{name}.json"):
+            return None
+        with closing(self._files.open(self._location.suffix(f"/_{name}.json"))) as file:
+            written = file.readAllBytes()
+        return json.loads(written) if written.endswith(b"\n") else None
+
+    def partition_paths(
+        self, columns: Sequence[str], partitions: Iterable[Sequence[str]]
+    ) -> list[str]:
+        """Paths for Spark's readers to those of the partitions that have a folder inside."""
+        naming = self._spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        name_of = naming.getPartitionPathString
+        names = {"/".join(map(name_of, columns, values)) for values in partitions}
+        # Readers take paths as patterns. Spark's naming escapes all their characters but this one.
+        return [f"{self.path}/{name.replace('}', r'\}')}" for name in names if self.has(name)]
+
     @contextmanager
     def scratch(self, prefix: str) -> Iterator["Folder"]:
         """A new subfolder `prefix.<random>`, removed after success and kept after a failure."""
@@ -62,7 +95,7 @@ class ScratchFolder(Folder):
 
     def __init__(self, parent: Folder, prefix: str):
         super().__init__(parent._spark, f"{parent.path}/{prefix}.{uuid.uuid4().hex}")
-        self._files.mkdirs(self._location)
+        self.create()
 
     def remove(self) -> None:
         """Delete the folder with all that was written to it."""

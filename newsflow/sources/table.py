@@ -1,101 +1,170 @@
 """Plain partitioned Parquet tables whose writes can be stopped and repeated.
 
-Any Parquet reader can read these folders. Two hidden subfolders make reruns safe: `_loads` has a
-marker for each named load that is done, and `_staged` holds rewritten rows until they are in place.
-A table takes one writer at a time.
+Any Parquet reader can read these folders. Hidden entries make reruns safe: `_loads` has a marker
+for each named load that is done, and `_staged` holds rewritten rows until they are in place. The
+next version of a whole table waits beside it, in `_<table>.next`. A table takes one writer at a
+time.
 """
 
 import secrets
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from newsflow.functions.values import quoted
+from newsflow.functions.text import or_empty
+from newsflow.functions.values import constant, quoted
 from newsflow.operators.joins import join_null_safe
 from newsflow.operators.rows import no_rows
 from newsflow.sources.folders import Folder
 from newsflow.sources.schemas import INSTANT, LONG, TEXT, require_schema, schema
 from newsflow.workspace import materialize_with, observing
 
-_SEALED = "_SEALED"
+_SEALED, _PUBLISHED, _SUMMARY = "_SEALED", "_PUBLISHED", "summary"
 _BINARY_FILES = schema(path=TEXT, modificationTime=INSTANT, length=LONG, content=BinaryType())
 
 Transform = Callable[[DataFrame], DataFrame]
+# The values of the partition columns as text, with null as empty.
+Partition = Sequence[str]
+
+
+class Written(NamedTuple):
+    """How many rows a write stored, in which partitions, and the highest of their ids."""
+
+    rows: int
+    partitions: list[Partition]
+    highest_id: int | None = None
 
 
 class Table:
-    """A Parquet folder with a declared schema. A table that was never written reads as empty."""
+    """A Parquet folder with a declared schema. A table that was never written reads as empty.
+
+    A table with an `id_column` notes its highest id and its added columns at each append, so that
+    a load needn't open older files to learn them. From then on, append only through this class.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, declared: StructType, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        declared: StructType,
+        partition_by: Sequence[str] = (),
+        id_column: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.declared = declared
         self.partition_by = list(partition_by)
-        self._folder = Folder(spark, path)
-        self._loads = self._folder / "_loads"
-        self._staging = self._folder / "_staged"
-
-    def read(self, extra: Iterable[StructField] = ()) -> DataFrame:
+        self.id_column = id_column
+        self.folder = Folder(spark, path)
+        self._loads = self.folder / "_loads"
+        self._staging = self.folder / "_staged"
+        parent, slash, name = self.folder.path.rpartition("/")
+        self._next = Folder(spark, f"{parent}{slash}_{name}.next")
+
+    def read(
+        self, extra: Iterable[StructField] = (), partitions: list[Partition] | None = None
+    ) -> DataFrame:
         """The declared columns, and the `extra` ones, which are null in files that lack them.
 
-        Partitions whose replacement was interrupted are read from their staged copy.
+        With `partitions`, no others are even listed. Whatever was being replaced when a job
+        stopped is read from its staged copy.
         """
         columns = StructType([*self.declared, *extra])
-        rows = self._scan("parquet", columns)
+        rows = scanned = self._scan("parquet", columns, partitions)
+        for version in self._unpublished_versions():
+            rows = self.spark.read.schema(columns).parquet(version.path)
         for _, staged in self._interrupted():
             newer = self.spark.read.schema(columns).parquet(staged.path)
-            replaced = self.in_partitions(newer.agg(self.partition_names()).first()[0])
+            replaced = self.in_partitions(newer.agg(self.partitions_of_rows()).first()[0])
             rows = rows.where(~replaced).unionByName(newer)
-        return rows
-
-    def read_evolved(self) -> DataFrame:
-        """Every column that any load has stored. Finding them reads all file footers."""
+        if rows is scanned or partitions is None:
+            return rows
+        return rows.where(self.in_partitions(partitions))
+
+    def read_evolved(self, partitions: list[Partition] | None = None) -> DataFrame:
+        """Every column that any load has stored."""
+        return self.read(self.added_columns(), partitions)
+
+    def added_columns(self) -> list[StructField]:
+        """The columns beyond the declared ones. Without a note of them, all footers are read."""
+        if summary := self.folder.read_note(_SUMMARY):
+            return StructType.fromJson(summary["added_columns"]).fields
         if self.is_empty():
-            return self.read()
-        stored = self.spark.read.parquet(self.path, mergeSchema=True).schema
-        return self.read(field for field in stored if field.name not in self.declared.names)
+            return []
+        stored = self.spark.read.parquet(self.path, mergeSchema=True, recursiveFileLookup=True)
+        return [field for field in stored.schema if field.name not in self.declared.names]
+
+    def highest_id(self) -> int | None:
+        """The greatest value of the `id_column`. Without a note of it, the column is scanned."""
+        if summary := self.folder.read_note(_SUMMARY):
+            return summary["highest_id"]
+        return None if self.is_empty() else self.read().agg(F.max(self.id_column)).first()[0]
 
     def is_empty(self) -> bool:
         """Whether no data file has been written yet."""
-        return all(name.startswith(("_", ".")) for name in self._folder.names())
+        return all(name.startswith(("_", ".")) for name in self.folder.names())
 
-    def files(self) -> DataFrame:
+    def files(self, partitions: list[Partition] | None = None) -> DataFrame:
         """The `path`, `length` and partition of each data file, from the listing alone."""
         partition = StructType([self.declared[name] for name in self.partition_by])
-        listed = self._scan("binaryFile", schema(_BINARY_FILES, partition))
+        listed = self._scan("binaryFile", schema(_BINARY_FILES, partition), partitions)
         return listed.select("path", "length", *self.partition_by)
 
-    def partition_names(self) -> Column:
-        """An aggregate that names the partitions in which rows fall, for `in_partitions`."""
-        return F.collect_set(self._partition_name())
+    def partitions_of_rows(self) -> Column:
+        """An aggregate that lists the partitions in which rows fall."""
+        return F.collect_set(self._partition())
 
-    def in_partitions(self, names: list[str]) -> Column:
-        """A filter that prunes the table to the named partitions."""
-        return self._partition_name().isin(names)
+    def in_partitions(self, partitions: list[Partition]) -> Column:
+        """A filter that prunes the table to these partitions."""
+        return F.array_contains(constant(partitions, "array<array<string>>"), self._partition())
 
     def has_load(self, load_id: str) -> bool:
         """Whether the load of that name has been applied in full."""
         return self._loads.has(f"{_file_name(load_id)}.done")
 
     def overwrite(self, rows: DataFrame) -> int:
-        """Replace the whole table, and return the number of rows written."""
-        return self._write(self._clustered(rows), "overwrite", partitionOverwriteMode="static")
+        """Replace the whole table, and return the number of rows written.
+
+        The old rows stay until the new ones are staged in full, so a failure loses neither.
+        """
+        self.recover()
+        if self.is_empty():
+            return self._write_whole(rows)
+        require_schema(rows, self.declared)
+        with self._next.scratch("rows") as version:
+            rows.write.mode("append").parquet(version.path)
+            version.mark(_SEALED)
+            return self._publish_version(version)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add the rows, new columns included, and return their number."""
+    def append(self, rows: DataFrame) -> Written:
+        """Add the rows, new columns included.
+
+        One input task's rows for one partition go to one file, so a stop never parts them.
+        """
         self.recover()
         # Under the usual attempt number, the commit would adopt files that a killed job left.
         attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))}
-        return self._write(self._clustered(rows), "append", **attempt)
+        options = {"maxRecordsPerFile": "0", **attempt}
+        if not self.id_column:
+            return self._write(self._clustered(rows), "append", **options)
+
+        fields = {field.name: field.dataType for field in (*self.added_columns(), *rows.schema)}
+        added = {name: kind for name, kind in fields.items() if name not in self.declared.names}
+        highest_before = self.highest_id()
+        self.folder.write_note(_SUMMARY, None)
+        written = self._write(self._clustered(rows), "append", **options)
+        highest_id = max({highest_before, written.highest_id} - {None}, default=None)
+        summary = {"added_columns": schema(**added).jsonValue(), "highest_id": highest_id}
+        self.folder.write_note(_SUMMARY, summary)
+        return written
 
     def append_once(self, rows: DataFrame, keys: Sequence[str], load_id: str) -> int:
-        """Append a named load exactly once, however often it is offered.
+        """Append a named load exactly once, however often it is offered; count the rows added.
 
         Only a load that was begun before has to be compared with the stored keys.
         """
@@ -108,7 +177,7 @@ class Table:
         self._loads.mark(f"{name}.begun")
         written = self.append(rows)
         self._loads.mark(f"{name}.done")
-        return written
+        return written.rows
 
     def merge(
         self,
@@ -124,9 +193,9 @@ class Table:
         self.recover()
         if load_id is not None and self.has_load(load_id):
             return
-        changes, found = materialize_with(changes, partitions=self.partition_names())
+        changes, found = materialize_with(changes, partitions=self.partitions_of_rows())
         if found["partitions"]:
-            touched = self.read().where(self.in_partitions(found["partitions"]))
+            touched = self.read(partitions=found["partitions"])
             self.replace_partitions(combine(touched, changes), load_id)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -165,6 +234,8 @@ class Table:
 
     def recover(self) -> None:
         """Complete a replacement that was stopped. Jobs that read before they write start here."""
+        for version in self._unpublished_versions():
+            self._publish_version(version)
         for name, staged in self._interrupted():
             self._publish(self._clustered(self.spark.read.parquet(staged.path)), name)
 
@@ -176,28 +247,52 @@ class Table:
                 found.append((name, self._staging / entry))
         return found
 
+    def _unpublished_versions(self) -> list[Folder]:
+        versions = (self._next / entry for entry in self._next.names())
+        return [one for one in versions if one.has(_SEALED) and not one.has(_PUBLISHED)]
+
     def _publish(self, rows: DataFrame, name: str) -> None:
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         self._loads.mark(f"{name}.done")
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
+    def _publish_version(self, version: Folder) -> int:
+        count = self._write_whole(self.spark.read.parquet(version.path))
+        version.mark(_PUBLISHED)
+        return count
+
+    def _write_whole(self, rows: DataFrame) -> int:
+        return self._write(self._clustered(rows), "overwrite", partitionOverwriteMode="static").rows
+
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> Written:
         require_schema(rows, self.declared)
-        counted, written = observing(rows, rows=F.count("*"))
+        ids = {"highest_id": F.max(self.id_column)} if self.id_column else {}
+        counted, written = observing(
+            rows, rows=F.count("*"), partitions=self.partitions_of_rows(), **ids
+        )
         writer = counted.write.mode(mode).options(**options).partitionBy(self.partition_by)
         writer.parquet(self.path)
-        return written.get["rows"]
+        return Written(**written.get)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few, large files: Spark merges small partitions into one task and splits hot ones."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def _partition_name(self) -> Column:
-        return F.to_json(F.struct(*self.partition_by))
+    def _partition(self) -> Column:
+        values = (or_empty(F.col(name).cast("string")) for name in self.partition_by)
+        return F.array(*values).cast("array<string>")
 
-    def _scan(self, file_format: str, columns: StructType) -> DataFrame:
+    def _scan(
+        self, file_format: str, columns: StructType, partitions: list[Partition] | None
+    ) -> DataFrame:
         if self.is_empty():
+            paths = []
+        elif partitions is None or not self.partition_by:
+            paths = [self.path]
+        else:
+            paths = self.folder.partition_paths(self.partition_by, partitions)
+        if not paths:
             return no_rows(self.spark, columns)
-        rows = self.spark.read.schema(columns).format(file_format).load(self.path)
+        rows = self.spark.read.load(paths, file_format, columns, basePath=self.path)
         # Folder names store empty text as null, and text partition columns are never null here.
         return rows.fillna("", self.partition_by).selectExpr(*map(quoted, columns.names))
 

@@ -32,7 +32,7 @@ def subject_tags() -> Column:
 
 
 def wire_articles(messages: DataFrame) -> DataFrame:
-    """Live stories as `item_id` and the article columns, once per tag as polled articles are."""
+    """Live stories as `item_id`, `revision` and the article columns, once for each tag."""
     title, description, content = map(F.col, STORY_TEXT)
     bylines = F.array_compact("bylines")
     millis = F.col("published_ms")
@@ -50,4 +50,4 @@ def wire_articles(messages: DataFrame) -> DataFrame:
         }
     )
     tagged = mapped.withColumn("topic", F.explode_outer(F.array_remove(subject_tags(), "")))
-    return tagged.fillna({"topic": UNTAGGED}).select("item_id", *ARTICLE.names)
+    return tagged.fillna({"topic": UNTAGGED}).select("item_id", "revision", *ARTICLE.names)

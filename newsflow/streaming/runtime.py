@@ -1,6 +1,7 @@
 """File sources, triggers and sinks that the streaming jobs share."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -8,7 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from newsflow.sources.schemas import BRONZE, BRONZE_PARTITIONS, RESPONSES, TICKS
+from newsflow.functions.values import quoted
+from newsflow.session import RECOMMENDED_SETTINGS, STATE_STORE_SETTING
+from newsflow.sources.schemas import (
+    BRONZE,
+    BRONZE_PARTITIONS,
+    RESPONSES,
+    SILVER,
+    TICKS,
+    WIRE_MESSAGES,
+)
+from newsflow.sources.table import Table
 
 
 def response_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -18,14 +29,33 @@ def response_stream(spark: SparkSession, folder: str, **options: str) -> DataFra
 
 
 def bronze_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The rows of a bronze table, partitioned or not, as they are appended."""
+    """The rows of a bronze table, partitioned or not, as they are appended.
+
+    The stream has every column that the table has now. Restart it before a load adds more.
+    """
+    return _appended_rows(Table(spark, folder, BRONZE, BRONZE_PARTITIONS), options)
+
+
+def silver_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """The rows of a `layers.live_silver_table` as they are appended."""
+    return _appended_rows(Table(spark, folder, SILVER), options)
+
+
+def _appended_rows(table: Table, options: Mapping[str, str]) -> DataFrame:
     # Spark moves partition columns to the end, and matches a batch's columns by position. Declared
     # anywhere else, they would be mixed up if the table had no partition yet at the start.
-    in_files = [name for name in BRONZE.names if name not in BRONZE_PARTITIONS]
-    as_stored = StructType([BRONZE[name] for name in (*in_files, *BRONZE_PARTITIONS)])
-    rows = spark.readStream.schema(as_stored).options(**options).parquet(folder)
+    columns = StructType([*table.declared, *table.added_columns()])
+    in_files = [name for name in columns.names if name not in table.partition_by]
+    as_stored = StructType([columns[name] for name in (*in_files, *table.partition_by)])
+    table.folder.create()
+    rows = table.spark.readStream.schema(as_stored).options(**options).parquet(table.path)
     # Folder names store an empty topic as null.
-    return rows.fillna({"topic": ""}).select(BRONZE.names)
+    return rows.fillna({"topic": ""}).select(*map(quoted, columns.names))
+
+
+def wire_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """Parquet files of wire messages as they appear."""
+    return spark.readStream.schema(WIRE_MESSAGES).options(**options).parquet(folder)
 
 
 def tick_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -48,6 +78,19 @@ def thin_out(stream: DataFrame, keys: Sequence[str], first_by: str | None = None
     return stream.mapInArrow(one_per_key, stream.schema)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, unless the session names a store."""
+    is_unset = spark.conf.get(STATE_STORE_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(STATE_STORE_SETTING, RECOMMENDED_SETTINGS[STATE_STORE_SETTING])
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(STATE_STORE_SETTING)
+
+
 @dataclass(frozen=True)
 class Schedule:
     """Where a job keeps its progress and state, and when it runs.

@@ -10,8 +10,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from newsflow.inputs import INPUT_TABLES
-
 _RUN_STAMPS = {
     "ingestion_timestamp",
     "ingestion_date",
@@ -38,10 +36,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """What DuckDB makes of the statement, with the folder's tables as views."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.sql(sql).to_arrow_table()
 
 

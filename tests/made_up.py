@@ -1,7 +1,7 @@
 """Builders for small tables. All articles, feeds and prices here are made up for the tests."""
 
 import json
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,11 @@ def at(hours: float) -> datetime:
     return MONDAY + timedelta(hours=hours)
 
 
+def day(number: int) -> date:
+    """The date so many days after that Monday."""
+    return at(24 * number).date()
+
+
 def frame(spark: SparkSession, columns: StructType | str, rows: list) -> DataFrame:
     """A DataFrame of tuples, or of dictionaries in which missing columns are null."""
     columns = StructType.fromDDL(columns) if isinstance(columns, str) else columns
@@ -57,6 +62,27 @@ def bronze(spark: SparkSession, *articles: dict) -> DataFrame:
     return frame(spark, schemas.BRONZE, list(articles))
 
 
+def news(row_id: int, hour: float, polarity: float, *tickers: str, **values) -> dict:
+    """A silver row with that tone and those tickers, published and loaded at that hour."""
+    label = "positive" if polarity > 0.1 else "negative" if polarity < -0.1 else "neutral"
+    return article(row_id, f"title {row_id}", hour) | {
+        "clean_title": f"title {row_id}",
+        "sentiment_polarity": polarity,
+        "sentiment_subjectivity": 0.5,
+        "sentiment_label": label,
+        "mentioned_commodities": [],
+        "mentioned_tickers": list(tickers),
+        "impact_score": 1.0,
+        "publish_timestamp": at(hour),
+        "publish_date": at(hour).date(),
+        **values,
+    }
+
+
+def silver(spark: SparkSession, *rows: dict) -> DataFrame:
+    return frame(spark, schemas.SILVER, list(rows))
+
+
 def response(response_id: int, *articles: object, hour: float = 0, **values) -> dict:
     """A successful API response that lists these articles."""
     return {

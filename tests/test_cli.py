@@ -1,8 +1,9 @@
 """The command line, on made-up responses."""
 
+import pytest
+
 from newsflow.catalog import all_queries
 from newsflow.cli import main
-from newsflow.plans.full_load import Warehouse
 from newsflow.sources.landing import land_responses, read_responses
 from newsflow.sources.polling import DEFAULT_TOPICS
 from newsflow.sql import PACKAGE_FOLDER, statement
@@ -37,16 +38,36 @@ def test_batch_and_streaming_commands_take_turns_on_one_warehouse(spark, tmp_pat
 
     def run(command, *folders):
         own = [f"--checkpoint={path(command)}"] if command.startswith("stream") else []
-        main([command, *own, *(f"--{name}={path(name)}" for name in ("warehouse", *folders))])
+        own += ["--keep-text=section"] if "landing" in folders else []
+        paths = [f"--{name}={path(name)}" for name in folders]
+        main([*command.split(), "--schema=desk", *own, *paths])
+
+    def land(number, title, section):
+        answer = response(number, {"title": title, "section": section})
+        land_responses(responses(spark, answer), path("landing"))
 
     lexicon(spark).write.parquet(path("lexicon"))
-    land_responses(responses(spark, response(1, {"title": "bad gold"})), path("landing"))
-    run("load", "landing", "lexicon")
-    land_responses(responses(spark, response(2, {"title": "flat gold"})), path("landing"))
+    land(1, "bad gold", "by load")
+    run("load", "landing", "warehouse", "lexicon")
+    land(2, "flat gold", "by stream")
     run("stream-bronze", "landing")
     run("stream-silver", "lexicon")
+    land(3, "calm", "by batch")
+    run("stream-bronze", "landing")
+    run("silver", "lexicon")
     run("compact")
     run("refresh-gold")
 
-    Warehouse(spark, path("warehouse")).create_views()
-    assert_rows(spark.sql("SELECT * FROM gold_commodity_analysis"), [("gold", None, 2, -0.25, 1.5)])
+    assert_rows(spark.table("desk.gold_commodity_analysis"), [("gold", None, 2, -0.25, 1.5)])
+    sections = spark.sql("SELECT section FROM desk.silver")
+    assert_rows(sections, [("by load",), ("by stream",), ("by batch",)])
+    # The data folder holds neither articles nor a lexicon.
+    run("query dash_avg_sentiment", "data", "output")
+    totals = spark.read.parquet(path("output")).where("is_total")
+    assert_rows(totals.select("article_count", "avg_sentiment"), [(3, -0.5 / 3)])
+
+
+def test_a_load_needs_a_lexicon(capsys):
+    with pytest.raises(SystemExit):
+        main(["load", "--landing=landing", "--warehouse=warehouse"])
+    assert "required: --lexicon" in capsys.readouterr().err

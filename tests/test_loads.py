@@ -4,20 +4,20 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from newsflow.functions.mentions import EXTENDED_COMMODITY_KEYWORDS
 from newsflow.operators.enrich import enrich
-from newsflow.plans import daily_merge, full_load, gold, silver, upserts, validation
+from newsflow.plans import daily_merge, full_load, gold, queries, silver, upserts, validation
 from newsflow.plans.bronze import BronzeLoader, BronzeReport
 from newsflow.plans.compaction import partition_sizes
-from newsflow.plans.queries import article_revision_history
 from newsflow.sources.landing import land_responses
 from newsflow.sources.schemas import BRONZE, WIRE_MESSAGES
 from newsflow.sources.table import Table
 from newsflow.sql import statement
-from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.made_up import article, at, bronze, frame, message, response, responses
+from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
+from tests.made_up import article, at, bronze, day, frame, message, response, responses
 from tests.stops import stopped_at
 
 GOOD = {"title": "good gold", "publishedAt": "2024-03-04"}
@@ -39,7 +39,7 @@ def test_bronze_load_reports_its_counts_and_can_be_repeated(spark, warehouse):
     assert_rows(stamps, [(None, at(24.5), date(2024, 3, 5))] * 3)
 
     again = BronzeLoader(warehouse.bronze).load(responses(spark, *landed, response(4, GOOD)))
-    assert again.articles_by_topic == {"gold": 1}
+    assert again == BronzeReport(outcomes | {"usable": 1}, {"gold": 1}, 1)
     assert len(set(rows_of(warehouse.bronze.read().select("row_id")))) == 4
 
 
@@ -62,6 +62,16 @@ def test_silver_load_adds_missing_rows_and_new_columns_then_compacts(spark, ware
     assert set(rows_of(partition_sizes(warehouse.silver).select("files"))) == {(1,)}
 
 
+def test_a_silver_load_opens_no_file_of_an_untouched_partition(spark, warehouse, scorer):
+    for row in (article(1, topic="oil"), article(2, topic="oil"), article(3)):
+        warehouse.silver.append(silver.to_silver(bronze(spark, row), scorer))
+    for file in Path(warehouse.silver.path).glob("*/topic=oil/*/*.parquet"):
+        file.write_text("made-up damage, so that opening the file fails")
+    silver.load_silver(bronze(spark, article(4)), warehouse.silver, scorer)
+    files = partition_sizes(warehouse.silver).select("topic", "files")
+    assert_rows(files, [("gold", 1), ("oil", 2)])
+
+
 def test_deduplicating_load_keeps_the_first_fetch_that_it_was_offered(spark, warehouse, scorer):
     fetches = [article(n, "good", 9 - n, url=None, published_at=None) for n in (1, 2, 3)]
     other = article(4, "good", url="", published_at=None)
@@ -85,6 +95,28 @@ def test_a_stopped_backfill_can_be_run_again(spark, warehouse, scorer):
         warehouse.silver.read().select("row_id", "mentioned_commodities", "impact_score"),
         [(0, [], 0.7), (1, ["platinum"], 1.0), (2, [], 0.7), (3, [], 0.7)],
     )
+    plan = plan_of(warehouse.silver.read().where(silver.extracted_between(day(1), day(2))))
+    assert "GreaterThanOrEqual(extraction_date,2024-03-05)" in plan
+    assert "LessThanOrEqual(extraction_date,2024-03-06)" in plan
+
+
+def test_gold_tables_come_in_their_stated_order(spark, awkward_dir):
+    daily = rows_of(queries.gold_daily_sentiment(spark, awkward_dir))
+    days = [(published or date.min, topic) for published, topic, *_ in daily]
+    assert days == sorted(days) and days[0][0] == date.min < days[-1][0]
+    mentions = queries.gold_commodity_analysis(spark, awkward_dir).toPandas().mention_count
+    assert mentions.is_monotonic_decreasing and mentions.nunique() > 1
+
+
+def test_a_failed_refresh_leaves_the_previous_gold_rows(spark, warehouse, scorer, monkeypatch):
+    silver.load_silver(bronze(spark, article(1, "good gold")), warehouse.silver, scorer)
+    gold.refresh_gold(warehouse.silver, warehouse.gold)
+    table = warehouse.gold["gold_commodity_analysis"]
+    before, failing = rows_of(table.read()), table.read().where("raise_error('made up') IS NULL")
+    monkeypatch.setattr(gold, "commodity_analysis", lambda _: failing)
+    with pytest.raises(PySparkException, match="made up"):
+        gold.refresh_gold(warehouse.silver, warehouse.gold)
+    assert rows_of(spark.read.parquet(table.path)) == rows_of(table.read()) == before != []
 
 
 def test_repeats_use_up_places_in_the_high_impact_list(spark, scorer):
@@ -109,13 +141,29 @@ def test_full_load_stopped_after_any_stage_loads_nothing_twice(spark, warehouse,
     land_responses(responses(spark, response(3, GOOD, hour=48)), landing)
     report = full_load.run_full_load(landing, warehouse, scorer, since=date(2024, 3, 5))
     assert report.silver == silver.SilverReport(1, 1)
-    days = warehouse.gold("gold_daily_sentiment").read()
+    days = warehouse.gold["gold_daily_sentiment"].read()
     assert_rows(
         days.select("publish_date", "article_count", "positive_count"),
         [(date(2024, 3, 4), 3, 3), (None, 1, 0)],
     )
 
 
+def test_a_response_fetched_before_the_first_day_and_landed_on_it_reaches_gold(
+    spark, warehouse, scorer, tmp_path
+):
+    landing = str(tmp_path / "landing")
+    land_responses(responses(spark, response(1, GOOD)), landing)
+    full_load.run_full_load(landing, warehouse, scorer, since=day(1))
+    land_responses(responses(spark, response(2, GOOD, hour=47.99)), landing)
+    with stopped_at(full_load, "load_silver"):
+        full_load.run_full_load(landing, warehouse, scorer, since=day(2))
+    report = full_load.run_full_load(landing, warehouse, scorer, since=day(3))
+
+    assert not any(report.bronze.responses_by_outcome.values())
+    assert report.silver == silver.SilverReport(1, 1)
+    assert_rows(warehouse.gold["gold_daily_sentiment"].read().select("article_count"), [(2,)])
+
+
 def test_merged_loads_equal_a_rebuild(spark, scorer, tmp_path):
     first = [article(1, "good"), article(2, "bad", published_at=None), article(3, "bad", 30)]
     second = [article(4, "bad"), article(5, "good", published_at=None), article(6, "good", 900)]
@@ -137,14 +185,31 @@ def test_article_upserts_may_come_late_and_twice(spark, tmp_path):
     table = upserts.latest_articles_table(spark, str(tmp_path))
     for name in ("april", "march", "april"):
         upserts.upsert_articles(table, bronze(spark, *loads[name]), name)
-    stored = table.read().drop("content", "published_at", "home_month")
+    stored = table.read().drop("content", "published_at", "home_day")
     assert_rows(stored, [("u", 2, None, at(0), at(900), 3, ["gold", "oil"])])
 
 
+def test_an_upsert_rewrites_only_the_days_on_which_its_keys_first_came(spark, scorer, tmp_path):
+    urls = upserts.latest_articles_table(spark, str(tmp_path / "urls"))
+    stories = upserts.wire_stories_table(spark, str(tmp_path / "stories"))
+
+    def load(revision, *arrivals):
+        fetches = [article(key, "a", 24 * number) for key, number in arrivals]
+        messages = [message(key, revision, "a", 24 * number) for key, number in arrivals]
+        upserts.upsert_articles(urls, bronze(spark, *fetches), str(revision))
+        upserts.apply_wire_messages(stories, frame(spark, WIRE_MESSAGES, messages), scorer)
+        return set(tmp_path.glob("*/*/*.parquet"))
+
+    before = load(1, *((n, n) for n in range(10)))
+    written = load(2, (3, 12), (50, 12)) - before
+    assert {file.parent.name for file in written} == {f"home_day={day(n)}" for n in (3, 12)}
+    assert spark.read.parquet(*map(str, written)).count() == 4
+
+
 def test_versions_are_numbered_across_the_tasks_that_share_a_hot_url(spark, awkward_dir, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", "23")
-    history = article_revision_history(spark, awkward_dir)
+    history = queries.article_revision_history(spark, awkward_dir)
     assert_matches_sql(history, statement("article_revision_history"), awkward_dir)
 
 

@@ -4,18 +4,22 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from newsflow.plans import compaction
 from newsflow.plans.queries import compact_silver
+from newsflow.sources.named_table import NamedTable
 from newsflow.sources.schemas import LONG, TEXT, schema
 from newsflow.sources.table import Table
 from newsflow.sql import statement
+from newsflow.workspace import Steps
 from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.made_up import frame
 from tests.stops import stopped_at
 
 COUNTS = schema(key=LONG, amount=LONG, part=TEXT)
+AWKWARD_PARTS = ["", "007", "a/b=c%20", "A", "a", " *?", "${a,b}", "it's [\\]"]
 
 
 @pytest.fixture
@@ -38,14 +42,14 @@ def added_up(stored, new):
 
 def test_a_table_without_rows_reads_as_empty(table, rows):
     assert table.read().dtypes == table.read_evolved().dtypes == rows().dtypes
-    assert table.append(rows()) == 0
+    assert table.append(rows()).rows == 0
     assert table.read_evolved().isEmpty()
     assert compaction.compact(table) == compaction.CompactionReport(0, 0)
 
 
 def test_any_text_survives_as_a_partition_value(table, rows):
-    values = [(n, None, part) for n, part in enumerate(["", "007", "a/b=c%20", "A", "a", " *?"])]
-    assert table.append(rows(*values)) == len(values)
+    values = [(n, None, part) for n, part in enumerate(AWKWARD_PARTS)]
+    assert table.append(rows(*values)).rows == len(values)
     table.upsert(rows(*values), ["key"])
     assert_rows(table.read(), values)
 
@@ -69,6 +73,72 @@ def test_overwriting_leaves_no_stale_partition(table, rows):
     assert_rows(table.read(), [(2, 2, "b")])
 
 
+def test_an_overwrite_stopped_while_publishing_loses_nothing(spark, table, rows):
+    table.overwrite(rows((1, 1, "a")))
+    with stopped_at(Table, "_write"):
+        table.overwrite(table.read().withColumn("part", F.lit("b")))
+    shutil.rmtree(table.path)
+    assert_rows(table.read(), [(1, 1, "b")])
+    table.recover()
+    assert_rows(spark.read.parquet(table.path), [(1, 1, "b")])
+    table.overwrite(rows())
+    assert table.read().isEmpty()
+
+
+def test_the_highest_id_and_new_columns_are_known_even_after_a_stop(spark, table, rows):
+    numbered = Table(spark, table.path, COUNTS, ["part"], id_column="key")
+    assert numbered.highest_id() is None
+    numbered.append(rows((5, 1, "a")))
+    with stopped_at(Table, "_write", after=True):
+        numbered.append(rows((9, 1, "b")).withColumn("note", F.lit("new")))
+    assert numbered.highest_id() == 9
+    numbered.append(rows((7, 1, "c")))
+
+    for file in data_files(table):
+        file.write_text("made-up damage, so that opening the file fails")
+    assert (numbered.highest_id(), numbered.read_evolved().columns[-1]) == (9, "note")
+
+
+def test_sql_sees_every_write_to_a_named_table(spark, table, rows):
+    values = [(n, None, part) for n, part in enumerate(AWKWARD_PARTS)]
+    table.append(rows(values[1]))
+    named = NamedTable(table, "counts_by_name")
+    named.append(rows(values[0], *values[3:]))
+    assert spark.sql("SELECT * FROM counts_by_name").count() == len(values) - 1
+    with stopped_at(NamedTable, "_announce"):
+        named.append(rows(values[2]).withColumn("note", F.lit("new")))
+    named.recover()
+    assert_rows(
+        spark.sql("SELECT key, part, note FROM counts_by_name"),
+        [(n, part or None, "new" if n == 2 else None) for n, _, part in values],
+    )
+
+
+def test_a_named_table_stays_readable_through_failed_overwrites(spark, table, rows):
+    named = NamedTable(Table(spark, table.path, COUNTS), "replaced_by_name")
+    assert spark.table(named.name).isEmpty()
+    named.overwrite(rows((1, 1, "a")))
+    with pytest.raises(PySparkException, match="made-up failure"):
+        named.overwrite(named.read().where("raise_error('made-up failure') IS NULL"))
+    assert_rows(spark.table(named.name), [(1, 1, "a")])
+
+    with stopped_at(NamedTable, "_write"):
+        named.overwrite(rows((2, 2, "b")))
+    shutil.rmtree(table.path)
+    assert_rows(spark.table(named.name), [(2, 2, "b")])
+    named.overwrite(rows((3, 3, "c")))
+    assert_rows(spark.table(named.name), [(3, 3, "c")])
+
+
+def test_a_job_frees_the_steps_that_it_no_longer_needs(rows):
+    steps = Steps()
+    first, totals = steps.save(rows((1, 4, "a")), amount=F.sum("amount"))
+    files = [Path(uri.removeprefix("file://")) for uri in first.inputFiles()]
+    assert totals == {"amount": 4} and all(map(Path.exists, files))
+    assert_rows(steps.finish(first.select("key")), [(1,)])
+    assert not any(map(Path.exists, files))
+
+
 def test_a_named_append_is_completed_but_never_repeated(table, rows):
     load = [(1, 1, "a"), (2, 2, "b")]
     with stopped_at(Table, "append", after=True):
@@ -85,7 +155,7 @@ def test_a_merge_touches_only_its_partitions_and_counts_once(table, rows):
         table.merge(rows((1, 10, "a"), (3, 3, "c")), added_up, "load")
     assert_rows(table.read(), [(1, 11, "a"), (2, 2, "b"), (3, 3, "c")])
     assert data_files(table, "b") == untouched
-    assert "PartitionFilters" in plan_of(table.read().where(table.in_partitions(["a"])))
+    assert "PartitionFilters" in plan_of(table.read().where(table.in_partitions([["a"]])))
 
 
 def test_a_merge_into_a_table_without_partitions_is_refused(spark, table, rows):
@@ -137,6 +207,15 @@ def test_a_large_partition_is_compacted_into_several_files(spark, table):
     assert compaction.have_same_rows(table.read(), many)
 
 
+def test_four_files_of_18_megabytes_become_one_at_the_default_target(spark, table):
+    noise = "sha2(string(id), 512) noise"
+    many = spark.range(0, 600_000, 1, 4).selectExpr("id key", "id amount", "'a' part", noise)
+    many.write.partitionBy("part").parquet(table.path)
+    assert [path.stat().st_size > 18 * 1024**2 for path in data_files(table)] == [True] * 4
+    compaction.compact(table)
+    assert len(data_files(table)) == 1
+
+
 @pytest.mark.parametrize("after", [False, True])
 def test_a_stopped_compaction_loses_and_doubles_nothing(crowded, after):
     before = rows_of(crowded.read_evolved())
