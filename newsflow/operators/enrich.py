@@ -1,7 +1,7 @@
 """Enrichment: everything that silver knows about an article beyond what was fetched.
 
-Each value depends on its own article only, so enrichment is one projection without a shuffle. It
-runs unchanged on batches and streams, and Spark skips whatever a later step doesn't read.
+Each value depends on its own article only, so enrichment is one projection without a shuffle, and
+Spark skips whatever a later step doesn't read. Streams are enriched one micro-batch at a time.
 
 Building the expressions takes thousands of calls into the JVM. They hold no data, so they are
 built once per set of rules instead of once per load or micro-batch.

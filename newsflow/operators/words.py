@@ -14,8 +14,9 @@ class WordTable:
     """A table with one row per `word`, whose other columns are the word's entry.
 
     A table of at most `max_inline_words` rows travels with the tasks as a constant. Looking up is
-    then a plain projection: articles are never shuffled, unused scores are pruned from the plan,
-    and the same code runs on streams. A longer table is joined instead.
+    then a plain projection: articles are never shuffled, and unused scores are pruned from the
+    plan. A longer table is joined instead, with the same result. Either way it works on batches;
+    a stream is looked up one micro-batch at a time.
     """
 
     def __init__(self, table: DataFrame, max_inline_words: int = MAX_INLINE_WORDS):
@@ -26,10 +27,10 @@ class WordTable:
 
     def look_up(self, rows: DataFrame, tokens: str, into: str) -> DataFrame:
         """Set column `into` to the entries of the known words in column `tokens`, in any order."""
+        if rows.isStreaming:
+            raise ValueError("score a stream batch by batch, as streaming.layers.start_silver does")
         if self._inline_rows is not None:
             return rows.withColumn(into, self._inline_entries(tokens))
-        if rows.isStreaming:
-            raise ValueError("a word table this long must be joined: score inside foreachBatch")
         return self._join_entries(rows, tokens, into)
 
     def _inline_entries(self, tokens: str) -> Column:

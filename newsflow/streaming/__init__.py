@@ -1,6 +1,7 @@
 """Structured Streaming jobs.
 
 Each `start_*` function takes streaming DataFrames and a `Schedule` and returns the running query.
-`operators.enrich.enrich` turns a bronze stream into the silver stream that most of them read. No
-result depends on where batches begin or on restarts.
+Articles are scored once: `layers.start_silver` appends them to a `layers.live_silver_table`, and
+most other jobs follow that through `runtime.silver_stream`. No result depends on where batches
+begin, on restarts or on the size of the lexicon.
 """

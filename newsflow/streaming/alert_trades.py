@@ -6,23 +6,15 @@ go to tables instead, and every batch measures again just the alerts that it can
 """
 
 from collections.abc import Iterable
-from datetime import timedelta
+from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsflow.functions.scores import ALERT_THRESHOLD
-from newsflow.functions.times import (
-    DAY,
-    HOUR,
-    MICROSECOND,
-    period_number,
-    shifted,
-    utc_date,
-    week_start,
-)
-from newsflow.functions.values import ColumnOrName, constant
+from newsflow.functions.times import DAY, HOUR, MICROSECOND, period_number, shifted, utc_date
 from newsflow.markets.bars import benchmark_ticks, benchmarks, priced_ticks
 from newsflow.operators.joins import as_lookup
 from newsflow.operators.timeline import running_at
@@ -34,6 +26,7 @@ from newsflow.workspace import materialize, materialize_with
 
 ALERT = schema(row_id=LONG, symbol=TEXT, alerted_at=INSTANT)
 MATCHED_ALERTS = schema(ALERT, tick_count=LONG, volume=LONG, low_price=DOUBLE, high_price=DOUBLE)
+_EPOCH = date(1970, 1, 1)
 _MEASURES = {"tick_count": F.sum, "volume": F.sum, "low_price": F.min, "high_price": F.max}
 
 
@@ -42,7 +35,7 @@ class AlertTrades:
 
     def __init__(self, spark: SparkSession, folder: str, horizon: timedelta = 6 * HOUR):
         self.matches, self.trades = (
-            Table(spark, f"{folder}/{name}", schema(columns, week=DATE), ["week"])
+            Table(spark, f"{folder}/{name}", schema(columns, day=DATE), ["day"])
             for name, columns in (("matches", MATCHED_ALERTS), ("trades", TICKS))
         )
         self._horizon = horizon
@@ -77,25 +70,35 @@ class AlertTrades:
             alerted=F.collect_set(period_number("alerted_at", self._horizon)),
         )
         if blocks["traded"]:
-            ticks = batch.dropna(subset="tick_id").select(*TICKS.names, _week("traded_at"))
-            stored = self._in_blocks(self.trades, "traded_at", blocks["traded"])
-            self.trades.append(ticks.distinct().join(stored, "tick_id", "left_anti"))
+            ticks = batch.dropna(subset="tick_id").select(TICKS.names).distinct()
+            stored = rows_in_blocks(self.trades, "traded_at", blocks["traded"], self._horizon)
+            new = ticks.join(stored, "tick_id", "left_anti")
+            self.trades.append(new.withColumn("day", utc_date("traded_at")))
 
         outdated = {block - back for block in blocks["traded"] for back in (0, 1)}
         needed = {block + ahead for block in (*outdated, *blocks["alerted"]) for ahead in (0, 1)}
-        earlier = self._in_blocks(self.matches, "alerted_at", outdated).select(ALERT.names)
-        due = earlier.union(batch.dropna(subset="row_id").select(ALERT.names)).distinct()
-        trades = self._in_blocks(self.trades, "traded_at", needed)
+        earlier = rows_in_blocks(self.matches, "alerted_at", outdated, self._horizon)
+        raised = batch.dropna(subset="row_id").select(ALERT.names)
+        due = earlier.select(ALERT.names).union(raised).distinct()
+        trades = rows_in_blocks(self.trades, "traded_at", needed, self._horizon)
         measured = trading_after(materialize(due), trades, self._horizon)
-        self.matches.upsert(measured.select("*", _week("alerted_at")), ["row_id"])
+        self.matches.upsert(measured.withColumn("day", utc_date("alerted_at")), ["row_id"])
 
-    def _in_blocks(self, table: Table, time: str, blocks: Iterable[int]) -> DataFrame:
-        """The table's rows whose `time` lies in one of the blocks; other weeks aren't read."""
-        numbers = constant(sorted(blocks), "array<bigint>")
-        monday = F.timestamp_seconds(F.unix_date("week") * DAY.total_seconds())
-        first, last = (period_number(at, self._horizon) for at in (monday, shifted(monday, DAY, 7)))
-        weeks = table.read().where(F.exists(numbers, lambda block: block.between(first, last)))
-        return weeks.where(F.array_contains(numbers, period_number(time, self._horizon)))
+
+def rows_in_blocks(table: Table, time: str, blocks: Iterable[int], length: timedelta) -> DataFrame:
+    """The rows of a table by day whose `time` lies in one of the numbered blocks of that length.
+
+    Other days aren't listed, and runs of blocks become time ranges by which Parquet skips rows.
+    """
+    ranges, days = [], set()
+    for _, run in groupby(enumerate(sorted(blocks)), lambda pair: pair[1] - pair[0]):
+        numbers = [number for _, number in run]
+        first, last = numbers[0] * length, (numbers[-1] + 1) * length - MICROSECOND
+        days.update(range(first // DAY, last // DAY + 1))
+        bounds = (f"timestamp_micros({bound // MICROSECOND}L)" for bound in (first, last))
+        ranges.append(f"{time} BETWEEN {' AND '.join(bounds)}")
+    partitions = [[str(_EPOCH + day * DAY)] for day in days]
+    return table.read(partitions=partitions).where(" OR ".join(ranges) or "false")
 
 
 def trading_after(raised: DataFrame, trades: DataFrame, horizon: timedelta) -> DataFrame:
@@ -131,7 +134,3 @@ def trading_after(raised: DataFrame, trades: DataFrame, horizon: timedelta) -> D
     totals = periods.agg(*(combine(name).alias(name) for name, combine in _MEASURES.items()))
     matched = raised.join(as_lookup(totals), ["symbol", "alerted_at"])
     return matched.fillna(0, ["tick_count", "volume"]).select(MATCHED_ALERTS.names)
-
-
-def _week(instant: ColumnOrName) -> Column:
-    return week_start(utc_date(instant)).alias("week")

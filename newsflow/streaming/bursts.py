@@ -1,7 +1,7 @@
 """Bursts of coverage about a ticker, from the first article until the news goes quiet.
 
 A streaming session window shows a burst only after it has ended, too late to act on. Here the
-bursts under way are a small partition of the output table, which is also all the state there is.
+bursts under way are a small table of their own, which is also all the state there is.
 """
 
 from collections.abc import Sequence
@@ -39,16 +39,18 @@ _TOTALS = {
 
 
 class Bursts:
-    """A `table` of bursts, and the job that keeps it.
+    """The tables of `ended` bursts and of those `under_way`, and the job that keeps them.
 
     A ticker's articles form one burst while they are at most `gap` apart. A burst is appended once,
     when it has ended, if it has at least `min_articles`.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, gap: timedelta = 3 * HOUR, min_articles: int = 3
+        self, spark: SparkSession, folder: str, gap: timedelta = 3 * HOUR, min_articles: int = 3
     ):
-        self.table = Table(spark, path, _STORED, ["is_open"])
+        self.ended = Table(spark, f"{folder}/ended", _STORED)
+        # Its one partition is replaced in the same step that marks a batch as done.
+        self.under_way = Table(spark, f"{folder}/under_way", _STORED, ["is_open"])
         self._gap = gap
         self._is_large = F.col("article_count") >= min_articles
 
@@ -66,30 +68,28 @@ class Bursts:
 
     def read(self) -> DataFrame:
         """The bursts that have ended and, marked `is_open`, those that are still under way."""
-        stored = self.table.read().where(self._is_large)
-        ended = stored.where(~F.col("is_open"))
+        ended = self.ended.read()
         # In the middle of a batch, a burst that just ended is still listed as open too.
-        under_way = stored.where("is_open").join(ended, _KEY, "left_anti")
+        under_way = self.under_way.read().where(self._is_large).join(ended, _KEY, "left_anti")
         tone = (F.col("total_polarity") / F.col("article_count")).alias("avg_sentiment")
         return ended.unionByName(under_way).select(
             *_KEY, "burst_end", "article_count", tone, "max_impact", "is_open"
         )
 
     def _apply(self, mentions: DataFrame, load_id: str) -> None:
-        self.table.recover()
-        if self.table.has_load(load_id):
+        self.under_way.recover()
+        if self.under_way.has_load(load_id):
             return
         # Mentions within one gap-long period are one burst, so a hot ticker shrinks to a few rows.
         pieces = _summed(mentions, ["ticker", period_number("burst_start", self._gap)])
-        under_way = self.table.read().where("is_open").drop("is_open")
+        under_way = self.under_way.read().drop("is_open")
         bursts, clock = materialize_with(
             self._joined_up(under_way.unionByName(pieces)), now=F.unix_micros(F.max("burst_end"))
         )
         is_open = F.unix_micros(shifted("burst_end", self._gap)) >= clock["now"]
         bursts = bursts.withColumn("is_open", is_open)
-        ended = bursts.where(~is_open & self._is_large)
-        self.table.append_once(ended, [*_KEY, "is_open"], f"{load_id}-ended")
-        self.table.replace_partitions(bursts.where(is_open), load_id)
+        self.ended.append_once(bursts.where(~is_open & self._is_large), _KEY, load_id)
+        self.under_way.replace_partitions(bursts.where(is_open), load_id)
 
     def _joined_up(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("ticker").orderBy("burst_start")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from newsflow.functions.identity import IDENTITY, digest
+from newsflow.functions.scores import pooled_mean
 from newsflow.functions.times import month_start
 from newsflow.operators.enrich import STANDARD_RULES, Rules, enrich
 from newsflow.operators.sentiment import Scorer
@@ -15,9 +16,10 @@ from newsflow.plans.bronze import BronzeLoader
 from newsflow.plans.gold import COMMODITY_ANALYSIS, commodity_analysis
 from newsflow.plans.silver import missing_from, to_silver
 from newsflow.sources.landing import landed_articles, parse_responses
-from newsflow.sources.schemas import DATE, schema
+from newsflow.sources.schemas import DATE, SILVER, schema
 from newsflow.sources.table import Table
-from newsflow.streaming.runtime import Schedule, thin_out
+from newsflow.streaming.runtime import Schedule, state_on_disk, thin_out
+from newsflow.workspace import materialize
 
 
 def start_bronze(responses: DataFrame, loader: BronzeLoader, schedule: Schedule) -> StreamingQuery:
@@ -25,6 +27,14 @@ def start_bronze(responses: DataFrame, loader: BronzeLoader, schedule: Schedule)
     return schedule.for_each_batch(responses, lambda batch, _: loader.load(batch))
 
 
+def live_silver_table(spark: SparkSession, path: str) -> Table:
+    """Silver rows for the live jobs to follow. It is only ever appended to.
+
+    The partitioned silver table is compacted, and a stream would take its new files for new rows.
+    """
+    return Table(spark, path, SILVER, id_column="row_id")
+
+
 def start_silver(
     bronze: DataFrame,
     silver: Table,
@@ -36,7 +46,7 @@ def start_silver(
 
     Rows that a batch load has already taken are skipped, so the stream can take over from it.
     """
-    (last_loaded,) = silver.read().agg(F.max("row_id")).first()
+    last_loaded = silver.highest_id()
 
     def append(batch: DataFrame, load_id: str) -> None:
         if not batch.where(F.col("row_id") <= last_loaded).isEmpty():
@@ -50,7 +60,8 @@ def start_deduplication(
     bronze: DataFrame, path: str, schedule: Schedule, horizon: timedelta | None = None
 ) -> StreamingQuery:
     """Append each article to the table at `path` in the batch in which it first appears."""
-    return schedule.append_to(first_sightings(bronze, IDENTITY, horizon), path)
+    with state_on_disk(bronze.sparkSession):
+        return schedule.append_to(first_sightings(bronze, IDENTITY, horizon), path)
 
 
 def live_commodity_table(spark: SparkSession, path: str) -> Table:
@@ -72,11 +83,19 @@ def start_commodity_analysis(
     """
     identity = (*IDENTITY, "description", "content")
     articles = landed_articles(parse_responses(responses)).select(*identity)
-    new = enrich(first_sightings(articles, identity), scorer, rules)
-    changed = commodity_analysis(new).withColumn("month", month_start("publish_date"))
-    return schedule.for_each_batch(
-        changed, lambda batch, _: table.upsert(batch, ["commodity", "publish_date"]), "update"
-    )
+
+    def pooled(stored: DataFrame, new: DataFrame) -> DataFrame:
+        means = (pooled_mean(name, "mention_count") for name in ("avg_sentiment", "avg_impact"))
+        both = stored.unionByName(new).groupBy("month", "commodity", "publish_date")
+        return both.agg(F.sum("mention_count").alias("mention_count"), *means)
+
+    def add(new: DataFrame, load_id: str) -> None:
+        # Read in full and once, even on a replay, since reading is what updates the state.
+        changes = commodity_analysis(enrich(materialize(new), scorer, rules))
+        table.merge(changes.withColumn("month", month_start("publish_date")), pooled, load_id)
+
+    with state_on_disk(responses.sparkSession):
+        return schedule.for_each_batch(first_sightings(articles, identity), add)
 
 
 def first_sightings(

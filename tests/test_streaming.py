@@ -1,4 +1,7 @@
-"""The streaming jobs on made-up deliveries. Each delivery is read after a restart of the job."""
+"""The streaming jobs on made-up deliveries. Each delivery is read after a restart of the job.
+
+The lexicon is joined here, as one of any length would be.
+"""
 
 from datetime import date, timedelta
 from pathlib import Path
@@ -6,17 +9,31 @@ from pathlib import Path
 import pytest
 
 from newsflow.operators.enrich import enrich
+from newsflow.operators.sentiment import LexiconScorer
 from newsflow.plans.bronze import BronzeLoader, bronze_table
 from newsflow.plans.silver import silver_table
+from newsflow.session import STATE_STORE_SETTING
 from newsflow.sources.landing import land_responses
-from newsflow.sources.schemas import TICKS, TOPICS
+from newsflow.sources.schemas import TICKS, TOPICS, WIRE_MESSAGES
 from newsflow.sources.table import Table
 from newsflow.streaming import layers, live_tables, runtime
-from newsflow.streaming.alert_trades import AlertTrades
+from newsflow.streaming.alert_trades import AlertTrades, rows_in_blocks
+from newsflow.streaming.all_feeds import FeedsToGold
 from newsflow.streaming.bursts import Bursts
 from newsflow.streaming.ticker_alerts import start_ticker_alerts
-from tests.compare import assert_rows, rows_of
-from tests.made_up import article, at, bronze, frame, response, responses, tick
+from tests.compare import assert_rows, plan_of, rows_of
+from tests.made_up import (
+    article,
+    at,
+    bronze,
+    day,
+    frame,
+    lexicon,
+    message,
+    response,
+    responses,
+    tick,
+)
 from tests.stops import stopped_at
 
 ALARM = "superb QAA"
@@ -27,12 +44,15 @@ class Feeds:
 
     def __init__(self, spark, root: Path, scorer):
         self._spark = spark
-        self._folders = {name: str(root / name) for name in ("landing", "bronze", "ticks")}
+        self._folders = {name: str(root / name) for name in ("landing", "bronze", "ticks", "wire")}
         for folder in self._folders.values():
             Path(folder).mkdir()
         self.responses = runtime.response_stream(spark, self._folders["landing"])
         self.bronze = runtime.bronze_stream(spark, self._folders["bronze"])
-        self.silver = enrich(self.bronze, scorer)
+        self._scored = layers.live_silver_table(spark, str(root / "silver"))
+        self._scoring = (scorer, runtime.Schedule(str(root / "silver_checkpoint")))
+        self.silver = runtime.silver_stream(spark, self._scored.path)
+        self.wire = runtime.wire_stream(spark, self._folders["wire"])
         self.ticks = runtime.tick_stream(spark, self._folders["ticks"])
         self.output = str(root / "output")
         self.schedule = runtime.Schedule(str(root / "checkpoint"))
@@ -46,9 +66,24 @@ class Feeds:
     def trade(self, *ticks):
         frame(self._spark, TICKS, list(ticks)).write.parquet(self._folders["ticks"], mode="append")
 
+    def send(self, *messages):
+        sent = frame(self._spark, WIRE_MESSAGES, list(messages))
+        sent.write.parquet(self._folders["wire"], mode="append")
+
     def job(self, start, *arguments, **options):
         """A function that starts the job and waits until it has worked off what has arrived."""
-        return lambda: start(*arguments, self.schedule, **options).awaitTermination()
+
+        def run():
+            if arguments[0] is self.silver:
+                layers.start_silver(self.bronze, self._scored, *self._scoring).awaitTermination()
+            start(*arguments, self.schedule, **options).awaitTermination()
+
+        return run
+
+
+@pytest.fixture(scope="module")
+def scorer(spark):
+    return LexiconScorer(lexicon(spark), max_inline_words=0)
 
 
 @pytest.fixture
@@ -103,6 +138,15 @@ def test_a_copy_is_dropped_however_much_later_it_comes(spark, feeds):
     assert_rows(passed, [(None, at(0)), ("", at(9000))])
 
 
+def test_deduplication_keeps_its_state_on_disk_in_any_session(spark, feeds, configure):
+    configure(STATE_STORE_SETTING, "")
+    spark.conf.unset(STATE_STORE_SETTING)
+    feeds.publish(article(1))
+    feeds.job(layers.start_deduplication, feeds.bronze, feeds.output)()
+    assert "RocksDBStateStoreProvider" in Path(feeds.schedule.checkpoint, "offsets/0").read_text()
+    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+
+
 def test_with_a_horizon_an_article_is_forgotten_after_it(spark, feeds):
     run = feeds.job(layers.start_deduplication, feeds.bronze, feeds.output, horizon=timedelta(1))
     same = {"url": None, "published_at": None}
@@ -124,7 +168,7 @@ def test_live_commodities_count_a_refetch_once_and_a_revision_again(spark, feeds
     run = feeds.job(layers.start_commodity_analysis, feeds.responses, table, scorer)
     story = {"title": "bad gold", "publishedAt": "2024-01-01"}
     feeds.land(response(1, story, story, {"title": "oil"}))
-    with stopped_at(Table, "upsert", after=True):
+    with stopped_at(Table, "merge", after=True):
         run()
     feeds.land(response(2, story, story | {"content": "flat"}, {"title": "oil again"}, hour=900))
     run()
@@ -203,7 +247,7 @@ def test_a_burst_spans_restarts_and_is_written_once_it_has_ended(spark, feeds):
     ended = ("QAA", at(0), at(4), 3, -0.5 / 3, 1.8, False)
     under_way = ("QAA", at(7.5), at(7.5), 3, 0.0, 0.8, True)
     assert_rows(bursts.read(), [ended, under_way])
-    assert bursts.table.read().count() == 2
+    assert_rows(bursts.ended.read().select("ticker", "burst_start"), [("QAA", at(0))])
 
 
 def test_alerts_find_their_trades_whichever_stream_runs_ahead(spark, feeds):
@@ -222,3 +266,35 @@ def test_alerts_find_their_trades_whichever_stream_runs_ahead(spark, feeds):
         job.matches.read().select("row_id", "tick_count", "volume", "low_price", "high_price"),
         [(1, 1, 10, 3.0, 3.0), (4, 2, 10, 5.0, 7.0), (5, 0, 0, None, None)],
     )
+    first_hour = int(at(0).timestamp()) // 3600
+    block = rows_in_blocks(job.trades, "traded_at", [first_hour], timedelta(hours=1))
+    assert all("day=2024-03-04" in file for file in block.inputFiles())
+    assert "GreaterThanOrEqual(traded_at," in plan_of(block)
+    assert_rows(block.select("tick_id"), [(1,)])
+
+
+def test_corrected_and_killed_stories_are_taken_back_out_of_gold(spark, feeds, scorer):
+    job = FeedsToGold(spark, feeds.output, scorer)
+    run = feeds.job(job.start, feeds.bronze, feeds.wire)
+
+    def story(item_id, revision, headline, number, *topics):
+        published = int(at(24 * number).timestamp() * 1000)
+        return message(item_id, revision, headline, published_ms=published, subjects=topics)
+
+    def figures():
+        shown = ["publish_date", "topic", "article_count", "wire_count", "avg_sentiment"]
+        return job.gold.read().select(*shown, "max_impact_score")
+
+    feeds.publish(article(1, "flat"))
+    feeds.send(story(1, 1, "bad", 0, "gold", "oil"), story(2, 1, "bad", 40), message(3, 2, None))
+    run()
+    first = [(day(0), "gold", 2, 1, -0.25, 1.7), (day(0), "oil", 1, 1, -0.5, 1.7)]
+    assert_rows(figures(), [*first, (day(40), "untagged", 1, 1, -0.5, 1.7)])
+
+    feeds.publish(article(2, "bad", published_at=None))
+    feeds.send(*[story(1, 2, "flat", 1, "oil")] * 2, message(2, 2, None), story(3, 1, "bad", 5))
+    with stopped_at(Table, "overwrite"):
+        run()
+    run()
+    left = [(day(0), "gold", 1, 0, 0.0, 0.7), (day(1), "oil", 1, 1, 0.0, 0.7)]
+    assert_rows(figures(), [*left, (None, "gold", 1, 0, -0.5, 1.7)])
