@@ -1,31 +1,34 @@
-"""A naive Bayes text classifier whose model is a table of word weights.
+"""A naive Bayes text classifier on hashed words, whose model is a table of weights.
 
-Training is one counting pass and scoring one join, so neither is limited by the size of the
-vocabulary, and the saved model can be inspected with any Parquet reader.
+Training is one counting pass. Hashing bounds the model whatever the vocabulary, so it travels with
+the tasks and each text is scored within its row, without a shuffle.
 """
 
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.functions.text import tokens
+from newsflow.functions.text import or_empty, tokens
 from newsflow.functions.values import constant
 from newsflow.workspace import materialize
 
-# Every text holds this word, which no real token equals. Its weights are the labels' priors.
-_ALWAYS = ""
+FEATURES = 2**20
 # Weights are whole millionths of a log-odds, so their sums don't depend on the order of addition.
 _SCALE = 1_000_000
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """The `labels`, and a table that gives each telling `word` its `weights`, one per label."""
+    """The `labels`, their `priors`, and each telling `feature` with `weights` per label."""
 
     labels: list[str]
-    words: DataFrame
+    priors: list[int]
+    features: DataFrame
 
     @classmethod
     def fit(
@@ -41,77 +44,87 @@ class TextClassifier:
         A word is kept if its chi-square against the labels reaches `min_evidence` per degree of
         freedom. The many words that say nothing would otherwise drown out the few that do.
         """
-        occurrences = examples.select(F.col(label).alias("label"), _each_word(text))
-        counts = materialize(occurrences.groupBy("word", "label").count())
-        totals = counts.groupBy("label").agg(
-            F.sum("count").alias("words"),
-            F.sum(F.when(F.col("word") == _ALWAYS, F.col("count"))).alias("examples"),
-        )
-        classes = sorted(totals.collect())
-        all_words = sum(row.words for row in classes)
-        labels = [row.label for row in classes]
-        shares = constant([row.words / all_words for row in classes], "array<double>")
-        priors = constant([math.log(row.examples) for row in classes], "array<double>")
+        named = F.col(label).alias("label")
+        occurrences = examples.select(named, F.explode(_features(text)).alias("feature"))
+        counts = materialize(occurrences.groupBy("feature", "label").count())
+        sizes = dict(sorted(examples.groupBy(named).count().collect()))
+        words = dict(counts.groupBy("label").sum("count").collect())
+        labels = list(sizes)
+        masses = [words.get(name, 0) + size for name, size in sizes.items()]
+        shares = constant([mass / sum(masses) for mass in masses], "array<double>")
 
         def cell(name: Column, share: Column) -> Column:
             seen = F.zeroifnull(F.try_element_at("by_label", name))
             return F.struct(seen.alias("seen"), (F.col("total") * share).alias("expected"))
 
         def log_odds(cell: Column) -> Column:
-            return F.log((cell["seen"] + smoothing) / (cell["expected"] + smoothing))
+            odds = (cell["seen"] + smoothing) / (cell["expected"] + smoothing)
+            return (F.log(odds) * _SCALE).cast("int")
 
         def add_deviation(total: Column, cell: Column) -> Column:
             return total + (cell["seen"] - cell["expected"]) ** 2 / cell["expected"]
 
-        words = counts.groupBy("word").agg(
+        features = counts.groupBy("feature").agg(
             F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("by_label"),
             F.sum("count").alias("total"),
         )
-        is_prior = F.col("word") == _ALWAYS
+        cells = F.zip_with(constant(labels, "array<string>"), shares, cell)
         chi_square = F.aggregate("cells", F.lit(0.0), add_deviation)
-        weights = F.when(is_prior, priors).otherwise(F.transform("cells", log_odds))
         telling = (
-            words.withColumn("cells", F.zip_with(constant(labels, "array<string>"), shares, cell))
-            .where(is_prior | (chi_square >= min_evidence * (len(labels) - 1)))
-            .withColumn("weights", F.transform(weights, lambda w: (w * _SCALE).cast("long")))
+            features.withColumn("cells", cells)
+            .where(chi_square >= min_evidence * (len(labels) - 1))
+            .select("feature", F.transform("cells", log_odds).alias("weights"))
         )
-        return cls(labels, telling.select("word", "weights"))
+        return cls(labels, [int(math.log(size) * _SCALE) for size in sizes.values()], telling)
 
     def save(self, path: str) -> None:
-        """Write the model to a new folder. The labels go into the table's schema."""
-        self.words.withMetadata("weights", {"labels": self.labels}).write.parquet(path)
+        """Write the model to a new folder. Labels and priors go into the table's schema."""
+        classes = {"labels": self.labels, "priors": self.priors}
+        self.features.withMetadata("weights", classes).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TextClassifier":
         """Read a saved model."""
-        words = spark.read.parquet(path)
-        return cls(words.schema["weights"].metadata["labels"], words)
+        features = spark.read.parquet(path)
+        classes = features.schema["weights"].metadata
+        return cls(classes["labels"], classes["priors"], features)
 
     def predict(self, rows: DataFrame, keys: list[str], text: Column) -> DataFrame:
-        """The `keys`, which identify a row, with its likeliest label and that label's probability.
+        """The columns `keys` of each row with its likeliest label and that label's probability.
 
         The columns are `prediction` and `confidence`; a model without labels gives null and 0.
         """
         if not self.labels:
             nothing = F.lit(None).cast("string").alias("prediction")
             return rows.select(*keys, nothing, F.lit(0.0).alias("confidence"))
-        sums = F.array(*(F.sum(F.col("weights")[place]) for place in range(len(self.labels))))
-        matched = rows.select(*keys, _each_word(text)).join(self.words, "word")
         best = F.array_max("scores")
         place = F.array_position("scores", best).cast("int") - 1
         odds = F.aggregate(
             "scores", F.lit(0.0), lambda total, score: total + F.exp((score - best) / _SCALE)
         )
-        return (
-            matched.groupBy(keys)
-            .agg(sums.alias("scores"))
-            .select(
-                *keys,
-                F.get(constant(self.labels, "array<string>"), place).alias("prediction"),
-                (1 / odds).alias("confidence"),
-            )
+        return rows.select(*keys, self._scores(_features(text)).alias("scores")).select(
+            *keys,
+            F.get(constant(self.labels, "array<string>"), place).alias("prediction"),
+            (1 / odds).alias("confidence"),
         )
 
+    def _scores(self, features: Column) -> Column:
+        """For each label, its prior plus the weights of these features."""
+        model, priors = self.features.toArrow(), np.array(self.priors)
+        known = model["feature"].combine_chunks()
+        weights = pc.list_flatten(model["weights"]).to_numpy().reshape(-1, len(priors))
+
+        @F.arrow_udf("array<bigint>")
+        def add_up(texts: pa.Array) -> pa.Array:
+            places = pc.index_in(texts.flatten(), known)
+            owners = pc.list_parent_indices(texts).filter(places.is_valid()).to_numpy()
+            found = places.drop_null().to_numpy()
+            sums = [np.bincount(owners, of_label[found], len(texts)) for of_label in weights.T]
+            return pa.array(list(np.array(sums, np.int64).T + priors), pa.list_(pa.int64()))
+
+        return add_up(features)
+
 
-def _each_word(text: Column) -> Column:
-    return F.explode(F.array_union(tokens(text), F.array(F.lit(_ALWAYS)))).alias("word")
+def _features(text: Column) -> Column:
+    hashed = F.transform(tokens(or_empty(text)), lambda word: F.pmod(F.hash(word), FEATURES))
+    return F.array_distinct(hashed)

@@ -14,7 +14,7 @@ from newsflow.models.themes import theme_weeks
 from newsflow.operators.enrich import enrich
 from newsflow.sources.schemas import ANALYST_LABELS, WIRE_MESSAGES
 from newsflow.sql import statement
-from tests.compare import assert_rows, rows_of, run_sql
+from tests.compare import assert_rows, plan_of, rows_of, run_sql
 from tests.made_up import article, at, bronze, frame, message
 
 
@@ -93,6 +93,7 @@ def test_a_saved_classifier_falls_back_on_the_commonest_label(spark, tmp_path):
     found = {text: rest for text, *rest in rows_of(model.predict(unseen, ["text"], F.col("text")))}
     assert [found[text][0] for text in ("A SLUMP", "rally")] == ["down", "up"]
     assert found[""] == ["up", pytest.approx(0.75, abs=1e-5)]
+    assert "Exchange" not in plan_of(model.predict(unseen, ["text"], F.col("text")))
 
 
 def test_impact_weights_are_the_least_squares_fit(spark, awkward_dir):
@@ -139,12 +140,24 @@ def test_planted_themes_are_found_with_their_tone(spark, scorer):
     ]
     silver = enrich(bronze(spark, *rows, article(99)), scorer)
     weeks = theme_weeks(silver, theme_count=2, max_text_share=0.9)
+    terms = {tone: sorted([tone, *words]) for tone, words in planted.items()}
     assert_rows(
         weeks.select(F.sort_array("theme_terms"), "article_count", "avg_sentiment"),
-        [(sorted(planted["bad"]), 40, -0.5), (sorted(planted["flat"]), 20, 0.0), (None, 1, 0.0)],
+        [(terms["bad"], 40, -0.5), (terms["flat"], 20, 0.0), (None, 1, 0.0)],
     )
 
 
+def test_a_theme_of_short_words_that_are_rarer_than_5000_others_is_found(spark, scorer):
+    def wordy(stem, number):
+        return " ".join(f"{stem}{word}" for word in range(2600) if word % 12 != number)
+
+    rows = [article(n, wordy("ab"[n // 12], n % 12)) for n in range(24)]
+    rare = [article(n, description=f"ev 5g h2 {n}", topic="tech") for n in range(24, 28)]
+    silver = enrich(bronze(spark, *rows, *rare), scorer)
+    weeks = theme_weeks(silver, theme_count=3, max_text_share=0.9).where("main_topic = 'tech'")
+    assert_rows(weeks.select("theme_terms", "article_count"), [(["5g", "ev", "h2"], 4)])
+
+
 def test_themes_account_for_every_article(spark, awkward_dir):
     weeks = queries.news_theme_discovery(spark, awkward_dir).toPandas()
     polarities = stated("sentiment_scores", awkward_dir).sentiment_polarity.astype(float)
