@@ -5,12 +5,32 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsflow.functions.scores import comparable
 from newsflow.functions.times import DAY, shifted
+from newsflow.functions.values import constant
 from newsflow.operators.joins import as_lookup
 from newsflow.operators.rows import per_ticker
 from newsflow.operators.timeline import running_at
 
 
+def last_load_time(articles: DataFrame) -> Column:
+    """The latest `ingestion_timestamp` as a constant, so that filters by it reach the scan."""
+    (micros,) = articles.agg(F.unix_micros(F.max("ingestion_timestamp"))).first()
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
+def recent_news(articles: DataFrame, now: Column, lookback: timedelta) -> DataFrame:
+    """The articles ingested up to `now` and less than `lookback` before it."""
+    ingested = F.col("ingestion_timestamp")
+    return articles.where((ingested > shifted(now, -lookback)) & (ingested <= now))
+
+
+def open_positions(holdings: DataFrame, now: Column) -> DataFrame:
+    """The positions that were opened by `now` and not yet closed."""
+    closed_at = F.col("closed_at")
+    return holdings.where((F.col("opened_at") <= now) & (closed_at.isNull() | (closed_at > now)))
+
+
 def news_exposure(
     silver: DataFrame,
     holdings: DataFrame,
@@ -22,14 +42,11 @@ def news_exposure(
     `weighted_sentiment` is positive where the news favours the portfolio's side, long or short.
     It is a share of the gross amount, so positions without news dilute it.
     """
-    ingested = F.col("ingestion_timestamp")
-    now = F.lit(as_of) if as_of else silver.agg(F.max(ingested)).scalar()
-    recent = silver.where((ingested > shifted(now, -lookback)) & (ingested <= now))
-    mentions = per_ticker(recent, "symbol").groupBy("symbol")
+    now = F.lit(as_of) if as_of else last_load_time(silver)
+    mentions = per_ticker(recent_news(silver, now, lookback), "symbol").groupBy("symbol")
     tone = mentions.agg(F.avg("sentiment_polarity").alias("tone"))
 
-    closed_at = F.col("closed_at")
-    held = holdings.where((F.col("opened_at") <= now) & (closed_at.isNull() | (closed_at > now)))
+    held = open_positions(holdings, now)
     amount = F.coalesce("notional", F.lit(0))
     gross = F.sum(F.abs(amount))
     favour = F.sum(amount * F.coalesce("tone", F.lit(0.0)))
@@ -42,6 +59,41 @@ def news_exposure(
     )
 
 
+def stress_test(positions: DataFrame, shocks: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per portfolio and topic, the profit of the positions if each past shock's returns came again.
+
+    `shocks` holds a `topic` and `publish_date` per day of unusual news; those on which any symbol
+    has a return are the scenarios. A symbol without a return on the day neither gains nor loses.
+    There is at most one scenario per topic and trading day, so they travel as a constant.
+    """
+    shocks = as_lookup(shocks.select("topic", F.col("publish_date").alias("bar_date")))
+    moves = bars.select("symbol", "bar_date", "daily_return").dropna()
+    returns = as_lookup(moves.join(shocks, "bar_date", "left_semi"))
+    possible = shocks.join(returns, "bar_date", "left_semi").collect()
+    scenarios = [{"topic": row.topic, "day": str(row.bar_date)} for row in possible]
+
+    amounts = positions.groupBy("portfolio_id", "symbol").agg(F.sum("notional").alias("amount"))
+    days = amounts.join(returns, "symbol", "left").groupBy("portfolio_id", "bar_date")
+    entry = F.when(F.col("gain").isNotNull(), F.struct("bar_date", "gain"))
+    portfolios = (
+        days.agg(F.sum(F.col("amount") * F.col("daily_return")).alias("gain"))
+        .groupBy("portfolio_id")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("gains"))
+    )
+    each_scenario = F.inline(constant(scenarios, "array<struct<topic: string, day: date>>"))
+    profit = F.zeroifnull(F.try_element_at("gains", "day"))
+    return (
+        portfolios.select("*", each_scenario)
+        .groupBy("portfolio_id", "topic")
+        .agg(
+            F.count("*").alias("scenario_count"),
+            F.avg(profit).alias("avg_profit"),
+            F.min(profit).alias("worst_profit"),
+            F.min(F.struct(comparable(profit), "day"))["day"].alias("worst_date"),
+        )
+    )
+
+
 def adverse_news(silver: DataFrame, holdings: DataFrame) -> DataFrame:
     """Per position, the news on its symbol while it was held, and the part that ran against it.
 

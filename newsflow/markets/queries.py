@@ -1,9 +1,13 @@
 """Queries that set news against prices and positions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from newsflow.functions.times import utc_date
 from newsflow.inputs import Inputs
 from newsflow.markets import backtest, bars, portfolios, reactions, research
+from newsflow.operators.enrich import with_time_features
+from newsflow.signals.topics import spiking_days
 
 
 def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +75,17 @@ def portfolio_news_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.news_exposure(inputs.silver, inputs["holdings"])
 
 
+def portfolio_news_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each portfolio would gain or lose if each topic's past news shocks came again."""
+    inputs = Inputs(spark, data_dir)
+    now = portfolios.last_load_time(inputs["raw_articles"])
+    days = with_time_features(inputs["raw_articles"]).where(F.col("publish_date") < utc_date(now))
+    volumes = days.groupBy("topic", "publish_date").agg(F.count("*").alias("article_count"))
+    held = portfolios.open_positions(inputs["holdings"], now)
+    daily = bars.daily_bars(inputs["price_ticks"])
+    return portfolios.stress_test(held, spiking_days(volumes), daily)
+
+
 def position_adverse_news(spark: SparkSession, data_dir: str) -> DataFrame:
     """The news that ran against each position while it was held."""
     inputs = Inputs(spark, data_dir)

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from newsflow.inputs import Inputs
 from newsflow.operators.enrich import with_time_features
 from newsflow.reports import companies, dashboard, headlines, profiles
+from newsflow.reports.archive import Archive
+from newsflow.workspace import new_work_folder
 
 
 def dash_articles_today(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +78,12 @@ def publish_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each publishing site's volume and tone against all coverage of the same topics and days."""
     return profiles.outlet_profiles(Inputs(spark, data_dir).silver)
+
+
+def news_archive_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the archive, and list the 100 most relevant articles for each commodity's keywords."""
+    inputs = Inputs(spark, data_dir)
+    archive = Archive(spark, new_work_folder(spark, "archive"))
+    archive.build(inputs["raw_articles"])
+    searches = inputs["commodity_keywords"].select("commodity", "keyword").toDF("search", "text")
+    return archive.search(searches).withColumnRenamed("search", "commodity")

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from newsflow.functions.mentions import may_name_tickers
 from newsflow.inputs import Inputs
-from newsflow.signals import sessions, topics, words
+from newsflow.operators.enrich import with_mentions
+from newsflow.signals import novelty, sessions, topics, words
 
 
 def sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +20,7 @@ def daily_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a topic gets far more coverage than usual."""
-    return topics.volume_spikes(Inputs(spark, data_dir).silver)
+    return topics.spiking_days(topics.topic_days(Inputs(spark, data_dir).silver))
 
 
 def point_in_time_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +48,9 @@ def trading_session_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overnight and in-session sentiment per trading session and topic."""
     inputs = Inputs(spark, data_dir)
     return sessions.session_sentiment(inputs.silver, inputs["market_sessions"])
+
+
+def ticker_news_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each article is new against the past week's coverage of each of its tickers."""
+    articles = Inputs(spark, data_dir).articles.where(may_name_tickers())
+    return novelty.news_novelty(with_mentions(articles))

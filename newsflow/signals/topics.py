@@ -49,21 +49,19 @@ def signals(silver: DataFrame, band: float = NEUTRAL_BAND) -> DataFrame:
     )
 
 
-def volume_spikes(
-    silver: DataFrame, baseline_days: int = 14, factor: float = 3, min_articles: int = 5
+def spiking_days(
+    days: DataFrame, baseline_days: int = 14, factor: float = 3, min_articles: int = 5
 ) -> DataFrame:
-    """Days with more than `factor` times the topic's mean daily volume of the days before."""
+    """The `topic_days` with more than `factor` times the topic's mean volume of the days before."""
     before = calendar_window("topic", "publish_date").rangeBetween(-baseline_days, -1)
     count, earlier = F.col("article_count"), F.col("earlier_articles")
     baseline = earlier / baseline_days
-    days = topic_days(silver).withColumn("earlier_articles", F.sum(count).over(before))
-    return days.where((count >= min_articles) & (count * baseline_days > earlier * factor)).select(
-        "topic",
-        "publish_date",
-        count,
-        baseline.alias("baseline"),
-        (count / baseline).alias("spike_ratio"),
-        "avg_sentiment",
+    volume = ["topic", "publish_date", "article_count"]
+    return (
+        days.withColumn("earlier_articles", F.sum(count).over(before))
+        .where((count >= min_articles) & (count * baseline_days > earlier * factor))
+        .withColumns({"baseline": baseline, "spike_ratio": count / baseline})
+        .select(*volume, "baseline", "spike_ratio", *days.drop(*volume).columns)
     )
 
 
