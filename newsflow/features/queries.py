@@ -9,7 +9,6 @@ from newsflow.features.rescoring import rescore_on_clean_text
 from newsflow.features.sentences import sentence_sentiment
 from newsflow.inputs import Inputs
 from newsflow.operators import enrich
-from newsflow.operators.english import general_english_scorer
 from newsflow.operators.sentiment import NegationScorer, Scorer, WordBalanceScorer, with_sentiment
 
 SENTIMENT_COLUMNS = ("sentiment_polarity", "sentiment_subjectivity", "sentiment_label")
@@ -69,13 +68,6 @@ def sentiment_with_negation(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_id", "polarity", "sentiment_label", *modified)
 
 
-def general_english_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sentiment without a market lexicon; `analyser` names the general analyser that gave it."""
-    name, scorer = general_english_scorer(spark)
-    scored = with_sentiment(Inputs(spark, data_dir).articles, scorer)
-    return scored.select("row_id", *SENTIMENT_COLUMNS, F.lit(name).alias("analyser"))
-
-
 def clean_input_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrichment of the cleaned text, flagging the articles that markup had distorted."""
     inputs = Inputs(spark, data_dir)
