@@ -19,17 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from newsflow.llm import latent
-from newsflow.llm.arrays import (
-    as_binary,
-    as_lists,
-    as_matrix,
-    offsets_of,
-    owners_of,
-    padded_rows,
-    ranges,
-)
+from newsflow.llm.arrays import as_binary, as_lists, as_matrix, offsets_of, ranges
 from newsflow.llm.latent import MAX_PASSAGE_WORDS, NO_WORD, WINDOW_WORDS, Windows
-from newsflow.llm.sampling import draw
 from newsflow.llm.texts import chunks, map_texts, text_digest, whole_text
 from newsflow.llm.words import WordHasher
 from newsflow.operators.joins import as_lookup
@@ -46,7 +37,7 @@ _EVIDENCE = pa.struct(
 )
 # An item without an answer of its own is read as a cloze test on so many closing words.
 _CLOSING_WORDS = 3
-_PASSAGES_PER_TASK = 2**15
+_WINDOWS_PER_TASK = 2**22
 _CANDIDATES_AT_A_TIME = 2048
 
 
@@ -54,15 +45,14 @@ _CANDIDATES_AT_A_TIME = 2048
 class LeakSearch:
     """How the latent space is fitted and searched, and what counts as a leak.
 
-    The SVD sees the whole benchmark and about `sample_windows` windows of the corpus, which weigh
-    as much together. IDF and the search cover all windows. A passage has leaked where its words
-    with `min_weight_share` of its IDF occur, and `min_lcs_share` of its words come in order, or
-    only `min_lcs_share_with_answer` if the answer is there too. Items of under `min_item_words`
-    words occur by chance and are not looked for.
+    IDF, the `corpus_passes` of the SVD and the search each cover the whole corpus. A passage has
+    leaked where its words with `min_weight_share` of its IDF occur, and `min_lcs_share` of its
+    words come in order, or only `min_lcs_share_with_answer` if the answer is there too. Items of
+    under `min_item_words` words occur by chance and are not looked for.
     """
 
     rank: int = 128
-    sample_windows: int = 100_000
+    corpus_passes: int = 1
     passages_per_block: int = 8192
     min_item_words: int = 8
     min_cosine: float = 0.6
@@ -85,14 +75,11 @@ def find_leaks(
     idf, windows = latent.inverse_frequencies(documents)
     passages, found = steps.save(_item_passages(benchmark, search).distinct(), count=F.count("*"))
 
-    sampled = min(windows, search.sample_windows)
-    sample = documents.where(draw("doc_id") * windows < search.sample_windows).select("text")
-    sample = sample.repartition(1 + sampled // _PASSAGES_PER_TASK)
-    sample, _ = steps.save(latent.window_passages(sample))
-    matrix = sample.withColumn("weight", F.lit(1 / max(sampled, 1))).union(
-        passages.select("words", F.lit(1 / max(found["count"], 1)))
-    )
-    word_vectors = idf[:, None] * latent.latent_basis(matrix, idf, search.rank)
+    # Each task of the SVD sends a whole matrix, so it is given enough text to be worth that.
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    corpus = documents.coalesce(max(cores, windows // _WINDOWS_PER_TASK))
+    basis = latent.latent_basis(corpus, benchmark, idf, search.rank, search.corpus_passes)
+    word_vectors = idf[:, None] * basis
 
     blocks, matches = 1 + found["count"] // search.passages_per_block, []
     for block in range(blocks):
@@ -150,17 +137,15 @@ def _item_passages(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
             ends = np.where(given_sizes, len(words) + given_offsets[1:], offsets[1:])
             answers = np.concatenate([words, given])[ranges(ends - lengths, lengths)]
 
-            counts = -(-sizes // MAX_PASSAGE_WORDS) * (sizes >= search.min_item_words)
-            owners, parts = owners_of(counts), ranges(0, counts)
-            bounds = offsets[owners] + sizes[owners] * [parts, parts + 1] // counts[owners]
+            passages, owners = latent.even_passages(words, offsets)
             yield pa.record_batch(
                 {
                     "item_id": items["item_id"].take(owners),
                     "item_words": sizes[owners],
                     "answer": as_binary(answers, offsets_of(lengths)).take(owners),
-                    "words": as_lists(padded_rows(words, *bounds, MAX_PASSAGE_WORDS, NO_WORD)),
+                    "words": as_lists(passages),
                 }
-            )
+            ).filter(sizes[owners] >= search.min_item_words)
 
     items = benchmark.select(
         F.col("item_id").cast("bigint"),

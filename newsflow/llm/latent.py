@@ -21,7 +21,8 @@ WINDOW_WORDS = 24
 MAX_PASSAGE_WORDS = 32
 
 _STRIDE = WINDOW_WORDS // 2
-_ROWS_AT_A_TIME = 1024
+_OVERSAMPLING, _STARTING_PASSES = 8, 2
+_ROWS_AT_A_TIME, _MAX_TURNS = 1024, 24
 
 
 def word_ids(hasher: WordHasher, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,48 +60,46 @@ class Windows:
         return padded_rows(self.words, starts, self.text_ends[windows], width, NO_WORD)
 
 
+def even_passages(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text cut evenly into passages of up to `MAX_PASSAGE_WORDS`, and the text of each."""
+    sizes = np.diff(offsets)
+    counts = -(-sizes // MAX_PASSAGE_WORDS)
+    owners, parts = owners_of(counts), ranges(0, counts)
+    starts, ends = offsets[owners] + sizes[owners] * [parts, parts + 1] // counts[owners]
+    return padded_rows(words, starts, ends, MAX_PASSAGE_WORDS, NO_WORD), owners
+
+
 def inverse_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
     """The IDF of each column over all windows of all documents, and the number of windows."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts, windows = np.zeros(COLUMNS), 0
-        for passages in _all_windows(batches):
+    def count(hasher: WordHasher, texts: pa.Array, counts: np.ndarray) -> None:
+        for _, passages in Windows(hasher, texts).batches():
             columns = np.sort(columns_of(passages), axis=1)
-            counts += np.bincount(columns[np.diff(columns, prepend=0) != 0], minlength=COLUMNS)
-            windows += len(passages)
-        counts[NO_WORD] = windows
-        return counts[:, None]
+            distinct = columns[np.diff(columns, prepend=NO_WORD) != 0]
+            counts[:, 0] += np.bincount(distinct, minlength=COLUMNS)
+            counts[NO_WORD] += len(passages)
 
-    counts = _sum_over_tasks(documents.select(whole_text("text").alias("text")), count, 1)[:, 0]
+    counts = _sum_over_texts(documents, count, 1, np.float64)[:, 0]
     idf = np.log((counts[NO_WORD] + 2) / (counts + 1)).astype(np.float32)
     idf[NO_WORD] = 0
     return idf, int(counts[NO_WORD])
 
 
-def window_passages(documents: DataFrame) -> DataFrame:
-    """The `words` of every window, filled up to `MAX_PASSAGE_WORDS`."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for passages in _all_windows(batches):
-            filled = np.pad(passages, [(0, 0), (0, MAX_PASSAGE_WORDS - WINDOW_WORDS)])
-            yield pa.record_batch({"words": as_lists(filled)})
-
-    return documents.select(whole_text("text").alias("text")).mapInArrow(cut, "words array<int>")
-
-
 def latent_basis(
-    passages: DataFrame, idf: np.ndarray, rank: int, passes: int = 3, oversampling: int = 8
+    corpus: DataFrame, focus: DataFrame, idf: np.ndarray, rank: int, corpus_passes: int = 1
 ) -> np.ndarray:
-    """The leading right singular vectors, as columns, of the passages' TF-IDF matrix.
+    """The leading right singular vectors, as columns, of the TF-IDF matrix of all passages.
 
-    Each row of the matrix comes from a passage's `words`, scaled to the squared length `weight`.
-    This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011). In each pass the
-    tasks multiply their own rows by the basis and back, and only sums per column are shuffled.
+    Its rows are the `even_passages` of both tables' texts, scaled so that the small `focus`
+    weighs as much as the whole corpus. This is randomised subspace iteration (Halko, Martinsson
+    and Tropp, 2011). In a pass, each task multiplies its own rows by the basis and back, and only
+    one sum per column and task is shuffled. The first passes read `focus` alone. They turn the
+    random start into a good one, so that a single pass over the corpus can do.
     """
-    product = np.random.default_rng(0).standard_normal((COLUMNS, rank + oversampling))
-    for _ in range(passes):
+    product = np.random.default_rng(0).standard_normal((COLUMNS, rank + _OVERSAMPLING))
+    for tables in [[focus]] * _STARTING_PASSES + [[focus, corpus]] * corpus_passes:
         basis = np.linalg.qr(product).Q.astype(np.float32)
-        product = _gram_product(passages, idf, basis)
+        product = sum(_mean_gram_product(texts, idf, basis) for texts in tables)
     _, rotation = np.linalg.eigh(basis.T @ product)
     return np.linalg.qr(product @ rotation[:, : -rank - 1 : -1]).Q.astype(np.float32)
 
@@ -111,14 +110,6 @@ def embed(passages: np.ndarray, word_vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def _all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    hasher = WordHasher()
-    for batch in batches:
-        for rows in chunks(batch["text"]):
-            for _, passages in Windows(hasher, batch["text"][rows]).batches():
-                yield passages
-
-
 def _sum_of_rows(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
     total = np.zeros((len(rows), table.shape[1]), table.dtype)
     for one_of_each in rows.T:
@@ -126,36 +117,67 @@ def _sum_of_rows(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return total
 
 
-def _gram_product(passages: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """The transposed matrix times the matrix times `basis`."""
+def _mean_gram_product(table: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The mean over the passages of their unit TF-IDF vector times its projection on `basis`."""
+    word_vectors = idf[:, None] * basis
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        word_vectors, product = idf[:, None] * basis, np.zeros(basis.shape[::-1])
-        for batch in batches:
-            columns = columns_of(as_matrix(batch["words"], MAX_PASSAGE_WORDS)).astype(np.intp)
-            repeats = (columns[:, :, None] == columns[:, None, :]).sum(axis=2)
-            scales = batch["weight"].to_numpy() / (idf[columns] ** 2 * repeats).sum(axis=1)
-            projected = _sum_of_rows(word_vectors, columns) * scales[:, None]
-            for total, along in zip(product, projected.T):
-                total += np.bincount(columns.ravel(), along.repeat(MAX_PASSAGE_WORDS), COLUMNS)
-        return product.T * idf[:, None]
+    def multiply(hasher: WordHasher, texts: pa.Array, product: np.ndarray) -> None:
+        passages, _ = even_passages(*word_ids(hasher, texts))
+        for first in range(0, len(passages), _ROWS_AT_A_TIME):
+            columns = columns_of(passages[first : first + _ROWS_AT_A_TIME])
+            entries = columns.T << 16 | np.arange(len(columns), dtype=np.int32)
+            cells, repeats = np.unique(entries, return_counts=True)
+            column, row = cells >> 16, cells & 0xFFFF
+            squared_lengths = np.bincount(row, (idf[column] * repeats) ** 2).astype(np.float32)
+            projected = _sum_of_rows(word_vectors, columns) / squared_lengths[:, None]
+            repeats[column == NO_WORD] = 0
+            _add_rows(product, column.repeat(repeats), projected, row.repeat(repeats))
+        product[NO_WORD] += len(passages)
 
-    return _sum_over_tasks(passages.select("words", "weight"), multiply, basis.shape[1])
+    product = _sum_over_texts(table, multiply, basis.shape[1], np.float32)
+    return product * idf[:, None] / max(product[NO_WORD, 0], 1)
 
 
-def _sum_over_tasks(
-    rows: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray], width: int
+def _add_rows(
+    total: np.ndarray, targets: np.ndarray, vectors: np.ndarray, rows: np.ndarray
+) -> None:
+    """Add each `vectors[rows[i]]` to `total[targets[i]]`, for ascending targets.
+
+    The few common targets take one dense product. The others are served in turns, in none of
+    which a target comes twice. That is many times faster than `numpy.add.at`.
+    """
+    counts = np.bincount(targets)
+    turns, common = ranges(0, counts), np.flatnonzero(counts > _MAX_TURNS)
+    is_common = counts[targets] > _MAX_TURNS
+    cells = owners_of(counts[common]) * len(vectors) + rows[is_common]
+    uses = np.bincount(cells, minlength=len(common) * len(vectors)).astype(vectors.dtype)
+    total[common] += uses.reshape(len(common), len(vectors)) @ vectors
+    turns[is_common] = -1
+    for turn in range(_MAX_TURNS):
+        served = np.flatnonzero(turns == turn)
+        total[targets[served]] += vectors[rows[served]]
+
+
+def _sum_over_texts(
+    table: DataFrame,
+    add: Callable[[WordHasher, pa.Array, np.ndarray], None],
+    width: int,
+    dtype: type,
 ) -> np.ndarray:
-    """The sum of the `COLUMNS` by `width` matrices that `partial` makes of each task's rows."""
+    """A matrix of `COLUMNS` by `width`, to which `add` has added for every chunk of the texts."""
 
-    def used_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrix = partial(batches)
+    def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, matrix = WordHasher(), np.zeros((COLUMNS, width), dtype)
+        for batch in batches:
+            for rows in chunks(batch["text"]):
+                add(hasher, batch["text"][rows], matrix)
         used = np.flatnonzero(matrix.any(axis=1))
-        yield pa.record_batch({"place": used, "terms": as_lists(matrix[used])})
+        yield pa.record_batch({"place": used, "terms": as_lists(matrix[used].astype(float))})
 
+    texts = table.select(whole_text("text").alias("text"))
     sums = ", ".join(f"sum(terms[{term}])" for term in range(width))
-    summed = rows.mapInArrow(used_rows, "place bigint, terms array<double>").groupBy("place")
-    found = summed.agg(F.expr(f"array({sums})").alias("terms")).toArrow()
+    by_column = texts.mapInArrow(sum_in_task, "place bigint, terms array<double>").groupBy("place")
+    found = by_column.agg(F.expr(f"array({sums})").alias("terms")).toArrow()
     total = np.zeros((COLUMNS, width))
     total[found["place"].to_numpy()] = as_matrix(found["terms"].combine_chunks(), width)
     return total

@@ -48,17 +48,19 @@ def test_windows_cover_every_word_and_stay_within_their_text():
 def test_idf_and_randomised_basis_equal_their_dense_counterparts(spark):
     draw = random.Random(0)
     topics = [[f"t{topic}w{word}" for word in range(12)] for topic in range(4)]
-    rows = [(n, " ".join(draw.choices(topics[n % 4], k=60))) for n in range(80)]
-    corpus = documents(spark, rows).repartition(3)
+    texts = [" ".join(draw.choices(topics[n % 4], k=draw.randint(9, 24))) for n in range(300)]
+    rows = list(enumerate(texts))
+    corpus, focus = documents(spark, rows).repartition(3), documents(spark, rows[:20])
     idf, windows = latent.inverse_frequencies(corpus)
-    passages = latent.window_passages(corpus).withColumn("weight", F.lit(1.0))
-
-    columns = latent.columns_of(np.array([words for words, _ in rows_of(passages)]))
-    counts = np.array([np.bincount(row, minlength=latent.COLUMNS) for row in columns])
-    assert windows == len(counts) == 320
-    assert idf[1:] == pytest.approx(np.log(322 / (1 + (counts > 0).sum(axis=0)))[1:])
-    matrix = counts * idf / np.linalg.norm(counts * idf, axis=1, keepdims=True)
-    captured = np.linalg.norm(matrix @ latent.latent_basis(passages, idf, rank=4), axis=0)
+
+    words, offsets = latent.word_ids(WordHasher(), pa.array(texts))
+    columns = np.split(latent.columns_of(words), offsets[1:-1])
+    counts = np.array([np.bincount(text, minlength=latent.COLUMNS) for text in columns])
+    assert windows == 300
+    assert idf[1:] == pytest.approx(np.log(302 / (1 + (counts > 0).sum(axis=0)))[1:])
+    units = counts * idf / np.linalg.norm(counts * idf, axis=1, keepdims=True)
+    matrix = np.vstack([units / 300**0.5, units[:20] / 20**0.5])
+    captured = np.linalg.norm(matrix @ latent.latent_basis(corpus, focus, idf, rank=4), axis=0)
     assert captured == pytest.approx(np.linalg.svdvals(matrix[:, matrix.any(axis=0)])[:4], 1e-3)
 
 
