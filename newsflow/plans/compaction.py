@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.operators.joins import as_lookup, join_null_safe
-from newsflow.sources.table import Partition, Table
+from newsflow.sources.table import Partition, Table, Written
 from newsflow.workspace import materialize_with
 
 log = logging.getLogger(__name__)
@@ -72,6 +72,13 @@ def compact(
     return report
 
 
+def compact_after(table: Table, written: Written) -> CompactionReport:
+    """Compact what an append has touched. If it left single files, no Spark job runs at all."""
+    folders = table.folder.partitions(table.partition_by, written.partitions)
+    crowded = [one for one, folder in zip(written.partitions, folders) if folder.file_count() > 1]
+    return compact(table, partitions=crowded) if crowded else CompactionReport(0, 0)
+
+
 def have_same_rows(one: DataFrame, other: DataFrame) -> bool:
     """Whether both agree in their row count and their sum of row hashes, whatever the order."""
     # The hash skips nulls, so which columns are null is hashed as well.

@@ -15,7 +15,7 @@ from newsflow.operators.joins import as_lookup, join_null_safe
 from newsflow.operators.ranking import first_per_group
 from newsflow.operators.rows import with_run_stamp
 from newsflow.operators.sentiment import Scorer
-from newsflow.plans.compaction import compact
+from newsflow.plans.compaction import compact_after
 from newsflow.sources.schemas import SILVER
 from newsflow.sources.table import Table
 from newsflow.workspace import materialize_with
@@ -58,7 +58,7 @@ def load_silver(
     written = silver.append(to_silver(missing_from(silver, bronze), scorer, rules))
     report = SilverReport(bronze.count(), written.rows)
     log.info("%s", report)
-    compact(silver, partitions=written.partitions)
+    compact_after(silver, written)
     return report
 
 

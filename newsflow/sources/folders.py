@@ -23,7 +23,7 @@ class Folder:
 
     @cached_property
     def _location(self) -> JavaObject:
-        return self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _files(self) -> JavaObject:
@@ -41,13 +41,21 @@ class Folder:
         """Make the folder, unless it exists."""
         self._files.mkdirs(self._location)
 
+    def exists(self) -> bool:
+        """Whether the folder has been made."""
+        return self._files.exists(self._location)
+
+    def file_count(self) -> int:
+        """The number of files at or below this path."""
+        return self._files.getContentSummary(self._location).getFileCount()
+
     def size(self) -> int:
         """The bytes of all files at or below this path."""
         return self._files.getContentSummary(self._location).getLength()
 
     def names(self) -> Iterator[str]:
         """The names of the files and folders directly inside."""
-        if self._files.exists(self._location):
+        if self.exists():
             for status in self._files.listStatus(self._location):
                 yield status.getPath().getName()
 
@@ -72,15 +80,11 @@ class Folder:
             written = file.readAllBytes()
         return json.loads(written) if written.endswith(b"\n") else None
 
-    def partition_paths(
-        self, columns: Sequence[str], partitions: Iterable[Sequence[str]]
-    ) -> list[str]:
-        """Paths for Spark's readers to those of the partitions that have a folder inside."""
+    def partitions(self, columns: Sequence[str], values: Iterable[Sequence[str]]) -> list["Folder"]:
+        """The subfolders in which Spark stores these values of the partition columns."""
         naming = self._spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
         name_of = naming.getPartitionPathString
-        names = {"/".join(map(name_of, columns, values)) for values in partitions}
-        # Readers take paths as patterns. Spark's naming escapes all their characters but this one.
-        return [f"{self.path}/{name.replace('}', r'\}')}" for name in names if self.has(name)]
+        return [self / "/".join(map(name_of, columns, one)) for one in values]
 
     @contextmanager
     def scratch(self, prefix: str) -> Iterator["Folder"]:

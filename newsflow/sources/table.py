@@ -289,7 +289,9 @@ class Table:
         elif partitions is None or not self.partition_by:
             paths = [self.path]
         else:
-            paths = self.folder.partition_paths(self.partition_by, partitions)
+            folders = self.folder.partitions(self.partition_by, partitions)
+            # Readers take paths as patterns. Spark's naming escapes all their characters but one.
+            paths = sorted({one.path.replace("}", r"\}") for one in folders if one.exists()})
         if not paths:
             return no_rows(self.spark, columns)
         rows = self.spark.read.load(paths, file_format, columns, basePath=self.path)
