@@ -7,6 +7,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from operator import attrgetter
+from string import digits
 from typing import NamedTuple
 
 # HTML elements that start a new line, that have no end tag, and that end at the next of their name.
@@ -33,7 +35,8 @@ _FURNITURE_NAMES = frozenset(
     " popup promo recommended related replies reply respond search share sharing side sidebar"
     " signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_CONTENT_NAMES = frozenset("article content entry main post story".split())
+_ARTICLE_NAMES = frozenset("article entry post story".split())
+_CONTENT_NAMES = _ARTICLE_NAMES | {"content", "main"}
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -43,7 +46,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_LINE_WORDS = 10
 
@@ -77,6 +80,7 @@ class _Element:
     tag: str
     parent: "_Element | None"
     names: frozenset[str] = frozenset()
+    css_class: str = ""
     is_hidden: bool = False
     block: "_Element | None" = None
     in_link: bool = False
@@ -175,7 +179,9 @@ def _new_element(tag: str, written: str, parent: _Element) -> _Element:
     if written:
         attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(written)}
         naming = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        element.names = frozenset(map(str.lower, _NAME_PART.findall(naming)))
+        parts = _NAME_PART.findall(naming)
+        element.names = frozenset(part.lower().rstrip(digits) for part in parts)
+        element.css_class = attributes.get("class", "")
         style = attributes.get("style", "")
         element.is_hidden = "hidden" in attributes or bool(_NOT_SHOWN.search(style))
     return element
@@ -189,7 +195,7 @@ def _mark_furniture(elements: list[_Element]) -> None:
         element.parent.has_headline |= element.has_headline or element.tag in ("h1", "main")
     for element in elements[1:]:
         parent = element.parent
-        own = {"header"} if parent.article else set()
+        own = {"header"} if parent.article or element.names & _ARTICLE_NAMES else set()
         is_named = element.tag == "form" or bool(element.names & _FURNITURE_NAMES - own)
         is_wrapper = element.tag in ("html", "body", "main") or (
             element.has_headline and 2 * element.all_words > elements[0].all_words
@@ -224,9 +230,9 @@ def _find_core(elements: list[_Element]) -> _Element:
 
     core = max(votes, key=standing, default=elements[0])
     # An article in several parts of one make is held together by their parent.
-    make = (core.parent, core.tag, core.names)
-    parts = sum((other.parent, other.tag, other.names) == make for other in votes)
-    is_part = parts > 1 and core.tag != "article" and (core.names or core.tag == "section")
+    make = attrgetter("parent", "tag", "css_class")
+    parts = sum(make(other) == make(core) for other in votes)
+    is_part = parts > 1 and core.tag != "article" and (core.css_class or core.tag == "section")
     return core.parent if is_part else core
 
 

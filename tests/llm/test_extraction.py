@@ -27,6 +27,9 @@ LAYOUTS = {
     "unnamed": """<div class="x1">{menu}</div><div><p>{note}</div><div><h1>{title}</h1>{first}
         {menu}{rest}</div><div><h3>Said</h3><div><b>Ann</b><p>{talk}</div></div>
         <div>{note}</div>""",
+    "hashed": """<div class="c1"><p>{note}</div><div class="c2"><div class="post-header">
+        <h1>{title}</h1></div><div class="x9ad4">{first}{rest}</div><div id="ad2">{note}</div></div>
+        <div class="c3"><p>{talk}</div>""",
     "table": """<table><tr><td colspan=3>{note}<tr><td>{menu}<td><h1>{title}</h1>{lines}<td>{talk}
         <tr><td>{note}</table>""",
     "wrapped": """<form id="page"><div>{menu}</div><div><h1>{title}</h1><div class="part">{first}
