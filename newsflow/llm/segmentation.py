@@ -18,6 +18,7 @@ MAX_WORD_LETTERS = 24
 # The longest label of a host name. A longer run of letters is read as several names.
 MAX_NAME_LETTERS = 63
 
+_ALPHABET = 26
 _SUBSTRINGS = f"""
     array_distinct(flatten(transform(sequence(1, length(name)), start -> transform(
         sequence(1, least({MAX_WORD_LETTERS}, length(name) - start + 1)),
@@ -39,15 +40,15 @@ def count_words(rows: DataFrame, text: ColumnOrName = "text") -> DataFrame:
 def likeliest_words(name: str, counts: Mapping[str, int], total: int) -> list[str]:
     """The split of `name` with the highest product of word probabilities.
 
-    An unknown word counts as seen a tenth of a time for each letter, multiplied up, so unknown
-    stretches stay in one piece. Among equal splits, the one with longer last words wins.
+    An unknown word counts as seen once, times the chance of drawing its letters at random, so
+    unknown stretches stay in one piece. Among equal splits, longer last words win.
     """
     per_word = math.log(total + 2)
     best = [(0.0, 0)]
 
     def cost(start: int, end: int) -> float:
         seen = counts.get(name[start:end])
-        rarity = -math.log(seen) if seen else (end - start) * math.log(10)
+        rarity = -math.log(seen) if seen else (end - start) * math.log(_ALPHABET)
         return best[start][0] + per_word + rarity
 
     for end in range(1, len(name) + 1):

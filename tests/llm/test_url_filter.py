@@ -24,7 +24,7 @@ def test_viterbi_finds_the_likeliest_of_all_splits():
     counts = {"".join(draw.choices("abc", k=1 + n % 4)): draw.randint(1, 99) for n in range(20)}
 
     def likelihood(words):
-        return math.prod(counts.get(word, 0.1 ** len(word)) / 1002 for word in words)
+        return math.prod(counts.get(word, 26 ** -len(word)) / 1002 for word in words)
 
     for _ in range(100):
         name = "".join(draw.choices("abcd", k=draw.randint(1, 9)))
