@@ -111,9 +111,11 @@ def keep_identified(
 ) -> DataFrame:
     """The rows whose `text` is in one of `languages`, by default in any that the model knows.
 
-    Texts without a letter go, as do those that score below `min_score`. All columns pass
-    unchanged, and repeated rows stay or go together.
+    Texts without a letter go, as do those that score below `min_score`, unless the model had
+    nothing to learn from. All columns pass unchanged, and repeated rows stay or go together.
     """
+    if languages is None and model.languages == [UNDETERMINED]:
+        return documents.where(F.col("text").rlike(_LETTER))
     found = model.identify("text")
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     return documents.where(found["language"].isin(sorted(wanted)) & (found["score"] >= min_score))

@@ -74,6 +74,8 @@ def test_odd_rows_are_undetermined_without_a_letter(odd_documents, model):
 
 def test_without_examples_every_text_is_undetermined(spark, no_documents):
     untrained = language.fit_language_model(no_documents)
-    found = documents(spark, [(1, "text")]).select(untrained.identify("text").alias("found"))
-    assert_rows(found.select("found.*"), [("und", 0.0)])
+    rows = documents(spark, [(1, "text"), (2, "12")])
+    found = rows.select(untrained.identify("text").alias("found"))
+    assert_rows(found.select("found.*"), [("und", 0.0)] * 2)
+    assert_rows(language.keep_identified(rows, untrained).select("doc_id"), [(1,)])
     assert language.keep_identified(no_documents, untrained).isEmpty()
