@@ -18,8 +18,9 @@ from newsflow.workspace import Steps
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on `labels` finds toxic. Null and empty texts stay."""
-    return drop_toxic(docs, fit_toxicity_model(docs, read_table(spark, sf_dir, "labels")))
+    """Drop what a model of the folder's labelled texts finds toxic. Null and empty texts stay."""
+    examples, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, fit_toxicity_model(examples, labels))
 
 
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
