@@ -42,7 +42,7 @@ _FEATURES = 2**22
 _PREFIXES, _SUFFIXES = (3, 4, 5, 6, 7), (5,)
 # A text scores as its worst stretch of so many words, so that length alone never condemns it.
 _STRETCH_WORDS = 2048
-_LOGIT_LIMIT = 30.0
+_LOGIT_LIMIT, _LEAST_SCALE = 30.0, 0.1
 
 
 @dataclass(frozen=True)
@@ -141,11 +141,11 @@ def train_toxicity_model(sample: LabelledSample, training: ToxicityTraining) ->
     pairs = counterfactual_pairs(sample.texts, training.identity_terms)
     sentences = pa.array((sentence for pair in pairs for sentence in pair), sample.texts.type)
     bags = _WordBags(pa.concat_arrays([sample.texts, sentences]))
-    labelled = len(sample.texts)
+    labelled, scales = len(sample.texts), _feature_scales(bags, is_toxic)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point[:-1]
-        word_odds = _odds(bags.word_logits(weights) + point[-1])
+        word_odds = _odds(bags.word_logits(scales * weights) + point[-1])
         odds = bags.sum_by_text(word_odds) + np.exp(-_LOGIT_LIMIT)
         logits = np.log(odds)
         gaps = logits[labelled::2] - logits[labelled + 1 :: 2]
@@ -157,13 +157,13 @@ def train_toxicity_model(sample: LabelledSample, training: ToxicityTraining) ->
         mistakes = importance * (1 - 1 / (1 + odds[:labelled]) - is_toxic)
         pulls = training.counterfactual_penalty * np.outer(gaps, [1, -1]).ravel()
         at_words = word_odds * bags.sum_by_word(np.concatenate([mistakes, pulls]) / odds)
-        at_weights = bags.sum_by_feature(at_words) + training.weight_penalty * weights
+        at_weights = scales * bags.sum_by_feature(at_words) + training.weight_penalty * weights
         return loss, np.append(at_weights, at_words.sum()).astype(np.float32)
 
     start = np.zeros(len(bags.features) + 1, np.float32)
     start[-1] = np.log(is_toxic.sum() / (bags.total_words + 1))
     point = minimise(objective, start, training.max_steps)
-    return ToxicityModel(bags.features, point[:-1], float(point[-1]))
+    return ToxicityModel(bags.features, scales * point[:-1], float(point[-1]))
 
 
 class _WordBags:
@@ -191,6 +191,11 @@ class _WordBags:
         self._text_count = len(texts)
         self.total_words = self._counts.sum()
 
+    def uses_of_features(self, texts: np.ndarray) -> np.ndarray:
+        """How many distinct words of the texts with these numbers have each feature."""
+        words = self._words[np.isin(self._texts, texts)]
+        return self.sum_by_feature(np.bincount(words, minlength=self._forms.shape[1]))
+
     def word_logits(self, weights: np.ndarray) -> np.ndarray:
         return weights[self._forms].sum(axis=0, dtype=float)
 
@@ -204,6 +209,17 @@ class _WordBags:
         return sum(np.bincount(form, per_word, len(self.features)) for form in self._forms)
 
 
+def _feature_scales(bags: _WordBags, is_toxic: np.ndarray) -> np.ndarray:
+    """The log of how much more toxic texts use each feature than others (Wang and Manning, 2012).
+
+    Scaled by this, telling features are cheap to give weight to, and those that merely mark a
+    text's language or length are dear. It matters most when there are few labels.
+    """
+    toxic, other = (bags.uses_of_features(np.flatnonzero(some)) for some in (is_toxic, ~is_toxic))
+    expected = other * toxic.sum() / max(other.sum(), 1)
+    return np.log((toxic + 0.5) / (expected + 0.5), dtype=np.float32).clip(min=_LEAST_SCALE)
+
+
 def _features(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(_FEATURES - 1)).astype(np.int32)
 
