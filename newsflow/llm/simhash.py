@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from newsflow.functions.values import ColumnOrName
+from newsflow.functions.values import ColumnOrName, constant
 from newsflow.llm.texts import map_texts, text_digest
 from newsflow.operators.components import connected_components, unite
 from newsflow.operators.joins import as_lookup
@@ -68,17 +68,15 @@ def link_fingerprints(
 
     `bucket_limit` only decides how much is compared in one piece; the result is always the same.
     """
-    spark, steps = fingerprints.sparkSession, Steps()
+    steps = Steps()
     distinct, _ = steps.save(fingerprints.select("fingerprint").dropna().distinct())
     waiting, fixed_masks, settled = distinct.withColumn("mask", F.lit(0).cast("bigint")), [0], []
     while fixed_masks:
-        covers = [(fixed, covering_masks(max_distance, fixed)) for fixed in fixed_masks]
-        finer = spark.createDataFrame(pa.table(list(zip(*covers)), names=["mask", "finer"]))
-        entries = (
-            waiting.join(F.broadcast(finer), "mask")
-            .select("fingerprint", F.explode("finer").alias("mask"))
-            .withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        )
+        covers = [covering_masks(max_distance, fixed) for fixed in fixed_masks]
+        place = F.array_position(constant(fixed_masks, "array<bigint>"), F.col("mask")).cast("int")
+        finer = F.explode(F.element_at(constant(covers, "array<array<bigint>>"), place))
+        key = F.col("fingerprint").bitwiseAND(F.col("mask"))
+        entries = waiting.select("fingerprint", finer.alias("mask")).withColumn("key", key)
         # A bucket with no more than `max_distance` free bits can't be split, nor need it be.
         is_crowded = F.col("count") > max(bucket_limit, 2**max_distance)
         crowded = as_lookup(entries.groupBy("mask", "key").count().where(is_crowded))
