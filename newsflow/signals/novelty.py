@@ -14,6 +14,8 @@ from newsflow.operators.rows import per_ticker
 from newsflow.operators.timeline import running_at
 from newsflow.workspace import store
 
+_BLOCK_BITS = 20
+
 
 def news_novelty(articles: DataFrame, lookback: timedelta = 168 * HOUR) -> DataFrame:
     """Per article and ticker, the share of its distinct words that the earlier news lacked.
@@ -58,18 +60,25 @@ def _new_words(mentions: DataFrame, lookback: timedelta) -> DataFrame:
 
 
 def _with_earlier_count(mentions: DataFrame, lookback: timedelta) -> DataFrame:
-    """Mentions before the row's load, less those before its lookback, plus its place in it."""
+    """Mentions before the row's load, less those before its lookback, plus its place in the load.
+
+    A load is cut into blocks of row ids, and only the rows of one block are numbered together.
+    """
+    keys = ["ticker", "at", "block"]
+    rows = mentions.withColumn("block", F.shiftright("row_id", _BLOCK_BITS))
+    blocks = store(rows.groupBy(keys).count())
     edges = {
         "before_load": shifted("at", -MICROSECOND),
         "before_lookback": shifted("at", -lookback - MICROSECOND),
     }
-    loads = store(mentions.groupBy("ticker", "at").count())
-    moments = loads.select("ticker", F.explode(F.array(*edges.values())).alias("at"))
-    totals = as_lookup(running_at(loads, moments, ["ticker"], {"count": F.sum}).fillna(0))
+    moments = blocks.select("ticker", F.explode(F.array(*edges.values())).alias("at"))
+    totals = as_lookup(running_at(blocks, moments, ["ticker"], {"count": F.sum}).fillna(0))
 
-    place = F.row_number().over(Window.partitionBy("ticker", "at").orderBy("row_id")) - 1
-    rows = mentions.withColumn("place", place)
+    through_block = F.sum("count").over(Window.partitionBy("ticker", "at").orderBy("block"))
+    blocks = blocks.withColumn("before_block", through_block - F.col("count"))
     for name, edge in edges.items():
         so_far = totals.select("ticker", F.col("at").alias("edge"), F.col("count").alias(name))
-        rows = rows.withColumn("edge", edge).join(so_far, ["ticker", "edge"])
-    return rows.withColumn("earlier_count", F.expr("before_load - before_lookback + place"))
+        blocks = blocks.withColumn("edge", edge).join(so_far, ["ticker", "edge"])
+    place = F.row_number().over(Window.partitionBy(keys).orderBy("row_id")) - 1
+    earlier = F.expr("before_load - before_lookback + before_block") + place
+    return rows.join(blocks, keys).withColumn("earlier_count", earlier)
