@@ -79,11 +79,14 @@ def _stream_bronze(options: argparse.Namespace) -> None:
 
 
 def _stream_silver(options: argparse.Namespace) -> None:
-    """Enrich articles into silver as they arrive in bronze."""
+    """Enrich articles into silver as they arrive in bronze; compact it once that is drained."""
     warehouse = _warehouse(options)
     bronze = bronze_stream(warehouse.spark, warehouse.bronze.path)
     schedule = Schedule(options.checkpoint, options.interval)
-    start_silver(bronze, warehouse.silver, _scorer(options), schedule).awaitTermination()
+    scorer = _scorer(options)
+    job = start_silver(bronze, warehouse.silver, scorer, schedule, origin=warehouse.bronze)
+    job.awaitTermination()
+    compact(warehouse.silver)
 
 
 def _list(_: argparse.Namespace) -> None:

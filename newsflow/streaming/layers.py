@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from newsflow.functions.identity import IDENTITY, digest
 from newsflow.functions.scores import pooled_mean
 from newsflow.functions.times import month_start
+from newsflow.functions.values import quoted
 from newsflow.operators.enrich import STANDARD_RULES, Rules, enrich
 from newsflow.operators.sentiment import Scorer
 from newsflow.plans.bronze import BronzeLoader
@@ -41,21 +42,35 @@ def start_silver(
     scorer: Scorer,
     schedule: Schedule,
     rules: Rules = STANDARD_RULES,
+    origin: Table | None = None,
 ) -> StreamingQuery:
     """Enrich every arriving bronze row and append it to silver exactly once.
 
     Rows that a batch load has already taken are skipped, so the stream can take over from it.
+    A stream keeps the columns that it started with. Given the bronze table as its `origin`, those
+    that bronze gains while it runs are fetched from there.
     """
     last_loaded = silver.highest_id()
 
     def append(batch: DataFrame, load_id: str) -> None:
         if not batch.where(F.col("row_id") <= last_loaded).isEmpty():
             batch = missing_from(silver, batch)
+        if origin:
+            batch = _with_later_columns(batch, origin)
         silver.append_once(to_silver(batch, scorer, rules), ["row_id"], load_id)
 
     return schedule.for_each_batch(bronze, append)
 
 
+def _with_later_columns(batch: DataFrame, origin: Table) -> DataFrame:
+    later = [field for field in origin.added_columns() if field.name not in batch.columns]
+    if not later:
+        return batch
+    (partitions,) = batch.agg(origin.partitions_of_rows()).first()
+    values = origin.read(later, partitions).select("row_id", *(quoted(one.name) for one in later))
+    return batch.join(values, "row_id", "left")
+
+
 def start_deduplication(
     bronze: DataFrame, path: str, schedule: Schedule, horizon: timedelta | None = None
 ) -> StreamingQuery:

@@ -31,7 +31,7 @@ def response_stream(spark: SparkSession, folder: str, **options: str) -> DataFra
 def bronze_stream(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The rows of a bronze table, partitioned or not, as they are appended.
 
-    The stream has every column that the table has now. Restart it before a load adds more.
+    The stream has every column that the table has now.
     """
     return _appended_rows(Table(spark, folder, BRONZE, BRONZE_PARTITIONS), options)
 

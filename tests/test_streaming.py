@@ -115,6 +115,15 @@ def test_streamed_silver_equals_batch_enrichment_despite_a_replay(spark, feeds,
     assert_rows(table.read().select(batch.columns), rows_of(batch))
 
 
+def test_a_column_that_bronze_gains_after_the_stream_began_reaches_silver(spark, feeds, scorer):
+    origin, table = bronze_table(spark, f"{feeds.output}-bronze"), silver_table(spark, feeds.output)
+    narrow = runtime.bronze_stream(spark, origin.path)
+    origin.append(bronze(spark, article(1)))
+    origin.append(bronze(spark, article(2)).selectExpr("*", "'metals' AS section"))
+    feeds.job(layers.start_silver, narrow, table, scorer, origin=origin)()
+    assert_rows(table.read_evolved().select("row_id", "section"), [(1, None), (2, "metals")])
+
+
 def test_a_running_job_follows_a_bronze_table_that_was_empty_at_its_start(spark, feeds, tmp_path):
     schedule = runtime.Schedule(feeds.schedule.checkpoint, interval="100 milliseconds")
     rows = bronze(spark, article(1, "good"), article(2, "bad", topic=""))
