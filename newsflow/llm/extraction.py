@@ -113,7 +113,10 @@ def fit_extractor(
 
 
 def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
-    """Every row, repeated or not, with the `text` of its `html` in place of any such column."""
+    """Every row, repeated or not, with the `text` of its `html` in place of any such column.
+
+    Other columns pass unchanged, null or not, and an empty table stays empty.
+    """
     return pages.withColumn("text", extractor.main_text("html"))
 
 

@@ -112,7 +112,8 @@ def keep_identified(
     """The rows whose `text` is in one of `languages`, by default in any that the model knows.
 
     Texts without a letter go, as do those that score below `min_score`, unless the model had
-    nothing to learn from. All columns pass unchanged, and repeated rows stay or go together.
+    nothing to learn from. All columns pass unchanged, and repeated rows stay or go together. An
+    empty table stays empty.
     """
     if languages is None and model.languages == [UNDETERMINED]:
         return documents.where(F.col("text").rlike(_LETTER))

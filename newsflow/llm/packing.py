@@ -40,7 +40,8 @@ def cut_documents(documents: DataFrame, tokenizer: str, max_length: int, end_id:
 
     A piece has its `doc_id`, `start`, `length`, the row's `doc_tokens`, and its `ids` as
     little-endian unsigned 32-bit integers. A null or empty text is one piece holding `end_id`.
-    Null ids and repeated rows are cut like any other; further columns are ignored.
+    Null ids and repeated rows are cut like any other; further columns are ignored. An empty table
+    gives no pieces.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

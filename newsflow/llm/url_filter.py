@@ -132,7 +132,8 @@ def judge_urls(
 
     `words` are the `url_words` of the rows, and `rules` gives each rule's verdict. Where no rule
     fits, a url is blocked if that is the likelier class; a tie allows. Unknown words count for
-    nothing, so a null, empty or wordless url gets the prior. Every row stays, repeated or not.
+    nothing, so a null, empty or wordless url gets the prior. Every row stays, repeated or not,
+    with its other columns unchanged, and an empty table stays empty. Long urls are read whole.
     """
     weighted = words.join(model.weights, ["part", "word"])
     evidence = store(weighted.groupBy("address").agg(F.sum("weight").alias("evidence")))
