@@ -1,7 +1,6 @@
 """Queries with a row per article, or per article and mention."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsflow.features.keywords import keyword_mentions
 from newsflow.features.listings import resolve_tickers
