@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from newsflow.functions.values import ColumnOrName, constant
-from newsflow.llm.texts import map_texts, text_digest
+from newsflow.llm.texts import map_texts, text_digest, whole_text
 from newsflow.operators.components import connected_components, unite
 from newsflow.operators.joins import as_lookup
 from newsflow.operators.ranking import first_per_group
@@ -107,7 +107,7 @@ def near_duplicate_groups(
     their row. A null id is never the least, so only a group of null ids has a null `component_id`.
     """
     steps = Steps()
-    members = _with_components(documents, [F.col("doc_id")], shingle_words, max_distance, steps)
+    members = _with_components(documents, ["doc_id"], shingle_words, max_distance, steps)
     least, _ = steps.save(members.groupBy("component").agg(F.min("doc_id").alias("component_id")))
     return members.join(least, "component").select("doc_id", "fingerprint", "component_id")
 
@@ -118,21 +118,30 @@ def drop_near_duplicates(
     """Exactly one row of each group, with all its columns: the one with the least `doc_id`.
 
     Null ids come last, and among equal ids a digest of the text decides. Null and empty texts
-    form one group, and of repeated rows one stays.
+    form one group, and of repeated rows one stays. Groups are worked out on keys alone, and while
+    the keys of all duplicates measure small enough to broadcast, no other text is shuffled.
     """
     steps = Steps()
-    identity = F.struct(
-        F.col("doc_id").isNull().alias("unnamed"), "doc_id", text_digest("text").alias("digest")
-    ).alias("identity")
-    members = _with_components(documents, [identity], shingle_words, max_distance, steps)
-    chosen = steps.finish(members.groupBy("component").agg(F.min("identity").alias("identity")))
-    packed = documents.select(identity, F.struct("*").alias("row"))
-    once = first_per_group(packed, ["identity"], ["row.doc_id"])
-    return once.join(chosen, "identity", "left_semi").select("row.*")
+    key = text_digest(F.concat_ws(":", whole_text("doc_id"), "text")).alias("key")
+    members = _with_components(documents, ["doc_id", key], shingle_words, max_distance, steps)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("first")
+    sized = members.groupBy("component").agg(first, F.count("*").alias("rows"))
+    groups, _ = steps.save(sized.where("rows > 1"))
+    duplicates = as_lookup(members.join(groups, "component", "left_semi").select("key").distinct())
+    survivors = as_lookup(groups.select(F.col("first").alias("key")))
+    steps.keep_only()
+
+    packed = documents.select(key, F.struct("*").alias("row"))
+    one_each = first_per_group(packed.join(survivors, "key", "left_semi"), ["key"], ["key"])
+    return packed.join(duplicates, "key", "left_anti").union(one_each).select("row.*")
 
 
 def _with_components(
-    documents: DataFrame, kept: list[Column], shingle_words: int, max_distance: int, steps: Steps
+    documents: DataFrame,
+    kept: list[ColumnOrName],
+    shingle_words: int,
+    max_distance: int,
+    steps: Steps,
 ) -> DataFrame:
     """A stored table, so that Spark can split the partition of a large group in joins with it."""
     hashed = documents.select(*kept, fingerprint("text", shingle_words).alias("fingerprint"))
