@@ -140,7 +140,7 @@ def train_toxicity_model(sample: LabelledSample, training: ToxicityTraining) ->
 
     pairs = counterfactual_pairs(sample.texts, training.identity_terms)
     sentences = pa.array((sentence for pair in pairs for sentence in pair), sample.texts.type)
-    bags = _WordBags(pa.concat_arrays([sample.texts, sentences]))
+    bags = _WordBags(pa.chunked_array([sample.texts, sentences]))
     labelled, scales = len(sample.texts), _feature_scales(bags, is_toxic)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -169,46 +169,60 @@ def train_toxicity_model(sample: LabelledSample, training: ToxicityTraining) ->
 class _WordBags:
     """Two sparse matrices: how often each text holds each word, and the features of each word."""
 
-    def __init__(self, texts: pa.Array):
-        hasher = WordHasher(_PREFIXES, _SUFFIXES)
-        keys, forms, entries, seen = [], [], [], 0
-        for rows in chunks(texts):
-            hashes, offsets = hasher(texts[rows], np.transpose)
-            distinct, first, words = np.unique(hashes[:, 0], return_index=True, return_inverse=True)
-            owners = owners_of(np.diff(offsets)) + rows.start
-            cells, counts = np.unique(owners << 32 | words + seen, return_counts=True)
-            entries.append(np.array([cells >> 32, cells & 0xFFFFFFFF, counts], np.int32))
-            keys.append(distinct)
-            forms.append(_features(hashes[first]))
-            seen += len(distinct)
-
-        _, first, merged = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-        self._texts, self._words, self._counts = np.concatenate(entries, axis=1)
-        self._words[:] = merged[self._words]
-        features = np.concatenate(forms)[first].T
-        self.features = np.unique(features)
-        self._forms = self.features.searchsorted(features)
-        self._text_count = len(texts)
-        self.total_words = self._counts.sum()
+    def __init__(self, texts: pa.ChunkedArray):
+        self._entries, features = _count_words(texts)
+        is_used = np.zeros(_FEATURES, bool)
+        is_used[features] = True
+        self.features = np.flatnonzero(is_used)
+        self._forms = [self.features.searchsorted(form).astype(np.int32) for form in features.T]
+        self._text_count, self._word_count = len(texts), len(features)
+        self.total_words = sum(counts.sum() for *_, counts in self._entries)
 
     def uses_of_features(self, texts: np.ndarray) -> np.ndarray:
         """How many distinct words of the texts with these numbers have each feature."""
-        words = self._words[np.isin(self._texts, texts)]
-        return self.sum_by_feature(np.bincount(words, minlength=self._forms.shape[1]))
+        is_counted = np.bincount(texts, minlength=self._text_count).astype(float)
+        return self.sum_by_feature(self.sum_by_word(is_counted, with_repeats=False))
 
     def word_logits(self, weights: np.ndarray) -> np.ndarray:
-        return weights[self._forms].sum(axis=0, dtype=float)
+        return sum(weights[form].astype(float) for form in self._forms)
 
     def sum_by_text(self, per_word: np.ndarray) -> np.ndarray:
-        return np.bincount(self._texts, per_word[self._words] * self._counts, self._text_count)
+        sums = np.zeros(self._text_count)
+        for texts, words, counts in self._entries:
+            np.add.at(sums, texts, per_word[words] * counts)
+        return sums
 
-    def sum_by_word(self, per_text: np.ndarray) -> np.ndarray:
-        return np.bincount(self._words, per_text[self._texts] * self._counts, self._forms.shape[1])
+    def sum_by_word(self, per_text: np.ndarray, with_repeats: bool = True) -> np.ndarray:
+        sums = np.zeros(self._word_count)
+        for texts, words, counts in self._entries:
+            np.add.at(sums, words, per_text[texts] * (counts if with_repeats else 1))
+        return sums
 
     def sum_by_feature(self, per_word: np.ndarray) -> np.ndarray:
         return sum(np.bincount(form, per_word, len(self.features)) for form in self._forms)
 
 
+def _count_words(texts: pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Chunk by chunk, the rows text, word and count; and a row of features for each word."""
+    hasher = WordHasher(_PREFIXES, _SUFFIXES)
+    keys, forms, entries = [], [], []
+    for rows in chunks(texts):
+        hashes, offsets = hasher(texts[rows], np.transpose)
+        distinct, first, words = np.unique(hashes[:, 0], return_index=True, return_inverse=True)
+        owners = owners_of(np.diff(offsets)) + rows.start
+        cells, counts = np.unique(owners << 32 | words, return_counts=True)
+        entries.append(np.array([cells >> 32, cells & 0xFFFFFFFF, counts], np.int32))
+        keys.append(distinct)
+        forms.append(_features(hashes[first]))
+
+    vocabulary = np.unique(np.concatenate(keys))
+    features = np.empty((len(vocabulary), forms[0].shape[1]), np.int32)
+    for distinct, form, (_, words, _) in zip(keys, forms, entries):
+        places = vocabulary.searchsorted(distinct)
+        features[places], words[:] = form, places[words]
+    return entries, features
+
+
 def _feature_scales(bags: _WordBags, is_toxic: np.ndarray) -> np.ndarray:
     """The log of how much more toxic texts use each feature than others (Wang and Manning, 2012).
 
