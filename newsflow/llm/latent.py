@@ -22,6 +22,8 @@ MAX_PASSAGE_WORDS = 32
 
 _STRIDE = WINDOW_WORDS // 2
 _OVERSAMPLING, _STARTING_PASSES = 8, 2
+# Added to every eigenvalue, so that the basis keeps its full rank however few passages there are.
+_SHIFT = 1e-5
 _ROWS_AT_A_TIME, _MAX_TURNS = 1024, 24
 
 
@@ -79,7 +81,7 @@ def inverse_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
             counts[:, 0] += np.bincount(distinct, minlength=COLUMNS)
             counts[NO_WORD] += len(passages)
 
-    counts = _sum_over_texts(documents, count, 1, np.float64)[:, 0]
+    counts = _sum_over_texts(documents, count, 1, pa.float64())[:, 0]
     idf = np.log((counts[NO_WORD] + 2) / (counts + 1)).astype(np.float32)
     idf[NO_WORD] = 0
     return idf, int(counts[NO_WORD])
@@ -98,10 +100,13 @@ def latent_basis(
     """
     product = np.random.default_rng(0).standard_normal((COLUMNS, rank + _OVERSAMPLING))
     for tables in [[focus]] * _STARTING_PASSES + [[focus, corpus]] * corpus_passes:
-        basis = np.linalg.qr(product).Q.astype(np.float32)
-        product = sum(_mean_gram_product(texts, idf, basis) for texts in tables)
+        basis = _orthonormal(product)
+        product[:] = _SHIFT * basis
+        for texts in tables:
+            product += _mean_gram_product(texts, idf, basis)
+            pa.default_memory_pool().release_unused()
     _, rotation = np.linalg.eigh(basis.T @ product)
-    return np.linalg.qr(product @ rotation[:, : -rank - 1 : -1]).Q.astype(np.float32)
+    return _orthonormal(product @ rotation[:, : -rank - 1 : -1])
 
 
 def embed(passages: np.ndarray, word_vectors: np.ndarray) -> np.ndarray:
@@ -110,6 +115,12 @@ def embed(passages: np.ndarray, word_vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
+def _orthonormal(matrix: np.ndarray) -> np.ndarray:
+    """The Q of a QR decomposition, by Cholesky's method, which makes no copies of a tall matrix."""
+    triangle = np.linalg.cholesky(matrix.T @ matrix, upper=True)
+    return (matrix @ np.linalg.inv(triangle)).astype(np.float32)
+
+
 def _sum_of_rows(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
     total = np.zeros((len(rows), table.shape[1]), table.dtype)
     for one_of_each in rows.T:
@@ -134,8 +145,9 @@ def _mean_gram_product(table: DataFrame, idf: np.ndarray, basis: np.ndarray) ->
             _add_rows(product, column.repeat(repeats), projected, row.repeat(repeats))
         product[NO_WORD] += len(passages)
 
-    product = _sum_over_texts(table, multiply, basis.shape[1], np.float32)
-    return product * idf[:, None] / max(product[NO_WORD, 0], 1)
+    product = _sum_over_texts(table, multiply, basis.shape[1], pa.float32())
+    product *= idf[:, None] / max(product[NO_WORD, 0], 1)
+    return product
 
 
 def _add_rows(
@@ -162,22 +174,23 @@ def _sum_over_texts(
     table: DataFrame,
     add: Callable[[WordHasher, pa.Array, np.ndarray], None],
     width: int,
-    dtype: type,
+    kind: pa.DataType,
 ) -> np.ndarray:
     """A matrix of `COLUMNS` by `width`, to which `add` has added for every chunk of the texts."""
 
     def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, matrix = WordHasher(), np.zeros((COLUMNS, width), dtype)
+        hasher, matrix = WordHasher(), np.zeros((COLUMNS, width), kind.to_pandas_dtype())
         for batch in batches:
             for rows in chunks(batch["text"]):
                 add(hasher, batch["text"][rows], matrix)
         used = np.flatnonzero(matrix.any(axis=1))
-        yield pa.record_batch({"place": used, "terms": as_lists(matrix[used].astype(float))})
+        yield pa.record_batch({"place": used, "terms": as_lists(matrix[used])})
 
     texts = table.select(whole_text("text").alias("text"))
     sums = ", ".join(f"sum(terms[{term}])" for term in range(width))
-    by_column = texts.mapInArrow(sum_in_task, "place bigint, terms array<double>").groupBy("place")
-    found = by_column.agg(F.expr(f"array({sums})").alias("terms")).toArrow()
-    total = np.zeros((COLUMNS, width))
-    total[found["place"].to_numpy()] = as_matrix(found["terms"].combine_chunks(), width)
+    partial = texts.mapInArrow(sum_in_task, f"place bigint, terms array<{kind}>")
+    found = partial.groupBy("place").agg(F.expr(f"array({sums})::array<{kind}> AS terms"))
+    total = np.zeros((COLUMNS, width), kind.to_pandas_dtype())
+    for batch in found.toArrow().to_batches():
+        total[batch["place"].to_numpy()] = as_matrix(batch["terms"], width)
     return total
