@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.llm.arrays import as_lists, as_matrix, owners_of, padded_rows, ranges
-from newsflow.llm.texts import chunks, whole_text
+from newsflow.llm.texts import chunks, map_batches, whole_text
 from newsflow.llm.words import WordHasher
 
 COLUMNS = 2**14
@@ -188,7 +188,7 @@ def _sum_over_texts(
 
     texts = table.select(whole_text("text").alias("text"))
     sums = ", ".join(f"sum(terms[{term}])" for term in range(width))
-    partial = texts.mapInArrow(sum_in_task, f"place bigint, terms array<{kind}>")
+    partial = map_batches(texts, sum_in_task, f"place bigint, terms array<{kind}>")
     found = partial.groupBy("place").agg(F.expr(f"array({sums})::array<{kind}> AS terms"))
     total = np.zeros((COLUMNS, width), kind.to_pandas_dtype())
     for batch in found.toArrow().to_batches():

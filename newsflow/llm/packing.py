@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from newsflow.functions.values import constant
 from newsflow.llm.arrays import as_binary, offsets_of, owners_of, ranges
 from newsflow.llm.sampling import draw
-from newsflow.llm.texts import chunks, whole_text
+from newsflow.llm.texts import chunks, map_batches, whole_text
 from newsflow.llm.tokens import ENCODING_CHUNK_BYTES, ID_TYPE, TextEncoder
 from newsflow.operators.joins import as_lookup, salt_count
 from newsflow.workspace import store
@@ -64,7 +64,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, max_length: int, end_id:
                 )
 
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
-    return texts.mapInArrow(cut, _PIECES)
+    return map_batches(texts, cut, _PIECES)
 
 
 def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> list[Pattern]:

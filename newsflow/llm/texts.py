@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -16,8 +16,10 @@ from newsflow.llm.arrays import offsets_of
 CHUNK_BYTES = 1024**2
 # Each row counts this much besides its text, which bounds a chunk of empty texts too.
 _ROW_BYTES = 64
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3_000_000
 
 TextFunction = Callable[[pa.Array], pa.Array]
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def whole_text(text: ColumnOrName) -> Column:
@@ -64,4 +66,21 @@ def map_texts(
             for rows in chunks(texts):
                 yield function(texts[rows])
 
+    _prefer_small_batches(SparkSession.active())
     return on_whole_texts(whole_text(text))
+
+
+def map_batches(rows: DataFrame, function: BatchFunction, schema: DataType | str) -> DataFrame:
+    """`mapInArrow` for rows that hold whole texts."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size, unless it was chosen; no result depends on it.
+
+    A task holds a batch several times over, outside the heap, which at Spark's default of 64 MB
+    takes most of an executor's spare memory.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from newsflow.llm.arrays import as_binary
-from newsflow.llm.texts import chunks, runs_of_size, whole_text
+from newsflow.llm.texts import chunks, map_batches, runs_of_size, whole_text
 from newsflow.llm.tokens import ENCODING_CHUNK_BYTES, ID_TYPE, TextEncoder
 from newsflow.sources.folders import Folder
 
@@ -76,7 +76,7 @@ def write_token_files(
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("task", F.spark_partition_id())
-        .mapInArrow(write, _WRITTEN)
+        .transform(map_batches, write, _WRITTEN)
     )
     # One row per shard meets here, never one per document.
     so_far = F.sum("n_tokens").over(Window.orderBy("task", "part"))

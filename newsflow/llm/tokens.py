@@ -16,7 +16,7 @@ from newsflow.llm.texts import utf8_bytes
 ID_TYPE = np.dtype("<u4")
 ENCODING_CHUNK_BYTES = 4 * 1024**2
 
-_REMEMBERED_FRAGMENTS = 2**19
+_REMEMBERED_FRAGMENTS = 2**18
 # Latin, Greek and Cyrillic letters.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 # Every kind of place at which a text is cut, next to what some tokenizers would merge over it.

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from newsflow.llm import tokens
 from newsflow.llm.minimise import minimise
 from newsflow.llm.sampling import labelled_sample
-from newsflow.llm.texts import chunks, map_texts
+from newsflow.llm.texts import chunks, map_batches, map_texts
 from newsflow.llm.words import WordHasher
 from tests.compare import assert_rows
 from tests.llm.corpus import VERY_LONG
@@ -75,6 +75,16 @@ def test_invalid_utf8_reaches_a_text_function_as_valid_text(spark):
     assert_rows(damaged.select(echoed), [("a\ufffdb",)])
 
 
+def test_texts_come_in_small_batches_unless_the_session_chose_their_size(spark, configure):
+    def batch_count():
+        texts = spark.range(0, 200, 1, 1).selectExpr("lpad(id, 100000) AS text")
+        return map_batches(texts, lambda some: (batch[:1] for batch in some), texts.schema).count()
+
+    assert batch_count() > 5
+    configure("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    assert batch_count() == 1
+
+
 def test_a_sample_keeps_its_bounds_and_favours_the_rare_label(spark):
     rows = spark.range(3000).selectExpr("id AS doc_id", "lpad(id, 10) AS text", "id < 60 AS label")
     sample = labelled_sample(rows, rows, max_rows=200, max_bytes=10**6)
