@@ -173,12 +173,15 @@ def _by_section(conversations: DataFrame, budget: ChatBudget) -> DataFrame:
     ).withColumn("section", F.expr(f"greatest(turn DIV {budget.section_turns}, 0)"))
     is_system = F.col("role") == SYSTEM
 
-    is_closing = F.col("turn") % budget.section_turns >= budget.section_turns - budget.history_turns
+    # Plain bounds on `turn` let both scans skip the files that hold only short conversations.
+    turn, closing_from = F.col("turn"), budget.section_turns - budget.history_turns
+    is_closing = (turn >= closing_from) & (turn % budget.section_turns >= closing_from)
     history = turns.where(is_closing & ~is_system).withColumn("section", F.col("section") + 1)
     first = F.min(F.struct("section", "turn", "role", "text")).alias("first")
-    later_sections = turns.where("section > 0").select("conv_id", "section").distinct()
+    later_sections = turns.where(turn >= budget.section_turns).select("conv_id", "section")
     system = (
-        later_sections.join(turns.where(is_system).groupBy("conv_id").agg(first), "conv_id")
+        later_sections.distinct()
+        .join(turns.where(is_system).groupBy("conv_id").agg(first), "conv_id")
         .where("section > first.section")
         .select("conv_id", "first.turn", "first.role", "first.text", "section")
     )
