@@ -4,11 +4,15 @@ After Anh and Moffat (2006), extended to signed weights. The vectors are dealt i
 shard, each dimension lists its vectors in segments of equal quantised value. A query reads the
 segments of all its dimensions by descending size of impact, and stops once the bounds on what is
 unread and on the rounding prove that few vectors can still be among the best. Those are rescored
-exactly. Queries meet the shards in blocks, so nothing is broadcast or collected.
+exactly.
+
+The stored index is scanned, never shuffled: the queries come to it in blocks of bounded size. A
+task carries each query's best hits from shard to shard, so its proofs come ever earlier.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from newsflow.llm.arrays import offsets_of, owners_of, ranges
-from newsflow.operators.joins import salt_count
+from newsflow.llm.texts import map_batches
 from newsflow.operators.ranking import top_per_group
-from newsflow.workspace import store
+from newsflow.workspace import Steps, store
 
 SHARD_VECTORS = 8192
-BLOCK_QUERIES = 128
+BLOCK_QUERIES = 32768
+# Long vectors make smaller blocks, so that one holds about 16 MB at the most.
+BLOCK_COMPONENTS = 2**21
 
 _INDEX = (
     "shard bigint, vec_ids array<bigint>, components array<bigint>, step double,"
@@ -37,6 +43,13 @@ _RESCORED_SHARE = 1 / 16
 _LONG = np.iinfo(np.int64)
 
 
+class Hits(NamedTuple):
+    """The ids and exact scores of a query's best vectors, best first."""
+
+    vec_ids: np.ndarray = np.empty(0, np.int64)
+    scores: np.ndarray = np.empty(0, np.int64)
+
+
 def integer_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
     """Each `vec_id` with the `vector` of floor(scale * x) for the components x of its `embedding`.
 
@@ -66,22 +79,18 @@ def search_index(
     a query never finds its own id. A shorter vector counts as filled up with zeros, and scores
     beyond 64 bits are held at the limit. Without queries or vectors the result is empty.
     """
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
-    blocks = 1 + queries.count() // block_queries
-    gathered = queries.groupBy(F.pmod(F.xxhash64("vec_id"), blocks).alias("block")).agg(
-        F.collect_list(F.struct("vec_id", "vector")).alias("queries")
-    )
-
-    def copied_to(rows: DataFrame, name: str, last: int) -> DataFrame:
-        copies = rows.withColumn(name, F.expr(f"explode(sequence(0L, {last}L))"))
-        return copies.repartition(salt_count(rows), "shard", "block").hint("merge")
+    steps = Steps()
+    sizes = {"count": F.count("*"), "components": F.zeroifnull(F.sum(F.size("vector")))}
+    queries, size = steps.save(queries.select("vec_id", "vector"), **sizes)
+    blocks = 1 + max(size["count"] // block_queries, size["components"] // BLOCK_COMPONENTS)
 
-    tiles = copied_to(index, "block", blocks - 1).join(
-        copied_to(gathered, "shard", last_shard), ["shard", "block"]
-    )
-    hits = tiles.mapInArrow(partial(_search_tiles, k), from_arrow_schema(_HITS))
-    best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    answers = []
+    for block in range(blocks):
+        some = queries.where(F.pmod(F.xxhash64("vec_id"), blocks) == block).toArrow()
+        hits = map_batches(index, partial(_search_shards, some, k), from_arrow_schema(_HITS))
+        best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+        answers.append(steps.save(best.select("query_id", "rank", "vec_id", "score"))[0])
+    return steps.finish(reduce(DataFrame.union, answers))
 
 
 def index_shard(rows: pa.Table) -> pa.Table:
@@ -124,19 +133,24 @@ class Shard:
         self._starts = offsets_of(self._sizes)[:-1]
         self._first_of_dimension = np.flatnonzero(np.diff(self._dimensions, prepend=-1))
 
-    def best(self, query_id: int, vector: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact scores of the shard's `k` best vectors for the query."""
+    def best(self, query_id: int, vector: np.ndarray, k: int, so_far: Hits = Hits()) -> Hits:
+        """The query's `k` best among this shard's vectors and its hits `so_far` in other shards."""
         query = np.zeros(self._matrix.shape[1], np.int64)
         query[: len(vector)] = vector[: len(query)]
-        members, _ = self.possible_members(query, self.vec_ids != query_id, k)
-        ids, scores = self.vec_ids[members], self._exact(query, members)
+        at_least = so_far.scores[-1] if len(so_far.scores) == k else _LONG.min
+        members, _ = self.possible_members(query, self.vec_ids != query_id, k, at_least)
+        ids = np.concatenate([so_far.vec_ids, self.vec_ids[members]])
+        scores = np.concatenate([so_far.scores, self._exact(query, members)])
         first = np.lexsort([ids, ~scores])[:k]
-        return ids[first], scores[first]
+        return Hits(ids[first], scores[first])
 
     def possible_members(
-        self, query: np.ndarray, is_eligible: np.ndarray, k: int
+        self, query: np.ndarray, is_eligible: np.ndarray, k: int, at_least: int = _LONG.min
     ) -> tuple[np.ndarray, int]:
-        """Rows that provably include the best `k` and all ties, and how many postings were read."""
+        """Rows that provably include the best `k` and all ties, and how many postings were read.
+
+        Rows that can't reach the score `at_least` may be left out.
+        """
         possible, read = np.flatnonzero(is_eligible), 0
         weights = query.astype(float)
         # A little over half a step for each component, which also covers floating-point errors.
@@ -160,7 +174,7 @@ class Shard:
             to_gain = np.maximum.reduceat(unread, self._first_of_dimension).clip(min=0).sum()
             to_beat = self._exact(query, np.argpartition(sums, -k)[-k:]).min()
             ceilings = np.maximum(sums + (to_gain + rounding), _LONG.min)
-            possible = np.flatnonzero(is_eligible & (ceilings >= to_beat))
+            possible = np.flatnonzero(is_eligible & (ceilings >= max(to_beat, at_least)))
         return possible, read
 
     def _exact(self, query: np.ndarray, members: np.ndarray) -> np.ndarray:
@@ -170,9 +184,17 @@ class Shard:
         return unbounded.clip(_LONG.min, _LONG.max).astype(np.int64)
 
 
-def _search_tiles(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tile in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-        shard, queries = Shard(tile), tile["queries"][0].as_py()
-        ids, scores = zip(*(shard.best(one["vec_id"], one["vector"], k) for one in queries))
-        query_ids = np.repeat([one["vec_id"] for one in queries], [len(some) for some in ids])
-        yield pa.record_batch([query_ids, np.concatenate(ids), np.concatenate(scores)], _HITS)
+def _search_shards(
+    queries: pa.Table, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each query's `k` best hits in all the shards of one task."""
+    query_ids = queries["vec_id"].to_numpy()
+    vectors = [vector.values.to_numpy() for vector in queries["vector"]]
+    best = [Hits()] * len(vectors)
+    for shard in (Shard(batch.slice(row, 1)) for batch in batches for row in range(batch.num_rows)):
+        for place, vector in enumerate(vectors):
+            best[place] = shard.best(query_ids[place], vector, k, best[place])
+    if best:
+        ids, scores = zip(*best)
+        owners = query_ids.repeat([len(some) for some in ids])
+        yield pa.record_batch([owners, np.concatenate(ids), np.concatenate(scores)], _HITS)

@@ -24,8 +24,8 @@ def plain_best(vectors, query_id, k):
     return sorted(scored, key=lambda pair: -pair[1])[:k]
 
 
-def shard_of(matrix):
-    ids = np.arange(len(matrix))
+def shard_of(matrix, first_id=0):
+    ids = first_id + np.arange(len(matrix))
     rows = pa.table({"shard": 0 * ids, "vec_id": ids, "vector": matrix.tolist()})
     return impact_search.Shard(impact_search.index_shard(rows))
 
@@ -56,6 +56,26 @@ def test_reading_stops_early_when_impacts_are_skewed():
     assert len(members) <= len(matrix) / 16 and read <= all_postings / 2
 
 
+@pytest.mark.parametrize("spread", [1, 130])
+def test_hits_carried_from_shard_to_shard_lose_no_tie(spread):
+    matrix = np.random.default_rng(2).normal(0, spread, (900, 6)).astype(np.int64)
+    shards = [shard_of(matrix[first : first + 300], first) for first in (600, 0, 300)]
+    vectors = dict(enumerate(matrix.tolist()))
+    for query_id in range(0, 900, 30):
+        hits = impact_search.Hits()
+        for shard in shards:
+            hits = shard.best(query_id, matrix[query_id], 5, hits)
+        assert list(zip(*hits)) == plain_best(vectors, query_id, 5)
+
+
+def test_a_high_score_from_another_shard_shortens_the_reading():
+    matrix = np.random.default_rng(0).normal(0, 130, (4000, 32)).astype(np.int64)
+    shard, others = shard_of(matrix), np.arange(len(matrix)) > 0
+    _, alone = shard.possible_members(matrix[0], others, 10)
+    _, helped = shard.possible_members(matrix[0], others, 10, at_least=2 * matrix[0] @ matrix[0])
+    assert helped < alone
+
+
 def test_sample_neighbours_match_their_statement(spark, sample_dir):
     found = queries.nearest_vectors(spark, sample_dir)
     assert not {"CartesianProduct", "BroadcastExchange"} & set(plan_of(found).split())
