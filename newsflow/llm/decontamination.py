@@ -2,8 +2,9 @@
 
 Every window of every document is compared with the benchmark's passages by the cosine of their
 latent vectors. That ignores word order and survives changed words, but only yields candidates.
-Each is then checked on the words themselves: by their longest common subsequence, by how much of
-the passage's IDF weight is there, and by whether the item's answer stands nearby.
+Each is then checked on the words themselves, in a stretch of about twice the passage's length: by
+their longest common subsequence, by how much of the passage's IDF weight is there, and by whether
+the item's answer stands nearby.
 
 The corpus is scanned, not shuffled. The benchmark goes to the tasks in blocks of bounded size.
 """
@@ -37,6 +38,7 @@ _EVIDENCE = pa.struct(
 )
 # An item without an answer of its own is read as a cloze test on so many closing words.
 _CLOSING_WORDS = 3
+_STRETCH_STRIDE = 4
 _WINDOWS_PER_TASK = 2**22
 _CANDIDATES_AT_A_TIME = 2048
 
@@ -47,8 +49,9 @@ class LeakSearch:
 
     IDF, the `corpus_passes` of the SVD and the search each cover the whole corpus. A passage has
     leaked where its words with `min_weight_share` of its IDF occur, and `min_lcs_share` of its
-    words come in order, or only `min_lcs_share_with_answer` if the answer is there too. Items of
-    under `min_item_words` words occur by chance and are not looked for.
+    words come in order, or only `min_lcs_share_with_answer` if the answer is there too. A few
+    common words meet by chance, so those found must also have `min_weight` of IDF together, or be
+    all of the passage's. An item of under `min_item_words` words has to meet both conditions.
     """
 
     rank: int = 128
@@ -56,6 +59,7 @@ class LeakSearch:
     passages_per_block: int = 8192
     min_item_words: int = 8
     min_cosine: float = 0.6
+    min_weight: float = 24.0
     min_weight_share: float = 0.5
     min_lcs_share: float = 0.6
     min_lcs_share_with_answer: float = 0.35
@@ -73,7 +77,7 @@ def find_leaks(
     """
     steps = Steps()
     idf, windows = latent.inverse_frequencies(documents)
-    passages, found = steps.save(_item_passages(benchmark, search).distinct(), count=F.count("*"))
+    passages, found = steps.save(_item_passages(benchmark).distinct(), count=F.count("*"))
 
     # Each task of the SVD sends a whole matrix, so it is given enough text to be worth that.
     cores = documents.sparkSession.sparkContext.defaultParallelism
@@ -124,7 +128,7 @@ def _as_bits(flags: np.ndarray) -> np.ndarray:
     return np.packbits(flags.ravel(), bitorder="little").view("<u4").reshape(flags.shape[:-1])
 
 
-def _item_passages(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+def _item_passages(benchmark: DataFrame) -> DataFrame:
     """Items cut evenly into passages, each with the item's length and its answer's word ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +149,7 @@ def _item_passages(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
                     "answer": as_binary(answers, offsets_of(lengths)).take(owners),
                     "words": as_lists(passages),
                 }
-            ).filter(sizes[owners] >= search.min_item_words)
+            )
 
     items = benchmark.select(
         F.col("item_id").cast("bigint"),
@@ -171,8 +175,13 @@ class _Matcher:
         self._words = as_matrix(passages["words"].combine_chunks(), MAX_PASSAGE_WORDS)
         self._vectors = latent.embed(self._words, word_vectors)
         self._lengths = (self._words != NO_WORD).sum(axis=1)
-        weights = idf[latent.columns_of(self._words)]
-        self._weights = weights / weights.sum(axis=1, keepdims=True)
+        self._weights = idf[latent.columns_of(self._words)]
+        totals = self._weights.sum(axis=1)
+        self._needed_weights = np.where(
+            passages["item_words"].to_numpy() < search.min_item_words,
+            np.maximum(totals, search.min_weight),
+            np.clip(totals * search.min_weight_share, search.min_weight, totals),
+        )
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         windows = Windows(self._hasher, texts)
@@ -188,15 +197,31 @@ class _Matcher:
                     evidence[windows.owners[window]].append(found)
         return pa.array(evidence, pa.list_(_EVIDENCE))
 
+    def _shares(self, regions: np.ndarray, passages: np.ndarray) -> np.ndarray:
+        """The share of each passage that comes in order in its region; 0 with too little weight."""
+        common, occurs = compare_words(regions, self._words[passages])
+        weights = (self._weights[passages] * occurs).sum(axis=1)
+        return (weights >= self._needed_weights[passages]) * common / self._lengths[passages]
+
+    def _shares_in_a_stretch(self, regions: np.ndarray, passages: np.ndarray) -> np.ndarray:
+        """The best `_shares` among each region's stretches of twice its passage's length."""
+        places = np.arange(regions.shape[1])
+        beyond_start = places - places[::_STRETCH_STRIDE, None]
+        is_inside = (beyond_start >= 0) & (beyond_start < 2 * self._lengths[passages, None, None])
+        stretches = np.where(is_inside, regions[:, None], NO_WORD).reshape(-1, len(places))
+        shares = self._shares(stretches, passages.repeat(len(beyond_start)))
+        return shares.reshape(len(passages), len(beyond_start)).max(axis=1)
+
     def _check(
         self, windows: Windows, numbers: np.ndarray, passages: np.ndarray, cosines: np.ndarray
     ) -> Iterator[tuple[int, tuple]]:
         search = self._search
         regions = windows.surroundings(numbers, WINDOW_WORDS)
-        common, occurs = compare_words(regions, self._words[passages])
-        shares = common / self._lengths[passages]
-        is_weighty = (self._weights[passages] * occurs).sum(axis=1) >= search.min_weight_share
-        for pair in np.flatnonzero(is_weighty):
+        shares = self._shares(regions, passages)
+        likely = np.flatnonzero(shares)
+        if len(likely):
+            shares[likely] = self._shares_in_a_stretch(regions[likely], passages[likely])
+        for pair in np.flatnonzero(shares):
             item = self._items[passages[pair]]
             reach = item["item_words"] + len(item["answer"]) + WINDOW_WORDS
             answer_found = item["answer"] in windows.surroundings(numbers[[pair]], reach).tobytes()

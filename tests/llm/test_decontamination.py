@@ -97,6 +97,34 @@ def test_recall_of_paraphrases_with_far_more_items_than_dimensions(spark):
     assert sum(doc_id >= 2000 for doc_id, _ in found) <= 0.01 * len(clean)
 
 
+def test_short_items_are_found_wherever_they_stand_and_nowhere_else(spark):
+    items = [prose(f"short {n}", 8 + n % 9) for n in range(360)]
+    rows = [(n, f"{prose(n, 30 + n % 25)} {item} {prose(-n)}") for n, item in enumerate(items)]
+    clean = [(n, prose(n, 500)) for n in range(2000, 2400)]
+    benchmark = frame(spark, BENCHMARK, list(enumerate(items)))
+    leaks = find_leaks(documents(spark, rows + clean), benchmark)
+
+    found = set(rows_of(leaks.select("doc_id", "item_id")))
+    assert found >= {(n, n) for n in range(len(items))}
+    assert sum(doc_id >= 2000 for doc_id, _ in found) <= 0.01 * len(clean)
+
+
+def test_the_words_of_an_item_scattered_over_a_paragraph_are_no_leak(spark):
+    item = "seven herons guard the copper gate of Velm at dawn"
+    scattered = " ".join(f"{word} ba do ke li mo" for word in item.split())
+    corpus = documents(spark, [(1, item), (2, scattered), *((n, prose(n)) for n in range(3, 40))])
+    leaks = find_leaks(corpus, frame(spark, BENCHMARK, [(0, item)]), SMALL)
+    assert_rows(leaks.select("doc_id"), [(1,)])
+
+
+def test_an_item_of_a_few_words_leaks_only_whole_and_only_if_they_are_rare(spark):
+    items = [(0, "Quill glazed the Velm orrery twice"), (1, "ba do ke"), (2, "Velm")]
+    rows = [(1, f"{prose(1)} {items[0][1]} ba do ke"), (2, "Quill glazed the Velm orrery")]
+    corpus = documents(spark, rows + [(n, prose(n)) for n in range(3, 40)])
+    leaks = find_leaks(corpus, frame(spark, BENCHMARK, items), SMALL)
+    assert_rows(leaks.select("doc_id", "item_id"), [(1, 0)])
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = "which painter from the island of Velm decorated the northern chapel during winter"
     loose = "during winter the northern chapel was decorated by a painter from the isle of Velm"
