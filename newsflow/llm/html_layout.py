@@ -5,6 +5,7 @@ The reader is forgiving in the way of browsers: tags may be left open, closed tw
 
 import re
 from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
 from html import unescape
 from operator import attrgetter
@@ -21,7 +22,8 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta source tra
 _SELF_ENDING_TAGS = frozenset("dd dt li td th".split())
 # Elements that hold a whole article even if it has only one line.
 _FRAMING_TAGS = frozenset("article body main section td".split())
-_PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_SUBHEADING_TAGS = frozenset("h2 h3 h4 h5 h6".split())
+_PROSE_TAGS = _SUBHEADING_TAGS | {"blockquote", "h1", "p", "pre"}
 
 # Elements, and words in class, id and role attributes, that name page furniture or content.
 _FURNITURE_TAGS = frozenset(
@@ -29,14 +31,22 @@ _FURNITURE_TAGS = frozenset(
     " template video".split()
 )
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment"
-    " comments complementary consent contentinfo cookie cookies copyright discussion foot footer"
-    " gdpr header login masthead menu modal nav navbar navigation newsletter notice pagination"
-    " popup promo recommended related replies reply respond search share sharing side sidebar"
-    " signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs byline"
+    " comment comments complementary consent contentinfo cookie cookies copyright dialog discussion"
+    " foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice"
+    " pagination popup promo recommended related replies reply respond search share sharing side"
+    " sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 _CONTENT_NAMES = _ARTICLE_NAMES | {"content", "main"}
+# Classes that say what an element is about or comes with, not what it is.
+_DESCRIBING_CLASS = re.compile(r"(?<![\w-])(?:category|tag|has|no|with|without)[-_][\w-]+")
+# Headings that open readers' comments or a list of other articles.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ )?(?:reader |user )?(?:comments?|replies|comentarios|commentaires|kommentare)[ \d():]*"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -49,6 +59,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_LINE_WORDS = 10
+# A headline with its author and date has no more words than this.
+_LONGEST_HEADER_WORDS = 30
 
 
 class Context(NamedTuple):
@@ -84,11 +96,16 @@ class _Element:
     is_hidden: bool = False
     block: "_Element | None" = None
     in_link: bool = False
+    in_code: bool = False
     has_blocks: bool = False
     has_headline: bool = False
+    has_content: bool = False
+    words_before: int = 0
     own_words: int = 0
+    links: int = 0
     link_words: int = 0
     all_words: int = 0
+    all_link_words: int = 0
     in_content: bool = False
     is_furniture: bool = False
     article: "_Element | None" = None
@@ -128,15 +145,19 @@ def _scan(html: str) -> tuple[list[_Element], list[_Piece]]:
     root = _Element("", None)
     root.block = root
     elements, stack, open_tags, pieces = [root], [root], Counter(), []
-    line = position = 0
+    line = position = words_so_far = 0
 
     def add_text(raw: str) -> None:
+        nonlocal words_so_far
         if text := unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", raw) if "&#" in raw else raw):
             element, words = stack[-1], len(text.split())
             if element.in_link:
                 element.block.link_words += words
             else:
                 element.block.own_words += words
+            if element.block.tag in _SUBHEADING_TAGS and _FURNITURE_HEADING.fullmatch(text.strip()):
+                _name_boxes(element.block, words_so_far)
+            words_so_far += words
             pieces.append((element, text, words, line))
 
     def close(tag: str) -> _Element:
@@ -163,6 +184,7 @@ def _scan(html: str) -> tuple[list[_Element], list[_Piece]]:
         ):
             close(current)
         element = _new_element(tag, found["attributes"], stack[-1])
+        element.words_before = words_so_far
         elements.append(element)
         pieces.append((element, "", 0, line))
         if tag not in _VOID_TAGS and (tag == "a" or not found["attributes"].endswith("/")):
@@ -174,41 +196,78 @@ def _scan(html: str) -> tuple[list[_Element], list[_Piece]]:
 
 def _new_element(tag: str, written: str, parent: _Element) -> _Element:
     element = _Element(tag, parent, block=parent.block, in_link=parent.in_link or tag == "a")
+    element.in_code = parent.in_code or tag in ("code", "pre")
+    parent.block.links += tag == "a"
     if tag in _BLOCK_TAGS:
         element.block, parent.block.has_blocks = element, True
     if written:
         attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(written)}
-        naming = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        parts = _NAME_PART.findall(naming)
-        element.names = frozenset(part.lower().rstrip(digits) for part in parts)
+        element.names = _names(element, attributes)
         element.css_class = attributes.get("class", "")
         style = attributes.get("style", "")
         element.is_hidden = "hidden" in attributes or bool(_NOT_SHOWN.search(style))
     return element
 
 
+def _names(element: _Element, attributes: Mapping[str, str]) -> frozenset[str]:
+    """Classes in code only colour it, and a heading's id only repeats its words.
+
+    What is hidden from screen readers is decoration, or the whole page behind an open dialog. So
+    it is named like furniture, from which wrappers are exempt.
+    """
+    if element.in_code:
+        return frozenset()
+    is_heading = element.tag == "h1" or element.tag in _SUBHEADING_TAGS
+    naming = ("class", "role", "itemprop") if is_heading else ("class", "id", "role", "itemprop")
+    written = _DESCRIBING_CLASS.sub("", " ".join(attributes.get(name, "") for name in naming))
+    names = frozenset(part.lower().rstrip(digits) for part in _NAME_PART.findall(written))
+    return names | {"widget"} if "true" in attributes.get("aria-hidden", "") else names
+
+
+def _name_boxes(heading: _Element, words_before: int) -> None:
+    """Name every element that opens with a heading such as "3 comments"."""
+    box = heading.parent
+    while box and box.words_before == words_before:
+        box.names |= {"comments"}
+        box = box.parent
+
+
 def _mark_furniture(elements: list[_Element]) -> None:
-    """Names mislead on wrappers (`<body class="with-sidebar">`), and an article owns its header."""
+    """Sum up what each element holds, then decide from the outside in what is furniture."""
     for element in reversed(elements[1:]):
+        parent = element.parent
         element.all_words += element.own_words
-        element.parent.all_words += element.all_words
-        element.parent.has_headline |= element.has_headline or element.tag in ("h1", "main")
+        element.all_link_words += element.link_words
+        element.in_content = not _CONTENT_NAMES.isdisjoint([element.tag, *element.names])
+        parent.all_words += element.all_words
+        parent.all_link_words += element.all_link_words
+        parent.has_headline |= element.has_headline or element.tag in ("h1", "main")
+        parent.has_content |= element.has_content or element.in_content
     for element in elements[1:]:
         parent = element.parent
-        own = {"header"} if parent.article or element.names & _ARTICLE_NAMES else set()
-        is_named = element.tag == "form" or bool(element.names & _FURNITURE_NAMES - own)
-        is_wrapper = element.tag in ("html", "body", "main") or (
-            element.has_headline and 2 * element.all_words > elements[0].all_words
-        )
-        element.is_furniture = (
-            parent.is_furniture
-            or element.is_hidden
-            or (element.tag in _FURNITURE_TAGS and element.tag not in own)
-            or (is_named and not is_wrapper)
-        )
+        element.is_furniture = parent.is_furniture or _is_furniture(element, elements[0].all_words)
         element.article = parent.article or (element if element.tag == "article" else None)
-        is_content = not _CONTENT_NAMES.isdisjoint([element.tag, *element.names])
-        element.in_content = parent.in_content or is_content
+        element.in_content |= parent.in_content
+
+
+def _is_furniture(element: _Element, page_words: int) -> bool:
+    """Names mislead on wrappers (`<body class="sidebar-left">`), and an article owns its header.
+
+    An article that follows other text within an article is, by the HTML standard, a comment on it.
+    """
+    parent, tag = element.parent, element.tag
+    heads_a_post = element.has_headline and (parent.tag == "main" or parent.names & _ARTICLE_NAMES)
+    own = {"header"} if parent.article or heads_a_post or element.names & _ARTICLE_NAMES else set()
+    if element.is_hidden or (tag in _FURNITURE_TAGS and tag not in own):
+        return True
+    if tag == "article" and parent.article and not element.has_headline:
+        if element.words_before - parent.article.words_before > _LONGEST_HEADER_WORDS:
+            return True
+    is_named = tag == "form" or bool((element.names & _FURNITURE_NAMES) - own)
+    if not is_named or tag in ("html", "body", "main"):
+        return False
+    holds_article = element.has_headline or (tag == "form" and element.has_content)
+    return not (holds_article and 2 * element.all_words > page_words)
 
 
 def _find_core(elements: list[_Element]) -> _Element:
@@ -233,10 +292,29 @@ def _find_core(elements: list[_Element]) -> _Element:
     make = attrgetter("parent", "tag", "css_class")
     parts = sum(make(other) == make(core) for other in votes)
     is_part = parts > 1 and core.tag != "article" and (core.css_class or core.tag == "section")
-    return core.parent if is_part else core
+    return core.parent if is_part or _is_body_of_post(core) else core
+
+
+def _is_body_of_post(element: _Element) -> bool:
+    """Whether the element's parent is named as a post, and holds the headline that it lacks."""
+    post = element.parent
+    if post is None or post.tag == "body" or element.has_headline:
+        return False
+    return post.has_headline and bool(post.names & _ARTICLE_NAMES)
 
 
 def _kind(block: _Element) -> str:
     if block.tag in _PROSE_TAGS:
         return "headline" if block.tag == "h1" else "prose"
-    return "links" if block.link_words > block.own_words else "other"
+    return "links" if _is_menu(block) else "other"
+
+
+def _is_menu(block: _Element) -> bool:
+    """One link makes no menu if it stands in a sentence, or in a list or row of mostly text."""
+    if block.link_words <= block.own_words:
+        return False
+    if block.links > 1:
+        return True
+    if block.tag in _SELF_ENDING_TAGS:
+        return block.parent.all_link_words > block.parent.all_words
+    return not block.own_words

@@ -35,6 +35,73 @@ LAYOUTS = {
     "wrapped": """<form id="page"><div>{menu}</div><div><h1>{title}</h1><div class="part">{first}
         </div><div class="part">{rest}</div></div><p hidden>{talk}</form>""",
 }
+# Pages whose markup misleads, each with its lines of main text parted by `|`.
+MISLEADING = {
+    "link in a list": (
+        "<article>{head}{first}<ul><li><a>one two</a> three<li>four</ul>{last}</article>",
+        "{head}|{first}|one two three|four|{last}",
+    ),
+    "link in a table": (
+        "<article>{head}{first}<table><tr><td><a>one</a><td>2</table>{last}</article>",
+        "{head}|{first}|one|2|{last}",
+    ),
+    "link in a sentence": (
+        "{menu}<div class=post>{head}{first}<div>see <a>the old report</a></div>{last}</div>",
+        "{head}|{first}|see the old report|{last}",
+    ),
+    "comments known only by their heading": (
+        "{menu}<div>{head}{first}{last}</div><div><h3>Comments (1)</h3><div>{talk}</div></div>",
+        "{head}|{first}|{last}",
+    ),
+    "section of an article about comments": (
+        "<article>{head}{first}<h2>Comments</h2>{last}</article>",
+        "{head}|{first}|Comments|{last}",
+    ),
+    "comments as articles within the article": (
+        "<article>{head}{first}{last}<section><article>{talk}</article></section></article>",
+        "{head}|{first}|{last}",
+    ),
+    "body as an article within the article": (
+        "<article>{head}<article>{first}{last}</article></article>",
+        "{head}|{first}|{last}",
+    ),
+    "classes that name topics": (
+        "{menu}<article class='post category-social tag-search'>{first}{last}</article>",
+        "{first}|{last}",
+    ),
+    "wrapper outweighed by comments": (
+        "<div class='has-sidebar'><div>{first}{last}</div></div><div id=comments>{talk}</div>",
+        "{first}|{last}",
+    ),
+    "header in main": (
+        "{menu}<main><header>{head}</header>{first}{last}</main><footer>{talk}</footer>",
+        "{head}|{first}|{last}",
+    ),
+    "header in a post": (
+        "{menu}<div class=post><header>{head}</header><div>{first}{last}</div></div>",
+        "{head}|{first}|{last}",
+    ),
+    "anchor of a heading": (
+        "<article>{first}<h2 id=related-work>Related work</h2>{last}</article>",
+        "{first}|Related work|{last}",
+    ),
+    "coloured code": (
+        "<article>{first}<pre>x = 1 <span class=comment># set</span></pre></article>",
+        "{first}|x = 1 # set",
+    ),
+    "decoration and dialogs": (
+        "<article>{first}<div aria-hidden=true>{talk}</div><div role=dialog>{talk}</div>{last}",
+        "{first}|{last}",
+    ),
+    "page behind a dialog": (
+        "<div aria-hidden='true'>{head}{first}{last}</div><div role=dialog>Sign in</div>",
+        "{head}|{first}|{last}",
+    ),
+    "page within a form": (
+        "<form>{menu}<div id=content>{first}{last}</div></form>",
+        "{first}|{last}",
+    ),
+}
 
 
 def made_up_page(layout, seed):
@@ -93,6 +160,16 @@ def test_layouts_that_training_never_saw(learned, layout):
     assert extracted(learned, *pages) == extracted(Extractor(), *pages) == list(texts)
 
 
+@pytest.mark.parametrize("case", MISLEADING)
+def test_misleading_markup(learned, case):
+    markup, lines = MISLEADING[case]
+    sizes = {"head": 3, "first": 40, "last": 30, "talk": 400}
+    texts = {name: prose(name, size) for name, size in sizes.items()}
+    blocks = {name: f"<p>{text}</p>" for name, text in texts.items()}
+    page = markup.format_map(blocks | {"head": f"<h1>{texts['head']}</h1>", "menu": MENU})
+    assert extracted(learned, page) == [lines.format_map(texts).replace("|", "\n")]
+
+
 def test_labelled_pages_change_what_counts_as_content(spark):
     def page(n):
         lead, *body = (prose((n, part), 30) for part in range(5))
