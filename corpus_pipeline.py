@@ -3,8 +3,13 @@
 Each stage is a function of (spark, docs, sf_dir). All but the last return the rows of `docs` that
 they keep, unchanged. `sf_dir` is the data folder, which also holds `labels` and `benchmark`. Every
 stage accepts nulls in any column, repeated rows, further columns and an empty table.
+
+As a program, it keeps every stage's table, reports the rows of each, and resumes a stopped run.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newsflow.llm.decontamination import drop_contaminated
@@ -12,8 +17,10 @@ from newsflow.llm.language import fit_language_model, keep_identified
 from newsflow.llm.packing import cut_documents, pack_pieces
 from newsflow.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, SEQUENCE_LENGTH, read_table
 from newsflow.llm.simhash import drop_near_duplicates
+from newsflow.llm.stages import run_stages
 from newsflow.llm.tokens import read_tokenizer
 from newsflow.llm.toxicity import drop_toxic, fit_toxicity_model
+from newsflow.session import build_session
 from newsflow.workspace import Steps
 
 
@@ -59,3 +66,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = steps.finish(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the stages that the output folder lacks, and print each stage's rows and table."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the table of each stage")
+    options, spark = parser.parse_args(arguments), spark or build_session()
+    documents = read_table(spark, options.data, "documents")
+    for result in run_stages(documents, STAGES, options.data, options.output):
+        print(*result, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
