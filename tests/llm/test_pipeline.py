@@ -53,3 +53,10 @@ def test_a_run_packs_what_all_filters_kept(spark, small_dir):
     texts = packed.merge(read_table(spark, small_dir, "documents").toPandas())
     assert len(packed) > 140 and texts.text.is_unique
     assert not packed.merge(read_table(spark, small_dir, "labels").toPandas()).toxic.any()
+
+
+def test_the_program_reports_the_table_of_every_stage(spark, small_dir, tmp_path, capsys):
+    corpus_pipeline.main(["--data", small_dir, "--output", str(tmp_path)], spark)
+    lines = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [name for name, *_ in lines] == [name for name, _ in corpus_pipeline.STAGES]
+    assert all(spark.read.parquet(path).count() == int(rows) > 140 for _, rows, path in lines)
