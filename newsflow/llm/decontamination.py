@@ -1,7 +1,10 @@
 """Find benchmark items in a corpus, word for word or paraphrased, by latent semantic retrieval.
 
 Every window of every document is compared with the benchmark's passages by the cosine of their
-latent vectors. That ignores word order and survives changed words, but only yields candidates.
+latent vectors, and short passages also with windows of their own length. That ignores word order
+and survives changed words, but only yields candidates. A window that shares three consecutive words
+with a passage, or all of a shorter one, is a candidate too, so no quote depends on its cosine.
+
 Each is then checked on the words themselves, in a stretch of about twice the passage's length: by
 their longest common subsequence, by how much of the passage's IDF weight is there, and by whether
 the item's answer stands nearby.
@@ -20,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from newsflow.llm import latent
-from newsflow.llm.arrays import as_binary, as_lists, as_matrix, offsets_of, ranges
-from newsflow.llm.latent import MAX_PASSAGE_WORDS, NO_WORD, WINDOW_WORDS, Windows
-from newsflow.llm.texts import chunks, map_texts, text_digest, whole_text
+from newsflow.llm.arrays import as_binary, as_lists, as_matrix, offsets_of, owners_of, ranges
+from newsflow.llm.latent import FINE_STRIDE, MAX_PASSAGE_WORDS, NO_WORD, WINDOW_WORDS, Windows
+from newsflow.llm.texts import chunks, map_texts, runs_of_size, text_digest, whole_text
 from newsflow.llm.words import WordHasher
 from newsflow.operators.joins import as_lookup
 from newsflow.workspace import Steps
@@ -40,7 +43,9 @@ _EVIDENCE = pa.struct(
 _CLOSING_WORDS = 3
 _STRETCH_STRIDE = 4
 _WINDOWS_PER_TASK = 2**22
-_CANDIDATES_AT_A_TIME = 2048
+_CANDIDATES_AT_A_TIME, _HITS_AT_A_TIME = 2048, 2**18
+_GRAM_WORDS, _GRAM_BASE, _GRAM_FILTER_BITS = 3, 0x9E3779B97F4A7C15, 20
+_WORD_BUCKETS = 2**11
 
 
 @dataclass(frozen=True)
@@ -74,6 +79,7 @@ def find_leaks(
     `item_id`, and the best `cosine`, `lcs_share` and `answer_found` of the matching passages. Null
     and empty texts match nothing, null ids are reported as they are, and repeated rows on either
     side count once. If either table is empty, so is the result. Further columns are ignored.
+    The `cosine` of a leak that was found by its exact words may be below `min_cosine`.
     """
     steps = Steps()
     idf, windows = latent.inverse_frequencies(documents)
@@ -164,6 +170,49 @@ def _best_evidence(matches: DataFrame) -> DataFrame:
     return matches.groupBy("doc_id", "text_digest", "item_id").agg(*best)
 
 
+def _gram_hashes(rows: np.ndarray, size: int) -> np.ndarray:
+    """Row by row, a hash of every run of `size` words."""
+    words, count = rows.astype(np.uint64), rows.shape[1] - size + 1
+    hashes = np.zeros((len(rows), count), np.uint64)
+    for place in range(size):
+        hashes += words[:, place : place + count]
+        hashes *= np.uint64(_GRAM_BASE)
+    return hashes
+
+
+class _GramIndex:
+    """Which passages hold each run of `_GRAM_WORDS` words. A shorter passage is one run."""
+
+    def __init__(self, words: np.ndarray, lengths: np.ndarray):
+        sizes = np.minimum(lengths, _GRAM_WORDS)
+        self._sizes = np.unique(sizes).tolist()
+        hashes = np.zeros(words.shape, np.uint64)
+        for size in self._sizes:
+            of_size = _gram_hashes(words[sizes == size], size)
+            hashes[sizes == size, : of_size.shape[1]] = of_size
+        counts = lengths - sizes + 1
+        passages = owners_of(counts)
+        hashes = hashes[passages, ranges(0, counts)]
+        self._passages = passages[hashes.argsort()]
+        self._hashes, self._counts = np.unique(hashes, return_counts=True)
+        self._firsts = offsets_of(self._counts)
+        self._may_hold = np.zeros(2**_GRAM_FILTER_BITS, bool)
+        self._may_hold[self._hashes >> (64 - _GRAM_FILTER_BITS)] = True
+
+    def hits(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows of `windows` and the passages that share a run with them, until all have come."""
+        for size in self._sizes:
+            hashes = _gram_hashes(windows, size)
+            cells = np.flatnonzero(self._may_hold[hashes >> (64 - _GRAM_FILTER_BITS)])
+            sought = hashes.take(cells)
+            grams = self._hashes.searchsorted(sought)
+            is_held = self._hashes.take(grams, mode="clip") == sought
+            rows, grams = cells[is_held] // hashes.shape[1], grams[is_held]
+            for some in runs_of_size(self._counts[grams], _HITS_AT_A_TIME):
+                firsts, counts = self._firsts[grams[some]], self._counts[grams[some]]
+                yield rows[some].repeat(counts), self._passages[ranges(firsts, counts)]
+
+
 class _Matcher:
     """Lists, for each text, the evidence of every window that matches one of some passages."""
 
@@ -182,13 +231,23 @@ class _Matcher:
             np.maximum(totals, search.min_weight),
             np.clip(totals * search.min_weight_share, search.min_weight, totals),
         )
+        self._grams = _GramIndex(self._words, self._lengths)
+        self._buckets = self._words & (_WORD_BUCKETS - 1)
+        widths = np.maximum((self._lengths + 1) // FINE_STRIDE, 1) * FINE_STRIDE
+        self._short = {
+            width: np.flatnonzero(widths == width)
+            for width in np.unique(widths[widths < WINDOW_WORDS]).tolist()
+        }
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         windows = Windows(self._hasher, texts)
         evidence = [[] for _ in range(len(texts))]
         for numbers, words in windows.batches():
-            cosines = latent.embed(words, self._word_vectors) @ self._vectors.T
-            close = np.flatnonzero(cosines >= self._search.min_cosine)
+            cosines = self._cosines(latent.WindowVectors(windows, numbers, self._word_vectors))
+            is_candidate = cosines >= self._search.min_cosine
+            for hits in self._grams.hits(words):
+                is_candidate[hits] = True
+            close = self._heavy_enough(windows.surroundings(numbers, WINDOW_WORDS), is_candidate)
             for first in range(0, len(close), _CANDIDATES_AT_A_TIME):
                 some = close[first : first + _CANDIDATES_AT_A_TIME]
                 rows, passages = np.unravel_index(some, cosines.shape)
@@ -197,6 +256,36 @@ class _Matcher:
                     evidence[windows.owners[window]].append(found)
         return pa.array(evidence, pa.list_(_EVIDENCE))
 
+    def _cosines(self, windows: latent.WindowVectors) -> np.ndarray:
+        """Windows by passages. A window is credited with close shorter ones that start in it."""
+        cosines = windows.whole() @ self._vectors.T
+        for width, vectors in windows.shorter(self._short):
+            passages = self._short[width]
+            found = vectors @ self._vectors[passages].T
+            close = np.flatnonzero(found >= self._search.min_cosine)
+            starts, columns = np.divmod(close, len(passages))
+            cells = windows.rows[starts] * len(self._words) + passages[columns]
+            np.maximum.at(cosines.ravel(), cells, found.take(close))
+        return cosines
+
+    def _heavy_enough(self, regions: np.ndarray, is_candidate: np.ndarray) -> np.ndarray:
+        """The cells of the candidates whose region may hold the weight that their passage needs.
+
+        Words of one bucket pass for each other. That can only add weight, so no leak is lost.
+        """
+        holds = np.zeros(len(regions) * _WORD_BUCKETS, bool)
+        firsts = np.arange(len(regions))[:, None] * _WORD_BUCKETS
+        holds[firsts + (regions & (_WORD_BUCKETS - 1))] = True
+        cells = np.flatnonzero(is_candidate)
+        is_heavy = np.zeros(len(cells), bool)
+        for first in range(0, len(cells), _CANDIDATES_AT_A_TIME):
+            some = slice(first, first + _CANDIDATES_AT_A_TIME)
+            rows, passages = np.divmod(cells[some], len(self._words))
+            occurs = holds.take(firsts[rows] + self._buckets[passages])
+            weights = (self._weights[passages] * occurs).sum(axis=1)
+            is_heavy[some] = weights >= self._needed_weights[passages]
+        return cells[is_heavy]
+
     def _shares(self, regions: np.ndarray, passages: np.ndarray) -> np.ndarray:
         """The share of each passage that comes in order in its region; 0 with too little weight."""
         common, occurs = compare_words(regions, self._words[passages])
@@ -207,7 +296,10 @@ class _Matcher:
         """The best `_shares` among each region's stretches of twice its passage's length."""
         places = np.arange(regions.shape[1])
         beyond_start = places - places[::_STRETCH_STRIDE, None]
-        is_inside = (beyond_start >= 0) & (beyond_start < 2 * self._lengths[passages, None, None])
+        lengths = self._lengths[passages, None, None]
+        # A passage of one or two words must not fall between two stretches.
+        widths = lengths + np.maximum(lengths, _STRETCH_STRIDE - 1)
+        is_inside = (beyond_start >= 0) & (beyond_start < widths)
         stretches = np.where(is_inside, regions[:, None], NO_WORD).reshape(-1, len(places))
         shares = self._shares(stretches, passages.repeat(len(beyond_start)))
         return shares.reshape(len(passages), len(beyond_start)).max(axis=1)

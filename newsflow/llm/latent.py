@@ -4,14 +4,14 @@ A passage is a row of 32-bit word ids, filled up with `NO_WORD`. The low bits of
 word's column in the TF-IDF matrix, so no vocabulary has to be gathered or cut off.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.llm.arrays import as_lists, as_matrix, owners_of, padded_rows, ranges
+from newsflow.llm.arrays import as_lists, as_matrix, offsets_of, owners_of, padded_rows, ranges
 from newsflow.llm.texts import chunks, map_batches, whole_text
 from newsflow.llm.words import WordHasher
 
@@ -19,6 +19,7 @@ COLUMNS = 2**14
 NO_WORD = 0
 WINDOW_WORDS = 24
 MAX_PASSAGE_WORDS = 32
+FINE_STRIDE = 4
 
 _STRIDE = WINDOW_WORDS // 2
 _OVERSAMPLING, _STARTING_PASSES = 8, 2
@@ -62,6 +63,46 @@ class Windows:
         return padded_rows(self.words, starts, self.text_ends[windows], width, NO_WORD)
 
 
+class WindowVectors:
+    """Unit vectors of consecutive windows, and of shorter ones at every `FINE_STRIDE` words.
+
+    The words of a stride are summed once for the windows of all widths.
+    """
+
+    def __init__(self, windows: Windows, numbers: np.ndarray, word_vectors: np.ndarray):
+        starts, ends = windows.starts[numbers], windows.text_ends[numbers]
+        own_words = np.where(ends - starts <= WINDOW_WORDS, ends - starts, _STRIDE)
+        counts = -(-own_words // FINE_STRIDE)
+        self.rows, self._firsts = owners_of(counts), offsets_of(counts)[:-1]
+        # The last window's text may go on in the next batch.
+        counts[-1] += WINDOW_WORDS // FINE_STRIDE
+        starts, ends = starts.repeat(counts) + ranges(0, counts) * FINE_STRIDE, ends.repeat(counts)
+        words = padded_rows(windows.words, starts, ends, FINE_STRIDE, NO_WORD)
+        self._sums, self._words_left = _sum_of_rows(word_vectors, columns_of(words)), ends - starts
+
+    def whole(self) -> np.ndarray:
+        """The vector of each window of `WINDOW_WORDS`."""
+        vectors = self._sums[self._firsts]
+        for stride in range(1, WINDOW_WORDS // FINE_STRIDE):
+            self._extend(vectors, self._firsts, stride)
+        return _unit(vectors)
+
+    def shorter(self, widths: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
+        """Each width, a multiple of the stride, and its vectors, which start in windows `rows`."""
+        firsts = slice(len(self.rows))
+        vectors = np.zeros_like(self._sums[firsts])
+        for stride in range(max(widths, default=0) // FINE_STRIDE):
+            self._extend(vectors, firsts, stride)
+            if (width := (stride + 1) * FINE_STRIDE) in widths:
+                yield width, _unit(vectors)
+
+    def _extend(self, vectors: np.ndarray, firsts: np.ndarray | slice, stride: int) -> None:
+        ended = np.flatnonzero(self._words_left[firsts] <= stride * FINE_STRIDE)
+        complete = vectors[ended]
+        vectors += self._sums[stride:][firsts]
+        vectors[ended] = complete
+
+
 def even_passages(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text cut evenly into passages of up to `MAX_PASSAGE_WORDS`, and the text of each."""
     sizes = np.diff(offsets)
@@ -111,8 +152,11 @@ def latent_basis(
 
 def embed(passages: np.ndarray, word_vectors: np.ndarray) -> np.ndarray:
     """Unit vectors of passages, given the basis with each row multiplied by its IDF."""
-    vectors = _sum_of_rows(word_vectors, columns_of(passages))
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    return _unit(_sum_of_rows(word_vectors, columns_of(passages)))
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.sqrt(np.vecdot(vectors, vectors)), 1e-12)[:, None]
 
 
 def _orthonormal(matrix: np.ndarray) -> np.ndarray:

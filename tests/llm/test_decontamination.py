@@ -45,6 +45,24 @@ def test_windows_cover_every_word_and_stay_within_their_text():
     assert list(map(len, covered)) == sizes
 
 
+def test_windows_of_all_widths_equal_their_words_embedded_one_by_one():
+    texts = pa.array([prose(size, size) for size in (0, 1, 13, 24, 25, 13_000, 0, 7)])
+    word_vectors = np.random.default_rng(0).standard_normal((latent.COLUMNS, 4))
+    word_vectors[latent.NO_WORD] = 0
+    words, offsets = latent.word_ids(WordHasher(), texts)
+    expected = [
+        np.pad(text[start : start + 20], (0, 20))[:20]
+        for text in np.split(words, offsets[1:-1])
+        for start in range(0, len(text), latent.FINE_STRIDE)
+    ]
+    windows, found = latent.Windows(WordHasher(), texts), []
+    for numbers, passages in windows.batches():
+        vectors = latent.WindowVectors(windows, numbers, word_vectors)
+        assert np.allclose(vectors.whole(), latent.embed(passages, word_vectors))
+        found.append(dict(vectors.shorter([8, 20]))[20])
+    assert np.allclose(np.vstack(found), latent.embed(np.array(expected), word_vectors))
+
+
 def test_idf_and_randomised_basis_equal_their_dense_counterparts(spark):
     draw = random.Random(0)
     topics = [[f"t{topic}w{word}" for word in range(12)] for topic in range(4)]
@@ -109,6 +127,27 @@ def test_short_items_are_found_wherever_they_stand_and_nowhere_else(spark):
     assert sum(doc_id >= 2000 for doc_id, _ in found) <= 0.01 * len(clean)
 
 
+def test_no_verbatim_item_is_lost_in_a_large_benchmark(spark):
+    items = [prose(f"short {n}", 8 + n % 12) for n in range(5000)]
+    rows = [(n, f"{prose(n, 30 + n % 25)} {items[n]} {prose(-n, n % 31)}") for n in range(1000)]
+    leaks = find_leaks(documents(spark, rows), frame(spark, BENCHMARK, list(enumerate(items))))
+    assert not {(n, n) for n, _ in rows} - set(rows_of(leaks.select("doc_id", "item_id")))
+
+
+def test_a_verbatim_item_of_any_length_needs_no_cosine(spark):
+    items = {size: " ".join(f"i{size}w{n}" for n in range(size)) for size in (1, 2, 3, 8, 32, 59)}
+    rows = [
+        (100 * size + place, f"{prose(place, place)} {item} {prose(size, place % 3 * 20)}")
+        for size, item in items.items()
+        for place in range(40)
+    ]
+    benchmark = frame(spark, BENCHMARK, list(items.items()))
+    exact_only = LeakSearch(rank=16, min_cosine=2.0, min_weight=1.0)
+    leaks = find_leaks(documents(spark, rows), benchmark, exact_only)
+    expected = [(doc_id, doc_id // 100, 1.0) for doc_id, _ in rows]
+    assert_rows(leaks.select("doc_id", "item_id", "lcs_share"), expected)
+
+
 def test_the_words_of_an_item_scattered_over_a_paragraph_are_no_leak(spark):
     item = "seven herons guard the copper gate of Velm at dawn"
     scattered = " ".join(f"{word} ba do ke li mo" for word in item.split())
