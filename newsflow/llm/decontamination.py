@@ -135,7 +135,10 @@ def _as_bits(flags: np.ndarray) -> np.ndarray:
 
 
 def _item_passages(benchmark: DataFrame) -> DataFrame:
-    """Items cut evenly into passages, each with the item's length and its answer's word ids."""
+    """The passages of the items, each with the item's length and its answer's word ids.
+
+    They overlap, so that a quote from the middle of an item counts like one from its start.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -147,7 +150,7 @@ def _item_passages(benchmark: DataFrame) -> DataFrame:
             ends = np.where(given_sizes, len(words) + given_offsets[1:], offsets[1:])
             answers = np.concatenate([words, given])[ranges(ends - lengths, lengths)]
 
-            passages, owners = latent.even_passages(words, offsets)
+            passages, owners = latent.overlapping_passages(words, offsets)
             yield pa.record_batch(
                 {
                     "item_id": items["item_id"].take(owners),

@@ -22,6 +22,7 @@ MAX_PASSAGE_WORDS = 32
 FINE_STRIDE = 4
 
 _STRIDE = WINDOW_WORDS // 2
+_PASSAGE_STRIDE = 8
 _OVERSAMPLING, _STARTING_PASSES = 8, 2
 # Added to every eigenvalue, so that the basis keeps its full rank however few passages there are.
 _SHIFT = 1e-5
@@ -112,6 +113,18 @@ def even_passages(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return padded_rows(words, starts, ends, MAX_PASSAGE_WORDS, NO_WORD), owners
 
 
+def overlapping_passages(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The `even_passages`, and others as long that start at most `_PASSAGE_STRIDE` words apart."""
+    sizes = np.diff(offsets)
+    even = np.maximum(-(-sizes // MAX_PASSAGE_WORDS), 1)
+    steps = -(-sizes // (even * _PASSAGE_STRIDE))
+    counts = (even - 1) * steps + (sizes > 0)
+    owners, parts = owners_of(counts), ranges(0, counts)
+    bounds = sizes[owners] * [parts, parts + steps[owners]] // (even * steps)[owners]
+    starts, ends = offsets[owners] + bounds
+    return padded_rows(words, starts, ends, MAX_PASSAGE_WORDS, NO_WORD), owners
+
+
 def inverse_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
     """The IDF of each column over all windows of all documents, and the number of windows."""
 

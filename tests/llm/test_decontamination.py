@@ -148,6 +148,28 @@ def test_a_verbatim_item_of_any_length_needs_no_cosine(spark):
     assert_rows(leaks.select("doc_id", "item_id", "lcs_share"), expected)
 
 
+@pytest.mark.parametrize("quoted", [20, 25])
+def test_a_long_quote_is_found_at_every_offset_of_its_item(spark, quoted):
+    item = [f"word{n}" for n in range(59)]
+    quotes = [" ".join(item[start : start + quoted]) for start in range(len(item) - quoted + 1)]
+    rows = [(n, f"{prose(n, 50 + n)} {quote} {prose(-n)}") for n, quote in enumerate(quotes)]
+    benchmark = frame(spark, BENCHMARK, [(0, " ".join(item))])
+    leaks = find_leaks(documents(spark, rows), benchmark, SMALL)
+    assert_rows(leaks.select("doc_id", "item_id"), [(n, 0) for n, _ in rows])
+
+
+def test_overlapping_passages_keep_the_even_ones_and_leave_no_gap():
+    sizes = np.arange(200)
+    offsets = np.append(0, sizes.cumsum())
+    words = np.arange(1, offsets[-1] + 1)
+    passages, owners = latent.overlapping_passages(words, offsets)
+    assert set(map(tuple, passages)) >= set(map(tuple, latent.even_passages(words, offsets)[0]))
+    for size in sizes:
+        own = passages[owners == size]
+        assert set(own.flat) - {0} == set(words[offsets[size] : offsets[size + 1]])
+        assert (np.diff(own[:, 0]) <= 8).all()
+
+
 def test_the_words_of_an_item_scattered_over_a_paragraph_are_no_leak(spark):
     item = "seven herons guard the copper gate of Velm at dawn"
     scattered = " ".join(f"{word} ba do ke li mo" for word in item.split())
