@@ -31,6 +31,7 @@ _PRIOR_IN_CORE, _PRIOR_OFF_CORE, _PRIOR_LONG, _PRIOR_FURNITURE = 3.0, -2.0, 0.5,
 # The prior weighs as much as so many labelled tokens.
 _PRIOR_TOKENS = 20
 _LEAST_WORD_SCORE, _LEAST_TAG_COST = 1e-6, 0.01
+_ARTICLE_TAG = r"(?i)<article[\s/>]"
 _COUNTS = (
     "frame string, in_core boolean, kind string, is_long boolean, is_furniture boolean,"
     " content bigint, total bigint"
@@ -91,6 +92,8 @@ def fit_extractor(
     `known_text` is a page's main text with a line per block. Where it is not given, null or
     empty, a page that declares an `<article>` labels itself, and any other is passed over. Each
     page is counted a second time as if it named none of its parts, for the pages that don't.
+
+    The draw is among the distinct pages with a known text or an `<article>` tag, however few.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,8 +109,10 @@ def fit_extractor(
             yield pa.RecordBatch.from_pylist(rows)
 
     known = whole_text(F.lit(None) if known_text is None else known_text)
-    sample = pages.where(draw("html") * pages.count() < max_pages)
-    sample = sample.select(whole_text("html").alias("html"), known.alias("known")).distinct()
+    labelled = pages.select(whole_text("html").alias("html"), known.alias("known"))
+    labelled = labelled.where((F.col("known") != "") | F.col("html").rlike(_ARTICLE_TAG))
+    population = labelled.select(F.xxhash64("html", "known")).distinct().count()
+    sample = labelled.where(draw("html") * population < max_pages).distinct()
     counts = sample.mapInArrow(count, _COUNTS).groupBy(*Context._fields).sum("content", "total")
     return Extractor({Context(*row[:-2]): row[-2:] for row in counts.collect()})
 

@@ -181,6 +181,15 @@ def test_labelled_pages_change_what_counts_as_content(spark):
     assert extracted(taught, unseen) == [text] != extracted(Extractor(), unseen)
 
 
+def test_few_labelled_pages_all_teach_among_many_unlabelled_or_repeated_ones(spark):
+    declared = [(n, None, f"<ARTICLE\nid=a><p>{prose(n, 30)}</ARTICLE>", None) for n in range(5)]
+    known = [(n, None, f"<p>{prose(n, 30)}", prose(n, 30)) for n in range(5, 10)]
+    others = [(n, None, f"<article-list><p>{prose(n, 30)}", "") for n in range(10, 2000)]
+    alone = fit_extractor(frame(spark, PAGES, declared + known), "text", max_pages=10)
+    crowd = frame(spark, PAGES, declared * 100 + known + others)
+    assert fit_extractor(crowd, "text", max_pages=10) == alone != Extractor()
+
+
 def test_markup_is_read_as_a_browser_reads_it():
     cases = {
         "<p>a &amp;lt; b&nbsp;&#233;&#x41;\n\t c<p> <p>d": "a &lt; b éA c\nd",
