@@ -11,8 +11,6 @@ from newsflow.functions.values import ColumnOrName
 from newsflow.llm.texts import whole_text
 from newsflow.workspace import Steps
 
-MAX_LABELS = 256
-
 
 def draw(*keys: ColumnOrName) -> Column:
     """A number from 0 up to 1 that is evenly spread, and always the same for the same keys."""
@@ -35,20 +33,27 @@ def labelled_sample(
     """At most `max_rows` whole texts of `max_bytes` together, about as many for each label.
 
     `documents` holds (`doc_id`, `text`) and `labels` (`doc_id`, `label`). Null ids and labels
-    are never drawn, nor labels beyond the `MAX_LABELS` commonest. Of several texts under one id
-    the least is used. Ids are drawn first, so only the sample's texts are shuffled.
+    are never drawn. Every other label is drawn at least once, so more labels than `max_rows` raise
+    a ValueError. Of several texts under one id the least is used, if it fits its label's share of
+    the bytes. Ids are drawn first, so only the sample's texts are shuffled.
     """
     spark = documents.sparkSession
     labels = labels.select("doc_id", "label").dropna()
-    commonest = labels.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_LABELS)
-    counts = commonest.toArrow().sort_by("label")
+    lot = draw("doc_id")
+    by_label = labels.groupBy("label").agg(F.count("*").alias("count"), F.min(lot).alias("least"))
+    counts = by_label.limit(max_rows + 1).toArrow().sort_by("label")
+    if counts.num_rows > max_rows:
+        raise ValueError(f"There are more labels than the {max_rows} texts the sample may hold")
 
     quota = max_rows / max(counts.num_rows, 1)
+    turn = lot * F.col("count")
+    # The first of each label is admitted before all others, so neither bound crowds a label out.
+    admission = F.when(lot == F.col("least"), -1.0).otherwise(turn)
     drawn = (
-        labels.join(F.broadcast(spark.createDataFrame(counts, commonest.schema)), "label")
-        .select("doc_id", "label", (draw("doc_id") * F.col("count")).alias("turn"))
-        .where(F.col("turn") < quota)
-        .orderBy("turn", "label")
+        labels.join(F.broadcast(spark.createDataFrame(counts, by_label.schema)), "label")
+        .select("doc_id", "label", turn.alias("turn"), admission.alias("admission"))
+        .where(F.col("admission") < quota)
+        .orderBy("admission", "label")
         .limit(max_rows)
     )
     found = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
@@ -59,9 +64,9 @@ def labelled_sample(
         .withColumn("bytes", F.octet_length("text"))
         .where(F.col("bytes") <= max_bytes / max(counts.num_rows, 1))
     )
-    sizes = texts.select("turn", "bytes").toArrow().sort_by("turn")
-    too_late = sizes["turn"].to_numpy()[sizes["bytes"].to_numpy().cumsum() > max_bytes]
-    sample = texts.where(F.col("turn") < float(too_late.min(initial=quota))).toArrow()
+    sizes = texts.select("admission", "bytes").toArrow().sort_by("admission")
+    too_late = sizes["admission"].to_numpy()[sizes["bytes"].to_numpy().cumsum() > max_bytes]
+    sample = texts.where(F.col("admission") < float(too_late.min(initial=quota))).toArrow()
     steps.keep_only()
 
     sample = sample.sort_by([("turn", "ascending"), ("label", "ascending")])

@@ -95,6 +95,20 @@ def test_a_sample_keeps_its_bounds_and_favours_the_rare_label(spark):
     assert labelled_sample(shuffled, shuffled, 200, max_bytes=505).texts == sample.texts[:50]
 
 
+@pytest.mark.parametrize("max_rows, max_bytes", [(6000, 10**6), (300, 10**6), (6000, 3000)])
+def test_a_sample_holds_every_one_of_many_labels(spark, max_rows, max_bytes):
+    rows = spark.range(3000).selectExpr("id doc_id", "lpad(id, 10) text", "id % 300 label")
+    sample = labelled_sample(rows, rows, max_rows, max_bytes)
+    assert sample.labels == sorted(set(sample.classes)) == list(range(300))
+    assert len(sample.texts) <= min(max_rows, max_bytes // 10)
+
+
+def test_more_labels_than_a_sample_can_hold_are_refused(spark):
+    rows = spark.range(11).selectExpr("id AS doc_id", "lpad(id, 10) AS text", "id AS label")
+    with pytest.raises(ValueError, match="more labels"):
+        labelled_sample(rows, rows, max_rows=10, max_bytes=10**6)
+
+
 def test_the_minimiser_follows_a_curved_valley():
     def rosenbrock(point):
         x, y = point
