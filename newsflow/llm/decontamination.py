@@ -1,13 +1,14 @@
 """Find benchmark items in a corpus, word for word or paraphrased, by latent semantic retrieval.
 
-Every window of every document is compared with the benchmark's passages by the cosine of their
+The windows of every document are compared with the benchmark's passages by the cosine of their
 latent vectors, and short passages also with windows of their own length. That ignores word order
 and survives changed words, but only yields candidates. A window that shares three consecutive words
 with a passage, or all of a shorter one, is a candidate too, so no quote depends on its cosine.
 
 Each is then checked on the words themselves, in a stretch of about twice the passage's length: by
 their longest common subsequence, by how much of the passage's IDF weight is there, and by whether
-the item's answer stands nearby.
+the item's answer stands nearby. A cheap upper bound of that weight spares the search the windows
+whose candidates would all fail this check, so it changes no result.
 
 The corpus is scanned, not shuffled. The benchmark goes to the tasks in blocks of bounded size.
 """
@@ -45,7 +46,10 @@ _STRETCH_STRIDE = 4
 _WINDOWS_PER_TASK = 2**22
 _CANDIDATES_AT_A_TIME, _HITS_AT_A_TIME = 2048, 2**18
 _GRAM_WORDS, _GRAM_BASE, _GRAM_FILTER_BITS = 3, 0x9E3779B97F4A7C15, 20
-_WORD_BUCKETS = 2**11
+_WORD_BUCKETS, _WORD_SLOTS = 2**11, 2**18
+# The bound grants a passage its commonest words, up to this share of the weight that it needs.
+_GRANTED_SHARE = 0.4
+_WEIGHT_ROUNDING = 1e-2
 
 
 @dataclass(frozen=True)
@@ -216,6 +220,49 @@ class _GramIndex:
                 yield rows[some].repeat(counts), self._passages[ranges(firsts, counts)]
 
 
+class _WeightBound:
+    """Tells where a stretch of text may hold the weight that some passage needs.
+
+    A passage's commonest words are taken to be everywhere, so only the rarer ones are looked up.
+    Words of one slot pass for each other, and repeats count again. All of that only adds weight.
+    """
+
+    def __init__(
+        self, words: np.ndarray, weights: np.ndarray, needed: np.ndarray, widths: np.ndarray
+    ):
+        lightest_first = np.arange(len(words))[:, None], weights.argsort(axis=1)
+        words, weights = words[lightest_first].astype(np.int64), weights[lightest_first]
+        is_granted = weights.cumsum(axis=1) < needed[:, None] * _GRANTED_SHARE
+        self._lacking = needed - (weights * is_granted).sum(axis=1) - _WEIGHT_ROUNDING
+        self._widths = widths
+
+        sought = np.nonzero(~is_granted & (words != NO_WORD))
+        cells = (words[sought] & (_WORD_SLOTS - 1)) << 32 | sought[0]
+        cells, entries = np.unique(cells, return_inverse=True)
+        self._weights = np.bincount(entries, weights[sought])
+        # NumPy sorts narrow integers in linear time.
+        self._passages = (cells & 0xFFFFFFFF).astype(np.min_scalar_type(len(words)))
+        self._counts = np.bincount(cells >> 32, minlength=_WORD_SLOTS).astype(np.int32)
+        self._firsts = offsets_of(self._counts)
+
+    def places(self, words: np.ndarray) -> np.ndarray:
+        """Ascending places of `words`, of which every stretch that is heavy enough holds one."""
+        is_marked = np.zeros(len(words), bool)
+        known = np.flatnonzero(self._counts.take(words & (_WORD_SLOTS - 1)) > 0)
+        slots = words[known] & (_WORD_SLOTS - 1)
+        counts = self._counts[slots]
+        for run in runs_of_size(counts, _HITS_AT_A_TIME):
+            some = slice(run.start, run.stop + self._widths.max())
+            entries = ranges(self._firsts[slots[some]], counts[some])
+            by_passage = self._passages[entries].argsort(kind="stable")
+            entries, places = entries[by_passage], known[some].repeat(counts[some])[by_passage]
+            passages = self._passages[entries].astype(np.int64)
+            cells, sums = passages << 32 | places, np.append(0, self._weights[entries].cumsum())
+            ahead = sums[cells.searchsorted(cells + self._widths[passages])] - sums[:-1]
+            is_marked[places[ahead >= self._lacking[passages]]] = True
+        return np.flatnonzero(is_marked)
+
+
 class _Matcher:
     """Lists, for each text, the evidence of every window that matches one of some passages."""
 
@@ -234,6 +281,11 @@ class _Matcher:
             np.maximum(totals, search.min_weight),
             np.clip(totals * search.min_weight_share, search.min_weight, totals),
         )
+        # A passage of one or two words must not fall between two stretches.
+        self._stretch_widths = self._lengths + np.maximum(self._lengths, _STRETCH_STRIDE - 1)
+        self._bound = _WeightBound(
+            self._words, self._weights, self._needed_weights, self._stretch_widths
+        )
         self._grams = _GramIndex(self._words, self._lengths)
         self._buckets = self._words & (_WORD_BUCKETS - 1)
         widths = np.maximum((self._lengths + 1) // FINE_STRIDE, 1) * FINE_STRIDE
@@ -245,7 +297,8 @@ class _Matcher:
     def __call__(self, texts: pa.Array) -> pa.Array:
         windows = Windows(self._hasher, texts)
         evidence = [[] for _ in range(len(texts))]
-        for numbers, words in windows.batches():
+        may_leak = windows.around(self._bound.places(windows.words), WINDOW_WORDS)
+        for numbers, words in windows.batches(may_leak):
             cosines = self._cosines(latent.WindowVectors(windows, numbers, self._word_vectors))
             is_candidate = cosines >= self._search.min_cosine
             for hits in self._grams.hits(words):
@@ -299,9 +352,7 @@ class _Matcher:
         """The best `_shares` among each region's stretches of twice its passage's length."""
         places = np.arange(regions.shape[1])
         beyond_start = places - places[::_STRETCH_STRIDE, None]
-        lengths = self._lengths[passages, None, None]
-        # A passage of one or two words must not fall between two stretches.
-        widths = lengths + np.maximum(lengths, _STRETCH_STRIDE - 1)
+        widths = self._stretch_widths[passages, None, None]
         is_inside = (beyond_start >= 0) & (beyond_start < widths)
         stretches = np.where(is_inside, regions[:, None], NO_WORD).reshape(-1, len(places))
         shares = self._shares(stretches, passages.repeat(len(beyond_start)))

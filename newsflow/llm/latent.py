@@ -26,7 +26,9 @@ _PASSAGE_STRIDE = 8
 _OVERSAMPLING, _STARTING_PASSES = 8, 2
 # Added to every eigenvalue, so that the basis keeps its full rank however few passages there are.
 _SHIFT = 1e-5
-_ROWS_AT_A_TIME, _MAX_TURNS = 1024, 24
+_WINDOWS_AT_A_TIME, _PASSAGES_AT_A_TIME = 1024, 8192
+# So many vectors fit into a processor's cache while they are summed.
+_TERMS_AT_A_TIME = 512
 
 
 def word_ids(hasher: WordHasher, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,12 +53,19 @@ class Windows:
         self.text_starts, self.text_ends = offsets[self.owners], offsets[self.owners + 1]
         self.starts = self.text_starts + ranges(0, counts) * _STRIDE
 
-    def batches(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The numbers of some windows and their passages, until all have come."""
-        for first in range(0, len(self.starts), _ROWS_AT_A_TIME):
-            some = np.arange(first, min(first + _ROWS_AT_A_TIME, len(self.starts)))
+    def batches(self, chosen: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The numbers of some windows and their passages, until all, or all `chosen`, have come."""
+        numbers = np.arange(len(self.starts)) if chosen is None else chosen
+        for first in range(0, len(numbers), _WINDOWS_AT_A_TIME):
+            some = numbers[first : first + _WINDOWS_AT_A_TIME]
             yield some, self.surroundings(some, 0)
 
+    def around(self, places: np.ndarray, margin: int) -> np.ndarray:
+        """The windows whose `surroundings` hold one of these ascending places of `words`."""
+        starts = np.maximum(self.starts - margin, self.text_starts)
+        ends = np.minimum(starts + WINDOW_WORDS + 2 * margin, self.text_ends)
+        return np.flatnonzero(places.searchsorted(starts) < places.searchsorted(ends))
+
     def surroundings(self, windows: np.ndarray, margin: int) -> np.ndarray:
         """The words of these windows, widened within their texts by twice the margin."""
         starts = np.maximum(self.starts[windows] - margin, self.text_starts[windows])
@@ -65,7 +74,7 @@ class Windows:
 
 
 class WindowVectors:
-    """Unit vectors of consecutive windows, and of shorter ones at every `FINE_STRIDE` words.
+    """Unit vectors of ascending windows, and of shorter ones at every `FINE_STRIDE` words.
 
     The words of a stride are summed once for the windows of all widths.
     """
@@ -73,10 +82,11 @@ class WindowVectors:
     def __init__(self, windows: Windows, numbers: np.ndarray, word_vectors: np.ndarray):
         starts, ends = windows.starts[numbers], windows.text_ends[numbers]
         own_words = np.where(ends - starts <= WINDOW_WORDS, ends - starts, _STRIDE)
-        counts = -(-own_words // FINE_STRIDE)
-        self.rows, self._firsts = owners_of(counts), offsets_of(counts)[:-1]
-        # The last window's text may go on in the next batch.
-        counts[-1] += WINDOW_WORDS // FINE_STRIDE
+        own = -(-own_words // FINE_STRIDE)
+        # A window's text may go on in a window that is not among these.
+        counts = own + (np.diff(numbers, append=-1) != 1) * (WINDOW_WORDS // FINE_STRIDE)
+        self.rows, self._firsts = owners_of(own), offsets_of(counts)[:-1]
+        self._own = ranges(self._firsts, own)
         starts, ends = starts.repeat(counts) + ranges(0, counts) * FINE_STRIDE, ends.repeat(counts)
         words = padded_rows(windows.words, starts, ends, FINE_STRIDE, NO_WORD)
         self._sums, self._words_left = _sum_of_rows(word_vectors, columns_of(words)), ends - starts
@@ -90,14 +100,13 @@ class WindowVectors:
 
     def shorter(self, widths: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
         """Each width, a multiple of the stride, and its vectors, which start in windows `rows`."""
-        firsts = slice(len(self.rows))
-        vectors = np.zeros_like(self._sums[firsts])
+        vectors = np.zeros_like(self._sums[: len(self._own)])
         for stride in range(max(widths, default=0) // FINE_STRIDE):
-            self._extend(vectors, firsts, stride)
+            self._extend(vectors, self._own, stride)
             if (width := (stride + 1) * FINE_STRIDE) in widths:
                 yield width, _unit(vectors)
 
-    def _extend(self, vectors: np.ndarray, firsts: np.ndarray | slice, stride: int) -> None:
+    def _extend(self, vectors: np.ndarray, firsts: np.ndarray, stride: int) -> None:
         ended = np.flatnonzero(self._words_left[firsts] <= stride * FINE_STRIDE)
         complete = vectors[ended]
         vectors += self._sums[stride:][firsts]
@@ -179,9 +188,11 @@ def _orthonormal(matrix: np.ndarray) -> np.ndarray:
 
 
 def _sum_of_rows(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    total = np.zeros((len(rows), table.shape[1]), table.dtype)
-    for one_of_each in rows.T:
-        total += table.take(one_of_each, axis=0)
+    total = np.empty((len(rows), table.shape[1]), table.dtype)
+    ones, step = np.ones(rows.shape[1], table.dtype), max(_TERMS_AT_A_TIME // rows.shape[1], 1)
+    for first in range(0, len(rows), step):
+        terms = table.take(rows[first : first + step].T, axis=0)
+        np.dot(ones, terms.reshape(len(ones), -1), out=total[first : first + step].ravel())
     return total
 
 
@@ -191,8 +202,8 @@ def _mean_gram_product(table: DataFrame, idf: np.ndarray, basis: np.ndarray) ->
 
     def multiply(hasher: WordHasher, texts: pa.Array, product: np.ndarray) -> None:
         passages, _ = even_passages(*word_ids(hasher, texts))
-        for first in range(0, len(passages), _ROWS_AT_A_TIME):
-            columns = columns_of(passages[first : first + _ROWS_AT_A_TIME])
+        for first in range(0, len(passages), _PASSAGES_AT_A_TIME):
+            columns = columns_of(passages[first : first + _PASSAGES_AT_A_TIME])
             entries = columns.T << 16 | np.arange(len(columns), dtype=np.int32)
             cells, repeats = np.unique(entries, return_counts=True)
             column, row = cells >> 16, cells & 0xFFFF
@@ -212,19 +223,22 @@ def _add_rows(
 ) -> None:
     """Add each `vectors[rows[i]]` to `total[targets[i]]`, for ascending targets.
 
-    The few common targets take one dense product. The others are served in turns, in none of
-    which a target comes twice. That is many times faster than `numpy.add.at`.
+    The few common targets take one dense product. The others are summed together with those that
+    have about as many rows, and are written once. That is many times faster than `numpy.add.at`.
     """
     counts = np.bincount(targets)
-    turns, common = ranges(0, counts), np.flatnonzero(counts > _MAX_TURNS)
-    is_common = counts[targets] > _MAX_TURNS
+    offsets, common = offsets_of(counts), np.flatnonzero(counts > _TERMS_AT_A_TIME)
+    is_common = counts[targets] > _TERMS_AT_A_TIME
     cells = owners_of(counts[common]) * len(vectors) + rows[is_common]
     uses = np.bincount(cells, minlength=len(common) * len(vectors)).astype(vectors.dtype)
     total[common] += uses.reshape(len(common), len(vectors)) @ vectors
-    turns[is_common] = -1
-    for turn in range(_MAX_TURNS):
-        served = np.flatnonzero(turns == turn)
-        total[targets[served]] += vectors[rows[served]]
+    with_zero, fewest = np.pad(vectors, ((0, 1), (0, 0))), 1
+    while fewest <= _TERMS_AT_A_TIME:
+        most = min(fewest + fewest // 4, _TERMS_AT_A_TIME)
+        served = np.flatnonzero((counts >= fewest) & (counts <= most))
+        terms = padded_rows(rows, offsets[served], offsets[served + 1], most, len(vectors))
+        total[served] += _sum_of_rows(with_zero, terms)
+        fewest = most + 1
 
 
 def _sum_over_texts(

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from newsflow.llm import latent, queries
+from newsflow.llm import decontamination, latent, queries
+from newsflow.llm.arrays import as_lists
 from newsflow.llm.decontamination import LeakSearch, compare_words, drop_contaminated, find_leaks
 from newsflow.llm.words import WordHasher
 from tests.compare import assert_rows, rows_of
@@ -63,6 +64,69 @@ def test_windows_of_all_widths_equal_their_words_embedded_one_by_one():
     assert np.allclose(np.vstack(found), latent.embed(np.array(expected), word_vectors))
 
 
+def matcher_of(items, texts, search):
+    """A matcher with the IDF of these texts, in a random space."""
+    hasher = WordHasher()
+    columns = latent.columns_of(latent.word_ids(hasher, texts)[0])
+    counts = np.bincount(columns, minlength=latent.COLUMNS)
+    idf = np.log1p(len(columns) / latent.WINDOW_WORDS / (counts + 1)).astype(np.float32)
+    idf[latent.NO_WORD] = 0
+    words, offsets = latent.word_ids(hasher, pa.array(items))
+    passages, owners = latent.overlapping_passages(words, offsets)
+    described = {
+        "item_id": owners,
+        "item_words": np.diff(offsets)[owners],
+        "answer": [words[end - 1 : end].tobytes() for end in offsets[owners + 1]],
+        "words": as_lists(passages),
+    }
+    basis = np.random.default_rng(0).standard_normal((latent.COLUMNS, 16))
+    return decontamination._Matcher(pa.table(described), idf, idf[:, None] * basis, search)
+
+
+def test_windows_too_light_for_any_item_are_not_embedded(monkeypatch):
+    items = [prose(f"item {n}", 15 + n) for n in range(50)]
+    texts = pa.array([f"{prose(0)} {items[7]}", *(prose(n, 500) for n in range(1, 100))])
+    embedded, window_vectors = [], latent.WindowVectors
+
+    def noting(windows, numbers, word_vectors):
+        embedded.extend(numbers)
+        return window_vectors(windows, numbers, word_vectors)
+
+    monkeypatch.setattr(latent, "WindowVectors", noting)
+    evidence = matcher_of(items, texts, SMALL)(texts).to_pylist()
+    assert {found["item_id"] for found in evidence[0]} == {7}
+    assert len(embedded) < 0.1 * len(latent.Windows(WordHasher(), texts).starts)
+
+
+@pytest.mark.parametrize("search", [SMALL, LeakSearch(min_weight=4.0, min_weight_share=0.3)])
+def test_skipping_light_windows_changes_no_evidence(monkeypatch, search):
+    draw = random.Random(1)
+    items = [prose(f"item {n}", 1 + n) for n in range(60)] + ["ba " * 20, "Velm Quill " * 9]
+
+    def host(number):
+        words, kept = draw.choice(items).split(), draw.uniform(0.4, 1)
+        quote = " ".join(w if draw.random() < kept else prose(draw.random(), 1) for w in words)
+        return f"{prose(number, number % 130)} {quote} {prose(-number, number % 3 * 60)}"
+
+    texts = pa.array(["", *map(host, range(400))])
+    monkeypatch.setattr(decontamination, "_HITS_AT_A_TIME", 100)
+    matcher = matcher_of(items, texts, search)
+    evidence = matcher(texts).to_pylist()
+    assert sum(map(bool, evidence)) > 200
+    monkeypatch.setattr(latent.Windows, "around", lambda self, *_: np.arange(len(self.starts)))
+    assert evidence == matcher(texts).to_pylist()
+
+
+def test_rows_are_added_to_rare_and_to_common_targets():
+    draw = np.random.default_rng(0)
+    targets = np.arange(600).repeat(np.arange(600))
+    vectors, rows = draw.standard_normal((50, 3)), draw.integers(0, 50, len(targets))
+    total, expected = np.ones((2, 600, 3))
+    latent._add_rows(total, targets, vectors, rows)
+    np.add.at(expected, targets, vectors[rows])
+    assert np.allclose(total, expected)
+
+
 def test_idf_and_randomised_basis_equal_their_dense_counterparts(spark):
     draw = random.Random(0)
     topics = [[f"t{topic}w{word}" for word in range(12)] for topic in range(4)]
