@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from newsflow.plans import compaction
 from newsflow.plans.queries import compact_silver
+from newsflow.session import temporary_settings
 from newsflow.sources.named_table import NamedTable
 from newsflow.sources.schemas import LONG, TEXT, schema
 from newsflow.sources.table import Table
@@ -207,6 +208,23 @@ def test_a_large_partition_is_compacted_into_several_files(spark, table):
     assert compaction.have_same_rows(table.read(), many)
 
 
+def test_no_task_of_a_compaction_holds_more_than_one_file(table, rows):
+    for amount in range(2):
+        table.append(rows(*((key, amount, f"p{key}") for key in range(12))))
+    compaction.compact(table)
+    tasks = [file.name.split("-")[1] for file in data_files(table)]
+    assert len(tasks) == len(set(tasks)) == 12
+
+
+def test_temporary_settings_are_taken_back_after_a_failure(spark):
+    settings = {"spark.sql.shuffle.partitions": "7", "spark.sql.files.maxRecordsPerFile": "9"}
+    before = spark.conf.getAll
+    with pytest.raises(RuntimeError), temporary_settings(spark, settings):
+        assert settings.items() <= spark.conf.getAll.items()
+        raise RuntimeError("made-up failure")
+    assert spark.conf.getAll == before
+
+
 def test_four_files_of_18_megabytes_become_one_at_the_default_target(spark, table):
     noise = "sha2(string(id), 512) noise"
     many = spark.range(0, 600_000, 1, 4).selectExpr("id key", "id amount", "'a' part", noise)
