@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from newsflow.models import queries
@@ -158,6 +159,22 @@ def test_a_theme_of_short_words_that_are_rarer_than_5000_others_is_found(spark,
     assert_rows(weeks.select("theme_terms", "article_count"), [(["5g", "ev", "h2"], 4)])
 
 
+def test_a_text_is_hashed_once_and_all_its_copies_count(spark, scorer, monkeypatch):
+    hashed, transform = [], HashingTF.transform
+
+    def counting(self, texts):
+        hashed.append(texts.count())
+        return transform(self, texts)
+
+    monkeypatch.setattr(HashingTF, "transform", counting)
+    titles = ["frost harvest", "<b>Harvest</b>\u00a0 fro<i>st", "tanker canal", "<br>"]
+    rows = [article(n, titles[n % 4], hour=n // 4 * 7 * 24) for n in range(12)]
+    weeks = theme_weeks(enrich(bronze(spark, *rows), scorer), theme_count=2)
+    each_week = [(["frost", "harvest"], 2), (["canal", "tanker"], 1), (None, 1)]
+    assert_rows(weeks.select("theme_terms", "article_count"), each_week * 3)
+    assert hashed == [2]
+
+
 def test_themes_account_for_every_article(spark, awkward_dir):
     weeks = queries.news_theme_discovery(spark, awkward_dir).toPandas()
     polarities = stated("sentiment_scores", awkward_dir).sentiment_polarity.astype(float)
