@@ -62,6 +62,17 @@ def test_silver_load_adds_missing_rows_and_new_columns_then_compacts(spark, ware
     assert set(rows_of(partition_sizes(warehouse.silver).select("files"))) == {(1,)}
 
 
+def test_a_large_first_silver_load_is_written_only_once(
+    spark, warehouse, scorer, configure, monkeypatch
+):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    monkeypatch.setattr(Table, "replace_partitions", lambda *_, **__: pytest.fail("rewritten"))
+    articles = bronze(spark, *(article(n, f"good {n}") for n in range(400))).repartition(4)
+    assert silver.load_silver(articles, warehouse.silver, scorer) == silver.SilverReport(400, 400)
+    assert_rows(partition_sizes(warehouse.silver).select("files"), [(1,)])
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "1k"
+
+
 def test_a_silver_load_opens_no_file_of_an_untouched_partition(spark, warehouse, scorer):
     for row in (article(1, topic="oil"), article(2, topic="oil"), article(3)):
         warehouse.silver.append(silver.to_silver(bronze(spark, row), scorer))
