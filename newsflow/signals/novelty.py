ticker_news_novelty: group words in bounded slices

Symptom: The query spilled to disk, because each scan task held every word of its articles once per ticker.
Evidence: On 500,000 articles, min() of a struct forced a sort aggregate over the exploded words in 8 tasks; that stage held up to 470 MB in a task and caused all 431 MB of spill.
Fix: Articles are dealt out by ticker and period before their words are exploded, crowded periods are salted, and the task count follows the number of words. Numbering the articles lets a hash aggregate find each word's first use.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2849 -> 892 s, shuffle 5.60 -> 4.56 GB, spill 5.04 -> 0.00 GB, read 1.11 -> 1.10 GB, longest task 167 -> 18 s, peak JVM execution memory of a task 906 -> 386 MB; at 6 GB of input CPU 12568 -> 4608 s, shuffle 22.06 -> 25.30 GB, spill 31.80 -> 0.00 GB, read 6.53 -> 6.60 GB, longest task 705 -> 36 s, peak JVM execution memory of a task 3657 -> 805 MB; with hot keys, at 1 GB of input CPU 2302 -> 1135 s, shuffle 5.63 -> 4.56 GB, spill 5.05 -> 0.00 GB, read 1.11 -> 1.10 GB, longest task 127 -> 23 s, peak JVM execution memory of a task 906 -> 386 MB.

@@ -1,5 +1,6 @@
 """How much of an article is new against the recent coverage of each ticker that it names."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -12,9 +13,12 @@ from newsflow.functions.values import ratio_or_zero
 from newsflow.operators.joins import as_lookup
 from newsflow.operators.rows import per_ticker
 from newsflow.operators.timeline import running_at
-from newsflow.workspace import store
+from newsflow.workspace import observing, store
 
 _BLOCK_BITS = 20
+# A use is one word of one article for one ticker. Several slices go to a task, to even tasks out.
+_USES_PER_TASK = 1_000_000
+_USES_PER_SLICE = _USES_PER_TASK // 4
 
 
 def news_novelty(articles: DataFrame, lookback: timedelta = 168 * HOUR) -> DataFrame:
@@ -26,9 +30,12 @@ def news_novelty(articles: DataFrame, lookback: timedelta = 168 * HOUR) -> DataF
     """
     words = F.array_distinct(tokens(joined(*TEXT_FIELDS))).alias("words")
     at = F.col("ingestion_timestamp").alias("at")
-    mentions = per_ticker(store(articles.select("row_id", at, "mentioned_tickers", words)))
+    listed = articles.select("row_id", at, "mentioned_tickers", words)
+    # In a shuffle or a sort, words take far less room as one text than as a list.
+    as_text = {"word_count": F.size("words"), "words": F.array_join("words", " ")}
+    mentions = per_ticker(store(listed.withColumns(as_text)))
     keys = ["row_id", "ticker"]
-    counted = mentions.select(*keys, "at", F.size("words").alias("word_count"))
+    counted = mentions.select(*keys, "at", "word_count")
     new_words = F.zeroifnull("new_words").cast("int")
     return (
         _with_earlier_count(counted, lookback)
@@ -44,19 +51,51 @@ def news_novelty(articles: DataFrame, lookback: timedelta = 168 * HOUR) -> DataF
 
 
 def _new_words(mentions: DataFrame, lookback: timedelta) -> DataFrame:
-    """In a period as long as the lookback, only a word's first use for a ticker can be new.
+    """In a slice of a period as long as the lookback, only a word's first use can be new.
 
-    Whether it is depends on the last use in the period before, so two values per period suffice.
+    Whether it is depends on the last use in the slices that had the word before, so two values
+    per slice suffice.
     """
-    periods = (
-        mentions.withColumn("word", F.explode("words"))
-        .groupBy("ticker", "word", period_number("at", lookback).alias("period"))
-        .agg(F.min(F.struct("at", "row_id")).alias("first"), F.max("at").alias("last"))
+    worded = mentions.where(F.col("word_count") > 0)
+    sliced, tasks = _in_slices(worded.withColumn("period", period_number("at", lookback)))
+    keys = ["ticker", "period", "slice"]
+    # Numbering the articles spares a sort of all their words, which `min` of a struct would need.
+    place = F.row_number().over(Window.partitionBy(keys).orderBy("at", "row_id"))
+    spans = (
+        sliced.repartition(tasks, *keys)
+        .withColumn("place", place)
+        .withColumn("word", F.explode(F.split("words", " ")))
+        .groupBy(*keys, "word")
+        .agg(
+            F.min_by("row_id", "place").alias("row_id"),
+            F.min("at").alias("first"),
+            F.max("at").alias("last"),
+        )
+        .repartition(tasks, "ticker", "word")
+    )
+    by_first_use = Window.partitionBy("ticker", "word").orderBy("first", "row_id")
+    last_use = F.max("last").over(by_first_use.rowsBetween(Window.unboundedPreceding, -1))
+    is_known = (F.col("first") <= shifted(last_use, lookback)).eqNullSafe(True)
+    firsts = spans.withColumn("is_known", is_known).where(~F.col("is_known"))
+    return firsts.groupBy("row_id", "ticker").agg(F.count("*").alias("new_words"))
+
+
+def _in_slices(mentions: DataFrame) -> tuple[DataFrame, int]:
+    """The mentions with a `slice` of their ticker's period, and how many tasks their words need.
+
+    Only a period with too many words for one slice is split, so a hot ticker fills many tasks.
+    """
+    keys = ["ticker", "period"]
+    periods, total = observing(
+        mentions.groupBy(keys).agg(F.sum("word_count").alias("uses")),
+        uses=F.zeroifnull(F.sum("uses")),
     )
-    last_use = F.lag("last").over(Window.partitionBy("ticker", "word").orderBy("period"))
-    is_known = (F.col("first.at") <= shifted(last_use, lookback)).eqNullSafe(True)
-    firsts = periods.withColumn("is_known", is_known).where(~F.col("is_known"))
-    return firsts.groupBy("first.row_id", "ticker").agg(F.count("*").alias("new_words"))
+    needed = periods.select(*keys, F.ceil(F.col("uses") / _USES_PER_SLICE).alias("slices"))
+    crowded = as_lookup(needed.where(F.col("slices") > 1))
+    number = F.zeroifnull(F.pmod(F.xxhash64("row_id"), "slices"))
+    sliced = mentions.join(crowded, keys, "left").withColumn("slice", number)
+    cores = mentions.sparkSession.sparkContext.defaultParallelism
+    return sliced, max(cores, math.ceil(total.get["uses"] / _USES_PER_TASK))
 
 
 def _with_earlier_count(mentions: DataFrame, lookback: timedelta) -> DataFrame:

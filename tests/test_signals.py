@@ -1,8 +1,11 @@
 """Signals and warnings, on made-up rows whose results are worked out by hand."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from newsflow.signals import novelty, sessions, topics, words
 from newsflow.sources.schemas import SESSIONS
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.made_up import article, at, bronze, day, frame, lexicon, news, silver
 
 
@@ -102,3 +105,58 @@ def test_a_word_is_known_for_exactly_168_hours(spark):
             (4, "QAA", 1, 4, 3, 0.75),
         ],
     )
+
+
+def test_the_words_of_all_articles_are_grouped_without_a_sort(spark):
+    scored = novelty.news_novelty(silver(spark, news(1, 0, 0, "QAA")))
+    assert "SortAggregate" not in plan_of(scored)
+
+
+def test_more_words_get_more_tasks_and_a_hot_ticker_is_split(spark):
+    def sliced(count):
+        ticker = "if(id % 3 = 0, 'QAA', string(id % 100)) ticker"
+        mentions = spark.range(count).selectExpr("id row_id", ticker, "0 period", "500 word_count")
+        rows, tasks = novelty._in_slices(mentions)
+        return tasks, rows.groupBy("ticker", "slice").count().agg(F.max("count")).first()[0]
+
+    (tasks, largest), (more_tasks, then_largest) = sliced(20_000), sliced(200_000)
+    assert more_tasks == 10 * tasks
+    assert then_largest < 1.2 * largest
+
+
+@pytest.mark.parametrize("uses_per_slice", [1, 5, 1000])
+def test_novelty_of_odd_rows_is_the_same_however_they_are_sliced(
+    spark, monkeypatch, uses_per_slice
+):
+    monkeypatch.setattr(novelty, "_USES_PER_SLICE", uses_per_slice)
+    rows = [
+        news(None, 0, 0, "QAA", title="mine"),
+        news(9, 0, 0, "QAA", title="mine flood"),
+        *[news(2, 1, 0, "QAA", title="flood strike")] * 2,
+        news(3, 2, 0, "QAA", None, title=None),
+        news(4, 3, 0, "QAA", title="?!"),
+        news(5, 0, 0, "QAA", title="ends", ingestion_timestamp=None),
+        news(6, 169, 0, "QAA", title="mine flood strike ends"),
+        news(7, 0, 0, "QBB", title="pit opens"),
+        news(7, 1, 0, "QBB", title="pit shuts for now"),
+        news(8, 0, 0, title="no ticker"),
+    ]
+    assert_rows(
+        novelty.news_novelty(silver(spark, *rows)),
+        [
+            (9, "QAA", 1, 2, 1, 0.5),
+            (2, "QAA", 2, 2, 1, 0.5),
+            (2, "QAA", 3, 2, 1, 0.5),
+            (3, "QAA", 4, 0, 0, 0.0),
+            (4, "QAA", 5, 0, 0, 0.0),
+            (6, "QAA", 4, 4, 2, 0.5),
+            (7, "QBB", 0, 2, 5, 2.5),
+            (7, "QBB", 1, 4, 5, 1.25),
+        ],
+    )
+
+
+def test_novelty_needs_neither_articles_nor_words(spark):
+    assert_rows(novelty.news_novelty(silver(spark)), [])
+    wordless = silver(spark, news(1, 0, 0, "QAA", title=None))
+    assert_rows(novelty.news_novelty(wordless), [(1, "QAA", 0, 0, 0, 0.0)])
