@@ -54,7 +54,7 @@ def start_silver(
 
     def append(batch: DataFrame, load_id: str) -> None:
         if not batch.where(F.col("row_id") <= last_loaded).isEmpty():
-            batch = missing_from(silver, batch)
+            batch, _ = missing_from(silver, batch)
         if origin:
             batch = _with_later_columns(batch, origin)
         silver.append_once(to_silver(batch, scorer, rules), ["row_id"], load_id)

@@ -18,6 +18,7 @@ from newsflow.sources.table import Table
 from newsflow.sql import statement
 from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.made_up import article, at, bronze, day, frame, message, response, responses
+from tests.reads import counting_reads
 from tests.stops import stopped_at
 
 GOOD = {"title": "good gold", "publishedAt": "2024-03-04"}
@@ -62,6 +63,34 @@ def test_silver_load_adds_missing_rows_and_new_columns_then_compacts(spark, ware
     assert set(rows_of(partition_sizes(warehouse.silver).select("files"))) == {(1,)}
 
 
+def test_a_silver_load_scans_all_of_bronze_only_once(spark, warehouse, scorer, monkeypatch):
+    def load(days):
+        warehouse.bronze.append(bronze(spark, *(article(n, "good", 24 * n) for n in days)))
+        offered, reads = counting_reads(warehouse.bronze.read(), "url")
+        monkeypatch.setattr(warehouse.bronze, "read_evolved", lambda: offered)
+        return full_load.bronze_to_silver(warehouse, scorer), reads.value
+
+    assert load(range(20)) == (silver.SilverReport(20, 20), 20)
+    report, reads = load([20])
+    assert report == silver.SilverReport(21, 1)
+    assert reads < 2 * 21
+
+
+@pytest.mark.parametrize("options", [{}, {"whole_history": True}])
+def test_a_silver_load_counts_null_and_repeated_ids(spark, warehouse, scorer, options):
+    def load(*ids):
+        offered = bronze(spark, *(article(n, "good") for n in ids))
+        return silver.load_silver(offered, warehouse.silver, scorer, **options)
+
+    assert load(5, 5, None) == silver.SilverReport(3, 3)
+    assert load() == silver.SilverReport(0, 0)
+    assert load(7, None) == silver.SilverReport(2, 2)
+    assert load(5, 5, None, 6, 6) == silver.SilverReport(5, 2)
+    assert load(1) == silver.SilverReport(1, 1)
+    stored = warehouse.silver.read().select("row_id")
+    assert_rows(stored, [(n,) for n in (None, None, 1, 5, 5, 6, 6, 7)])
+
+
 def test_a_large_first_silver_load_is_written_only_once(
     spark, warehouse, scorer, configure, monkeypatch
 ):
