@@ -17,6 +17,7 @@ from newsflow.sql import statement
 from newsflow.workspace import Steps
 from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.made_up import frame
+from tests.reads import counting_reads
 from tests.stops import stopped_at
 
 COUNTS = schema(key=LONG, amount=LONG, part=TEXT)
@@ -254,6 +255,34 @@ def test_a_copy_that_differs_replaces_nothing(crowded, monkeypatch):
     assert data_files(crowded) == files
 
 
+def test_compaction_reads_the_old_files_once_and_keeps_nulls_and_repeats(crowded, monkeypatch):
+    before = rows_of(crowded.read_evolved())
+    old_rows, reads = counting_reads(crowded.read_evolved([["a"]]), "key")
+    with monkeypatch.context() as patch:
+        patch.setattr(crowded, "read_evolved", lambda _: old_rows)
+        assert compaction.compact(crowded) == compaction.CompactionReport(1, 3)
+    assert reads.value == 3
+    assert_rows(crowded.read_evolved(), before)
+
+
+def test_a_value_changed_in_the_copy_is_noticed(crowded, monkeypatch):
+    files, replace = data_files(crowded), crowded.replace_partitions
+    # A made-up fault: nulls turn into zeros on their way into the copy.
+    monkeypatch.setattr(
+        crowded, "replace_partitions", lambda rows, **options: replace(rows.fillna(0), **options)
+    )
+    with pytest.raises(RuntimeError, match="nothing replaced"):
+        compaction.compact(crowded)
+    assert data_files(crowded) == files
+
+
+def test_files_without_rows_do_not_stop_a_compaction(table, rows):
+    for _ in range(2):
+        rows().drop("part").write.mode("append").parquet(f"{table.path}/part=a")
+    compaction.compact(table)
+    assert table.read().isEmpty()
+
+
 def test_row_comparison_notices_repeats_and_moved_nulls(rows):
     one, other = (1, None, "a"), (None, 1, "a")
     assert compaction.have_same_rows(rows(one, other), rows(other, one))
