@@ -73,7 +73,7 @@ def test_a_silver_load_scans_all_of_bronze_only_once(spark, warehouse, scorer, m
     assert load(range(20)) == (silver.SilverReport(20, 20), 20)
     report, reads = load([20])
     assert report == silver.SilverReport(21, 1)
-    assert reads < 2 * 21
+    assert reads < 1.5 * 21
 
 
 @pytest.mark.parametrize("options", [{}, {"whole_history": True}])
